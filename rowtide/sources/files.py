@@ -1,0 +1,71 @@
+"""Small metadata files on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+import json
+import uuid
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder, addressed through the session's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.location = location.rstrip("/")
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._path().getFileSystem(spark._jsc.hadoopConfiguration())
+        self._made: set[str] = set()
+
+    def _path(self, name: str = ""):
+        return self._path_class(f"{self.location}/{name}")
+
+    def exists(self, name: str = "") -> bool:
+        return self._fs.exists(self._path(name))
+
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._path())
+
+    def names(self, subfolder: str = "") -> list[str]:
+        """The sorted names in a subfolder; none if it does not exist."""
+        if not self.exists(subfolder):
+            return []
+        entries = self._fs.listStatus(self._path(subfolder))
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def read_json(self, name: str) -> Any:
+        stream = self._fs.open(self._path(name))
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def write_json(self, name: str, content: Any) -> None:
+        """Make a new file appear whole. An existing file is never replaced."""
+        target = self._path(name)
+        draft = self._path_class(target.getParent(), f".{uuid.uuid4().hex}.draft")
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(json.dumps(content).encode())
+        finally:
+            stream.close()
+        if self._fs.exists(target) or not self._fs.rename(draft, target):
+            self._fs.delete(draft, False)
+            raise FileExistsError(f"{self.location}/{name} already exists")
+        self._made.add(name)
+
+    def new_subfolder(self, prefix: str, until_exit: bool = False) -> str:
+        """Make a subfolder with a fresh name, if asked only for the life of the application."""
+        name = prefix + uuid.uuid4().hex
+        self._fs.mkdirs(self._path(name))
+        self._made.add(name)
+        if until_exit:
+            self._fs.deleteOnExit(self._path(name))
+        return name
+
+    def discard(self, name: str) -> None:
+        """Remove a file or subfolder if this very object made it; leave anything else alone."""
+        if name in self._made:
+            self._fs.delete(self._path(name), True)
+            self._made.remove(name)

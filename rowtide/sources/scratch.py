@@ -1,0 +1,58 @@
+"""Intermediate results, kept where the loss of an executor cannot touch them."""
+
+from __future__ import annotations
+
+import tempfile
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from rowtide.sources.files import Folder
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if named := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
+        return named
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="rowtide-"))
+    return context.getCheckpointDir()
+
+
+def new_location(spark: SparkSession, label: str) -> str:
+    """A new, empty folder on shared storage that is removed when the application ends."""
+    shared = Folder(spark, _shared_folder(spark))
+    return f"{shared.location}/{shared.new_subfolder(f'rowtide-{label}-', until_exit=True)}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once, into shared storage.
+
+    This cuts their lineage, lets each later pass read only the columns it needs and gives the
+    optimizer their true size.
+    """
+    location = new_location(rows.sparkSession, "stage")
+    rows.write.mode("append").parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of a block; lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructType) -> DataFrame:
+    """A DataFrame of a few rows of metadata, made without starting Python workers."""
+    named = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
