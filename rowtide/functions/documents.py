@@ -14,8 +14,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _MARKER = "__end_of_document__"
+_TROUBLE = "trouble"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _TROUBLE,
+}
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -32,17 +37,22 @@ def once(value: Column) -> Column:
     return F.explode_outer(F.array(value))
 
 
-def _framed(text: Column, element: T.DataType) -> Column:
-    framed = F.concat(F.lit("["), text.cast("string"), F.lit(f',{{"{_MARKER}":true}}]'))
-    return F.from_json(framed, T.ArrayType(element), _STRICT)
+def _parse_in_list(text: Column, layout: T.DataType, before: str = "", after: str = "") -> Column:
+    end = f',{{"{_MARKER}":true}}]{after}'
+    return F.from_json(F.concat(F.lit(f"{before}["), text.cast("string"), F.lit(end)), layout, _STRICT)
 
 
-def _marked_object(text: Column, schema: T.StructType) -> Column:
-    marked = T.StructType([*schema, T.StructField(_MARKER, T.BooleanType())])
-    return bind(
-        _framed(text, marked),
-        lambda pair: F.when((F.size(pair) == 2) & F.get(pair, 1)[_MARKER], F.get(pair, 0)),
-    )
+def _list_of(schema: T.StructType) -> T.ArrayType:
+    return T.ArrayType(T.StructType([*schema, T.StructField(_MARKER, T.BooleanType())]))
+
+
+def _is_whole(pair: Column) -> Column:
+    return (F.size(pair) == 2) & F.get(pair, 0).isNotNull() & F.get(pair, 1)[_MARKER]
+
+
+def is_object(text: Column) -> Column:
+    """Whether the text is one complete JSON object; never null."""
+    return bind(_parse_in_list(text, _list_of(T.StructType())), _is_whole).eqNullSafe(True)
 
 
 def parse_object(text: Column, schema: T.StructType) -> Column:
@@ -50,23 +60,27 @@ def parse_object(text: Column, schema: T.StructType) -> Column:
 
     An absent or mistyped member is null. A member declared as text takes any JSON value.
     """
-    return bind(_marked_object(text, schema), lambda document: document.dropFields(_MARKER))
 
+    def document(parsed: Column) -> Column:
+        # Spark skips a member that it cannot read, be it mistyped or bad syntax. Only then does it
+        # take a second pass to tell which.
+        is_sound = parsed[_TROUBLE].isNull() | is_object(text)
+        pair = parsed["pair"]
+        return F.when(_is_whole(pair) & is_sound, F.get(pair, 0).dropFields(_MARKER))
 
-def is_object(text: Column) -> Column:
-    """Whether the text is one complete JSON object; never null."""
-    return _marked_object(text, T.StructType()).isNotNull()
+    layout = T.StructType().add("pair", _list_of(schema)).add(_TROUBLE, T.StringType())
+    return bind(_parse_in_list(text, layout, '{"pair":', "}"), document)
 
 
 def parse_variant(text: Column) -> Column:
     """The whole document as a variant, or null unless the text is one complete JSON object."""
 
-    def whole(pair: Column) -> Column:
+    def document(pair: Column) -> Column:
         ended = F.try_variant_get(F.get(pair, 1), f"$.{_MARKER}", "boolean")
         return F.when((F.size(pair) == 2) & ended, F.get(pair, 0))
 
     opens_object = F.ltrim(text.cast("string"), F.lit(" \t\r\n")).startswith("{")
-    return F.when(opens_object, bind(_framed(text, T.VariantType()), whole))
+    return F.when(opens_object, bind(_parse_in_list(text, T.ArrayType(T.VariantType())), document))
 
 
 def canonical_json(text: Column) -> Column:

@@ -77,13 +77,26 @@ def row_columns(parsed: Column, row: T.StructType) -> list[Column]:
         # A cast renames by position, so it tells apart members that differ only in case.
         renamed = [T.StructField(name, f.dataType) for name, f in zip(row.names, wire)]
         parsed = parsed.cast(T.StructType(renamed))
-    columns = []
-    for column, member in zip(row, wire):
-        value = parsed[column.name]
-        if column.dataType != member.dataType:
-            value = value.try_cast(column.dataType)
-        columns.append(value.alias(column.name, metadata=column.metadata))
-    return columns
+    return [
+        _from_wire(parsed[column.name], member.dataType, column.dataType).alias(
+            column.name, metadata=column.metadata
+        )
+        for column, member in zip(row, wire)
+    ]
+
+
+def _from_wire(value: Column, wire: T.DataType, kind: T.DataType) -> Column:
+    if wire.simpleString() == kind.simpleString():
+        return value
+    if isinstance(kind, T.StructType):
+        return F.when(value.isNotNull(), F.struct(*row_columns(value, kind)))
+    if isinstance(kind, T.ArrayType):
+        return F.transform(value, lambda item: _from_wire(item, wire.elementType, kind.elementType))
+    if isinstance(kind, T.MapType):
+        usable = F.map_filter(value, lambda key, _: key.try_cast(kind.keyType).isNotNull())
+        keyed = F.transform_keys(usable, lambda key, _: key.cast(kind.keyType))
+        return F.transform_values(keyed, lambda _, v: _from_wire(v, wire.valueType, kind.valueType))
+    return value.try_cast(kind)
 
 
 def embedded_field_names(value: Column) -> Column:

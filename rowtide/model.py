@@ -52,7 +52,7 @@ RESERVED_NAMES = frozenset(
         *_LOG_HEAD.names,
         *_LOG_TAIL.names,
         *("change_seq", "tx_id", "commit_ts", "source_schema", "source_table"),
-        *("before_row", "after_row", "lsn", "is_corrupt", "is_tombstone"),
+        *("before_row", "after_row", "lsn", "is_corrupt", "is_tombstone", "log_date"),
     ]
 )
 
@@ -126,7 +126,7 @@ class TableSpec:
         """Recover the description from a log table that was stored with ``log_properties``."""
         row = T.StructType([column for column in log_schema if column.name not in RESERVED_NAMES])
         keys = tuple(properties["keys"].split())
-        return cls(properties["source_schema"], properties["source_table"], row, keys)
+        return cls(properties.get("source_schema", ""), properties.get("source_table", ""), row, keys)
 
     @property
     def columns(self) -> list[str]:

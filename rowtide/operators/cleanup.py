@@ -16,9 +16,9 @@ from rowtide.operators.state import current_state, latest_per_key, newest, reada
 from rowtide.sources.scratch import materialize
 
 
-def without_repeats(log: DataFrame) -> DataFrame:
-    """The distinct rows of a log, each with ``log_date``, its UTC day."""
-    return log.distinct().withColumn("log_date", utc_date(F.col("created_at")))
+def with_log_date(log: DataFrame) -> DataFrame:
+    """Add ``log_date``, the UTC day by which a rewritten log is partitioned."""
+    return log.withColumn("log_date", utc_date(F.col("created_at")))
 
 
 def retain_since(log: DataFrame, keys: Sequence[str], cutoff: datetime) -> DataFrame:

@@ -84,6 +84,21 @@ def publish_changes(
     topics.publish(messages)
 
 
+def publish_table(
+    table: DataFrame,
+    spec: TableSpec,
+    topics: Topics,
+    prefix: str,
+    changes: DataFrame | None = None,
+) -> None:
+    """Publish a snapshot of a source table, followed by ``changes`` in order of ``change_seq``."""
+    now = instant(datetime.now(timezone.utc))
+    events = as_captured(snapshot_changes(spec.from_source(table), spec), spec, F.lit(None), now)
+    if changes is not None:
+        events = events.unionByName(as_captured(changes, spec, F.col("change_seq"), now))
+    publish_changes(events, spec, topics, prefix, [spec.schema])
+
+
 def replicate(
     table: DataFrame,
     spec: TableSpec,
@@ -91,19 +106,12 @@ def replicate(
     prefix: str,
     log_location: str,
     changes: DataFrame | None = None,
-    order: str = "change_seq",
 ) -> DataFrame:
-    """Send a table through a topic and a change log, and return the rows rebuilt from that log.
+    """Send a table and its changes through a topic into a log, and rebuild it from that log alone.
 
-    The table is published as a snapshot, followed by ``changes`` in the order of their ``order``
-    column. Each row comes with the ``op`` of its last event; ``spec.to_source`` restores the layout
-    of the source.
+    Each row has the ``op`` of its last event; ``spec.to_source`` restores the source's layout.
     """
-    now = instant(datetime.now(timezone.utc))
-    events = as_captured(snapshot_changes(spec.from_source(table), spec), spec, F.lit(None), now)
-    if changes is not None:
-        events = events.unionByName(as_captured(changes, spec, F.col(order), now))
-    publish_changes(events, spec, topics, prefix, [spec.schema])
+    publish_table(table, spec, topics, prefix, changes)
     log = ingest_batch(topics, spec.topic(prefix), log_location, spec)
     # A key stays in one partition, so offsets give the exact order of its events.
     needed = log.read().select("kafka_offset", "op", *spec.columns)

@@ -9,7 +9,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.functions.schemas import conform
 from rowtide.model import POSITION, RECORD_SCHEMA, TableSpec
+from rowtide.operators.cleanup import with_log_date
 from rowtide.operators.decode import log_rows, parse_records
 from rowtide.sources.scratch import cached
 from rowtide.sources.tables import DELTA_PREFIX, Load, append_missing, open_table
@@ -75,8 +77,8 @@ class ChangeLog:
         with cached(slim) as parsed:
             extent = F.min("msg_offset"), F.max("msg_offset")
             counts = map(F.count_if, (is_good, is_corrupt, "is_tombstone"))
-            rows = parsed.groupBy("msg_partition").agg(*extent, *counts).collect()
-            tallies = sorted(Tally(*row) for row in rows)
+            per_partition = parsed.groupBy("msg_partition").agg(*extent, *counts)
+            tallies = sorted(Tally(*row) for row in per_partition.collect())
 
             if any(tally.quarantined for tally in tallies):
                 corrupt = parsed.where(is_corrupt).select(*RECORD_SCHEMA.names)
@@ -85,8 +87,9 @@ class ChangeLog:
                 else:
                     append_missing(self.quarantine, corrupt, POSITION)
             if tallies:
+                rows = conform(with_log_date(log_rows(parsed.where(is_good), spec)), self.table.schema)
                 moved = None if batch else self._handover_after(tallies)
-                self.table.append(log_rows(parsed.where(is_good), spec), batch, properties=moved)
+                self.table.append(rows, batch, properties=moved)
         return tallies
 
     def _handover_after(self, tallies: list[Tally]) -> dict[str, str]:

@@ -27,39 +27,50 @@ def _require_empty(rows: DataFrame, location: str) -> None:
         raise FileExistsError(f"{location} is not empty")
 
 
-def rewrite_log(log: DataFrame, keys: Sequence[str], location: str) -> Table:
+def rewrite_log(log: DataFrame, spec: TableSpec, location: str) -> Table:
     """Store a log without its repeats, partitioned by day and sorted by key within each file.
 
-    Rebalancing gives a quiet day a single file and splits a busy one among several tasks.
+    Rebalancing gives a quiet day a single file and splits a busy one among several tasks. The
+    location may be the log's own, if nothing loads it meanwhile.
     """
-    by_day = cleanup.without_repeats(log).hint("rebalance", "log_date")
+    by_day = cleanup.with_log_date(log.distinct()).hint("rebalance", "log_date")
+    rows = by_day.sortWithinPartitions("log_date", *spec.keys)
     table = open_table(log.sparkSession, location)
-    table.overwrite(by_day.sortWithinPartitions("log_date", *keys), partition_by="log_date")
+    table.overwrite(rows, partition_by="log_date", properties=spec.log_properties)
     return table
 
 
-def apply_retention(log: DataFrame, keys: Sequence[str], cutoff: datetime, location: str) -> Table:
-    """Store just as much of a log as is needed to rebuild every state from the cutoff on."""
+def apply_retention(log: DataFrame, spec: TableSpec, cutoff: datetime, location: str) -> Table:
+    """Store just as much of a log as is needed to rebuild every state from the cutoff on.
+
+    The location may be the log's own, if nothing loads it meanwhile.
+    """
     table = open_table(log.sparkSession, location)
-    table.overwrite(cleanup.retain_since(log, keys, cutoff))
+    _store_log(cleanup.retain_since(log, spec.keys, cutoff), spec, table)
     return table
 
 
 def erase_deleted(
-    log: DataFrame, keys: Sequence[str], columns: Sequence[str], location: str
+    log: DataFrame, spec: TableSpec, location: str, columns: Sequence[str] | None = None
 ) -> Erasure:
     """Store a copy of a log in which deleted keys have no values, and the list of those keys.
 
-    The location must be empty, because a table's replaced files could still hold the values.
-    Disposing of the old log is left to its owner.
+    ``columns`` narrows what is erased. The location must be empty, because a table's replaced
+    files could still hold the values. Disposing of the old log is left to its owner.
     """
     _require_empty(log, location)
     erasure = Erasure(*(open_table(log.sparkSession, location + end) for end in ("", "/_erased")))
-    erasure.erased_keys.overwrite(cleanup.deleted_keys(log, keys))
-    erasure.log.overwrite(cleanup.erase_columns(log, erasure.erased_keys.read(), columns))
+    erasure.erased_keys.overwrite(cleanup.deleted_keys(log, spec.keys))
+    cleaned = cleanup.erase_columns(log, erasure.erased_keys.read(), columns or spec.values)
+    _store_log(cleaned, spec, erasure.log)
     return erasure
 
 
+def _store_log(rows: DataFrame, spec: TableSpec, table: Table) -> None:
+    by_day = "log_date" if "log_date" in rows.columns else None
+    table.overwrite(rows, partition_by=by_day, properties=spec.log_properties)
+
+
 def sweep_missed_deletes(
     log: DataFrame, records: DataFrame, spec: TableSpec, target: Table
 ) -> DataFrame:

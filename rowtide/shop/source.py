@@ -135,9 +135,10 @@ def topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replicate_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The replica after the customers and all their pending changes have gone through a topic."""
-    customers, changes = source_table_scan(spark, data_dir), _script_changes(spark, data_dir)
+    customers = source_table_scan(spark, data_dir)
+    changes = _script_changes(spark, data_dir).withColumnRenamed("statement_no", "change_seq")
     topics, location = _empty_topics(spark), new_location(spark, "log")
-    replica = capture.replicate(customers, CUSTOMERS, topics, PREFIX, location, changes, "statement_no")
+    replica = capture.replicate(customers, CUSTOMERS, topics, PREFIX, location, changes)
     return replica.select("id", "op", *CUSTOMERS.values)
 
 

@@ -33,19 +33,19 @@ def sample_histories(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the log by day, without the repeats of overlapping loads, and read it back."""
     log, location = customer_log(spark, data_dir), new_location(spark, "log")
-    return maintenance.rewrite_log(log, CUSTOMERS.keys, location).read()
+    return maintenance.rewrite_log(log, CUSTOMERS, location).read()
 
 
 def log_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log without the history that ended before February 2024, and read it back."""
     log, location = customer_log(spark, data_dir), new_location(spark, "log")
-    return maintenance.apply_retention(log, CUSTOMERS.keys, _RETAIN_FROM, location).read()
+    return maintenance.apply_retention(log, CUSTOMERS, _RETAIN_FROM, location).read()
 
 
 def erase_deleted_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log without the names and emails of deleted customers, and read it back."""
     log, location = customer_log(spark, data_dir), new_location(spark, "log")
-    return maintenance.erase_deleted(log, CUSTOMERS.keys, CUSTOMERS.values, location).log.read()
+    return maintenance.erase_deleted(log, CUSTOMERS, location).log.read()
 
 
 def resnapshot_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,6 +55,9 @@ class _Manifest:
     def has(self, load: Load | None) -> bool:
         return load is not None and self.progress.get(load.writer, -1) >= load.number
 
+    def setting(self, properties: Mapping[str, str] | None) -> _Manifest:
+        return replace(self, properties={**self.properties, **(properties or {})})
+
     def adding(self, schema: T.StructType, folders: list[str], load: Load | None) -> _Manifest:
         segments = list(self.segments)
         if segments and self.schema == schema:
@@ -167,18 +170,21 @@ class ParquetTable:
             schema = wider(before.schema, schema) if widen else before.schema
         _refuse_extra_columns(rows, schema, self.location)
         folders = self._write(conform(rows, schema), before.partition_by)
-        after = replace(before, properties=before.properties | dict(properties or {}))
-        self._commit(before, after.adding(schema, folders, load))
+        self._commit(before, before.setting(properties).adding(schema, folders, load))
 
     def overwrite(
-        self, rows: DataFrame, partition_by: str | None = None, load: Load | None = None
+        self,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        load: Load | None = None,
+        properties: Mapping[str, str] | None = None,
     ) -> None:
-        """Replace all rows and columns, keeping the properties. The rows may be the table's own."""
+        """Replace all rows and columns, and add ``properties``. The rows may be the table's own."""
         before = self._latest()
         if before.has(load):
             return
         folders = self._write(rows, partition_by)
-        emptied = replace(before, partition_by=partition_by, segments=[])
+        emptied = replace(before.setting(properties), partition_by=partition_by, segments=[])
         self._commit(before, emptied.adding(rows.schema.toNullable(), folders, load))
 
     def replace_partitions(self, rows: DataFrame, partition_by: str, values: Collection) -> None:
@@ -242,6 +248,10 @@ class DeltaTable:
         pairs = (f"{_sql_text(key)} = {_sql_text(value)}" for key, value in properties.items())
         return f"TBLPROPERTIES ({', '.join(pairs)})" if properties else ""
 
+    def _set(self, properties: Mapping[str, str] | None) -> None:
+        if properties and not properties.items() <= self.properties.items():
+            self.spark.sql(f"ALTER TABLE {self._name} SET {self._clause(properties)}")
+
     @staticmethod
     def _writer(rows: DataFrame, load: Load | None = None) -> DataFrameWriter:
         options = {"txnAppId": load.writer, "txnVersion": load.number} if load else {}
@@ -267,15 +277,19 @@ class DeltaTable:
             _refuse_extra_columns(rows, schema, self.location)
             rows = conform(rows, schema)
         self._writer(rows, load).save(self.path, mode="append", mergeSchema=widen)
-        if properties:
-            self.spark.sql(f"ALTER TABLE {self._name} SET {self._clause(properties)}")
+        self._set(properties)
 
     def overwrite(
-        self, rows: DataFrame, partition_by: str | None = None, load: Load | None = None
+        self,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        load: Load | None = None,
+        properties: Mapping[str, str] | None = None,
     ) -> None:
         self._writer(rows, load).save(
             self.path, mode="overwrite", partitionBy=partition_by, overwriteSchema=True
         )
+        self._set(properties)
 
     def replace_partitions(self, rows: DataFrame, partition_by: str, values: Collection) -> None:
         condition = f"`{partition_by}` IN ({', '.join(map(_sql_text, values))})"

@@ -43,8 +43,8 @@ def maintain_state(feed: Feed, topic: str, spec: TableSpec, location: str) -> Jo
 def maintain_history(feed: Feed, topic: str, spec: TableSpec, location: str) -> Job:
     """Keep a type 2 history: every change but a delete, with ``valid_to``, the next one's time.
 
-    A batch touches only the stored versions whose intervals reach into its own time span, and a
-    late change splits the interval that it falls into.
+    A batch reconsiders only the stored versions that had not ended before its first change of the
+    same key, and a late change splits the interval that it falls into.
     """
     checkpoint, keys = checkpoint_in(location), list(spec.keys)
     changes = usable_changes(feed.records(topic, checkpoint), spec)
@@ -53,9 +53,9 @@ def maintain_history(feed: Feed, topic: str, spec: TableSpec, location: str) ->
     time, valid_to = F.col("msg_timestamp"), F.col("valid_to")
 
     def overlapped_by(batch: DataFrame) -> DataFrame:
-        spans = batch.groupBy(*keys).agg(F.min(time).alias("_from"), F.max(time).alias("_to"))
-        overlaps = (time <= F.col("_to")) & (valid_to.isNull() | (valid_to >= F.col("_from")))
-        stored = lookup_join(history.entries(spans.select(*keys)), spans, keys, "inner")
+        starts = batch.groupBy(*keys).agg(F.min(time).alias("_from"))
+        overlaps = valid_to.isNull() | (valid_to >= F.col("_from"))
+        stored = lookup_join(history.entries(starts.select(*keys)), starts, keys, "inner")
         return stored.where(overlaps).select(*layout.names, F.lit(True).alias("_is_stored"))
 
     def apply(batch: DataFrame, load: Load) -> None:
