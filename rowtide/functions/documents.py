@@ -8,8 +8,11 @@ whole value, so a single pass both validates the document and extracts its membe
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
+from functools import lru_cache
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -86,22 +89,41 @@ def parse_variant(text: Column) -> Column:
 def canonical_json(text: Column) -> Column:
     """The document without white space and with members in code point order at every depth.
 
-    Equal documents give equal text, numbers included: ``1.50``, ``1.5`` and ``15e-1`` agree.
+    Equal documents give equal text. As in RFC 8785, fractions are taken as doubles, so ``1.50``,
+    ``1.5`` and ``15e-1`` agree. Writing a variant would sort members too, but by UTF-16 unit, and
+    takes several times as long as this function.
     """
 
-    def settle(written: Column) -> Column:
-        # Two rare cases need a second pass: whole numbers that came with an exponent are first
-        # written as 100.0, and only characters from U+E000 to U+FFFF sort differently in UTF-16.
-        non_ascii = F.octet_length(written) > F.length(written)
-        unsettled = written.contains(".0") | (non_ascii & written.rlike(r"[\x{E000}-\x{FFFF}]"))
-        return F.when(unsettled, _in_code_point_order(written)).otherwise(written)
-
-    return bind(F.to_json(parse_variant(text)), settle)
-
-
-def _in_code_point_order(written: Column) -> Column:
-    """Sort members again, with a prefix that lifts surrogate pairs above all other characters."""
-    top = chr(0xFFFF)
-    lifted = F.regexp_replace(written, top, f"{top}0")
-    lifted = F.regexp_replace(lifted, r"([\x{10000}-\x{10FFFF}])", f"{top}1$1")
-    return F.regexp_replace(F.to_json(F.parse_json(lifted)), f"({top})0|{top}1", "$1")
+    def number(token: str) -> int | float:
+        value = float(token)
+        return int(value) if value.is_integer() and abs(value) < 1e21 else value
+
+    @F.arrow_udf(T.StringType())
+    def canonical(documents: pa.Array) -> pa.Array:
+        read = json.JSONDecoder(parse_float=number).decode
+        style = {"sort_keys": True, "separators": (",", ":"), "ensure_ascii": False}
+        write = json.JSONEncoder(allow_nan=False, check_circular=False, **style).encode
+
+        def members(document: bytes) -> dict[str, str] | None:
+            try:
+                parsed = read(document.decode())
+                return {name: f"{write(name)}:{write(value)}" for name, value in parsed.items()}
+            except (ValueError, AttributeError, RecursionError):
+                return None
+
+        remembered_members = lru_cache(members)
+
+        def rewritten(document: bytes | None) -> bytes | None:
+            # Most of an envelope is its schema, which is the same text in many of them.
+            head, divider, rest = (document or b"").partition(b',"payload":')
+            first, others = remembered_members(head + b"}"), members(b"{" + divider[1:] + rest)
+            found = first | others if first and others else members(document or b"")
+            if found is None:
+                return None
+            written = "{" + ",".join(found[name] for name in sorted(found)) + "}"
+            # Half a surrogate pair has no UTF-8 form, so it stays escaped.
+            return written.encode(errors="backslashreplace")
+
+        return pa.array(map(rewritten, documents.to_pylist()), pa.string())
+
+    return canonical(text.cast("binary"))

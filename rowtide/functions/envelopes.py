@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowtide.functions.documents import parse_object
+from rowtide.functions.documents import is_object, parse_object
 from rowtide.functions.schemas import rewrite
 from rowtide.model import LONG, SNAPSHOT, TEXT, TableSpec, member_name, struct_of
 
@@ -99,6 +99,18 @@ def _from_wire(value: Column, wire: T.DataType, kind: T.DataType) -> Column:
     return value.try_cast(kind)
 
 
+def without_payload(document: Column) -> Column:
+    """A text that is valid if the document is, and has the same embedded schema.
+
+    In the usual layout that is the schema alone, which very many messages have in common. The cut
+    is right whenever what it removes forms an object of its own; other documents stay whole.
+    """
+    text, divider = document.cast("string"), ',"payload":'
+    rest = F.concat(F.lit("{"), F.substr(text, F.instr(text, divider) + 1))
+    head = F.concat(F.substring_index(text, divider, 1), F.lit("}"))
+    return F.when(text.startswith('{"schema":') & is_object(rest), head).otherwise(text)
+
+
 def embedded_field_names(value: Column) -> Column:
     """The names that the top level of the embedded schema declares, in order."""
     layout = struct_of(schema=struct_of(fields=T.ArrayType(struct_of(field=TEXT))))

@@ -11,6 +11,9 @@ from rowtide.functions.envelopes import parse_envelope, parse_payload, row_colum
 from rowtide.model import DELETE, LONG, RECORD_ORDER, TEXT, TableSpec, struct_of
 from rowtide.operators.state import readable
 
+OPENED_KEY = "_opened_key"
+OPENED_ROW = "_opened_row"
+
 
 def decode_records(records: DataFrame) -> DataFrame:
     """Add ``key_text`` and ``value_text``, the bytes read as UTF-8 and otherwise untouched."""
@@ -35,22 +38,6 @@ def split_corrupt(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return marked.where(~is_corrupt).drop("is_corrupt"), marked.where(is_corrupt).drop("is_corrupt")
 
 
-def without_embedded_schemas(records: DataFrame) -> DataFrame:
-    """Like ``mark_corrupt``, but a good value keeps only its payload.
-
-    That is a fraction of its size, which pays when a batch is cached and parsed several times.
-    """
-    envelope = F.col("_envelope")
-    slim = F.concat(F.lit('{"payload":'), F.coalesce(envelope["payload"], F.lit("null")), F.lit("}"))
-    return (
-        drop_tombstones(records)
-        .withColumn("_envelope", once(parse_envelope(F.col("msg_value"), TEXT)))
-        .withColumn("is_corrupt", envelope.isNull())
-        .withColumn("msg_value", F.nvl2(envelope, slim.cast("binary"), "msg_value"))
-        .drop("_envelope")
-    )
-
-
 def lineage_columns() -> list[Column]:
     """What a log row keeps of its record: ``kafka_key``, ``kafka_offset`` and ``created_at``."""
     return [
@@ -60,27 +47,53 @@ def lineage_columns() -> list[Column]:
     ]
 
 
-def parse_records(records: DataFrame, spec: TableSpec) -> DataFrame:
-    """Add ``is_corrupt``, ``op``, ``lsn`` and the table's columns, parsing each document once.
+def open_envelopes(records: DataFrame, spec: TableSpec | None = None) -> DataFrame:
+    """Parse each key and value once, adding ``is_tombstone``, ``is_corrupt``, ``op`` and ``lsn``.
 
-    Key columns come from the key document, so that a delete keeps them; the others come from the
-    value's ``after``. Whatever is absent, mistyped or in a broken document is null.
+    The key and the new row wait for ``with_table_columns``. Without ``spec`` they are variants, so
+    that a schema can be inferred from them first. Only corrupt records keep their raw value, which
+    leaves a small fraction of the input to cache.
     """
-    keys, values = spec.type_of(spec.keys), spec.type_of(spec.values)
-    wanted = struct_of(op=TEXT, source=struct_of(lsn=LONG), after=wire_type(values))
-    payload = F.col("_value")["payload"]
-    return records.select(
-        "*",
-        once(parse_payload(F.col("msg_key"), wire_type(keys))).alias("_key"),
-        once(parse_envelope(F.col("msg_value"), wanted)).alias("_value"),
-    ).select(
-        *records.columns,
-        (F.col("_value").isNull() & F.col("msg_value").isNotNull()).alias("is_corrupt"),
-        payload["op"].alias("op"),
-        payload["source"]["lsn"].alias("lsn"),
-        *row_columns(F.col("_key"), keys),
-        *row_columns(payload["after"], values),
+    key_type = row_type = T.VariantType()
+    if spec:
+        key_type, row_type = (wire_type(spec.type_of(part)) for part in (spec.keys, spec.values))
+    wanted = struct_of(op=TEXT, source=struct_of(lsn=LONG), after=row_type)
+    raw, payload = F.col("msg_value"), F.col("_parsed.value.payload")
+    parsed = F.struct(
+        parse_payload(F.col("msg_key"), key_type).alias("key"),
+        parse_envelope(raw, wanted).alias("value"),
     )
+    is_corrupt = F.col("_parsed.value").isNull() & raw.isNotNull()
+    opened = {
+        "msg_value": F.when(is_corrupt, raw),
+        "is_tombstone": raw.isNull(),
+        "is_corrupt": is_corrupt,
+        "op": payload["op"],
+        "lsn": payload["source"]["lsn"],
+        OPENED_KEY: F.col("_parsed.key"),
+        OPENED_ROW: payload["after"],
+    }
+    return records.withColumn("_parsed", once(parsed)).withColumns(opened).drop("_parsed")
+
+
+def with_table_columns(opened: DataFrame, spec: TableSpec) -> DataFrame:
+    """Turn the key and the new row of opened envelopes into the table's typed columns.
+
+    Key columns come from the key document, so that a delete keeps them. Whatever is absent,
+    mistyped or in a broken document is null.
+    """
+    columns = []
+    for name, part in ((OPENED_KEY, spec.keys), (OPENED_ROW, spec.values)):
+        members, layout = F.col(name), spec.type_of(part)
+        if isinstance(opened.schema[name].dataType, T.VariantType):
+            members = members.try_cast(wire_type(layout))
+        columns += row_columns(members, layout)
+    return opened.select("*", *columns).drop(OPENED_KEY, OPENED_ROW)
+
+
+def parse_records(records: DataFrame, spec: TableSpec) -> DataFrame:
+    """Open the envelopes of a known table and add its columns."""
+    return with_table_columns(open_envelopes(records, spec), spec)
 
 
 def log_rows(parsed: DataFrame, spec: TableSpec) -> DataFrame:
@@ -102,10 +115,14 @@ def change_rows(records: DataFrame, spec: TableSpec) -> DataFrame:
     return parsed.select("msg_partition", "msg_offset", "op", *spec.keys, *values)
 
 
+def positioned_rows(parsed: DataFrame, spec: TableSpec) -> DataFrame:
+    """Lay out parsed records with their places in the topic and in the database's log."""
+    return parsed.select(*RECORD_ORDER, "op", "lsn", *spec.columns)
+
+
 def usable_changes(records: DataFrame, spec: TableSpec) -> DataFrame:
     """The records whose whole key and operation can be read, as typed rows without raw bytes."""
-    parsed = parse_records(drop_tombstones(records), spec)
-    return readable(parsed, spec.keys).select(*RECORD_ORDER, "op", "lsn", *spec.columns)
+    return readable(positioned_rows(parse_records(drop_tombstones(records), spec), spec), spec.keys)
 
 
 def recover_changes(records: DataFrame, spec: TableSpec) -> DataFrame:

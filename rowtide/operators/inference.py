@@ -19,7 +19,7 @@ from rowtide.functions.documents import once, parse_object, parse_variant
 from rowtide.functions.envelopes import parse_payload, row_columns, wire_type
 from rowtide.functions.schemas import rewrite, storable, wider
 from rowtide.model import RESERVED_NAMES, TEXT, TableSpec, as_columns, member_name, struct_of
-from rowtide.operators.decode import drop_tombstones
+from rowtide.operators.decode import OPENED_KEY, OPENED_ROW, drop_tombstones
 from rowtide.session import using
 
 
@@ -129,26 +129,20 @@ def infer_topic_schemas(records: DataFrame) -> dict[str, TopicSchema]:
     return {topic: TopicSchema(_parsable(key), _parsable(value)) for topic, key, value in merged}
 
 
-def infer_row_shapes(records: DataFrame) -> dict[str, RowShape]:
-    """The key and row members of every topic. The rest of the envelope is skipped, not built."""
-    change = struct_of(op=TEXT, after=T.VariantType())
-    payloads = drop_tombstones(records).select(
-        "topic",
-        parse_payload(F.col("msg_key"), T.VariantType()).alias("key"),
-        once(parse_payload(F.col("msg_value"), change)).alias("change"),
-    )
-    key, row = F.schema_of_variant_agg("key"), F.schema_of_variant_agg("change.after")
-    merged = sorted(_merge(payloads, ["topic"], key, row, F.count("change.op") > 0))
+def infer_row_shapes(opened: DataFrame) -> dict[str, RowShape]:
+    """The key and row members of every topic, from envelopes opened without a description."""
+    good = opened.where(~F.col("is_corrupt") & ~F.col("is_tombstone"))
+    schemas = map(F.schema_of_variant_agg, (OPENED_KEY, OPENED_ROW))
     return {
-        topic: RowShape(topic, _struct_from(key), _struct_from(row), has_changes)
-        for topic, key, row, has_changes in merged
+        topic: RowShape(topic, _struct_from(key), _struct_from(row), changes > 0)
+        for topic, key, row, changes in sorted(_merge(good, ["topic"], *schemas, F.count("op")))
     }
 
 
-def infer_row_shape(records: DataFrame, topic: str) -> RowShape:
+def infer_row_shape(opened: DataFrame, topic: str) -> RowShape:
     """The key and row members of one topic; none if it has no records."""
     nothing = RowShape(topic, T.StructType(), T.StructType(), False)
-    return infer_row_shapes(records).get(topic, nothing)
+    return infer_row_shapes(opened).get(topic, nothing)
 
 
 def sample_per_key(records: DataFrame) -> DataFrame:

@@ -92,14 +92,14 @@ def schema_field_lookup(records: DataFrame, name: str) -> DataFrame:
 def schema_drift_timeline(records: DataFrame) -> DataFrame:
     """Per topic, column and declared type: how many records declare it, and from when to when.
 
-    ``is_new`` marks what the topic did not start with. Records are counted per distinct list of
-    columns first, so that only a few lists per topic are taken apart.
+    ``is_new`` marks what the topic did not start with. Records are counted per distinct schema text
+    first, so that only a few schemas per topic are parsed.
     """
-    declared = envelopes.embedded_descriptor(F.col("msg_value"), "after")["fields"]
-    pairs = F.transform("declared", lambda item: item.dropFields("optional"))
+    declared = envelopes.embedded_descriptor(F.col("schema_text"), "after")["fields"]
+    pairs = F.transform(declared, lambda item: item.dropFields("optional"))
     return (
         drop_tombstones(records)
-        .groupBy("topic", declared.alias("declared"))
+        .groupBy("topic", envelopes.without_payload(F.col("msg_value")).alias("schema_text"))
         .agg(
             F.count("*").alias("records"),
             F.min("msg_timestamp").alias("first"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rowtide.model import POSITION
 from rowtide.operators.skew import lookup_join
 from rowtide.operators.timeline import Timeline, greatest_before, previous
+from rowtide.sources.scratch import materialize
 
 _PARTITION = ("topic", "msg_partition")
 _MAX_PUSHED_RANGES = 256
@@ -67,18 +68,37 @@ def reader_backlog(records: DataFrame, ranges: DataFrame) -> DataFrame:
     return ranges.select(*names).join(totals, names, "left").fillna(0, ["record_count", "value_bytes"])
 
 
+def _present_runs(records: DataFrame) -> DataFrame:
+    """``first`` and ``last`` of each run of present offsets, cut at every multiple of 64.
+
+    Tasks pack their offsets into the bits of 64-bit words, so far fewer rows are shuffled.
+    """
+    bits, base = F.col("bits"), F.col("base")
+
+    def without(neighbours: Column) -> Column:
+        marked = bits.bitwiseAND(F.bitwise_not(neighbours))
+        return F.filter(F.sequence(base, base + 63), lambda _, bit: F.getbit(marked, bit) == 1)
+
+    runs = F.arrays_zip(without(F.shiftleft(bits, 1)), without(F.shiftrightunsigned(bits, 1)))
+    return (
+        records.groupBy(*_PARTITION, F.expr("msg_offset & ~63").alias("base"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, int(msg_offset & 63))")).alias("bits"))
+        .select(*_PARTITION, F.inline(runs).alias("first", "last"))
+    )
+
+
 def offset_gaps(records: DataFrame) -> DataFrame:
     """Each run of absent offsets between two records of a partition, with inclusive bounds."""
-    offset, before = F.col("msg_offset"), F.col("offset_before")
-    timeline = Timeline.of(records.select(*POSITION), _PARTITION, ["msg_offset"])
+    after, before = F.col("first"), F.col("before")
     return (
-        timeline.scan(offset_before=previous(offset))
-        .rows.where(offset - before > 1)
+        Timeline.of(materialize(_present_runs(records)), _PARTITION, ["first"])
+        .scan(before=previous(F.col("last")))
+        .rows.where(after - before > 1)
         .select(
             *_PARTITION,
             (before + 1).alias("first_missing"),
-            (offset - 1).alias("last_missing"),
-            (offset - before - 1).alias("missing_count"),
+            (after - 1).alias("last_missing"),
+            (after - before - 1).alias("missing_count"),
         )
     )
 

@@ -112,7 +112,7 @@ class Timeline:
     _rows: DataFrame
     _keys: tuple[str, ...]
     _order: tuple[str, ...]
-    _is_sliced: bool
+    _is_sliced: Column | None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
@@ -122,22 +122,20 @@ class Timeline:
         """
         keys, order = tuple(keys), tuple(order)
         if not keys:
-            is_hot, group = F.lit(True), F.lit(0)
+            is_hot, key_hash = F.lit(True), F.lit(0)
             slice_rows = math.ceil(rows.count() / slice_budget(rows.sparkSession)) or 1
         elif hot := find_hot_keys(rows, keys):
-            is_hot, group, slice_rows = hot.holds(keys), F.xxhash64(*keys), hot.slice_rows
+            is_hot, key_hash, slice_rows = hot.holds(keys), F.xxhash64(*keys), hot.slice_rows
         else:
-            return cls(rows, keys, order, False)
+            return cls(rows, keys, order, None)
 
-        place = F.struct(group.alias("_group"), *order)
-        cuts = _Cuts.sample(rows.where(is_hot), place, slice_rows)
+        cuts = _Cuts.sample(rows.where(is_hot), key_hash, order, slice_rows)
         if cuts.repeat:
             # No cut can part a slice's worth of equal rows. Random numbers can, once they are
             # stored so that every pass and every retry sees the same ones.
-            rows, order = materialize(rows.withColumn(_TIE, F.rand(0))), (*order, _TIE)
-            place = F.struct(group.alias("_group"), *order)
-            cuts = _Cuts.sample(rows.where(is_hot), place, slice_rows)
-        return cls(rows.withColumn(_SLICE, F.when(is_hot, cuts.slice_of(place))), keys, order, True)
+            rows, order = materialize(rows.withColumn(_TIE, F.rand(1))), (*order, _TIE)
+            cuts = _Cuts.sample(rows.where(is_hot), key_hash, order, slice_rows)
+        return cls(cuts.assign(rows, is_hot), keys, order, is_hot)
 
     @property
     def rows(self) -> DataFrame:
@@ -154,11 +152,11 @@ class Timeline:
     def scan(self, **scans: Scan) -> Timeline:
         """Add one column per scan."""
         inputs = self._rows.withColumns({name: scan.value for name, scan in scans.items()})
-        groups = [*self._keys, _SLICE] if self._is_sliced else self._keys
+        groups = self._keys if self._is_sliced is None else (*self._keys, _SLICE)
         rows = inputs.withColumns(
             {name: scan.over(name, groups, self._order) for name, scan in scans.items()}
         )
-        if self._is_sliced:
+        if self._is_sliced is not None:
             whole = {n: scan.combine(F.col(n), F.col("_outside")[n]) for n, scan in scans.items()}
             rows = (
                 rows.withColumn("_part", F.struct(*groups))
@@ -170,13 +168,12 @@ class Timeline:
 
     def _outside_each_slice(self, inputs: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         """What the other slices add to each scan: one row per slice, within the slice budget."""
-        place = F.struct(*self._order)
+        place, part = F.struct(*self._order), F.struct(*self._keys, _SLICE)
         summaries = [scan.summarize(F.col(name), place).alias(name) for name, scan in scans.items()]
-        outside = [scan.over(name, self._keys, [_SLICE]).alias(name) for name, scan in scans.items()]
-        part = F.struct(*self._keys, _SLICE)
+        outside = [scan.over(n, self._keys, [_SLICE]).alias(n) for n, scan in scans.items()]
         return (
-            inputs.where(F.col(_SLICE).isNotNull())
-            .groupBy(*self._keys, _SLICE)
+            inputs.where(self._is_sliced)
+            .groupBy(_SLICE, *self._keys)
             .agg(*summaries)
             .select(part.alias("_part"), F.struct(*outside).alias("_outside"))
         )
@@ -186,30 +183,33 @@ class Timeline:
 class _Cuts:
     """The sorted places at which new slices begin, as a constant that all tasks share."""
 
-    places: Column
+    place: Column
+    sorted_places: Column
     count: int
     repeat: bool
 
     @classmethod
-    def sample(cls, rows: DataFrame, place: Column, slice_rows: int) -> _Cuts:
+    def sample(cls, rows: DataFrame, key: Column, order: Sequence[str], slice_rows: int) -> _Cuts:
         """The sample has about twenty rows per slice, so the slice budget bounds its size."""
         step = min(SAMPLES_PER_SLICE, slice_rows)
+        place = F.struct(key.alias("_key"), *order)
         sampled = rows.sample(step / slice_rows, seed=0).select(place.alias("place"))
-        ordered = F.sort_array(F.collect_list("place"))
-        text, count, distinct = (
-            sampled.agg(F.filter(ordered, lambda _, index: (index + 1) % step == 0).alias("cuts"))
-            .select(F.to_json("cuts", _CUT_FORMAT), F.size("cuts"), F.size(F.array_distinct("cuts")))
-            .first()
-        )
-        layout = T.ArrayType(sampled.schema["place"].dataType)
-        return cls(F.from_json(F.lit(text), layout, _CUT_FORMAT), count, distinct < count)
-
-    def slice_of(self, place: Column) -> Column:
-        """The number of cuts at or before a place, found by binary search."""
+        cuts = F.filter(F.sort_array(F.collect_list("place")), lambda _, no: (no + 1) % step == 0)
+        figures = F.to_json(cuts, _CUT_FORMAT), F.size(cuts), F.size(F.array_distinct(cuts))
+        text, count, distinct = sampled.agg(*figures).collect()[0]
+        layout = sampled.schema.toNullable()["place"].dataType
+        constant = F.from_json(F.lit(text), T.ArrayType(layout), _CUT_FORMAT)
+        return cls(place.cast(layout), constant, count, distinct < count)
 
-        def advance(passed: Column, stride: Column) -> Column:
-            reached = F.try_element_at(self.places, passed + stride) <= place
-            return F.when(reached, passed + stride).otherwise(passed)
+    def assign(self, rows: DataFrame, is_hot: Column) -> DataFrame:
+        """Give each hot row its slice, the number of cuts at or before it, and all others 0.
 
-        strides = [2**power for power in reversed(range(self.count.bit_length() or 1))]
-        return F.aggregate(F.lit(strides), F.lit(0), advance)
+        This is a binary search with one projection per step, which Spark compiles into one loop.
+        """
+        passed = F.col(_SLICE)
+        rows = rows.withColumns({"_place": F.when(is_hot, self.place), _SLICE: F.lit(0)})
+        for power in reversed(range(self.count.bit_length())):
+            probe = passed + 2**power
+            reached = F.col("_place") >= F.try_element_at(self.sorted_places, probe)
+            rows = rows.withColumn(_SLICE, F.when(reached, probe).otherwise(passed))
+        return rows.drop("_place")

@@ -9,10 +9,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.functions.schemas import conform
 from rowtide.model import POSITION, RECORD_SCHEMA, TableSpec
 from rowtide.operators.cleanup import with_log_date
-from rowtide.operators.decode import log_rows, parse_records
+from rowtide.operators.decode import log_rows, open_envelopes, with_table_columns
 from rowtide.sources.scratch import cached
 from rowtide.sources.tables import DELTA_PREFIX, Load, append_missing, open_table
 
@@ -28,6 +27,11 @@ class Tally(NamedTuple):
     tombstones: int
 
 
+def fit_to_log(rows: DataFrame, table: Table) -> DataFrame:
+    """Give new log rows their day if the log has been rewritten by day."""
+    return with_log_date(rows) if "log_date" in table.schema.names else rows
+
+
 class ChangeLog:
     """The append-only log of one topic. Records with a corrupt value go to ``quarantine``."""
 
@@ -65,31 +69,28 @@ class ChangeLog:
         A stream names its ``batch``, so that a replay adds nothing. Any other load moves
         ``handover`` on, together with the rows.
         """
-        spec, is_corrupt = self.spec, F.col("is_corrupt")
+        with cached(open_envelopes(records, self.spec)) as opened:
+            return self.load_opened(opened, batch)
+
+    def load_opened(self, opened: DataFrame, batch: Load | None = None) -> list[Tally]:
+        """Like ``load``, for envelopes that the caller has opened and cached."""
+        is_corrupt = F.col("is_corrupt")
         is_good = ~is_corrupt & ~F.col("is_tombstone")
-        # Only corrupt records keep their value, so the cache is a small fraction of the input.
-        slim = parse_records(records, spec).withColumns(
-            {
-                "is_tombstone": F.col("msg_value").isNull(),
-                "msg_value": F.when(is_corrupt, F.col("msg_value")),
-            }
-        )
-        with cached(slim) as parsed:
-            extent = F.min("msg_offset"), F.max("msg_offset")
-            counts = map(F.count_if, (is_good, is_corrupt, "is_tombstone"))
-            per_partition = parsed.groupBy("msg_partition").agg(*extent, *counts)
-            tallies = sorted(Tally(*row) for row in per_partition.collect())
-
-            if any(tally.quarantined for tally in tallies):
-                corrupt = parsed.where(is_corrupt).select(*RECORD_SCHEMA.names)
-                if batch:
-                    self.quarantine.append(corrupt, batch)
-                else:
-                    append_missing(self.quarantine, corrupt, POSITION)
-            if tallies:
-                rows = conform(with_log_date(log_rows(parsed.where(is_good), spec)), self.table.schema)
-                moved = None if batch else self._handover_after(tallies)
-                self.table.append(rows, batch, properties=moved)
+        extent = F.min("msg_offset"), F.max("msg_offset")
+        counts = map(F.count_if, (is_good, is_corrupt, "is_tombstone"))
+        per_partition = opened.groupBy("msg_partition").agg(*extent, *counts)
+        tallies = sorted(Tally(*row) for row in per_partition.collect())
+
+        if any(tally.quarantined for tally in tallies):
+            corrupt = opened.where(is_corrupt).select(*RECORD_SCHEMA.names)
+            if batch:
+                self.quarantine.append(corrupt, batch)
+            else:
+                append_missing(self.quarantine, corrupt, POSITION)
+        if tallies:
+            spec, moved = self.spec, None if batch else self._handover_after(tallies)
+            rows = log_rows(with_table_columns(opened.where(is_good), spec), spec)
+            self.table.append(fit_to_log(rows, self.table), batch, properties=moved)
         return tallies
 
     def _handover_after(self, tallies: list[Tally]) -> dict[str, str]:

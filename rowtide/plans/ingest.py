@@ -8,11 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.model import POSITION, RECORD_SCHEMA, TableSpec
-from rowtide.operators.decode import log_rows, recover_changes, usable_changes
+from rowtide.operators.decode import (
+    drop_tombstones,
+    log_rows,
+    open_envelopes,
+    positioned_rows,
+    recover_changes,
+    with_table_columns,
+)
 from rowtide.operators.inference import infer_row_shape, infer_row_shapes
-from rowtide.plans.change_log import ChangeLog
+from rowtide.operators.state import readable
+from rowtide.plans.change_log import ChangeLog, fit_to_log
 from rowtide.sources.files import Folder
-from rowtide.sources.scratch import materialize
+from rowtide.sources.scratch import cached, materialize
 from rowtide.sources.tables import Table, append_missing, open_table
 from rowtide.sources.topics import Offsets, Topics
 
@@ -30,10 +38,10 @@ def ingest_batch(
     Without ``spec`` the key and value schemas are inferred from the topic, and ``keys`` and
     ``columns`` can say which members to keep. If inference fails, the earlier log is untouched.
     """
-    records = topics.read(topic)
     log = ChangeLog(topics.spark, location)
-    log.create_or_replace(spec or infer_row_shape(records, topic).describe(keys, columns))
-    log.load(records)
+    with cached(open_envelopes(topics.read(topic), spec)) as opened:
+        log.create_or_replace(spec or infer_row_shape(opened, topic).describe(keys, columns))
+        log.load_opened(opened)
     return log
 
 
@@ -58,9 +66,11 @@ def ingest_evolving(records: DataFrame, spec: TableSpec, location: str) -> Table
     table = open_table(records.sparkSession, location)
     if table.exists():
         spec = TableSpec.of_log(table.schema, table.properties)
-    for shape in infer_row_shapes(records).values():
-        spec = shape.extend(spec)
-    table.append(usable_changes(records, spec), widen=True, properties=spec.log_properties)
+    with cached(open_envelopes(drop_tombstones(records)).drop("msg_key", "msg_value")) as opened:
+        for shape in infer_row_shapes(opened).values():
+            spec = shape.extend(spec)
+        changes = readable(positioned_rows(with_table_columns(opened, spec), spec), spec.keys)
+        table.append(changes, widen=True, properties=spec.log_properties)
     return table
 
 
@@ -72,7 +82,7 @@ def replay_unusable(records: DataFrame, log: ChangeLog) -> DataFrame:
     """
     spec, is_recovered = log.spec, F.col("is_recovered")
     verdicts = materialize(recover_changes(records, spec))
-    recovered = log_rows(verdicts.where(is_recovered), spec)
+    recovered = fit_to_log(log_rows(verdicts.where(is_recovered), spec), log.table)
     append_missing(log.table, recovered, ["kafka_offset", "created_at", "op", *spec.keys])
     hopeless = verdicts.where(~is_recovered).select(*RECORD_SCHEMA.names)
     append_missing(log.quarantine, hopeless, POSITION)

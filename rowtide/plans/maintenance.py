@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rowtide.model import DELETE, POSITION, TableSpec
 from rowtide.operators import cleanup
+from rowtide.plans.change_log import fit_to_log
 from rowtide.sources.files import Folder
 from rowtide.sources.scratch import materialize
 from rowtide.sources.tables import DELTA_PREFIX, Table, append_missing, open_table
@@ -90,7 +91,7 @@ def sweep_missed_deletes(
     )
     if not target.exists():
         target.create_or_replace(spec.log_schema, spec.log_properties)
-    append_missing(target, deletes, ["op", "created_at", *spec.keys])
+    append_missing(target, fit_to_log(deletes, target), ["op", "created_at", *spec.keys])
     return swept.select(*spec.keys, F.col("created_at").alias("last_seen_at"), "deleted_at")
 
 

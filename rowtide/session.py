@@ -8,17 +8,22 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
     # Stored envelopes shrink some thirty times, so a small file can be a lot of parsing.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
     # Unlike the default encoding, this one has the statistics that let time filters skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A batch is cached only for a moment, and compressing it costs half as much as parsing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get a session. What ``settings`` or ``spark-submit`` say wins over the defaults here."""
-    spark = SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()
+    """Get a tuned session."""
+    return tune(SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply the defaults above where the session has no value of its own. They affect only speed."""
     for key, value in unset(spark, _DEFAULTS).items():
         spark.conf.set(key, value)
     return spark

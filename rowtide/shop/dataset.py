@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from rowtide.model import LONG, TEXT, TableSpec, struct_of
 from rowtide.operators.decode import usable_changes
+from rowtide.session import tune
 from rowtide.sources.tables import read_table
 from rowtide.sources.topics import FileTopics
 from rowtide.streaming.runner import Feed
@@ -57,7 +58,7 @@ ORDER_LINES_TOPIC = ORDER_LINES.topic(PREFIX)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_table(spark, f"{data_dir}/{name}.parquet")
+    return read_table(tune(spark), f"{data_dir}/{name}.parquet")
 
 
 def customer_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +66,7 @@ def customer_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topics(spark: SparkSession, data_dir: str) -> FileTopics:
-    return FileTopics(spark, f"{data_dir}/topic_records.parquet")
+    return FileTopics(tune(spark), f"{data_dir}/topic_records.parquet")
 
 
 def feed(spark: SparkSession, data_dir: str) -> Feed:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from rowtide.model import RECORD_ORDER, RECORD_SCHEMA, TEXT, TableSpec, member_name, struct_of
-from rowtide.operators.decode import drop_tombstones, parse_records, without_embedded_schemas
+from rowtide.model import RECORD_SCHEMA, TEXT, TableSpec, member_name, struct_of
+from rowtide.operators import decode
 from rowtide.operators.inference import infer_row_shapes
 from rowtide.sources.files import Folder
 from rowtide.sources.scratch import cached, local_rows
@@ -53,20 +53,19 @@ class TopicLogs:
         """Start the stream, or continue it from its saved progress."""
         checkpoint = checkpoint_in(self.location)
         records = feed.records(re.compile(re.escape(self.prefix) + "(?s:.*)"), checkpoint)
-        return feed.run(drop_tombstones(records), checkpoint, self.load)
+        return feed.run(records, checkpoint, self.load)
 
     def load(self, records: DataFrame, load: Load) -> None:
         """Store one batch. Each table remembers the load, so a replay completes what is missing."""
-        with cached(without_embedded_schemas(records)) as slim:
-            is_corrupt = F.col("is_corrupt")
-            good, corrupt = (slim.where(c).drop("is_corrupt") for c in (~is_corrupt, is_corrupt))
-            for topic, shape in infer_row_shapes(good).items():
+        is_corrupt = F.col("is_corrupt")
+        with cached(decode.open_envelopes(decode.drop_tombstones(records))) as opened:
+            for topic, shape in infer_row_shapes(opened).items():
                 name = topic.removeprefix(self.prefix)
                 spec = shape.extend(shape.extend_key(self._spec(name)))
-                parsed = parse_records(good.where(F.col("topic") == topic), spec)
-                rows = parsed.select(*RECORD_ORDER, "op", "lsn", *spec.columns)
+                own = opened.where((F.col("topic") == topic) & ~is_corrupt)
+                rows = decode.positioned_rows(decode.with_table_columns(own, spec), spec)
                 self.table(name).append(rows, load, widen=True, properties=spec.log_properties)
-            self.quarantine.append(corrupt, load)
+            self.quarantine.append(opened.where(is_corrupt).select(*RECORD_SCHEMA.names), load)
 
     def read_together(self, keys: T.StructType, values: T.StructType) -> DataFrame:
         """The rows of all logs with the given key and value members, null where a log lacks one."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.model import TableSpec
-from rowtide.operators.decode import usable_changes
+from rowtide.operators.decode import open_envelopes, usable_changes
 from rowtide.operators.inference import infer_row_shape
 from rowtide.plans.change_log import ChangeLog
 from rowtide.sources.tables import Load, open_table
@@ -39,7 +39,9 @@ def ingest_stream(
     """
     log = ChangeLog(feed.topics.spark, location)
     if not log.table.exists():
-        spec = spec or infer_row_shape(feed.topics.read(topic), topic).describe(keys, columns)
+        if spec is None:
+            backlog = open_envelopes(feed.topics.read(topic))
+            spec = infer_row_shape(backlog, topic).describe(keys, columns)
         log.create_or_replace(spec)
 
     def apply(records: DataFrame, load: Load) -> None:
