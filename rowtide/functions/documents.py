@@ -42,7 +42,8 @@ def once(value: Column) -> Column:
 
 def _parse_in_list(text: Column, layout: T.DataType, before: str = "", after: str = "") -> Column:
     end = f',{{"{_MARKER}":true}}]{after}'
-    return F.from_json(F.concat(F.lit(f"{before}["), text.cast("string"), F.lit(end)), layout, _STRICT)
+    framed = F.concat(F.lit(f"{before}["), text.cast("string"), F.lit(end))
+    return F.from_json(framed, layout, _STRICT)
 
 
 def _list_of(schema: T.StructType) -> T.ArrayType:

@@ -55,11 +55,11 @@ def wider(old: T.DataType, new: T.DataType) -> T.DataType:
         return old
     if isinstance(old, T.StructType) and isinstance(new, T.StructType):
         added = {member.name: member for member in new}
-        kept = [
-            T.StructField(f.name, wider(f.dataType, added.pop(f.name, f).dataType), True, f.metadata)
-            for f in old
-        ]
-        return T.StructType([*kept, *added.values()])
+        widened = T.StructType()
+        for member in old:
+            seen = added.pop(member.name, member).dataType
+            widened.add(member.name, wider(member.dataType, seen), metadata=member.metadata)
+        return T.StructType([*widened, *added.values()])
     if isinstance(old, T.ArrayType) and isinstance(new, T.ArrayType):
         return T.ArrayType(wider(old.elementType, new.elementType))
     if isinstance(old, T.IntegralType) and isinstance(new, T.IntegralType):

@@ -126,7 +126,8 @@ class TableSpec:
         """Recover the description from a log table that was stored with ``log_properties``."""
         row = T.StructType([column for column in log_schema if column.name not in RESERVED_NAMES])
         keys = tuple(properties["keys"].split())
-        return cls(properties.get("source_schema", ""), properties.get("source_table", ""), row, keys)
+        schema, name = properties.get("source_schema", ""), properties.get("source_table", "")
+        return cls(schema, name, row, keys)
 
     @property
     def columns(self) -> list[str]:

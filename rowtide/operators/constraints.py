@@ -45,7 +45,8 @@ def constraint_violations(table: DataFrame, rows: DataFrame, spec: TableSpec) ->
 
     Lengths count code points. All rows that share a key are reported as repeating it.
     """
-    copies = rows.where(all_present(spec.keys)).groupBy(*spec.keys).agg(F.count("*").alias("_copies"))
+    keyed = rows.where(all_present(spec.keys))
+    copies = keyed.groupBy(*spec.keys).agg(F.count("*").alias("_copies"))
     exists, repeated = F.col("_exists"), F.col("_copies") > 1
     clashes = mark_existing(copies, table, spec.keys).where(exists | repeated)
     key_name = ",".join(spec.keys)

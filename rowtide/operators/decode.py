@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -107,12 +109,19 @@ def flatten_changes(records: DataFrame, spec: TableSpec) -> DataFrame:
     return log_rows(parse_records(drop_tombstones(records), spec), spec)
 
 
-def change_rows(records: DataFrame, spec: TableSpec) -> DataFrame:
-    """Position, operation, key and new values of every event; a delete never shows values."""
+def change_rows(records: DataFrame, key: str, members: Sequence[str]) -> DataFrame:
+    """Position, operation, integer key and new values as text of every event, by name alone.
+
+    A delete never shows values.
+    """
     is_delete = F.col("op").eqNullSafe(DELETE)
-    values = [F.when(~is_delete, F.col(name)).alias(name) for name in spec.values]
-    parsed = parse_records(drop_tombstones(records), spec)
-    return parsed.select("msg_partition", "msg_offset", "op", *spec.keys, *values)
+    key_id = F.try_variant_get(OPENED_KEY, f'$["{key}"]', "bigint").alias(key)
+    values = [
+        F.when(~is_delete, F.try_variant_get(OPENED_ROW, f'$["{name}"]', "string")).alias(name)
+        for name in members
+    ]
+    opened = open_envelopes(drop_tombstones(records))
+    return opened.select("msg_partition", "msg_offset", "op", key_id, *values)
 
 
 def positioned_rows(parsed: DataFrame, spec: TableSpec) -> DataFrame:

@@ -11,7 +11,15 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.times import DAY, HOUR, instant, period_no, period_start, since_epoch, utc_date
+from rowtide.functions.times import (
+    DAY,
+    HOUR,
+    instant,
+    period_no,
+    period_start,
+    since_epoch,
+    utc_date,
+)
 from rowtide.model import DELETE, UPDATE, WRITES
 from rowtide.operators.skew import lookup_join
 from rowtide.operators.state import exclude_deletes, log_order, readable
@@ -100,7 +108,8 @@ def deletion_risk_scores(
     log_odds = F.lit(math.log(overall / (1 - overall)))
     if 0 < all_deleted < all_keys:
         log_odds = _fit_log_odds(tallies.join(rates, "_segment"), features)
-    scored = lookup_join(materialize(_profiles(history, keys, segment, cutoff)), rates, ["_segment"])
+    live = materialize(_profiles(history, keys, segment, cutoff))
+    scored = lookup_join(live, rates, ["_segment"])
     return scored.select(*keys, (1 / (1 + F.exp(-log_odds))).alias("risk"))
 
 
@@ -132,7 +141,8 @@ def _profiles(log: DataFrame, keys: Sequence[str], segment: Column, moment: date
 
 def _fit_log_odds(tallies: DataFrame, features: Sequence[Column]) -> Column:
     """Fit the regression and return it as an expression over the features."""
-    cells = tallies.groupBy(F.array(*features).alias("cell"), "_label").agg(F.sum("count").alias("keys"))
+    cell = F.array(*features).alias("cell")
+    cells = tallies.groupBy(cell, "_label").agg(F.sum("count").alias("keys"))
     # The cells are few. Summing them in a fixed order makes every run give the same digits.
     ordered = cells.repartition(1).sortWithinPartitions("cell", "_label")
     regression = LogisticRegression(labelCol="_label", weightCol="keys", regParam=0.01, tol=1e-4)

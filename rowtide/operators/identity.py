@@ -78,6 +78,7 @@ def key_change_chains(changes: DataFrame, key: str) -> DataFrame:
         Timeline.of(moves, ["at_id"], ["lsn"])
         .scan(next=following(F.when(~arrives, F.col("lsn"))))
         .rows.where(arrives)
-        .select(F.col("lsn").alias("node"), "old_id", "new_id", "next", F.col("new_id").alias("last"))
+        .select(F.col("lsn").alias("node"), "old_id", "new_id", "next")
+        .withColumn("last", F.col("new_id"))
     )
     return follow_chains(links).withColumnsRenamed({"node": "lsn", "last": "final_id"})

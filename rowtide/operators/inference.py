@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowtide.functions.documents import once, parse_object, parse_variant
-from rowtide.functions.envelopes import parse_payload, row_columns, wire_type
+from rowtide.functions.envelopes import row_columns, wire_type
 from rowtide.functions.schemas import rewrite, storable, wider
 from rowtide.model import RESERVED_NAMES, TEXT, TableSpec, as_columns, member_name, struct_of
 from rowtide.operators.decode import OPENED_KEY, OPENED_ROW, drop_tombstones

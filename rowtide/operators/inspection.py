@@ -140,7 +140,7 @@ def embedded_schema_violations(records: DataFrame) -> DataFrame:
         drop_tombstones(records)
         .select(*POSITION, once(parse_object(F.col("msg_value"), layout)).alias("value"))
         .withColumn("row", F.col("value.payload.after"))
-        .withColumn("declared", envelopes.descriptor_named(F.col("value.schema"), "after")["fields"])
+        .withColumn("declared", envelopes.descriptor_named(F.col("value.schema"), "after").fields)
         .where(row.isNotNull())
         .select(*POSITION, F.explode(offenders).alias("violation", "names"))
         .select(*POSITION, F.explode("names").alias("field_name"), "violation")

@@ -20,8 +20,10 @@ _PERCENTILE_ACCURACY = 2000
 
 def topic_counts(records: DataFrame) -> DataFrame:
     """Per topic, ``row_count`` of all records and how many of them are ``tombstones``."""
-    tombstones = F.count_if(F.col("msg_value").isNull())
-    return records.groupBy("topic").agg(F.count("*").alias("row_count"), tombstones.alias("tombstones"))
+    return records.groupBy("topic").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(F.col("msg_value").isNull()).alias("tombstones"),
+    )
 
 
 def hourly_counts(records: DataFrame) -> DataFrame:
@@ -61,7 +63,8 @@ def transaction_summary(records: DataFrame) -> DataFrame:
     op = F.col("op")
     changes = (
         with_provenance(records.where(F.col("msg_key").isNotNull()))
-        .select("topic", "msg_key", op, F.col("source.txId").alias("tx_id"), "source.lsn", "source.ts_ms")
+        .select("topic", "msg_key", "op", "source.*")
+        .withColumnRenamed("txId", "tx_id")
         .where(op.isin(*WRITES))
         .dropna(subset=["tx_id", "lsn"])
         .groupBy("tx_id", "lsn", "op", "topic", "msg_key")

@@ -104,7 +104,9 @@ def delete_rows(table: DataFrame, spec: TableSpec, condition: Column) -> Mutatio
     return _touch(table, spec, condition, DELETE, dict.fromkeys(spec.values, F.lit(None)))
 
 
-def assign_serial_keys(rows: DataFrame, key: str, order: Sequence[str], start: int = 1) -> DataFrame:
-    """Number the rows without gaps, in ``order`` and in parallel, as the new first column ``key``."""
+def assign_serial_keys(
+    rows: DataFrame, key: str, order: Sequence[str], start: int = 1
+) -> DataFrame:
+    """Number the rows without gaps, in ``order`` and in parallel, as the first column ``key``."""
     numbered = Timeline.of(rows, [], order).scan(_earlier=rows_before()).rows
     return numbered.select((F.col("_earlier") + start).alias(key), *rows.columns)

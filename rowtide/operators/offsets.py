@@ -65,7 +65,8 @@ def reader_backlog(records: DataFrame, ranges: DataFrame) -> DataFrame:
             F.max("msg_timestamp").alias("newest_at"),
         )
     )
-    return ranges.select(*names).join(totals, names, "left").fillna(0, ["record_count", "value_bytes"])
+    every_range = ranges.select(*names).join(totals, names, "left")
+    return every_range.fillna(0, ["record_count", "value_bytes"])
 
 
 def _present_runs(records: DataFrame) -> DataFrame:
@@ -105,7 +106,7 @@ def offset_gaps(records: DataFrame) -> DataFrame:
 
 def late_records(records: DataFrame) -> DataFrame:
     """Records older than ``newest_before``, the latest time among their key's lower offsets."""
-    keyed = records.where(F.col("msg_key").isNotNull()).select(*POSITION, "msg_key", "msg_timestamp")
+    keyed = records.select(*POSITION, "msg_key", "msg_timestamp").dropna(subset="msg_key")
     return (
         Timeline.of(keyed, [*_PARTITION, "msg_key"], ["msg_offset"])
         .scan(newest_before=greatest_before(F.col("msg_timestamp")))

@@ -18,6 +18,8 @@ SAMPLES_PER_SLICE = 20
 
 _DEFAULT_MIN_SLICE_ROWS = 25_000
 _MAX_SLICES = 4096
+# Roughly what a row takes on disk. Input smaller than one slice of such rows is not even sampled.
+_STORED_ROW_BYTES = 40
 
 
 def min_slice_rows(spark: SparkSession) -> int:
@@ -45,10 +47,16 @@ class HotKeys:
         return F.xxhash64(*keys).isin(*self.hashes)
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """The keys that fill at least two slices, or None. There are at most ``slice_budget``."""
     spark = rows.sparkSession
     floor, budget = min_slice_rows(spark), slice_budget(spark)
+    if _estimated_bytes(rows) < floor * _STORED_ROW_BYTES:
+        return None
     rate = min(1.0, SAMPLES_PER_SLICE / floor)
     largest = (
         rows.select(*keys)
@@ -69,7 +77,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate of the rows is within the session's broadcast threshold."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return _estimated_bytes(rows) <= limit
 
 
 def lookup_join(

@@ -87,7 +87,8 @@ def state_in_source_order(changes: DataFrame, spec: TableSpec) -> DataFrame:
     by_commit = F.max_by(F.struct("lsn", "op", *spec.values), F.struct("lsn", *RECORD_ORDER))
     by_clock = F.max_by("lsn", F.struct(*RECORD_ORDER))
     last = changes.groupBy(*spec.keys).agg(
-        by_commit.alias("_last"), (~by_commit["lsn"].eqNullSafe(by_clock)).alias("time_order_differs")
+        by_commit.alias("_last"),
+        (~by_commit["lsn"].eqNullSafe(by_clock)).alias("time_order_differs"),
     )
     return exclude_deletes(last.select(*spec.keys, "_last.*", "time_order_differs"))
 

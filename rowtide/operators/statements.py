@@ -15,6 +15,7 @@ from rowtide.model import DELETE, INSERT, UPDATE, TableSpec
 from rowtide.operators.constraints import KEY_EXISTS, first_violation
 from rowtide.operators.state import newest
 from rowtide.operators.timeline import Timeline, previous
+from rowtide.sources.scratch import materialize
 
 UNKNOWN_VERB = "unknown_verb"
 NO_SUCH_ROW = "no_such_row"
@@ -23,7 +24,7 @@ NO_SUCH_ROW = "no_such_row"
 def run_script(
     table: DataFrame, script: DataFrame, spec: TableSpec, updated: Sequence[str]
 ) -> DataFrame:
-    """Add to each statement what it does: ``op``, ``before_row`` and ``after_row``, or a ``reason``.
+    """Add to each statement its ``op``, ``before_row`` and ``after_row``, or else a ``reason``.
 
     ``updated`` names the columns that an update sets. Each statement sees the effect of all earlier
     ones, yet none has to wait for them: whether or not it took effect, a well-formed insert leaves
@@ -49,7 +50,7 @@ def run_script(
 
     row, accepted = F.struct(*spec.columns), reason.isNull()
     replayed = (
-        Timeline.of(steps, spec.keys, ["statement_no"])
+        Timeline.of(materialize(steps), spec.keys, ["statement_no"])
         .scan(_exists=previous(F.when(accepted & ~updates, inserts)))
         .derive(reason=F.coalesce(reason, misplaced))
         .scan(

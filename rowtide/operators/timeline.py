@@ -9,7 +9,6 @@ of an ordinary window.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -17,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowtide.operators.skew import SAMPLES_PER_SLICE, find_hot_keys, slice_budget
+from rowtide.operators.skew import SAMPLES_PER_SLICE, find_hot_keys, min_slice_rows, slice_budget
 from rowtide.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -112,7 +111,8 @@ class Timeline:
     _rows: DataFrame
     _keys: tuple[str, ...]
     _order: tuple[str, ...]
-    _is_sliced: Column | None
+    _is_hot: Column | None
+    _is_shuffled: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
@@ -123,7 +123,9 @@ class Timeline:
         keys, order = tuple(keys), tuple(order)
         if not keys:
             is_hot, key_hash = F.lit(True), F.lit(0)
-            slice_rows = math.ceil(rows.count() / slice_budget(rows.sparkSession)) or 1
+            total, spark = rows.count(), rows.sparkSession
+            slices = min(slice_budget(spark), max(2, total // min_slice_rows(spark)))
+            slice_rows = total // slices + 1
         elif hot := find_hot_keys(rows, keys):
             is_hot, key_hash, slice_rows = hot.holds(keys), F.xxhash64(*keys), hot.slice_rows
         else:
@@ -151,29 +153,31 @@ class Timeline:
 
     def scan(self, **scans: Scan) -> Timeline:
         """Add one column per scan."""
-        inputs = self._rows.withColumns({name: scan.value for name, scan in scans.items()})
-        groups = self._keys if self._is_sliced is None else (*self._keys, _SLICE)
-        rows = inputs.withColumns(
-            {name: scan.over(name, groups, self._order) for name, scan in scans.items()}
-        )
-        if self._is_sliced is not None:
+        groups = self._keys if self._is_hot is None else (*self._keys, _SLICE)
+        inputs = {name: scan.value for name, scan in scans.items()}
+        within = {name: scan.over(name, groups, self._order) for name, scan in scans.items()}
+        # The inputs often copy whole rows, so they are added only after the shuffle.
+        rows = self._rows if self._is_shuffled else self._rows.repartition(*groups)
+        rows = rows.withColumns(inputs).withColumns(within)
+        if self._is_hot is not None:
+            hot = self._rows.where(self._is_hot).withColumns(inputs)
+            outside = self._outside_slices(hot, scans)
             whole = {n: scan.combine(F.col(n), F.col("_outside")[n]) for n, scan in scans.items()}
             rows = (
                 rows.withColumn("_part", F.struct(*groups))
-                .join(F.broadcast(self._outside_each_slice(inputs, scans)), "_part", "left")
+                .join(F.broadcast(outside), "_part", "left")
                 .withColumns(whole)
                 .drop("_part", "_outside")
             )
-        return replace(self, _rows=rows)
+        return replace(self, _rows=rows, _is_shuffled=True)
 
-    def _outside_each_slice(self, inputs: DataFrame, scans: dict[str, Scan]) -> DataFrame:
+    def _outside_slices(self, hot: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         """What the other slices add to each scan: one row per slice, within the slice budget."""
         place, part = F.struct(*self._order), F.struct(*self._keys, _SLICE)
         summaries = [scan.summarize(F.col(name), place).alias(name) for name, scan in scans.items()]
         outside = [scan.over(n, self._keys, [_SLICE]).alias(n) for n, scan in scans.items()]
         return (
-            inputs.where(self._is_sliced)
-            .groupBy(_SLICE, *self._keys)
+            hot.groupBy(_SLICE, *self._keys)
             .agg(*summaries)
             .select(part.alias("_part"), F.struct(*outside).alias("_outside"))
         )

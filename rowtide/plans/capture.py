@@ -35,22 +35,24 @@ class AppliedScript(NamedTuple):
     refused: Table
 
 
-def load_with_serial_keys(rows: DataFrame, spec: TableSpec, order: str, location: str) -> LoadedTable:
+def load_with_serial_keys(
+    rows: DataFrame, spec: TableSpec, order: str, location: str
+) -> LoadedTable:
     """Bulk-load rows that have no key yet, creating the table if it is absent.
 
     Rows that break a constraint are stored apart with the reason. The others are numbered after the
-    table's greatest key, by the unique column ``order``, and are stored all or none. The table keeps
-    that column, so loading the same rows again adds nothing.
+    table's greatest key, by the unique column ``order``, and are stored all or none. The table
+    keeps that column, so loading the same rows again adds nothing.
     """
     (key,) = spec.keys
     table, rejected = (open_table(rows.sparkSession, location + end) for end in ("", "/_rejected"))
-    if not table.exists():
-        columns = [spec.row[key], rows.schema[order], *spec.type_of(spec.values)]
-        table.create_or_replace(T.StructType(columns), {"description": f"{spec.schema}.{spec.name}"})
+    columns = [spec.row[key], rows.schema[order], *spec.type_of(spec.values)]
+    table.create_if_absent(T.StructType(columns), {"description": f"{spec.schema}.{spec.name}"})
     stored = table.read()
     judged = rows.select(order, *spec.values, first_violation(spec, spec.values).alias("reason"))
     append_missing(rejected, judged.where(F.col("reason").isNotNull()), [order])
-    accepted = judged.where(F.col("reason").isNull()).drop("reason").join(stored, order, "left_anti")
+    valid = judged.where(F.col("reason").isNull()).drop("reason")
+    accepted = valid.join(stored, order, "left_anti")
     (last_key,) = stored.agg(F.max(key)).first()
     table.append(assign_serial_keys(accepted, key, [order], start=(last_key or 0) + 1))
     return LoadedTable(table, rejected)
@@ -62,8 +64,8 @@ def apply_script(
     """Run a script of statements, and store the new table, its change events and the refusals."""
     outcomes = materialize(statements.run_script(table, script, spec, updated))
     changes = statements.script_changes(outcomes, spec)
-    outputs = (open_table(table.sparkSession, f"{location}/{name}") for name in AppliedScript._fields)
-    applied = AppliedScript(*outputs)
+    spark, names = table.sparkSession, AppliedScript._fields
+    applied = AppliedScript(*(open_table(spark, f"{location}/{name}") for name in names))
     applied.refused.overwrite(statements.refused_statements(outcomes))
     applied.changes.overwrite(changes)
     applied.table.overwrite(statements.apply_changes(table, changes, spec, "statement_no"))

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from rowtide.model import POSITION, RECORD_SCHEMA, TableSpec
 from rowtide.operators.cleanup import with_log_date
-from rowtide.operators.decode import log_rows, open_envelopes, with_table_columns
-from rowtide.sources.scratch import cached
-from rowtide.sources.tables import DELTA_PREFIX, Load, append_missing, open_table
+from rowtide.operators.decode import log_rows, with_table_columns
+from rowtide.sources.tables import DELTA_PREFIX, Load, Table, append_missing, open_table
+
+_QUARANTINE_PROPERTIES = {"description": "records that could not be read"}
 
 
 class Tally(NamedTuple):
@@ -32,6 +33,10 @@ def fit_to_log(rows: DataFrame, table: Table) -> DataFrame:
     return with_log_date(rows) if "log_date" in table.schema.names else rows
 
 
+def _new_properties(spec: TableSpec) -> dict[str, str]:
+    return spec.log_properties | {"log_id": uuid.uuid4().hex}
+
+
 class ChangeLog:
     """The append-only log of one topic. Records with a corrupt value go to ``quarantine``."""
 
@@ -39,11 +44,15 @@ class ChangeLog:
         self.table = open_table(spark, location)
         self.quarantine = open_table(spark, f"{self.table.location}/_quarantine")
 
+    def create_if_absent(self, spec: TableSpec) -> None:
+        """Start an empty log for a table, unless there is a log."""
+        self.table.create_if_absent(spec.log_schema, _new_properties(spec))
+        self.quarantine.create_if_absent(RECORD_SCHEMA, _QUARANTINE_PROPERTIES)
+
     def create_or_replace(self, spec: TableSpec) -> None:
         """Start an empty log for a table, with an empty quarantine and no stream progress."""
-        self.quarantine.create_or_replace(RECORD_SCHEMA, {"description": "unreadable records"})
-        identity = {"log_id": uuid.uuid4().hex}
-        self.table.create_or_replace(spec.log_schema, spec.log_properties | identity)
+        self.table.create_or_replace(spec.log_schema, _new_properties(spec))
+        self.quarantine.create_or_replace(RECORD_SCHEMA, _QUARANTINE_PROPERTIES)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -56,24 +65,19 @@ class ChangeLog:
     def stream_folder(self) -> str:
         """Where a stream into this log saves its progress. A replaced log gets a new one."""
         path = self.table.location.removeprefix(DELTA_PREFIX)
-        return f"{path}/_streams/{self.table.properties['log_id']}"
+        return f"{path}/_streams/{self.table.properties.get('log_id', 'first')}"
 
     @property
     def handover(self) -> dict[int, int]:
         """Per partition, the first offset that batch loads have not covered."""
         return dict(json.loads(self.table.properties.get("handover", "[]")))
 
-    def load(self, records: DataFrame, batch: Load | None = None) -> list[Tally]:
-        """Store each record as a log row or in quarantine, skipping tombstones.
+    def load(self, opened: DataFrame, batch: Load | None = None) -> list[Tally]:
+        """Store opened envelopes as log rows or in quarantine, skipping tombstones.
 
-        A stream names its ``batch``, so that a replay adds nothing. Any other load moves
-        ``handover`` on, together with the rows.
+        They are read three times, so cache them. A stream names its ``batch``, so that a replay
+        adds nothing. Any other load moves ``handover`` on, together with the rows.
         """
-        with cached(open_envelopes(records, self.spec)) as opened:
-            return self.load_opened(opened, batch)
-
-    def load_opened(self, opened: DataFrame, batch: Load | None = None) -> list[Tally]:
-        """Like ``load``, for envelopes that the caller has opened and cached."""
         is_corrupt = F.col("is_corrupt")
         is_good = ~is_corrupt & ~F.col("is_tombstone")
         extent = F.min("msg_offset"), F.max("msg_offset")

@@ -41,19 +41,22 @@ def ingest_batch(
     log = ChangeLog(topics.spark, location)
     with cached(open_envelopes(topics.read(topic), spec)) as opened:
         log.create_or_replace(spec or infer_row_shape(opened, topic).describe(keys, columns))
-        log.load_opened(opened)
+        log.load(opened)
     return log
 
 
 def backfill(topics: Topics, topic: str, log: ChangeLog, end: Offsets | None = None) -> None:
-    """Extend a log from where its last batch load stopped. A stream started later goes on from here.
+    """Extend a log from where its last batch load stopped. A later stream goes on from here.
 
     With ``end``, only the listed partitions are read, each up to but not including its offset.
     """
     if Folder(topics.spark, log.stream_folder).exists():
         raise ValueError(f"a stream already feeds {log.table.location}; restart it to catch up")
     records = topics.read(topic, log.handover, end)
-    log.load(records if end is None else records.where(F.col("msg_partition").isin(list(end))))
+    if end is not None:
+        records = records.where(F.col("msg_partition").isin(list(end)))
+    with cached(open_envelopes(records, log.spec)) as opened:
+        log.load(opened)
 
 
 def ingest_evolving(records: DataFrame, spec: TableSpec, location: str) -> Table:

@@ -89,8 +89,7 @@ def sweep_missed_deletes(
         *spec.keys,
         F.greatest("deleted_at", "created_at").alias("created_at"),
     )
-    if not target.exists():
-        target.create_or_replace(spec.log_schema, spec.log_properties)
+    target.create_if_absent(spec.log_schema, spec.log_properties)
     append_missing(target, fit_to_log(deletes, target), ["op", "created_at", *spec.keys])
     return swept.select(*spec.keys, F.col("created_at").alias("last_seen_at"), "deleted_at")
 
@@ -98,6 +97,6 @@ def sweep_missed_deletes(
 def write_compacted(records: DataFrame, location: str) -> FileTopics:
     """Write compacted topics to an empty location, keeping the survivors' bytes and offsets."""
     _require_empty(records, location)
-    survivors = cleanup.compact_topics(records).sortWithinPartitions(*POSITION)
-    survivors.write.mode("append").parquet(location)
-    return FileTopics(records.sparkSession, location)
+    compacted = FileTopics(records.sparkSession, location)
+    compacted.store(cleanup.compact_topics(records).sortWithinPartitions(*POSITION))
+    return compacted

@@ -47,7 +47,7 @@ def store_weekly_snapshots(
 ) -> Table:
     """Store the table as of the end of each week, one partition per week.
 
-    By default that is every week in which the log has rows. Weeks that are not named stay as they are.
+    By default that is every week in which the log has rows. Other weeks stay as they are.
     """
     weeks = log_weeks(log) if weeks is None else weeks
     table = open_table(log.sparkSession, location)

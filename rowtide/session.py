@@ -23,7 +23,7 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
 
 
 def tune(spark: SparkSession) -> SparkSession:
-    """Apply the defaults above where the session has no value of its own. They affect only speed."""
+    """Apply the defaults above, which affect only speed, where the session has no value."""
     for key, value in unset(spark, _DEFAULTS).items():
         spark.conf.set(key, value)
     return spark

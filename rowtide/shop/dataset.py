@@ -62,7 +62,7 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def customer_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table(spark, data_dir, "customer_log")
+    return read_table(tune(spark), f"{data_dir}/customer_log.parquet", CUSTOMERS.log_schema)
 
 
 def topics(spark: SparkSession, data_dir: str) -> FileTopics:

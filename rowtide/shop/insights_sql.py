@@ -8,7 +8,8 @@ boundaries AS (
   SELECT *, lead(created_at) OVER (PARTITION BY id ORDER BY place) AS valid_to
   FROM history
   WHERE op = 'd' OR previous_op IS NULL OR previous_op = 'd'
-        OR (first_name, last_name, email) IS DISTINCT FROM (old_first_name, old_last_name, old_email))
+        OR (first_name, last_name, email)
+           IS DISTINCT FROM (old_first_name, old_last_name, old_email))
 SELECT id, row_number() OVER (PARTITION BY id ORDER BY place) AS version_no,
        first_name, last_name, email, created_at AS valid_from, valid_to,
        valid_to IS NULL AS is_current
@@ -79,7 +80,8 @@ moves AS (
   HAVING count(DISTINCT id) FILTER (op = 'd') = 1 AND count(DISTINCT id) FILTER (op = 'c') = 1
          AND old_id <> new_id),
 linked AS MATERIALIZED (
-  SELECT *, (SELECT min(n.lsn) FROM moves n WHERE n.old_id = m.new_id AND n.lsn > m.lsn) AS successor
+  SELECT *,
+         (SELECT min(n.lsn) FROM moves n WHERE n.old_id = m.new_id AND n.lsn > m.lsn) AS successor
   FROM moves m),
 walk AS (
   SELECT lsn, old_id, new_id, new_id AS final_id, 1::BIGINT AS hops, successor FROM linked

@@ -56,8 +56,9 @@ def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_edit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's bursts of updates, so that other systems can react once per burst."""
     source, location = feed(spark, data_dir), new_location(spark, "sessions")
-    job = activity.maintain_edit_sessions(source, CUSTOMERS_TOPIC, CUSTOMERS, _SESSION_GAP, location)
-    return job.result()
+    return activity.maintain_edit_sessions(
+        source, CUSTOMERS_TOPIC, CUSTOMERS, _SESSION_GAP, location
+    ).result()
 
 
 def stream_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:

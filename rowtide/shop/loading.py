@@ -70,7 +70,8 @@ def stream_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the customers topic into a log from the loader's offsets, skipping the backlog."""
     start = dataset.start_offsets(spark, data_dir, _LOADER, CUSTOMERS_TOPIC)
     source, location = feed(spark, data_dir), new_location(spark, "log")
-    return streaming.ingest_stream(source, CUSTOMERS_TOPIC, location, CUSTOMERS, start=start).result()
+    job = streaming.ingest_stream(source, CUSTOMERS_TOPIC, location, CUSTOMERS, start=start)
+    return job.result()
 
 
 def backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:

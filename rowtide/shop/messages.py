@@ -18,8 +18,8 @@ def flatten_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def change_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Operation, id and new values of each customer event."""
-    return decode.change_rows(records(spark, data_dir, CUSTOMERS_TOPIC), CUSTOMERS)
+    """Operation, id and new values of each customer event, read without a schema."""
+    return decode.change_rows(records(spark, data_dir, CUSTOMERS_TOPIC), "id", CUSTOMERS.values)
 
 
 def project_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

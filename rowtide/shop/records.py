@@ -14,7 +14,8 @@ from rowtide.sources.scratch import new_location
 
 def _listing(rows: DataFrame, *leading: str) -> DataFrame:
     size = F.octet_length("msg_value").cast("bigint").alias("value_bytes")
-    return decode.decode_records(rows).select(*leading, *POSITION, "msg_timestamp", "key_text", size)
+    decoded = decode.decode_records(rows)
+    return decoded.select(*leading, *POSITION, "msg_timestamp", "key_text", size)
 
 
 def topic_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,7 +81,7 @@ WITH counts AS (
          count(*) / sum(count(*)) OVER (PARTITION BY topic) AS topic_share
   FROM topic_records GROUP BY topic, msg_key)
 SELECT topic,
-       (row_number() OVER (PARTITION BY topic ORDER BY record_count DESC, msg_key))::INT AS key_rank,
+       row_number() OVER (PARTITION BY topic ORDER BY record_count DESC, msg_key)::INT AS key_rank,
        decode(msg_key) AS key_text, record_count, topic_share
 FROM counts WHERE msg_key IS NOT NULL QUALIFY key_rank <= 20
 """

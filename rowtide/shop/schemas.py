@@ -27,7 +27,7 @@ def _through_files(
 
 
 def describe_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the schemas of the records, the log and the captured changes, and list what was saved."""
+    """Save the schemas of the records, the log and the captured changes, and list them."""
     names = ("topic_records", "customer_log", "captured_changes")
     saved = _through_files(spark, {name: table(spark, data_dir, name).schema for name in names})
     rows = [(name, *entry) for name, schema in saved.items() for entry in field_paths(schema)]
@@ -47,7 +47,8 @@ def infer_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, schema in _through_files(spark, inferred).items()
         for path, _, kind in field_paths(schema)
     ]
-    return local_rows(spark, rows, struct_of(topic=TEXT, side=TEXT, field_path=TEXT, data_type=TEXT))
+    layout = struct_of(topic=TEXT, side=TEXT, field_path=TEXT, data_type=TEXT)
+    return local_rows(spark, rows, layout)
 
 
 def sample_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +68,8 @@ def infer_schema_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_documents_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new rows of the order lines topic as a table typed from the documents alone."""
     new_row = parse_payload(F.col("msg_value"), struct_of(after=TEXT))["after"].alias("document")
-    lines = records(spark, data_dir, ORDER_LINES_TOPIC).select("msg_partition", "msg_offset", new_row)
+    topic = records(spark, data_dir, ORDER_LINES_TOPIC)
+    lines = topic.select("msg_partition", "msg_offset", new_row)
     typed = inference.json_documents_scan(materialize(lines), "document")
     position = struct_of(msg_partition=T.IntegerType(), msg_offset=LONG)
     return conform(typed, T.StructType([*position, *ORDER_LINES.row]))

@@ -62,14 +62,17 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def insert_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers table after inserting all pending rows as one batch."""
     customers, pending = source_table_scan(spark, data_dir), _pending_inserts(spark, data_dir)
-    return mutations.insert_rows(customers, pending, CUSTOMERS, "statement_no").rows.drop("before_row")
+    insertion = mutations.insert_rows(customers, pending, CUSTOMERS, "statement_no")
+    return insertion.rows.drop("before_row")
 
 
 def update_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers table after bringing every email address into its normal form."""
     customers, email = source_table_scan(spark, data_dir), F.col("email")
-    update = mutations.update_rows(customers, CUSTOMERS, email.contains("@"), {"email": folded(email)})
-    return update.rows.select(*CUSTOMERS.columns, "op", F.col("before_row.email").alias("old_email"))
+    update = mutations.update_rows(
+        customers, CUSTOMERS, condition=email.contains("@"), assignments={"email": folded(email)}
+    )
+    return update.rows.withColumn("old_email", F.col("before_row.email")).drop("before_row")
 
 
 def delete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +92,8 @@ def statement_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change that each effective statement causes, with the whole new row."""
     new_values = [f"after_row.{name}" for name in CUSTOMERS.values]
     old_email = F.col("before_row.email").alias("old_email")
-    return _script_changes(spark, data_dir).select("statement_no", "op", "id", *new_values, old_email)
+    changes = _script_changes(spark, data_dir)
+    return changes.select("statement_no", "op", "id", *new_values, old_email)
 
 
 def apply_statements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +105,8 @@ def apply_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The captured changes that are to be published, each with its topic."""
-    routed = encode.route_topics(table(spark, data_dir, "captured_changes"), PREFIX, CAPTURED_SCHEMAS)
+    captured = table(spark, data_dir, "captured_changes")
+    routed = encode.route_topics(captured, PREFIX, CAPTURED_SCHEMAS)
     return routed.select("topic", "change_seq", "op", "id")
 
 

@@ -42,22 +42,28 @@ class KeyedTable:
         self.compact_after = compact_after
         self._columns = schema.fieldNames()
         self._table = ParquetTable(spark, location)
-        if not self._table.exists():
-            marks = struct_of(**{DELETED: T.BooleanType(), _MERGE_NO: LONG})
-            rules = {"merge_keys": " ".join(keys), "sequence_by": " ".join(sequence_by)}
-            self._table.create_or_replace(T.StructType([*schema, *marks]), rules)
+        marks = struct_of(**{DELETED: T.BooleanType(), _MERGE_NO: LONG})
+        rules = {"merge_keys": " ".join(keys), "sequence_by": " ".join(sequence_by)}
+        self._table.create_if_absent(T.StructType([*schema, *marks]), rules)
+        if self._table.properties != rules:
+            raise ValueError(f"the table at {location} was not created with {rules}")
 
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> KeyedTable:
         """An existing table, with the columns and rules that it was created with."""
         table = ParquetTable(spark, location)
-        keys, sequence_by = (table.properties[name].split() for name in ("merge_keys", "sequence_by"))
+        rules = table.properties
+        if "merge_keys" not in rules:
+            raise ValueError(f"the table at {location} is not a keyed table")
+        keys, sequence_by = rules["merge_keys"].split(), rules["sequence_by"].split()
         return cls(spark, location, table.schema[:-2], keys, sequence_by)
 
     def has(self, load: Load) -> bool:
         return self._table.has(load)
 
-    def merge(self, rows: DataFrame, deleted: Column | None = None, load: Load | None = None) -> None:
+    def merge(
+        self, rows: DataFrame, deleted: Column | None = None, load: Load | None = None
+    ) -> None:
         """Insert or update rows, of which each key has one; ``deleted`` picks those that delete."""
         marks = {DELETED: F.lit(False) if deleted is None else deleted}
         marks[_MERGE_NO] = F.lit(self._table.version)

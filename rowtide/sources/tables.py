@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowtide.functions.schemas import conform, wider
+from rowtide.operators.skew import lookup_join
 from rowtide.sources.files import Folder
 
 DELTA_PREFIX = "delta:"
@@ -145,6 +146,17 @@ class ParquetTable:
         written = {name for name in self._folder.names() if name.startswith("_load=")}
         return [f"{self.location}/{name}" for name in sorted(written - self._latest().loads)]
 
+    def _refuse_plain_files(self) -> None:
+        """A manifest beside them would silently hide their rows."""
+        if any(not name.startswith(("_", ".")) for name in self._folder.names()):
+            raise FileExistsError(f"{self.location} holds files that belong to no table")
+
+    def create_if_absent(self, schema: T.StructType, properties: Mapping[str, str]) -> None:
+        """Make an empty table with these columns and properties, unless there is a table."""
+        if not self.exists():
+            self._refuse_plain_files()
+            self.create_or_replace(schema, properties)
+
     def create_or_replace(self, schema: T.StructType, properties: Mapping[str, str]) -> None:
         """Make the table empty, with these columns and properties, whatever it was before."""
         empty = _Manifest(properties=dict(properties)).adding(schema.toNullable(), [], None)
@@ -168,6 +180,8 @@ class ParquetTable:
         schema = rows.schema.toNullable()
         if before.version:
             schema = wider(before.schema, schema) if widen else before.schema
+        else:
+            self._refuse_plain_files()
         _refuse_extra_columns(rows, schema, self.location)
         folders = self._write(conform(rows, schema), before.partition_by)
         self._commit(before, before.setting(properties).adding(schema, folders, load))
@@ -257,6 +271,10 @@ class DeltaTable:
         options = {"txnAppId": load.writer, "txnVersion": load.number} if load else {}
         return rows.write.format("delta").options(**options)
 
+    def create_if_absent(self, schema: T.StructType, properties: Mapping[str, str]) -> None:
+        if not self.exists():
+            self.create_or_replace(schema, properties)
+
     def create_or_replace(self, schema: T.StructType, properties: Mapping[str, str]) -> None:
         empty = conform(self.spark.range(0).drop("id"), schema.toNullable())
         table = f"{self._name} ({empty.schema.toDDL()})"
@@ -311,12 +329,12 @@ def open_table(spark: SparkSession, location: str) -> Table:
     return ParquetTable(spark, location)
 
 
-def read_table(spark: SparkSession, location: str) -> DataFrame:
-    """Read a table, or plain Parquet files that something else wrote."""
+def read_table(spark: SparkSession, location: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read a table, or plain Parquet files that something else wrote, with ``schema`` if known."""
     table = open_table(spark, location)
     if isinstance(table, DeltaTable) or table.exists():
         return table.read()
-    return spark.read.parquet(location)
+    return (spark.read.schema(schema) if schema else spark.read).parquet(location)
 
 
 def append_missing(table: Table, rows: DataFrame, identity: Collection[str]) -> None:
@@ -325,6 +343,7 @@ def append_missing(table: Table, rows: DataFrame, identity: Collection[str]) ->
         identified = F.struct(*identity).alias("_identity")
         # Narrowing the table to the new identities first spares a large table any shuffle.
         wanted = rows.select(identified).distinct()
-        stored = table.read().select(identified).join(wanted, "_identity", "left_semi").distinct()
-        rows = rows.select("*", identified).join(stored, "_identity", "left_anti").drop("_identity")
+        stored = lookup_join(table.read().select(identified), wanted, ["_identity"], "left_semi")
+        missing = rows.select("*", identified).join(stored.distinct(), "_identity", "left_anti")
+        rows = missing.drop("_identity")
     table.append(rows)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rowtide.model import RECORD_SCHEMA
 from rowtide.operators.skew import lookup_join
 from rowtide.operators.timeline import Timeline, rows_before
+from rowtide.session import using
 from rowtide.sources.files import Folder
 from rowtide.sources.scratch import materialize
 
@@ -31,6 +32,8 @@ _KAFKA_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "
 _KAFKA_EARLIEST = -2
 _KAFKA_LATEST = -1
 _CREATION_TIME = 0
+# A row grows some twenty times when it is encoded, so a small share of a shuffle is worth a task.
+_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
 
 
 @dataclass(frozen=True)
@@ -126,8 +129,14 @@ class FileTopics:
             rows = lookup_join(rows, materialize(ends), partition)
             offset += F.coalesce("_next", F.lit(0))
         key, value = messages.key.cast("binary"), messages.value.cast("binary")
-        records = rows.select(key, value, *partition, offset, messages.timestamp, F.lit(_CREATION_TIME))
-        records.toDF(*RECORD_SCHEMA.names).write.mode("append").parquet(self.location)
+        time = messages.timestamp, F.lit(_CREATION_TIME)
+        records = rows.select(key, value, *partition, offset, *time).toDF(*RECORD_SCHEMA.names)
+        with using(self.spark, _SMALL_TASKS):
+            self.store(records)
+
+    def store(self, records: DataFrame) -> None:
+        """Add records that already have their positions."""
+        records.write.parquet(self.location, mode="append", compression="zstd")
 
 
 class KafkaTopics:

@@ -26,7 +26,7 @@ def maintain_hourly_counts(feed: Feed, topic: Subscription, location: str) -> Jo
     """Keep the number of records per topic, hour and kind."""
     checkpoint = checkpoint_in(location)
     counts = hourly_counts(feed.records(topic, checkpoint))
-    table = KeyedTable(counts.sparkSession, location, counts.schema, ["topic", "hour_start", "kind"])
+    table = KeyedTable(feed.topics.spark, location, counts.schema, ["topic", "hour_start", "kind"])
 
     def apply(changed: DataFrame, load: Load) -> None:
         table.merge(changed, load=load)
@@ -100,8 +100,7 @@ def maintain_heavy_keys(
     """
     checkpoint, key, weight = checkpoint_in(location), F.col("msg_key"), F.col("weight")
     summary = open_table(feed.topics.spark, location)
-    if not summary.exists():
-        summary.create_or_replace(_SUMMARY_SCHEMA, {"description": "summary of frequent keys"})
+    summary.create_if_absent(_SUMMARY_SCHEMA, {"description": "summary of frequent keys"})
     per_topic = Window.partitionBy("topic")
     # Each record also counts under the null key, which so holds the topic's total and ranks first.
     last_rank = resolution + 1

@@ -53,12 +53,13 @@ class TopicLogs:
         """Start the stream, or continue it from its saved progress."""
         checkpoint = checkpoint_in(self.location)
         records = feed.records(re.compile(re.escape(self.prefix) + "(?s:.*)"), checkpoint)
-        return feed.run(records, checkpoint, self.load)
+        opened = decode.open_envelopes(decode.drop_tombstones(records))
+        return feed.run(opened, checkpoint, self._load)
 
-    def load(self, records: DataFrame, load: Load) -> None:
+    def _load(self, opened: DataFrame, load: Load) -> None:
         """Store one batch. Each table remembers the load, so a replay completes what is missing."""
         is_corrupt = F.col("is_corrupt")
-        with cached(decode.open_envelopes(decode.drop_tombstones(records))) as opened:
+        with cached(opened):
             for topic, shape in infer_row_shapes(opened).items():
                 name = topic.removeprefix(self.prefix)
                 spec = shape.extend(shape.extend_key(self._spec(name)))

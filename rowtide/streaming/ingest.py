@@ -13,6 +13,7 @@ from rowtide.model import TableSpec
 from rowtide.operators.decode import open_envelopes, usable_changes
 from rowtide.operators.inference import infer_row_shape
 from rowtide.plans.change_log import ChangeLog
+from rowtide.sources.scratch import cached
 from rowtide.sources.tables import Load, open_table
 from rowtide.sources.topics import EARLIEST, Start
 from rowtide.streaming.progress import ProgressReport
@@ -42,24 +43,25 @@ def ingest_stream(
         if spec is None:
             backlog = open_envelopes(feed.topics.read(topic))
             spec = infer_row_shape(backlog, topic).describe(keys, columns)
-        log.create_or_replace(spec)
+        log.create_if_absent(spec)
 
-    def apply(records: DataFrame, load: Load) -> None:
+    def apply(batch: DataFrame, load: Load) -> None:
         started_at, stopwatch = datetime.now(timezone.utc), time.monotonic()
-        tallies = log.load(records, load)
+        with cached(batch):
+            tallies = log.load(batch, load)
         if report:
             report.record(topic, load, tallies, started_at, time.monotonic() - stopwatch)
 
     checkpoint = log.stream_folder
     first = (log.handover if start is None else start) or EARLIEST
-    return Job(feed.run(feed.records(topic, checkpoint, first), checkpoint, apply), log.read)
+    opened = open_envelopes(feed.records(topic, checkpoint, first), log.spec)
+    return Job(feed.run(opened, checkpoint, apply), log.read)
 
 
 def append_stream(feed: Feed, rows: DataFrame, location: str, aggregated: bool = False) -> Job:
     """Append the rows of any stream to a table, which is created if it is absent."""
     table = open_table(rows.sparkSession, location)
-    if not table.exists():
-        table.create_or_replace(rows.schema, {})
+    table.create_if_absent(rows.schema, {})
     return Job(feed.run(rows, checkpoint_in(location), table.append, aggregated), table.read)
 
 

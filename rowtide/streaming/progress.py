@@ -42,8 +42,7 @@ class ProgressReport:
         self._topics = topics
         self._table = open_table(topics.spark, location)
         self._reached: dict[str, dict[int, int]] = {}
-        if not self._table.exists():
-            self._table.create_or_replace(_SCHEMA, {"description": "progress of a streaming load"})
+        self._table.create_if_absent(_SCHEMA, {"description": "progress of a streaming load"})
         ends = self.read().groupBy("topic", "msg_partition").agg(F.max("last_offset").alias("last"))
         for topic, partition, last in ends.dropna().collect():
             self._reached.setdefault(topic, {})[partition] = last + 1
@@ -64,6 +63,7 @@ class ProgressReport:
         rows = []
         for partition in sorted({*loaded, *backlog}):
             tally = loaded.get(partition, Tally(partition, None, None, 0, 0, 0))
-            counts = tally.log_rows + tally.quarantined + tally.tombstones, backlog.get(partition, 0)
+            read = tally.log_rows + tally.quarantined + tally.tombstones
+            counts = read, backlog.get(partition, 0)
             rows.append((load.number, topic, *tally, *counts, started_at, int(seconds * 1000)))
         self._table.append(local_rows(self._topics.spark, rows, _SCHEMA).coalesce(1), load)

@@ -66,7 +66,8 @@ def maintain_history(feed: Feed, topic: str, spec: TableSpec, location: str) ->
             cached(batch.unionByName(overlapped_by(batch), allowMissingColumns=True)) as versions,
         ):
             closed = Timeline.of(versions, keys, RECORD_ORDER).scan(_next=following(time)).rows
-            altered = closed.where(F.col("_is_stored").isNull() | ~valid_to.eqNullSafe(F.col("_next")))
+            is_unchanged = F.col("_is_stored").isNotNull() & valid_to.eqNullSafe(F.col("_next"))
+            altered = closed.where(~is_unchanged)
             history.merge(altered.withColumn("valid_to", F.col("_next")), _is_delete(), load)
 
     return Job(feed.run(changes, checkpoint, apply), history.read)
@@ -106,7 +107,12 @@ def maintain_group_counts(
 
 
 def maintain_joined_view(
-    feed: Feed, prefix: str, child: TableSpec, parent: TableSpec, foreign_key: Sequence[str], location: str
+    feed: Feed,
+    prefix: str,
+    child: TableSpec,
+    parent: TableSpec,
+    foreign_key: Sequence[str],
+    location: str,
 ) -> Job:
     """Keep the live rows of ``child``, each with ``parent_row``, the live parent it refers to.
 
@@ -114,9 +120,8 @@ def maintain_joined_view(
     and the children of the parents that changed.
     """
     checkpoint, spark, foreign_key = checkpoint_in(location), feed.topics.spark, list(foreign_key)
-    children, parents = (
-        usable_changes(feed.records(spec.topic(prefix), checkpoint), spec) for spec in (child, parent)
-    )
+    children = usable_changes(feed.records(child.topic(prefix), checkpoint), child)
+    parents = usable_changes(feed.records(parent.topic(prefix), checkpoint), parent)
     parents = parents.select(
         *(F.col(key).alias(name) for key, name in zip(parent.keys, foreign_key, strict=True)),
         *RECORD_ORDER,

@@ -25,7 +25,8 @@ def at(minute: float) -> datetime:
 
 
 def frame(spark: SparkSession, rows, schema: str | T.StructType) -> DataFrame:
-    return local_rows(spark, rows, T.StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    layout = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return local_rows(spark, rows, layout)
 
 
 def stored_rows(data_dir: str, table: str) -> list[dict]:

@@ -55,7 +55,7 @@ def unruly_shop(tmp_path_factory) -> str:
 
 @pytest.fixture(params=["sample", "unruly"])
 def shop(request) -> str:
-    """The folder of a shop's tables: ordinary ones, or unruly ones handled as if they were large."""
+    """The folder of a shop's tables: ordinary ones, or unruly ones treated as if large."""
     if request.param == "sample":
         return f"{request.getfixturevalue('sample_data')}/sf0.001"
     request.getfixturevalue("as_if_large")

@@ -97,7 +97,8 @@ def test_a_description_must_be_usable():
 
 def test_an_insert_reports_why_it_refuses_rows(spark):
     offers = [(1, None), (None, None), (2, TOO_LONG), (2, "first valid"), (2, "second")]
-    rows = frame(spark, [(no, "", key, None, None, e) for no, (key, e) in enumerate(offers)], SCRIPT)
+    inserts = [(no, "insert", key, None, None, email) for no, (key, email) in enumerate(offers)]
+    rows = frame(spark, inserts, SCRIPT)
     effect = mutations.insert_rows(people(spark, 1), rows, CUSTOMERS, "statement_no")
     taken = (2, None, None, "first valid")
     assert_same_rows(effect.table, [person(1), taken])
@@ -111,8 +112,9 @@ def test_an_insert_reports_why_it_refuses_rows(spark):
 
 
 def test_an_update_sees_the_old_row_and_may_not_touch_the_key(spark):
-    swap = {"first_name": F.col("last_name"), "last_name": F.col("first_name"), "email": F.lit(None)}
-    effect = mutations.update_rows(people(spark, 1, 2), CUSTOMERS, F.col("first_name") == "F1", swap)
+    first, last = F.col("first_name"), F.col("last_name")
+    swap = {"first_name": last, "last_name": first, "email": F.lit(None)}
+    effect = mutations.update_rows(people(spark, 1, 2), CUSTOMERS, first == "F1", swap)
     assert_same_rows(effect.table, [(1, "L1", "F1", None), person(2)])
     assert_same_rows(effect.changes, [(1, "u", person(1), (1, "L1", "F1", None))])
     with pytest.raises(ValueError, match="outside the key"):
@@ -130,7 +132,7 @@ def test_serial_keys_continue_and_no_row_is_loaded_twice(spark, location):
     for rows in (imports, [*imports, (25, "c", None, None)]):
         offered = frame(spark, rows, f"import_no bigint, {PERSON}")
         loaded = capture.load_with_serial_keys(offered, CUSTOMERS, "import_no", location)
-    assert dict(loaded.table.read().select("id", "first_name").collect()) == {1: "a", 2: "b", 3: "c"}
+    assert_same_rows(loaded.table.read().select("id", "first_name"), [(1, "a"), (2, "b"), (3, "c")])
     assert_same_rows(loaded.rejected.read().select("import_no", "reason"), [(20, "too_long")])
 
 
@@ -149,7 +151,8 @@ def test_a_script_stores_its_table_its_events_and_its_refusals(spark, location):
     applied = capture.apply_script(people(spark, 1, 2), script, CUSTOMERS, ["email"], location)
     again = (1, None, None, "again")
     assert_same_rows(applied.table.read(), [again, person(2)])
-    assert_same_rows(applied.changes.read(), [(1, 1, "d", person(1), None), (3, 1, "c", None, again)])
+    events = [(1, 1, "d", person(1), None), (3, 1, "c", None, again)]
+    assert_same_rows(applied.changes.read(), events)
     assert dict(applied.refused.read().select("statement_no", "reason").collect()) == {
         0: "key_exists",
         2: "no_such_row",

@@ -14,7 +14,8 @@ from tests.compare import assert_same_rows
 
 
 def messages(spark, *rows):
-    made = frame(spark, [(*row, at(0)) for row in rows], "topic string, k string, no int, t timestamp")
+    layout = "topic string, k string, no int, t timestamp"
+    made = frame(spark, [(*row, at(0)) for row in rows], layout)
     return Messages(made, F.col("k"), F.col("no").cast("string"), F.col("t"), ["no"])
 
 
@@ -47,7 +48,8 @@ def test_what_is_asked_of_the_kafka_connector(spark):
         kafka.reader_options(None, start={0: 1})
 
     names = "key value topic partition offset timestamp timestampType".split()
-    assert KafkaTopics.as_records(frame(spark, [], RECORD_SCHEMA).toDF(*names)).schema == RECORD_SCHEMA
+    received = frame(spark, [], RECORD_SCHEMA).toDF(*names)
+    assert KafkaTopics.as_records(received).schema == RECORD_SCHEMA
     sent = kafka.producer_rows(messages(spark, *(("t", "k", no) for no in (3, 1, 2))))
     assert sent.columns == names[:4] and [row.value for row in sent.collect()] == ["1", "2", "3"]
 

@@ -24,22 +24,31 @@ def column(rows):
 
 
 def test_validity_agrees_with_a_strict_parser_on_thousands_of_damaged_documents(spark):
-    whole = '{"skip":[1,{"a":"]}\\""},null],"payload":{"op":"c","n":-1.5e3,"after":{"id":10,"l":[true]}}}'
+    whole = (
+        '{"skip":[1,{"a":"]}\\""},null],'
+        '"payload":{"op":"c","n":-1.5e3,"after":{"id":10,"l":[true]}}}'
+    )
     chance = random.Random(3)
     documents = [whole[:length] for length in range(len(whole) + 1)]
-    documents += ["null", "[]", "[{}]", "{},{}", "{}]", "{}{}", "{'a':1}", '{"a":NaN}', " {}\n", None]
+    documents += ["null", "[]", "[{}]", "{},{}", "{}]", "{}{}", "{'a':1}", '{"a":NaN}', " {}\n"]
+    documents += [None, '{,"payload":1}', '{"a":{"b":1,"payload":2},"payload":3}']
     for _ in range(6000):
         text = whole
         for _ in range(chance.choice([1, 1, 2])):
             place = chance.randrange(len(text) + 1)
-            text = text[:place] + chance.choice(["", *'{}[]",:\\ x0']) + text[place + chance.randrange(2) :]
+            inserted, removed = chance.choice(["", *'{}[]",:\\ x0']), chance.randrange(2)
+            text = text[:place] + inserted + text[place + removed :]
         documents.append(text)
 
-    layout = T.StructType.fromDDL("payload struct<op:string,after:struct<id:bigint,l:array<boolean>>>")
-    text = F.col("text")
-    checks = is_object(text), parse_object(text, layout).isNotNull(), parse_variant(text).isNotNull()
-    verdicts = texts(spark, *documents).select(text, *checks).collect()
-    wrong = [tuple(row) for row in verdicts if set(row[1:]) != {strict_object(row.text) is not None}]
+    row = "struct<id:bigint,l:array<boolean>>"
+    text, layout = F.col("text"), T.StructType.fromDDL(f"payload struct<op:string,after:{row}>")
+    results = parse_object(text, layout), parse_variant(text), canonical_json(text)
+    checks = [is_object(text), *(result.isNotNull() for result in results)]
+    wrong = [
+        (document, verdicts)
+        for document, *verdicts in texts(spark, *documents).select(text, *checks).collect()
+        if set(verdicts) != {strict_object(document) is not None}
+    ]
     assert not wrong, f"{len(wrong)} wrong verdicts, such as {wrong[:5]}"
 
 
@@ -89,7 +98,8 @@ def test_good_and_corrupt_records_are_separate_outputs(spark):
 )
 def test_inferred_types(spark, values, expected):
     rows = texts(spark, *(f'{{"a":{value}}}' for value in values), '{"cut":', "[1]", None)
-    assert inference.infer_json_schema(rows, F.col("text")).simpleString() == f"struct<a:{expected}>"
+    inferred = inference.infer_json_schema(rows, F.col("text"))
+    assert inferred.simpleString() == f"struct<a:{expected}>"
 
 
 def test_the_greatest_document_need_not_be_the_newest(spark):

@@ -23,7 +23,7 @@ def area_under_curve(scores, labels):
 
 
 def outcomes(data_dir, cutoff):
-    """Each customer live at the cutoff, its email's ending and whether it was deleted soon after."""
+    """Each customer live at the cutoff, its email's ending and whether it was soon deleted."""
     sql = f"""
         WITH {HISTORY}
         SELECT id, coalesce(lower(regexp_extract(email, '[.][^.]*$')), '') AS ending,
@@ -63,7 +63,7 @@ def test_risk_without_any_example_of_a_delete_is_the_same_for_all(spark, minute)
 
 def test_expected_volume_beats_the_mean_of_the_month_before(spark, sample_data):
     data = f"{sample_data}/sf0.1"
-    january = "created_at >= '2024-01-01Z' AND created_at < '2024-02-01Z'".replace("Z", " 00:00:00Z")
+    january = "created_at >= '2024-01-01 00:00:00Z' AND created_at < '2024-02-01 00:00:00Z'"
     log = customer_log(spark, data).where(january).where("op IN ('c', 'u', 'd')")
     mean = log.distinct().count() / (31 * 24)
     hours = insights.change_volume_anomalies(spark, data).collect()
@@ -75,7 +75,8 @@ def test_a_surge_and_a_silent_hour_are_flagged_and_teach_nothing(spark):
     volumes = {hour: 30 if hour % 24 == 9 else 1 for hour in range(4 * 168)}
     surge, silence = 3 * 168 + 2, 3 * 168 + 9
     volumes |= {surge: 40, silence: 0}
-    log = log_of(spark, *(("u", n, 60 * hour, None) for hour in volumes for n in range(volumes[hour])))
+    updates = [("u", n, 60 * hour, None) for hour, volume in volumes.items() for n in range(volume)]
+    log = log_of(spark, *updates)
     hours = dicts(change_volume_anomalies(log, at(0), at(3 * WEEK), at(4 * WEEK)))
     flagged = [row for row in hours if row["is_anomaly"]]
     assert_same_rows(flagged, [(at(60 * surge), 40, 1.0, True), (at(60 * silence), 0, 30.0, True)])

@@ -47,7 +47,9 @@ def test_without_a_description_all_members_become_typed_columns(inbox, location)
     assert_same_rows(log.read().select("created_at_", "score"), [("today", 1.0), (None, 2.5)])
 
 
-@pytest.mark.parametrize("records", [[], [record({"id": 1}, CUT_OFF, 1), record({"id": 1}, None, 2)]])
+@pytest.mark.parametrize(
+    "records", [[], [record({"id": 1}, CUT_OFF, 1), record({"id": 1}, None, 2)]]
+)
 def test_inference_without_readable_changes_fails_before_touching_the_log(
     spark, inbox, location, records
 ):
@@ -101,7 +103,8 @@ def test_replacing_a_log_also_replaces_its_stream_progress(inbox, location):
 
 def test_a_stream_goes_on_after_its_log_was_rewritten_in_place(inbox, location):
     inbox.deliver(change("c", 1, 1))
-    rewrite_log(ingest_stream(Feed(inbox), TOPIC, location, CUSTOMERS).result(), CUSTOMERS, location)
+    first = ingest_stream(Feed(inbox), TOPIC, location, CUSTOMERS).result()
+    rewrite_log(first, CUSTOMERS, location)
     inbox.deliver(change("c", 2, 2000))
     log = ingest_stream(Feed(inbox), TOPIC, location).result()
     assert_same_rows(log.select("id", "log_date"), [(1, at(1).date()), (2, at(2000).date())])

@@ -47,9 +47,8 @@ def merged_paths(values, path=None):
 
 
 def assert_heavy_keys_within_bounds(reported, topic_records, resolution):
-    true = Counter(
-        (row["topic"], row["msg_key"].decode()) for row in topic_records if row["msg_key"] is not None
-    )
+    keyed = [row for row in topic_records if row["msg_key"] is not None]
+    true = Counter((row["topic"], row["msg_key"].decode()) for row in keyed)
     totals = Counter(topic for topic, _ in true.elements())
     estimates = {(topic, key): estimate for topic, key, estimate in reported.collect()}
     assert estimates and set(estimates) <= set(true)
@@ -94,7 +93,7 @@ def test_infer_json_schema(spark, shop):
     for row in stored_rows(shop, "topic_records"):
         for side in ("key", "value"):
             documents[row["topic"], side].append(strict_object(row[f"msg_{side}"]))
-    expected = [(*group, *entry) for group, found in documents.items() for entry in merged_paths(found)]
+    expected = [(*group, *entry) for group in documents for entry in merged_paths(documents[group])]
     assert_same_rows(schemas.infer_json_schema(spark, shop), expected)
 
 
@@ -164,7 +163,8 @@ def test_capture_publish(spark, shop):
         contents = [(place, event["op"], member(event, "after_row.email"))]
         contents += [(None, None, None)] * (event["op"] == "d")
         for content in contents:
-            expected.append((*partition, offsets[partition], event["commit_ts"], event["id"], *content))
+            stored_at = (*partition, offsets[partition])
+            expected.append((*stored_at, event["commit_ts"], event["id"], *content))
             offsets[partition] += 1
     assert_same_rows(published, expected)
 
@@ -205,7 +205,7 @@ def test_approx_capture_lag(spark, shop):
         if member(value, "payload.op") in ("c", "u", "d") and committed is not None:
             lags[row["topic"], sent.date()].append(millis(sent) - committed)
     estimates = records.approx_capture_lag(spark, shop).collect()
-    assert_same_rows([row[:3] for row in estimates], [(*day, len(found)) for day, found in lags.items()])
+    assert_same_rows([row[:3] for row in estimates], [(*day, len(lags[day])) for day in lags])
     for topic, day, size, *percentiles in estimates:
         for share, lag in zip((0.5, 0.95, 0.99), percentiles):
             places = [n for n, value in enumerate(sorted(lags[topic, day]), 1) if value == lag]

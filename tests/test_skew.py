@@ -63,7 +63,8 @@ def test_scans_equal_plain_windows(spark, keys, slice_rows):
         + (chance.choice([None, "", "é", "z"]), n, chance.choice(values))
         for n in range(900)
     ]
-    rows = frame(spark, made, "key string, part int, label string, no int, value int").repartition(3)
+    layout = "key string, part int, label string, no int, value int"
+    rows = frame(spark, made, layout).repartition(3)
     order, value = ["label", "no"], F.col("value")
     window = Window.partitionBy(*keys).orderBy(*order)
     before = window.rowsBetween(Window.unboundedPreceding, -1)

@@ -68,8 +68,8 @@ def test_a_change_on_either_side_updates_the_joined_view(inbox, location):
 
 def test_a_late_update_joins_two_sessions(inbox, location):
     def sessions():
-        gap = timedelta(minutes=30)
-        job = activity.maintain_edit_sessions(Feed(inbox), CUSTOMERS_TOPIC, CUSTOMERS, gap, location)
+        feed, gap = Feed(inbox), timedelta(minutes=30)
+        job = activity.maintain_edit_sessions(feed, CUSTOMERS_TOPIC, CUSTOMERS, gap, location)
         return job.result()
 
     inbox.deliver(change("u", 1, 10), change("u", 1, 70), change("u", 1, 101), change("c", 1, 40))

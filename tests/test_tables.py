@@ -152,3 +152,19 @@ def test_what_a_delta_table_asks_of_spark(spark, location, monkeypatch):
     assert options == [{"txnAppId": "stream", "txnVersion": 3}, {}]
     replacement = {"mode": "overwrite", "partitionBy": "id", "replaceWhere": "`id` IN ('1', '2')"}
     assert saves == [(location, {"mode": "append", "mergeSchema": False}), (location, replacement)]
+
+
+def test_plain_files_are_never_hidden_by_a_table_made_on_the_side(spark, location):
+    numbers(spark, 1).write.parquet(location)
+    table = open_table(spark, location)
+    with pytest.raises(FileExistsError):
+        table.append(numbers(spark, 2))
+    with pytest.raises(FileExistsError):
+        table.create_if_absent(CUSTOMERS.row, {})
+    assert_same_rows(read_table(spark, location), [(1,)])
+
+
+def test_a_keyed_table_cannot_be_reopened_under_another_key(spark, location):
+    KeyedTable(spark, location, CUSTOMERS.row, ["id"])
+    with pytest.raises(ValueError, match="not created with"):
+        KeyedTable(spark, location, CUSTOMERS.row, ["email"])

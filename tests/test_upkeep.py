@@ -61,12 +61,13 @@ def test_compacting_twice_changes_nothing(spark, unruly_shop, location):
 
 
 def test_a_sweep_deletes_unseen_keys_once_and_only_after_a_snapshot(spark, location):
-    old = log_of(spark, *(("c", key, minute, None) for key, minute in ((1, 0), (2, 0), (3, 0), (4, 99))))
+    old = log_of(spark, *(("c", key, 0, None) for key in (1, 2, 3)), ("c", 4, 99, None))
     table = open_table(spark, location)
     table.append(old)
 
     def sweep(*topic):
-        return maintenance.sweep_missed_deletes(old, frame(spark, topic, RECORD_SCHEMA), CUSTOMERS, table)
+        fresh = frame(spark, topic, RECORD_SCHEMA)
+        return maintenance.sweep_missed_deletes(old, fresh, CUSTOMERS, table)
 
     assert sweep(change("u", 1, 10)).isEmpty()
     for _ in range(2):
@@ -80,8 +81,9 @@ def test_merging_a_batch_again_changes_nothing(spark, location):
     log = log_of(spark, ("c", 1, 5, "old"), ("d", 2, 5, None), ("d", 3, 5, None), ("c", 4, 5, "x"))
     batch = [change("u", 1, 6, "new"), change("c", 2, 7, minute=1), change("c", 3, 8, "back")]
     state = snapshots.store_state(log, CUSTOMERS, location)
+    changes = usable_changes(frame(spark, batch, RECORD_SCHEMA), CUSTOMERS)
     for _ in range(2):
-        snapshots.merge_changes(state, usable_changes(frame(spark, batch, RECORD_SCHEMA), CUSTOMERS))
+        snapshots.merge_changes(state, changes)
         assert_same_rows(
             state.read().select("id", "email", "merge_action"),
             [(1, "new", "updated"), (3, "back", "inserted"), (4, "x", "kept")],

@@ -99,7 +99,8 @@ class _Maker(random.Random):
         payload = {"before": before, "after": same_change.maybe(after, row), "op": op}
         payload["source"] = self.maybe(source, self.choice([None, {}]))
         key_payload = self.maybe(key, dict.fromkeys(key), 0.98)
-        return self.spoil(None, key_payload), self.spoil(self.embedded_schema(key | values), payload)
+        spoilt_key = self.spoil(None, key_payload)
+        return spoilt_key, self.spoil(self.embedded_schema(key | values), payload)
 
     def records(self) -> list[tuple]:
         events = [
@@ -126,7 +127,8 @@ class _Maker(random.Random):
             values = [None] * 3 if op == "d" and self.random() < 0.9 else self.person().values()
             created = self.moment([-20000, 0, 6, 7, 14, 20, 30, 31, 40, 45, 59])
             key = self.maybe(f"key {key_id}")
-            rows.append((key, self.randrange(5), op, key_id, *values, created, self.maybe(None, created)))
+            offset, updated = self.randrange(5), self.maybe(None, created)
+            rows.append((key, offset, op, key_id, *values, created, updated))
         return rows + self.choices(rows, k=50) + [rows[0]] * 150
 
     def statements(self) -> list[tuple]:
@@ -149,10 +151,12 @@ class _Maker(random.Random):
         return rows + rows[:40]
 
     def orders(self) -> list[tuple]:
-        prices = [None, 0.1 + 0.2, -0.0, 5e-324, 1.7976931348623157e308, float("nan"), float("-inf")]
-        dates = [None, datetime.min, datetime.max, datetime(1582, 10, 10), datetime(2024, 3, 10, 2, 30)]
+        prices = [None, 0.1 + 0.2, -0.0, 5e-324, 1.7976931348623157e308]
+        prices += [float("nan"), float("-inf")]
+        dates = [None, datetime.min, datetime.max]
+        dates += [datetime(1582, 10, 10), datetime(2024, 3, 10, 2, 30)]
         return [
-            (key, self.maybe(self.id()), self.choice(_NAMES), self.choice(prices), self.choice(dates), "")
+            (key, self.maybe(self.id()), *map(self.choice, (_NAMES, prices, dates)), "")
             for key in _IDS
         ]
 
@@ -177,7 +181,7 @@ def write_unruly_shop(folder: Path, seed: int) -> None:
     tables = {
         "topic_records": (RECORD_SCHEMA, make.records()),
         "customer_log": (CUSTOMERS.log_schema, make.log()),
-        "source_customers": (row, [(key, *make.person().values()) for key in [_HOT_ID, *_IDS[:25]]]),
+        "source_customers": (row, [(n, *make.person().values()) for n in [_HOT_ID, *_IDS[:25]]]),
         "customer_statements": (
             struct_of(statement_no=LONG, issued_at=TIMESTAMP, verb=TEXT, id=LONG, **person),
             make.statements(),
