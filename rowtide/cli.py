@@ -13,6 +13,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -269,5 +270,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(f"rowtide {args.command}", dict(args.conf))
     try:
         args.run(spark, args)
-    except (ValueError, FileNotFoundError, FileExistsError) as error:
+    except (ValueError, FileNotFoundError, FileExistsError, AnalysisException) as error:
         sys.exit(f"rowtide {args.command}: {error}")

@@ -27,6 +27,10 @@ class Folder:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path())
 
+    def size(self, name: str) -> int:
+        """The bytes in a file or subfolder."""
+        return self._fs.getContentSummary(self._path(name)).getLength()
+
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted names in a subfolder; none if it does not exist."""
         if not self.exists(subfolder):

@@ -22,8 +22,8 @@ class KeyedTable:
     """Per key, the row that is greatest by ``sequence_by``; among equals, the last one merged.
 
     A merge appends its rows, so its cost follows the batch and not the table. Reads pick each key's
-    winner, and every ``compact_after`` merges the winners replace the accumulated files. A deleted
-    key stays as a marked row, so that an older change that arrives later cannot revive it.
+    winner. Once ``compact_after`` merges have piled up, the recent ones are reduced to their
+    winners. A deleted key stays as a marked row, so that an older change cannot revive it later.
     """
 
     def __init__(
@@ -69,7 +69,7 @@ class KeyedTable:
         marks[_MERGE_NO] = F.lit(self._table.version)
         self._table.append(rows.withColumns(marks).select(*self._columns, *marks), load)
         if self._table.load_count > self.compact_after:
-            self._table.overwrite(self._winners(self._table.read()))
+            self._table.compact(self._winners)
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         if self._table.load_count <= 1:

@@ -8,7 +8,7 @@ a small numbered manifest says which folders make up the table.
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from urllib.parse import unquote
@@ -220,6 +220,24 @@ class ParquetTable:
         after = replace(before, partition_by=partition_by, segments=kept)
         self._commit(before, after.adding(schema, written, None))
 
+    def compact(self, condense: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the recent writes to an unpartitioned table by ``condense`` of their rows.
+
+        An older write stays while it is larger than all later ones together, so each row is
+        rewritten only a logarithmic number of times.
+        """
+        before = self._existing()
+        if before.partition_by:
+            raise ValueError(f"the table at {self.location} is partitioned")
+        *earlier, current = before.segments
+        folders = current["folders"]
+        sizes = [self._folder.size(name) for name in folders]
+        kept = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), None)
+        if kept is not None:
+            written = self._write(condense(self._scan(current["schema"], folders[kept:])), None)
+            after = replace(before, segments=[*earlier, current | {"folders": folders[:kept]}])
+            self._commit(before, after.adding(before.schema, written, None))
+
     def read(self) -> DataFrame:
         """The table as it is now; later writes don't show in the returned rows."""
         manifest = self._existing()

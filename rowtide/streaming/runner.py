@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -22,6 +23,8 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# State has a fixed number of partitions, and a small batch should not make a file for each.
+_ROWS_PER_FILE = 100_000
 
 
 @dataclass(frozen=True)
@@ -59,8 +62,9 @@ class Feed:
                 return
             # Spark saves the aggregation's state only if the batch is computed, once and in full.
             with cached(batch):
-                if batch.count():
-                    apply(batch, Load(writer, number))
+                if changed := batch.count():
+                    files = math.ceil(changed / _ROWS_PER_FILE)
+                    apply(batch.coalesce(files), Load(writer, number))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         output = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)

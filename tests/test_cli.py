@@ -57,6 +57,13 @@ def test_plain_parquet_needs_its_key_named(run, stored, unruly_shop):
     assert_matches_sql(stored("state"), unruly_shop, replica_sql.CURRENT_STATE)
 
 
+def test_mistakes_end_in_a_message(run):
+    with pytest.raises(SystemExit, match="absent has no readable changes"):
+        run("ingest-stream --source DATA/topic_records.parquet --topic absent --log ~/log")
+    with pytest.raises(SystemExit, match="Path does not exist"):
+        run("current-state --log ~/log")
+
+
 def test_published_changes_can_be_described_and_loaded(spark, run, stored, tmp_path):
     run(
         "publish --changes DATA/captured_changes.parquet --keys id --target ~/t --prefix shop "

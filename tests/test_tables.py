@@ -168,3 +168,14 @@ def test_a_keyed_table_cannot_be_reopened_under_another_key(spark, location):
     KeyedTable(spark, location, CUSTOMERS.row, ["id"])
     with pytest.raises(ValueError, match="not created with"):
         KeyedTable(spark, location, CUSTOMERS.row, ["email"])
+
+
+def test_compaction_does_not_rewrite_a_large_table_for_small_merges(spark, location):
+    rows = spark.range(20_000).withColumn("value", F.xxhash64("id"))
+    table = KeyedTable(spark, location, rows.schema, ["id"], compact_after=2)
+    table.merge(rows)
+    large = set(table.versions().inputFiles())
+    for value in range(4):
+        table.merge(frame(spark, [(5, value)], rows.schema))
+    assert large < set(table.versions().inputFiles()) and table.versions().count() == 20_001
+    assert_same_rows(table.read().where("id = 5"), [(5, 3)])
