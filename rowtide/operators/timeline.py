@@ -12,19 +12,15 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rowtide.operators.skew import SAMPLES_PER_SLICE, find_hot_keys, min_slice_rows, slice_budget
 from rowtide.sources.scratch import materialize
 
 _SLICE = "_slice"
 _TIE = "_tie"
-_CUT_FORMAT = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
 
 
 @dataclass(frozen=True)
@@ -135,7 +131,7 @@ class Timeline:
         if cuts.repeat:
             # No cut can part a slice's worth of equal rows. Random numbers can, once they are
             # stored so that every pass and every retry sees the same ones.
-            rows, order = materialize(rows.withColumn(_TIE, F.rand(1))), (*order, _TIE)
+            rows, order = materialize(rows.withColumn(_TIE, F.rand())), (*order, _TIE)
             cuts = _Cuts.sample(rows.where(is_hot), key_hash, order, slice_rows)
         return cls(cuts.assign(rows, is_hot), keys, order, is_hot)
 
@@ -185,35 +181,41 @@ class Timeline:
 
 @dataclass(frozen=True)
 class _Cuts:
-    """The sorted places at which new slices begin, as a constant that all tasks share."""
+    """The places at which new slices begin, numbered in order. The slice budget bounds them."""
 
     place: Column
-    sorted_places: Column
-    count: int
-    repeat: bool
+    numbered: pa.Table
 
     @classmethod
     def sample(cls, rows: DataFrame, key: Column, order: Sequence[str], slice_rows: int) -> _Cuts:
-        """The sample has about twenty rows per slice, so the slice budget bounds its size."""
+        """Sample twenty rows per slice. The cuts are fetched so that all passes use the same."""
         step = min(SAMPLES_PER_SLICE, slice_rows)
         place = F.struct(key.alias("_key"), *order)
-        sampled = rows.sample(step / slice_rows, seed=0).select(place.alias("place"))
-        cuts = F.filter(F.sort_array(F.collect_list("place")), lambda _, no: (no + 1) % step == 0)
-        figures = F.to_json(cuts, _CUT_FORMAT), F.size(cuts), F.size(F.array_distinct(cuts))
-        text, count, distinct = sampled.agg(*figures).collect()[0]
-        layout = sampled.schema.toNullable()["place"].dataType
-        constant = F.from_json(F.lit(text), T.ArrayType(layout), _CUT_FORMAT)
-        return cls(place.cast(layout), constant, count, distinct < count)
+        cuts = F.filter(F.sort_array(F.collect_list(place)), lambda _, no: (no + 1) % step == 0)
+        repeat = F.size(F.array_distinct(cuts)) < F.size(cuts)
+        numbered = (
+            rows.sample(step / slice_rows, seed=0)
+            .agg(cuts.alias("cuts"), repeat.alias("repeat"))
+            .select(F.posexplode("cuts").alias("_cut_no", "_cut"), "repeat")
+        )
+        return cls(place, numbered.toArrow())
+
+    @property
+    def repeat(self) -> bool:
+        return any(self.numbered["repeat"].to_pylist())
 
     def assign(self, rows: DataFrame, is_hot: Column) -> DataFrame:
-        """Give each hot row its slice, the number of cuts at or before it, and all others 0.
+        """Give each hot row its slice, the number of cuts at or before it.
 
-        This is a binary search with one projection per step, which Spark compiles into one loop.
+        This is a binary search whose steps all look into one broadcast table. As a literal, the
+        cuts would be copied into every step and make the plan itself too large.
         """
-        passed = F.col(_SLICE)
-        rows = rows.withColumns({"_place": F.when(is_hot, self.place), _SLICE: F.lit(0)})
-        for power in reversed(range(self.count.bit_length())):
-            probe = passed + 2**power
-            reached = F.col("_place") >= F.try_element_at(self.sorted_places, probe)
-            rows = rows.withColumn(_SLICE, F.when(reached, probe).otherwise(passed))
+        cuts = F.broadcast(rows.sparkSession.createDataFrame(self.numbered.drop_columns("repeat")))
+        kept, passed = rows.columns, F.col(_SLICE)
+        rows = rows.withColumns({"_place": F.when(is_hot, self.place), _SLICE: F.when(is_hot, 0)})
+        for power in reversed(range(len(self.numbered).bit_length())):
+            stride = 2**power
+            probed = rows.withColumn("_cut_no", passed + (stride - 1)).join(cuts, "_cut_no", "left")
+            advanced = F.when(F.col("_place") >= F.col("_cut"), passed + stride).otherwise(passed)
+            rows = probed.select(*kept, "_place", advanced.alias(_SLICE))
         return rows.drop("_place")

@@ -45,6 +45,14 @@ def test_no_task_gets_a_hot_keys_whole_history(spark, copies):
     assert len(set(numbered.where("key = 7").agg(*figures).first())) == 1
 
 
+def test_the_plan_stays_small_with_the_thousands_of_slices_of_a_cluster(spark):
+    with using(spark, {"spark.sql.shuffle.partitions": "2000", MIN_SLICE_SETTING: "40"}):
+        timeline = Timeline.of(lopsided(spark), ["key"], ["place"])
+    numbered = timeline.scan(no=scans.rows_before()).rows
+    assert len(numbered._jdf.queryExecution().executedPlan().toString()) < 100_000
+    assert numbered.where("key = 7").agg(F.max_by("no", "place") + 1 == F.count("*")).first()[0]
+
+
 def test_no_task_joins_all_rows_of_a_hot_key(spark):
     lookup = spark.range(50_000).select(F.col("id").alias("key"), F.col("id").alias("found"))
     with using(spark, UNMERGED_TASKS | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
