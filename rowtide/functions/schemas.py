@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowtide.model import LONG, TEXT
+from rowtide.model import LONG, TEXT, member_name
 
 _NESTED = (T.StructType, T.ArrayType, T.MapType)
 
@@ -97,6 +97,21 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     return rows if present == schema else rows.select(*_by_name(rows, present, schema))
 
 
+def member_columns(stored: T.StructType, wanted: T.StructType) -> list[Column]:
+    """The wanted members from columns whose names and types came from inference.
+
+    A member is null if it has no column, or is a list or struct that was only ever seen as null.
+    """
+    by_member = {member_name(column): column for column in stored}
+    selected = []
+    for member in wanted:
+        column = by_member.get(member.name)
+        is_blank = not column or (column.dataType == TEXT and isinstance(member.dataType, _NESTED))
+        value = F.lit(None) if is_blank else F.col(column.name)
+        selected.append(value.try_cast(member.dataType).alias(member.name))
+    return selected
+
+
 def type_name(kind: T.DataType) -> str:
     """``struct``, ``array`` or ``map`` for nested types, else the type's SQL name."""
     return kind.typeName() if isinstance(kind, _NESTED) else kind.simpleString()

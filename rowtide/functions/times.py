@@ -27,6 +27,11 @@ def instant(moment: datetime) -> Column:
     return F.timestamp_micros(F.lit(micros(since_epoch(moment))))
 
 
+def from_epoch_millis(millis: Column) -> Column:
+    """The timestamp, or null if the number is too large to be one."""
+    return F.timestamp_micros(F.try_multiply(millis, F.lit(1000)))
+
+
 def period_no(timestamp: Column, length: timedelta) -> Column:
     """How many whole periods lie between the epoch and a timestamp; negative before it."""
     elapsed, step = F.unix_micros(timestamp), F.lit(micros(length))

@@ -13,7 +13,7 @@ from rowtide.model import DELETE, SNAPSHOT, TableSpec
 from rowtide.operators.decode import drop_tombstones, parse_records
 from rowtide.operators.skew import lookup_join
 from rowtide.operators.state import current_state, latest_per_key, newest, readable
-from rowtide.sources.scratch import materialize
+from rowtide.scratch import materialize
 
 
 def with_log_date(log: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from rowtide.functions.times import (
 from rowtide.model import DELETE, UPDATE, WRITES
 from rowtide.operators.skew import lookup_join
 from rowtide.operators.state import exclude_deletes, log_order, readable
-from rowtide.sources.scratch import materialize
+from rowtide.scratch import materialize
 
 _HOURS_PER_WEEK = 7 * 24
 # A segment's deletion rate is pulled towards the overall one as if by this many average keys.

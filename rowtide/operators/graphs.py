@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.operators.skew import lookup_join, min_slice_rows
-from rowtide.sources.scratch import materialize
+from rowtide.scratch import materialize
 
 _SLICES_PER_BLOCK = 8
 _MAX_DOUBLINGS = 62

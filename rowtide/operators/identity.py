@@ -12,7 +12,7 @@ from rowtide.model import DELETE, INSERT
 from rowtide.operators.graphs import connected_components, follow_chains
 from rowtide.operators.skew import with_group_totals
 from rowtide.operators.timeline import Timeline, following
-from rowtide.sources.scratch import materialize
+from rowtide.scratch import materialize
 
 
 def duplicate_rows(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from rowtide.functions import envelopes
 from rowtide.functions.documents import once, parse_object
+from rowtide.functions.times import from_epoch_millis
 from rowtide.model import POSITION, TEXT, struct_of
 from rowtide.operators.decode import drop_tombstones
 
@@ -62,7 +63,7 @@ def source_metadata(records: DataFrame) -> DataFrame:
         source["snapshot"].alias("snapshot_flag"),
         source["txId"].alias("tx_id"),
         source["lsn"].alias("lsn"),
-        F.timestamp_millis(source["ts_ms"]).alias("commit_ts"),
+        from_epoch_millis(source["ts_ms"]).alias("commit_ts"),
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rowtide.model import DELETE, TableSpec
 from rowtide.operators.state import all_present, op_between
 from rowtide.operators.timeline import Timeline, previous
-from rowtide.sources.scratch import materialize
+from rowtide.scratch import materialize
 
 
 def as_of_join(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.envelopes import parse_payload
-from rowtide.functions.times import utc_date, utc_hour
+from rowtide.functions.times import from_epoch_millis, utc_date, utc_hour
 from rowtide.model import DELETE, INSERT, TEXT, UPDATE, WRITES, struct_of
 from rowtide.operators.inspection import with_provenance
 
@@ -77,7 +77,7 @@ def transaction_summary(records: DataFrame) -> DataFrame:
         F.count_distinct("topic").alias("topic_count"),
         F.min("lsn").alias("first_lsn"),
         F.max("lsn").alias("last_lsn"),
-        F.timestamp_millis(F.max("ts_ms")).alias("commit_ts"),
+        from_epoch_millis(F.max("ts_ms")).alias("commit_ts"),
     )
 
 
@@ -103,7 +103,7 @@ def approx_changed_keys(records: DataFrame, days: int) -> DataFrame:
 
 def approx_capture_lag(records: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Per topic and UTC day, estimated percentiles of the milliseconds from commit to record."""
-    lag = F.unix_millis("msg_timestamp") - F.col("source.ts_ms")
+    lag = F.try_subtract(F.unix_millis("msg_timestamp"), "source.ts_ms")
     estimates = F.percentile_approx(lag, [p / 100 for p in percents], _PERCENTILE_ACCURACY)
     return (
         with_provenance(records)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rowtide.model import POSITION
 from rowtide.operators.skew import lookup_join
 from rowtide.operators.timeline import Timeline, greatest_before, previous
-from rowtide.sources.scratch import materialize
+from rowtide.scratch import materialize
 
 _PARTITION = ("topic", "msg_partition")
 _MAX_PUSHED_RANGES = 256

@@ -15,7 +15,7 @@ from rowtide.model import DELETE, INSERT, UPDATE, TableSpec
 from rowtide.operators.constraints import KEY_EXISTS, first_violation
 from rowtide.operators.state import newest
 from rowtide.operators.timeline import Timeline, previous
-from rowtide.sources.scratch import materialize
+from rowtide.scratch import materialize
 
 UNKNOWN_VERB = "unknown_verb"
 NO_SUCH_ROW = "no_such_row"

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rowtide.operators.skew import SAMPLES_PER_SLICE, find_hot_keys, min_slice_rows, slice_budget
-from rowtide.sources.scratch import materialize
+from rowtide.scratch import materialize
 
 _SLICE = "_slice"
 _TIE = "_tie"

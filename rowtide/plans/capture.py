@@ -19,7 +19,7 @@ from rowtide.operators.encode import as_captured, message_value, route_topics, w
 from rowtide.operators.mutations import assign_serial_keys, snapshot_changes
 from rowtide.operators.state import current_state
 from rowtide.plans.ingest import ingest_batch
-from rowtide.sources.scratch import materialize
+from rowtide.scratch import materialize
 from rowtide.sources.tables import Table, append_missing, open_table
 from rowtide.sources.topics import Messages, Topics
 

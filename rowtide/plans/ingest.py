@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.files import Folder
 from rowtide.model import POSITION, RECORD_SCHEMA, TableSpec
 from rowtide.operators.decode import (
     drop_tombstones,
@@ -19,8 +20,7 @@ from rowtide.operators.decode import (
 from rowtide.operators.inference import infer_row_shape, infer_row_shapes
 from rowtide.operators.state import readable
 from rowtide.plans.change_log import ChangeLog, fit_to_log
-from rowtide.sources.files import Folder
-from rowtide.sources.scratch import cached, materialize
+from rowtide.scratch import cached, materialize
 from rowtide.sources.tables import Table, append_missing, open_table
 from rowtide.sources.topics import Offsets, Topics
 

@@ -9,11 +9,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.files import Folder
 from rowtide.model import DELETE, POSITION, TableSpec
 from rowtide.operators import cleanup
 from rowtide.plans.change_log import fit_to_log
-from rowtide.sources.files import Folder
-from rowtide.sources.scratch import materialize
+from rowtide.scratch import materialize
 from rowtide.sources.tables import DELTA_PREFIX, Table, append_missing, open_table
 from rowtide.sources.topics import FileTopics
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from rowtide.model import DELETE, RECORD_ORDER, TableSpec
 from rowtide.operators.history import version_history
 from rowtide.operators.state import latest_per_key, log_weeks, newest, readable, weekly_states
+from rowtide.scratch import materialize
 from rowtide.sources.keyed import DELETED, KeyedTable
-from rowtide.sources.scratch import materialize
 from rowtide.sources.tables import Table, open_table
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from rowtide.sources.files import Folder
+from rowtide.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

@@ -11,8 +11,8 @@ from rowtide.functions.text import email_ending
 from rowtide.operators import forecasts, history, identity
 from rowtide.operators.state import current_state
 from rowtide.plans.snapshots import store_version_history
+from rowtide.scratch import new_location
 from rowtide.shop.dataset import CUSTOMERS, changes, customer_log
-from rowtide.sources.scratch import new_location
 
 
 def version_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.text import email_domain
+from rowtide.scratch import new_location
 from rowtide.shop.dataset import CUSTOMERS, CUSTOMERS_TOPIC, ORDER_LINES, PREFIX, feed
-from rowtide.sources.scratch import new_location
 from rowtide.streaming import activity, views
 
 _SESSION_GAP = timedelta(minutes=30)

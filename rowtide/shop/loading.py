@@ -6,18 +6,17 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from rowtide.functions.schemas import conform
+from rowtide.functions.schemas import member_columns
 from rowtide.functions.times import instant
 from rowtide.model import LONG, TEXT, struct_of
 from rowtide.operators.decode import decode_records, flatten_changes
 from rowtide.operators.state import current_state
 from rowtide.plans import ingest
 from rowtide.plans.change_log import ChangeLog
+from rowtide.scratch import new_location
 from rowtide.shop import dataset
 from rowtide.shop.dataset import CUSTOMERS, CUSTOMERS_TOPIC, feed, records, topics
-from rowtide.sources.scratch import new_location
 from rowtide.streaming import ingest as streaming
 from rowtide.streaming.fanout import TopicLogs
 from rowtide.streaming.runner import checkpoint_in
@@ -48,8 +47,8 @@ def ingest_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     is_early = F.col("msg_timestamp") < instant(_SECOND_LOAD_FROM)
     ingest.ingest_evolving(customers.where(is_early), CUSTOMERS, location)
     stored = ingest.ingest_evolving(customers.where(~is_early), CUSTOMERS, location).read()
-    head = struct_of(msg_partition=T.IntegerType(), msg_offset=LONG, op=TEXT)
-    return conform(stored, T.StructType([*head, *CUSTOMERS.row, *struct_of(phone=TEXT)]))
+    phone = member_columns(stored.schema, struct_of(phone=TEXT))
+    return stored.select("msg_partition", "msg_offset", "op", *CUSTOMERS.columns, *phone)
 
 
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:

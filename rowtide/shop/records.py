@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from rowtide.model import POSITION
 from rowtide.operators import decode, monitoring, offsets
 from rowtide.plans.maintenance import write_compacted
+from rowtide.scratch import new_location
 from rowtide.shop.dataset import CUSTOMERS_TOPIC, customer_log, records, table
-from rowtide.sources.scratch import new_location
 
 
 def _listing(rows: DataFrame, *leading: str) -> DataFrame:

@@ -12,9 +12,9 @@ from rowtide.functions.envelopes import parse_payload
 from rowtide.model import INSERT, RECORD_ORDER, TEXT, struct_of
 from rowtide.operators import joins, state
 from rowtide.plans import snapshots
+from rowtide.scratch import new_location
 from rowtide.shop import dataset
 from rowtide.shop.dataset import CUSTOMERS, ORDER_LINES, changes, customer_log
-from rowtide.sources.scratch import new_location
 
 _MONTH_END = datetime(2024, 2, 1)
 _LAST_SYNC = datetime(2024, 1, 15)

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowtide.functions.envelopes import parse_payload
-from rowtide.functions.schemas import conform, field_paths
-from rowtide.model import LONG, TEXT, struct_of
+from rowtide.functions.schemas import field_paths, member_columns
+from rowtide.model import TEXT, struct_of
 from rowtide.operators import inference
 from rowtide.operators.decode import decode_records
+from rowtide.scratch import local_rows, materialize, new_location
 from rowtide.shop.dataset import CUSTOMERS_TOPIC, ORDER_LINES, ORDER_LINES_TOPIC, records, table
 from rowtide.sources.schema_files import load_schemas, save_schemas
-from rowtide.sources.scratch import local_rows, materialize, new_location
 
 
 def _through_files(
@@ -71,5 +71,5 @@ def json_documents_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = records(spark, data_dir, ORDER_LINES_TOPIC)
     lines = topic.select("msg_partition", "msg_offset", new_row)
     typed = inference.json_documents_scan(materialize(lines), "document")
-    position = struct_of(msg_partition=T.IntegerType(), msg_offset=LONG)
-    return conform(typed, T.StructType([*position, *ORDER_LINES.row]))
+    members = member_columns(typed.schema, ORDER_LINES.row)
+    return typed.select("msg_partition", "msg_offset", *members)

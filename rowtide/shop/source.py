@@ -10,9 +10,9 @@ from rowtide.model import POSITION
 from rowtide.operators import constraints, encode, mutations, statements
 from rowtide.operators.decode import decode_records, parse_records
 from rowtide.plans import capture
+from rowtide.scratch import new_location
 from rowtide.shop.dataset import CAPTURED_SCHEMAS, CUSTOMERS, ORDERS, PREFIX, records, table
 from rowtide.sources.relational import read_source_table
-from rowtide.sources.scratch import new_location
 from rowtide.sources.topics import FileTopics, Messages
 
 # The columns that an update statement sets.

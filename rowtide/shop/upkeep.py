@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.operators import sampling
 from rowtide.plans import maintenance
+from rowtide.scratch import new_location
 from rowtide.shop.dataset import CUSTOMERS, CUSTOMERS_TOPIC, customer_log, records
-from rowtide.sources.scratch import new_location
 from rowtide.sources.tables import open_table
 
 _RETAIN_FROM = datetime(2024, 2, 1)

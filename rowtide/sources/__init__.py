@@ -1 +1 @@
-"""Where data is read and written: topics, tables, databases and the shared scratch folder."""
+"""Where data is read and written: topics, tables, source databases and schema files."""

@@ -8,7 +8,7 @@ from urllib.parse import quote, unquote
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
-from rowtide.sources.files import Folder
+from rowtide.files import Folder
 
 _SUFFIX = ".schema.json"
 

@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rowtide.files import Folder
 from rowtide.functions.schemas import conform, wider
 from rowtide.operators.skew import lookup_join
-from rowtide.sources.files import Folder
 
 DELTA_PREFIX = "delta:"
 

@@ -10,12 +10,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.files import Folder
 from rowtide.model import RECORD_SCHEMA
 from rowtide.operators.skew import lookup_join
 from rowtide.operators.timeline import Timeline, rows_before
+from rowtide.scratch import materialize
 from rowtide.session import using
-from rowtide.sources.files import Folder
-from rowtide.sources.scratch import materialize
 
 KAFKA_PREFIX = "kafka://"
 EARLIEST = "earliest"

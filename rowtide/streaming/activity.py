@@ -12,9 +12,9 @@ from rowtide.functions.times import micros, period_no
 from rowtide.model import LONG, TEXT, TIMESTAMP, UPDATE, TableSpec, struct_of
 from rowtide.operators.decode import usable_changes
 from rowtide.operators.monitoring import hourly_counts
+from rowtide.scratch import cached
 from rowtide.session import using
 from rowtide.sources.keyed import DELETED, KeyedTable
-from rowtide.sources.scratch import cached
 from rowtide.sources.tables import Load, open_table
 from rowtide.sources.topics import Subscription
 from rowtide.streaming.runner import Feed, Job, checkpoint_in

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from rowtide.model import RECORD_SCHEMA, TEXT, TableSpec, member_name, struct_of
+from rowtide.files import Folder
+from rowtide.functions.schemas import member_columns
+from rowtide.model import RECORD_SCHEMA, TEXT, TableSpec, struct_of
 from rowtide.operators import decode
 from rowtide.operators.inference import infer_row_shapes
-from rowtide.sources.files import Folder
-from rowtide.sources.scratch import cached, local_rows
+from rowtide.scratch import cached, local_rows
 from rowtide.sources.tables import DELTA_PREFIX, Load, Table, open_table
 from rowtide.streaming.runner import Feed, checkpoint_in
 
@@ -76,8 +77,7 @@ class TopicLogs:
         for name in self.names():
             spec = self._spec(name)
             columns = [F.lit(name), *(F.col(column.name) for column in head)]
-            for wanted, stored in ((keys, spec.keys), (values, spec.values)):
-                found = {member_name(spec.row[column]): F.col(column) for column in stored}
-                columns += [found.get(f.name, F.lit(None)).try_cast(f.dataType) for f in wanted]
+            columns += member_columns(spec.type_of(spec.keys), keys)
+            columns += member_columns(spec.type_of(spec.values), values)
             parts.append(self.table(name).read().select(*columns))
         return reduce(DataFrame.union, parts)

@@ -13,7 +13,7 @@ from rowtide.model import TableSpec
 from rowtide.operators.decode import open_envelopes, usable_changes
 from rowtide.operators.inference import infer_row_shape
 from rowtide.plans.change_log import ChangeLog
-from rowtide.sources.scratch import cached
+from rowtide.scratch import cached
 from rowtide.sources.tables import Load, open_table
 from rowtide.sources.topics import EARLIEST, Start
 from rowtide.streaming.progress import ProgressReport

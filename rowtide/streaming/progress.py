@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from rowtide.model import LONG, TEXT, TIMESTAMP, struct_of
 from rowtide.plans.change_log import Tally
-from rowtide.sources.scratch import local_rows
+from rowtide.scratch import local_rows
 from rowtide.sources.tables import Load, open_table
 from rowtide.sources.topics import Topics
 

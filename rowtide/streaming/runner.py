@@ -10,9 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from rowtide.files import Folder
+from rowtide.scratch import cached
 from rowtide.session import unset, using
-from rowtide.sources.files import Folder
-from rowtide.sources.scratch import cached
 from rowtide.sources.tables import DELTA_PREFIX, Load
 from rowtide.sources.topics import EARLIEST, Start, Subscription, Topics
 

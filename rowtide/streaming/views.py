@@ -18,8 +18,8 @@ from rowtide.operators.decode import usable_changes
 from rowtide.operators.skew import lookup_join
 from rowtide.operators.state import newest
 from rowtide.operators.timeline import Timeline, following
+from rowtide.scratch import cached
 from rowtide.sources.keyed import DELETED, KeyedTable
-from rowtide.sources.scratch import cached
 from rowtide.sources.tables import Load
 from rowtide.streaming.runner import Feed, Job, checkpoint_in
 

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from rowtide.model import RECORD_SCHEMA
+from rowtide.scratch import local_rows
 from rowtide.shop.dataset import CUSTOMERS, CUSTOMERS_TOPIC
-from rowtide.sources.scratch import local_rows
 from rowtide.sources.topics import FileTopics
 from tests.unruly_shop import write_rows
 

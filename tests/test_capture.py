@@ -14,8 +14,8 @@ from rowtide.model import LONG, TEXT, TableSpec, struct_of
 from rowtide.operators import mutations, statements
 from rowtide.operators.state import latest_per_key
 from rowtide.plans import capture
+from rowtide.scratch import materialize
 from rowtide.shop.dataset import CUSTOMERS
-from rowtide.sources.scratch import materialize
 from rowtide.sources.tables import read_table
 from rowtide.sources.topics import FileTopics
 from tests.builders import at, frame

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from rowtide import scratch
+from rowtide.files import Folder
 from rowtide.shop.dataset import CUSTOMERS
-from rowtide.sources import scratch, tables
-from rowtide.sources.files import Folder
+from rowtide.sources import tables
 from rowtide.sources.keyed import KeyedTable
 from rowtide.sources.schema_files import load_schemas, save_schemas
 from rowtide.sources.tables import Load, append_missing, open_table, read_table
