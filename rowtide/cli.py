@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from rowtide.model import TableSpec
-from rowtide.operators import state
+from rowtide.operators import decode, state
 from rowtide.operators.inference import infer_topic_schemas
 from rowtide.plans import capture, ingest, maintenance, snapshots
 from rowtide.plans.change_log import ChangeLog
@@ -63,12 +63,16 @@ _OPTIONS = {
     "output": {"help": "location to write to"},
     "database": {"help": "JDBC URL, or folder of Parquet exports"},
     "table": {"help": "the source table, as schema.table"},
+    "connections": {"type": int, "default": 8, "help": "1 unless the key starts with an integer"},
+    "input": {"help": "location of the rows to start from"},
+    "order": {"help": "a unique column that gives the load order"},
+    "script": {"help": "location of the statements"},
     "jdbc": {**_SETTINGS, "help": "a JDBC option, such as user=reader"},
     "changes": {"help": "location of captured change events"},
     "schemas": {"nargs": "+", "help": "the source schemas to publish"},
-    "row": {"help": "the table's columns, such as 'id BIGINT, email STRING'"},
+    "row": {"help": "the table's columns, such as 'id BIGINT, email VARCHAR(255)'"},
     "keys": {"nargs": "+", "help": "the primary key's columns"},
-    "columns": {"nargs": "+", "help": "the columns outside the key (default all)"},
+    "columns": {"nargs": "+", "help": "the columns to keep, update or erase (default all)"},
     "start": {"type": _start, "help": 'earliest, latest or offsets such as {"0": 42}'},
     "end": {"type": _offsets, "help": 'offsets at which to stop, such as {"0": 42}'},
     "interval": {"help": "keep running with a batch this often, such as '10 seconds'"},
@@ -93,12 +97,12 @@ def _command(required: str, optional: str = "") -> Callable[[Command], Command]:
     return register
 
 
-def _declared_spec(args: Arguments) -> TableSpec | None:
+def _declared_spec(args: Arguments, name: str) -> TableSpec | None:
     if not args.row:
         return None
     if not args.keys:
         raise ValueError("--row needs --keys")
-    return TableSpec.of_source(args.topic, T.StructType.fromDDL(args.row), args.keys)
+    return TableSpec.of_source(name, T.StructType.fromDDL(args.row), args.keys)
 
 
 def _stored_log(spark: SparkSession, args: Arguments) -> tuple[DataFrame, TableSpec]:
@@ -123,11 +127,27 @@ def _deliver(rows: DataFrame, args: Arguments) -> None:
         rows.show(truncate=False)
 
 
-@_command("database table keys target prefix", "partitions jdbc")
+@_command("input order table row keys output")
+def load_table(spark: SparkSession, args: Arguments) -> None:
+    """Bulk-load rows into a source table under consecutive serial keys."""
+    rows, spec = read_table(spark, args.input), _declared_spec(args, args.table)
+    capture.load_with_serial_keys(rows, spec, args.order, args.output)
+
+
+@_command("input script table row keys output", "columns")
+def apply_script(spark: SparkSession, args: Arguments) -> None:
+    """Run statements against a source table; store the new table, its events and the refusals."""
+    spec = _declared_spec(args, args.table)
+    table, script = read_table(spark, args.input), read_table(spark, args.script)
+    capture.apply_script(table, script, spec, args.columns or spec.values, args.output)
+
+
+@_command("database table keys target prefix", "partitions connections jdbc")
 def snapshot(spark: SparkSession, args: Arguments) -> None:
     """Publish every row of a source table as a snapshot event."""
-    split_by, options = args.keys[0], dict(args.jdbc)
-    rows = read_source_table(spark, args.database, args.table, ["*"], split_by, options=options)
+    rows = read_source_table(
+        spark, args.database, args.table, ["*"], args.keys[0], args.connections, dict(args.jdbc)
+    )
     spec = TableSpec.of_source(args.table, rows.schema, args.keys)
     capture.publish_table(rows, spec, open_topics(spark, args.target, args.partitions), args.prefix)
 
@@ -149,10 +169,18 @@ def infer_schemas(spark: SparkSession, args: Arguments) -> None:
         save_schemas(spark, {f"{topic}.key": found.key, f"{topic}.value": found.value}, args.output)
 
 
+@_command("source output", "topic")
+def split_corrupt(spark: SparkSession, args: Arguments) -> None:
+    """Store the good and the corrupt records as two tables, with positions and raw bytes."""
+    records = open_topics(spark, args.source).read(args.topic)
+    for name, rows in zip(("good", "corrupt"), decode.split_corrupt(records)):
+        open_table(spark, f"{args.output}/{name}").overwrite(rows)
+
+
 @_command("source topic log", "row keys columns")
 def ingest_batch(spark: SparkSession, args: Arguments) -> None:
     """Load a whole topic into a fresh change log."""
-    topics, spec = open_topics(spark, args.source), _declared_spec(args)
+    topics, spec = open_topics(spark, args.source), _declared_spec(args, args.topic)
     ingest.ingest_batch(topics, args.topic, args.log, spec, args.keys, args.columns)
 
 
@@ -166,7 +194,7 @@ def backfill(spark: SparkSession, args: Arguments) -> None:
 @_command("source topic log", "row keys columns start interval batch-limit progress partitions")
 def ingest_stream(spark: SparkSession, args: Arguments) -> None:
     """Stream a topic into its change log, continuing from saved progress."""
-    feed, spec = _feed(spark, args), _declared_spec(args)
+    feed, spec = _feed(spark, args), _declared_spec(args, args.topic)
     report = ProgressReport(feed.topics, args.progress) if args.progress else None
     job = streaming.ingest_stream(
         feed, args.topic, args.log, spec, args.keys, args.columns, args.start, report
@@ -200,8 +228,8 @@ def current_state(spark: SparkSession, args: Arguments) -> None:
 @_command("source topic row keys view", "interval batch-limit partitions")
 def maintain_state(spark: SparkSession, args: Arguments) -> None:
     """Keep a table of the live rows up to date from a topic."""
-    job = views.maintain_state(_feed(spark, args), args.topic, _declared_spec(args), args.view)
-    job.query.awaitTermination()
+    spec = _declared_spec(args, args.topic)
+    views.maintain_state(_feed(spark, args), args.topic, spec, args.view).query.awaitTermination()
 
 
 @_command("view", "output")

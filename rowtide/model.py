@@ -102,24 +102,19 @@ class TableSpec:
             )
 
     @classmethod
-    def of_source(
-        cls,
-        qualified_name: str,
-        row: T.StructType,
-        keys: Sequence[str],
-        max_lengths: Mapping[str, int] | None = None,
-    ) -> TableSpec:
-        """Describe ``[prefix.]schema.table`` in its own names, renaming columns where needed."""
+    def of_source(cls, qualified_name: str, row: T.StructType, keys: Sequence[str]) -> TableSpec:
+        """Describe ``[prefix.]schema.table`` in its own terms.
+
+        Columns are renamed where needed, and ``VARCHAR(n)`` becomes text with a length limit.
+        """
         schema, name = ["", *qualified_name.split(".")][-2:]
-        columns = as_columns(row, RESERVED_NAMES)
+        columns, max_lengths = as_columns(row, RESERVED_NAMES), {}
+        for column in columns:
+            if isinstance(column.dataType, (T.VarcharType, T.CharType)):
+                max_lengths[column.name], column.dataType = column.dataType.length, TEXT
         renamed = {member_name(column): column.name for column in columns}
-        return cls(
-            schema,
-            name,
-            T.StructType(columns),
-            tuple(renamed.get(key, key) for key in keys),
-            {renamed.get(column, column): limit for column, limit in (max_lengths or {}).items()},
-        )
+        own_keys = tuple(renamed.get(key, key) for key in keys)
+        return cls(schema, name, T.StructType(columns), own_keys, max_lengths)
 
     @classmethod
     def of_log(cls, log_schema: T.StructType, properties: Mapping[str, str]) -> TableSpec:

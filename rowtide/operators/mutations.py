@@ -93,7 +93,10 @@ def _touch(
 def update_rows(
     table: DataFrame, spec: TableSpec, condition: Column, assignments: Mapping[str, Column]
 ) -> Mutation:
-    """``UPDATE ... SET ... WHERE``. Assignments see the old row; a null condition is no match."""
+    """``UPDATE ... SET ... WHERE``. Assignments see the old row; a null condition is no match.
+
+    Assigned values are not checked against the constraints; ``first_violation`` does that.
+    """
     if forbidden := [name for name in assignments if name not in spec.values]:
         raise ValueError(f"only columns outside the key can be assigned, not {forbidden}")
     return _touch(table, spec, condition, UPDATE, assignments)

@@ -30,6 +30,8 @@ def read_source_table(
 
     # Without a fetch size, some database clients hold a whole range in memory.
     properties = {"fetchsize": "10000", **(options or {})}
+    if connections == 1:
+        return spark.read.jdbc(address, table, properties=properties).select(*columns)
     split_by = split_by or columns[0]
     extent = f"(SELECT MIN({split_by}) AS low, MAX({split_by}) AS high FROM {table}) extent"
     bounds = spark.read.jdbc(address, extent, properties=properties)

@@ -63,8 +63,9 @@ class Feed:
             # Spark saves the aggregation's state only if the batch is computed, once and in full.
             with cached(batch):
                 if changed := batch.count():
+                    # Coalescing instead would leave one task to recompute all that is lost.
                     files = math.ceil(changed / _ROWS_PER_FILE)
-                    apply(batch.coalesce(files), Load(writer, number))
+                    apply(batch.repartition(files), Load(writer, number))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         output = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)

@@ -6,12 +6,12 @@ import pytest
 
 from rowtide import session
 from rowtide.cli import main
-from rowtide.shop import catalog, loading_sql, replica_sql
+from rowtide.shop import catalog, loading_sql, replica_sql, source_sql
 from rowtide.shop.dataset import CUSTOMERS, CUSTOMERS_TOPIC, table
 from rowtide.sources.schema_files import load_schemas
 from rowtide.sources.tables import read_table
 from tests import test_shop_by_brute_force
-from tests.builders import change
+from tests.builders import change, record
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.test_shop_statements import STATEMENTS
 
@@ -41,6 +41,27 @@ def test_a_snapshot_comes_back_as_the_current_state(spark, run, stored, unruly_s
     assert_same_rows(stored("state").select(*CUSTOMERS.columns), source)
 
 
+def test_a_source_table_is_filled_and_changed_under_its_declared_limits(run, stored, unruly_shop):
+    row = ", ".join(["id BIGINT", *(f"{name} VARCHAR(255)" for name in CUSTOMERS.values)])
+    declared = f"--table inventory.customers --row '{row}' --keys id"
+    imports = "--input DATA/customer_imports.parquet --order import_no"
+    run(f"load-table {declared} {imports} --output ~/a")
+    assert_matches_sql(stored("a"), unruly_shop, source_sql.LOADED_IMPORTS)
+    run(
+        f"apply-script {declared} --input DATA/source_customers.parquet --columns email "
+        "--script DATA/customer_statements.parquet --output ~/b"
+    )
+    assert_matches_sql(stored("b/table"), unruly_shop, source_sql.AFTER_STATEMENTS)
+
+
+def test_good_and_corrupt_records_are_stored_apart(run, stored, inbox):
+    good, corrupt = change("c", 1, 1), record(None, "made-up plain text", 2)
+    inbox.deliver(good, corrupt)
+    run(f"split-corrupt --source {inbox.location} --output ~/split")
+    assert_same_rows(stored("split/good"), [good])
+    assert_same_rows(stored("split/corrupt"), [corrupt])
+
+
 def test_the_streaming_load(run, stored, unruly_shop):
     run(
         f"ingest-stream --source DATA/topic_records.parquet --topic {CUSTOMERS_TOPIC} --log ~/log "

@@ -74,5 +74,6 @@ def test_a_database_is_read_evenly_although_its_ids_are_sparse(spark, tmp_path):
     assert_same_rows(read, [row[:2] for row in rows])
     shares = [size for _, size in read.groupBy(F.spark_partition_id()).count().collect()]
     assert len(shares) == 4 and max(shares) < 130
+    assert read_source_table(spark, address, "customers", ["note"], connections=1).count() == 403
     with pytest.raises(ValueError, match="integer column"):
         read_source_table(spark, address, "customers", ["id"], split_by="CAST(id AS DOUBLE)")
