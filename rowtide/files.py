@@ -1,4 +1,4 @@
-"""Small metadata files on any file system that Spark can reach."""
+"""Writing data files, and small metadata files, on any file system that Spark can reach."""
 
 from __future__ import annotations
 
@@ -6,7 +6,19 @@ import json
 import uuid
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from rowtide.session import unset, using
+
+# Unlike the default encoding, this one has the statistics that let time filters skip data.
+_TIMESTAMP_ENCODING = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
+
+def add_parquet(rows: DataFrame, location: str, **options: str | None) -> None:
+    """Write rows as new Parquet files. Nothing that is at the location is touched."""
+    spark = rows.sparkSession
+    with using(spark, unset(spark, _TIMESTAMP_ENCODING)):
+        rows.write.parquet(location, mode="append", **options)
 
 
 class Folder:

@@ -3,8 +3,8 @@
 A window partitioned by key hands a hot key's whole history to one task. A ``Timeline`` cuts such a
 history into consecutive slices at sampled points and runs the window per slice. What a slice must
 know of the others, such as the last row before it, is aggregated into one row per slice and
-broadcast. The result is exact, the rows are shuffled once, and without hot keys the plan is that
-of an ordinary window.
+broadcast. The result is exact, only the hot keys' rows are gone through again for these summaries,
+and without hot keys the plan is that of an ordinary window.
 """
 
 from __future__ import annotations
@@ -140,7 +140,7 @@ class Timeline:
         return self._rows.drop(_SLICE, _TIE)
 
     def where(self, condition: Column) -> Timeline:
-        """Leave out rows; later scans don't see them and need no further shuffle."""
+        """Leave out rows; later scans don't see them."""
         return replace(self, _rows=self._rows.where(condition))
 
     def derive(self, **columns: Column) -> Timeline:

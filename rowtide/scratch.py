@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from rowtide.files import Folder
+from rowtide.files import Folder, add_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -39,7 +39,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     optimizer their true size.
     """
     location = new_location(rows.sparkSession, "stage")
-    rows.write.mode("append").parquet(location)
+    add_parquet(rows, location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 

@@ -10,8 +10,6 @@ from pyspark.sql import SparkSession
 _DEFAULTS = {
     # Stored envelopes shrink some thirty times, so a small file can be a lot of parsing.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
-    # Unlike the default encoding, this one has the statistics that let time filters skip data.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A batch is cached only for a moment, which does not repay the time to compress it.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Otherwise a small cached batch makes a task and a file for every shuffle partition.

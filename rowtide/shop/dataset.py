@@ -1,4 +1,4 @@
-"""The shop's tables and topics."""
+"""The shop's tables and topics. Reading them also applies the library's speed settings."""
 
 from __future__ import annotations
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowtide.files import Folder
+from rowtide.files import Folder, add_parquet
 from rowtide.functions.schemas import conform, wider
 from rowtide.operators.skew import lookup_join
 
@@ -100,7 +100,7 @@ class ParquetTable:
 
     def _write(self, rows: DataFrame, partition_by: str | None) -> list[str]:
         name = self._folder.new_subfolder("_load=")
-        rows.write.parquet(f"{self.location}/{name}", mode="append", partitionBy=partition_by)
+        add_parquet(rows, f"{self.location}/{name}", partitionBy=partition_by)
         if partition_by is None:
             return [name]
         return [f"{name}/{part}" for part in self._folder.names(name) if "=" in part]

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.files import Folder
+from rowtide.files import Folder, add_parquet
 from rowtide.model import RECORD_SCHEMA
 from rowtide.operators.skew import lookup_join
 from rowtide.operators.timeline import Timeline, rows_before
@@ -136,7 +136,7 @@ class FileTopics:
 
     def store(self, records: DataFrame) -> None:
         """Add records that already have their positions."""
-        records.write.parquet(self.location, mode="append", compression="zstd")
+        add_parquet(records, self.location, compression="zstd")
 
 
 class KafkaTopics:

@@ -76,7 +76,7 @@ def maintain_history(feed: Feed, topic: str, spec: TableSpec, location: str) ->
 def maintain_group_counts(
     feed: Feed, topic: str, spec: TableSpec, group: Column, location: str
 ) -> Job:
-    """Keep ``live_rows``, the number of live keys per ``group``, an expression that is never null.
+    """Keep ``live_rows``, the number of live keys per value of ``group`` other than null.
 
     Each key's current group is stored too, so that an update or a delete takes back what the key
     added before.
@@ -91,12 +91,13 @@ def maintain_group_counts(
     def total(rows: DataFrame) -> DataFrame:
         return rows.groupBy("group").agg(F.sum("live_rows").alias("live_rows"))
 
+    # A change takes its key out of the group it was in, and puts it into the one it is in now.
+    old_group = F.when(~F.col("_replaced")[DELETED], F.col("_replaced.group"))
+    new_group = F.when(~_is_delete(), F.col("group"))
+    moves = F.stack(F.lit(2), old_group, F.lit(-1), new_group, F.lit(1)).alias(*layout.names)
+
     def apply(batch: DataFrame, load: Load) -> None:
         with cached(newest(batch, keys, RECORD_ORDER)) as incoming:
-            replaced = F.col("_replaced")
-            left = F.when(~replaced[DELETED], replaced["group"])
-            joined = F.when(~_is_delete(), F.col("group"))
-            moves = F.stack(F.lit(2), left, F.lit(-1), joined, F.lit(1)).alias(*layout.names)
             with cached(total(members.newer(incoming).select(moves).dropna())) as growth:
                 before = counts.entries(growth.select("group")).drop(DELETED)
                 # The counts go first: a replay can work them out only from the old members.
