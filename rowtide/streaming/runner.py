@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -24,7 +23,7 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 # State has a fixed number of partitions, and a small batch should not make a file for each.
-_ROWS_PER_FILE = 100_000
+_SINGLE_FILE_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -64,8 +63,8 @@ class Feed:
             with cached(batch):
                 if changed := batch.count():
                     # Coalescing instead would leave one task to recompute all that is lost.
-                    files = math.ceil(changed / _ROWS_PER_FILE)
-                    apply(batch.repartition(files), Load(writer, number))
+                    rows = batch.repartition(1) if changed <= _SINGLE_FILE_ROWS else batch
+                    apply(rows, Load(writer, number))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         output = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
