@@ -33,6 +33,10 @@ class Folder:
     def _path(self, name: str = ""):
         return self._path_class(f"{self.location}/{name}")
 
+    def uri(self) -> str:
+        """The full address, with the scheme and host of the file system."""
+        return self._fs.makeQualified(self._path()).toUri().toASCIIString()
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._path(name))
 

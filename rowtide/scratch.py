@@ -12,9 +12,12 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from rowtide.files import Folder, add_parquet
+from rowtide.session import using
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -36,10 +39,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, into shared storage.
 
     This cuts their lineage, lets each later pass read only the columns it needs and gives the
-    optimizer their true size.
+    optimizer their true size. The shuffle files that went into them are freed at once.
     """
     location = new_location(rows.sparkSession, "stage")
-    add_parquet(rows, location)
+    with using(rows.sparkSession, _FREE_SHUFFLE_FILES):
+        add_parquet(rows, location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
