@@ -37,7 +37,7 @@ def run_starts(values: np.ndarray) -> np.ndarray:
 def find_sorted(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The index of each wanted value among sorted keys, or -1."""
     if not len(keys):
-        return np.full(len(wanted), -1)
+        return np.full(wanted.shape, -1)
     index = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
     return np.where(keys[index] == wanted, index, -1)
 

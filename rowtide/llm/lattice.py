@@ -11,7 +11,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 
 from rowtide.llm.batches import Ragged, run_starts
 from rowtide.llm.piece_model import PieceModel
@@ -24,13 +23,15 @@ class Characters:
     codes: np.ndarray
     word_offsets: np.ndarray
 
-    # A lone surrogate, which decoding UTF-8 never gives.
-    SEPARATOR = 0xDFFF
+    # What the byte 0xFF, which is not UTF-8, decodes to when it is escaped.
+    SEPARATOR = 0xDCFF
 
     @classmethod
     def of(cls, words: Ragged) -> Characters:
-        decoded = [word.decode(errors="replace") for word in words.to_binary().to_pylist()]
-        codes = code_points(chr(cls.SEPARATOR).join([*decoded, ""]))
+        """Each byte that is no part of a character becomes U+FFFD."""
+        joined = np.insert(np.minimum(words.values, 0xFE), words.offsets[1:], 0xFF)
+        codes = code_points(joined.tobytes().decode(errors="surrogateescape")).copy()
+        codes[(codes >= 0xDC80) & (codes < cls.SEPARATOR)] = 0xFFFD
         return cls(codes, np.append(0, np.flatnonzero(codes == cls.SEPARATOR) + 1))
 
     def text(self, positions: np.ndarray | slice = slice(None)) -> str:
@@ -95,9 +96,7 @@ class Lattice:
                 score[ends[groups]] = np.maximum.reduceat(totals, groups)
                 is_best = totals == score[ends]
             else:
-                pairs = pa.array(last[starts] * len(model.scores) + pieces).dictionary_encode()
-                verdicts = map(model.stay_apart, pairs.dictionary.to_numpy().tolist())
-                is_best = np.fromiter(verdicts, bool)[pairs.indices.to_numpy()]
+                is_best = model.merge_rule.stay_apart(last[starts], pieces)
             best = np.flatnonzero(is_best)
             best = best[run_starts(ends[best])]
             starts, ends, pieces = starts[best], ends[best], pieces[best]

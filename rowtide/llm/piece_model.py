@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 from rowtide.llm.batches import Ragged
+from rowtide.llm.merge_rule import MergeRule
 
 SPACE_MARK = "▁"
 
@@ -105,7 +106,8 @@ class PieceModel:
             raise ValueError(f"the model {path} {' and '.join(faults)}")
 
         scores = np.array(library.get_score(ids))
-        scores[library.unk_id()] = np.float32(scores[list(pieces.values())].min() - _UNKNOWN_PENALTY)
+        lowest_score = scores[list(pieces.values())].min()
+        scores[library.unk_id()] = np.float32(lowest_score - _UNKNOWN_PENALTY)
         surfaces = [texts[id_].encode() if kinds[id_] == _NORMAL else b"" for id_ in ids]
         surfaces[library.unk_id()] = library.decode([library.unk_id()]).encode()
         byte_ids = library.piece_to_id([f"<0x{byte:02X}>" for byte in range(256)])
@@ -135,6 +137,10 @@ class PieceModel:
         lengths[list(self.pieces.values())] = list(map(len, self.pieces))
         return lengths
 
+    @cached_property
+    def merge_rule(self) -> MergeRule:
+        return MergeRule(self.pieces, self.scores)
+
     @cached_property
     def _library(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self.normalizing_model)
@@ -150,27 +156,3 @@ class PieceModel:
         if SPACE_MARK.encode() in texts.values.tobytes() or self.normalizing_model:
             strings = pc.replace_substring(strings, SPACE_MARK, " ")
         return Ragged.of_texts(strings)
-
-    @cached_property
-    def stay_apart(self):
-        """A function that tells of ``left * len(scores) + right`` if BPE ends on these two ids.
-
-        A sequence of pieces is the result of BPE exactly if this holds for all its neighbours.
-        The unknown id, which never merges, also stands for the start of the text.
-        """
-        texts = {id_: text for text, id_ in self.pieces.items()} | {self.unknown_id: ""}
-        scores = {text: float(self.scores[id_]) for text, id_ in self.pieces.items()}
-
-        @lru_cache(maxsize=1 << 18)
-        def stay_apart(pair: int) -> bool:
-            left, right = (texts[id_] for id_ in divmod(pair, len(self.scores)))
-            symbols = list(left + right)
-            while len(symbols) > 1:
-                merges = [scores.get(a + b, -np.inf) for a, b in zip(symbols, symbols[1:])]
-                if (best := max(merges)) == -np.inf:
-                    break
-                at = merges.index(best)
-                symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-            return symbols == [text for text in (left, right) if text]
-
-        return stay_apart
