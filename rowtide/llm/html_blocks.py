@@ -39,13 +39,15 @@ _FURNITURE_WORDS = frozenset(
     breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog
     discussion foot footer gdpr header login masthead menu modal nav navbar navigation newsletter
     notice pager pagination popup promo recommended related replies reply respond responses search
-    share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    share sharing side sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
 _CONTENT_WORDS = frozenset("article articlebody content entry main post story".split())
 # A class that begins so describes a state or a subject, as in "has-sidebar" or "tag-cookies".
 _QUALIFIERS = frozenset("category has is no tag with without".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Far beyond Unicode, and with enough digits beyond what Python turns into a number.
+_HUGE_REFERENCE = re.compile(r"&#\d{100,}")
 _IMPLIED_END_DEPTH = 16
 
 
@@ -201,6 +203,6 @@ def read_blocks(html: str) -> list[Block]:
     Block elements and two line breaks in a row end a block. Broken markup never fails.
     """
     reader = _BlockReader()
-    reader.feed(html.lstrip("\ufeff"))
+    reader.feed(_HUGE_REFERENCE.sub("&#65533", html.lstrip("\ufeff")))
     reader.close()
     return reader.blocks

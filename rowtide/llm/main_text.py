@@ -28,6 +28,13 @@ from rowtide.llm.stop_words import ALL_STOP_WORDS
 _AROUND_WORDS = string.punctuation + "«»„“”‘’¿¡…"
 # Full stops and commas of Chinese, Japanese, Arabic and Indic scripts stand in for stop words.
 _CLAUSE_MARKS = re.compile("[。，、！？،؛؟।]")
+# How the heading above reader comments reads in the languages of the stop words.
+_COMMENTS_HEADING = re.compile(
+    r"[\d\W]*(reader |leave a )?"
+    r"(comments?|repl(y|ies)|kommentare?|commentaires?|coment[aá]rios?|commenti|reacties|комментарии)"
+    r"[\d\W]*",
+    re.IGNORECASE,
+)
 _MAX_NESTING = 32
 
 
@@ -101,6 +108,19 @@ def _is_furniture(blocks: Sequence[Block]) -> list[bool]:
     return [not wrappers.issuperset(_outwards(block.furniture)) for block in blocks]
 
 
+def _before_comments(blocks: list[Block]) -> list[Block]:
+    """The blocks without the section under a heading that announces reader comments."""
+    kept, level = [], 0
+    for block in blocks:
+        if 0 < block.heading <= level:
+            level = 0
+        if not level and block.heading > 1 and _COMMENTS_HEADING.fullmatch(block.text):
+            level = 0 if block.furniture else block.heading
+        if not level:
+            kept.append(block)
+    return kept
+
+
 def _declared_article(blocks: Sequence[Block]) -> list[Block]:
     """The blocks of the page's chief article element, or else of its main or content element.
 
@@ -158,7 +178,7 @@ def inherit_labels(blocks: Sequence[Block], labels: Sequence[Label], edge: Label
 
 def extract_main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The article of one page."""
-    blocks = read_blocks(html)
+    blocks = _before_comments(read_blocks(html))
     is_furniture = _is_furniture(blocks)
     if article := _declared_article([block for block, out in zip(blocks, is_furniture) if not out]):
         blocks, labels, edge = article, list(map(rules.judge, article)), Label.GOOD

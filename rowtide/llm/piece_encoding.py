@@ -120,8 +120,11 @@ class PieceCodec:
         first = np.append(showing, len(surfaces))[np.searchsorted(showing, offsets[:-1])]
         surfaces[ranges(offsets[:-1], np.minimum(first + 1, offsets[1:]) - offsets[:-1])] += size
         spelled = Ragged.of_texts(self._surfaces.to_binary().take(surfaces))
-        texts = Ragged(spelled.values, spelled.offsets[offsets]).to_binary().to_pylist()
-        return list(map(_readable, texts))
+        # Bytes on either side of a control id never make one character.
+        cuts = np.union1d(offsets, np.flatnonzero(spelled.lengths == 0))
+        parts = Ragged(spelled.values, spelled.offsets[cuts]).to_binary().to_pylist()
+        bounds = np.searchsorted(cuts, offsets).tolist()
+        return ["".join(map(_readable, parts[start:end])) for start, end in zip(bounds, bounds[1:])]
 
 
 def _readable(text: bytes) -> str:
