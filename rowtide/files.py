@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +16,7 @@ from rowtide.session import unset, using
 _TIMESTAMP_ENCODING = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
-def add_parquet(rows: DataFrame, location: str, **options: str | None) -> None:
+def add_parquet(rows: DataFrame, location: str, **options: Any) -> None:
     """Write rows as new Parquet files. Nothing that is at the location is touched."""
     spark = rows.sparkSession
     with using(spark, unset(spark, _TIMESTAMP_ENCODING)):
@@ -28,7 +30,6 @@ class Folder:
         self.location = location.rstrip("/")
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path().getFileSystem(spark._jsc.hadoopConfiguration())
-        self._made: set[str] = set()
 
     def _path(self, name: str = ""):
         return self._path_class(f"{self.location}/{name}")
@@ -43,10 +44,6 @@ class Folder:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path())
 
-    def size(self, name: str) -> int:
-        """The bytes in a file or subfolder."""
-        return self._fs.getContentSummary(self._path(name)).getLength()
-
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted names in a subfolder; none if it does not exist."""
         if not self.exists(subfolder):
@@ -54,6 +51,10 @@ class Folder:
         entries = self._fs.listStatus(self._path(subfolder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def count(self) -> int:
+        """The number of files and subfolders."""
+        return len(self._fs.listStatus(self._path()))
+
     def read_json(self, name: str) -> Any:
         stream = self._fs.open(self._path(name))
         try:
@@ -73,19 +74,27 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             self._fs.delete(draft, False)
             raise FileExistsError(f"{self.location}/{name} already exists")
-        self._made.add(name)
 
-    def new_subfolder(self, prefix: str, until_exit: bool = False) -> str:
-        """Make a subfolder with a fresh name, if asked only for the life of the application."""
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or subfolder another place in this folder. Nothing is ever replaced."""
+        target = self._path(new_name)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._path(name), target):
+            raise FileExistsError(f"{self.location}/{name} cannot become {new_name}")
+
+    def new_subfolder(self, prefix: str) -> str:
+        """Make a subfolder with a fresh name for the life of the application."""
         name = prefix + uuid.uuid4().hex
         self._fs.mkdirs(self._path(name))
-        self._made.add(name)
-        if until_exit:
-            self._fs.deleteOnExit(self._path(name))
+        self._fs.deleteOnExit(self._path(name))
         return name
 
-    def discard(self, name: str) -> None:
-        """Remove a file or subfolder if this very object made it; leave anything else alone."""
-        if name in self._made:
+    @contextmanager
+    def temporary_subfolder(self, prefix: str) -> Iterator[str]:
+        """Make a subfolder with a fresh name for the length of a block."""
+        name = self.new_subfolder(prefix)
+        try:
+            yield name
+        finally:
             self._fs.delete(self._path(name), True)
-            self._made.remove(name)
+            self._fs.cancelDeleteOnExit(self._path(name))

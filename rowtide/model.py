@@ -18,6 +18,7 @@ SNAPSHOT = "r"
 INSERT = "c"
 UPDATE = "u"
 DELETE = "d"
+TRUNCATE = "t"
 WRITES = (INSERT, UPDATE, DELETE)
 
 TEXT = T.StringType()
@@ -52,7 +53,7 @@ RESERVED_NAMES = frozenset(
         *_LOG_HEAD.names,
         *_LOG_TAIL.names,
         *("change_seq", "tx_id", "commit_ts", "source_schema", "source_table"),
-        *("before_row", "after_row", "lsn", "is_corrupt", "is_tombstone", "log_date"),
+        *("before_row", "after_row", "lsn", "is_corrupt", "is_tombstone", "log_date", "load_id"),
     ]
 )
 
@@ -117,12 +118,18 @@ class TableSpec:
         return cls(schema, name, T.StructType(columns), own_keys, max_lengths)
 
     @classmethod
-    def of_log(cls, log_schema: T.StructType, properties: Mapping[str, str]) -> TableSpec:
-        """Recover the description from a log table that was stored with ``log_properties``."""
+    def of_log(
+        cls,
+        log_schema: T.StructType,
+        properties: Mapping[str, str],
+        keys: Sequence[str] | None = None,
+    ) -> TableSpec:
+        """Describe a log table by its ``log_properties``, or by ``keys`` if it has none."""
+        if not keys and "keys" not in properties:
+            raise ValueError("the log does not name its key columns, so they must be given")
         row = T.StructType([column for column in log_schema if column.name not in RESERVED_NAMES])
-        keys = tuple(properties["keys"].split())
         schema, name = properties.get("source_schema", ""), properties.get("source_table", "")
-        return cls(schema, name, row, keys)
+        return cls(schema, name, row, tuple(keys or properties["keys"].split()))
 
     @property
     def columns(self) -> list[str]:

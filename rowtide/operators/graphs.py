@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.operators.skew import lookup_join, min_slice_rows
-from rowtide.scratch import materialize
+from rowtide.scratch import materialize, staged
 
 _SLICES_PER_BLOCK = 8
 _MAX_DOUBLINGS = 62
@@ -31,8 +32,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     block_size = _SLICES_PER_BLOCK * min_slice_rows(edges.sparkSession)
     edges = edges.select(F.col("a").cast("bigint"), F.col("b").cast("bigint"))
     merges: list[DataFrame] = []
+    stage = ExitStack()
     while True:
-        edges = materialize(edges.distinct())
+        # The edges of a pass are freed as soon as those of the next are written.
+        with stage.pop_all():
+            edges = stage.enter_context(staged(edges.distinct()))
         merged = materialize(_merge_targets(edges, block_size, seed=len(merges)))
         merges.append(merged.drop("is_settled"))
         if merged.where(~F.col("is_settled")).isEmpty():
@@ -41,6 +45,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             edges = _relabel(edges, end, merges[-1])
         ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
         edges = edges.where(F.col("a") != F.col("b")).select(*ends)
+    stage.close()
 
     components = merges.pop()
     for earlier in reversed(merges):

@@ -32,7 +32,7 @@ def _shared_folder(spark: SparkSession) -> str:
 def new_location(spark: SparkSession, label: str) -> str:
     """A new, empty folder on shared storage that is removed when the application ends."""
     shared = Folder(spark, _shared_folder(spark))
-    return f"{shared.location}/{shared.new_subfolder(f'rowtide-{label}-', until_exit=True)}"
+    return f"{shared.location}/{shared.new_subfolder(f'rowtide-{label}-')}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -41,7 +41,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts their lineage, lets each later pass read only the columns it needs and gives the
     optimizer their true size. The shuffle files that went into them are freed at once.
     """
-    location = new_location(rows.sparkSession, "stage")
+    return _stored(rows, new_location(rows.sparkSession, "stage"))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but only for the length of a block."""
+    shared = Folder(rows.sparkSession, _shared_folder(rows.sparkSession))
+    with shared.temporary_subfolder("rowtide-stage-") as name:
+        yield _stored(rows, f"{shared.location}/{name}")
+
+
+def _stored(rows: DataFrame, location: str) -> DataFrame:
     with using(rows.sparkSession, _FREE_SHUFFLE_FILES):
         add_parquet(rows, location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)

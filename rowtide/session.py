@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _DEFAULTS = {
     # Stored envelopes shrink some thirty times, so a small file can be a lot of parsing.
@@ -48,3 +48,13 @@ def using(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def under(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The rows in a private copy of their session, for settings that other threads must not see."""
+    spark = rows.sparkSession
+    private = spark._jsparkSession.cloneSession()
+    for key, value in settings.items():
+        private.conf().set(key, value)
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(private, rows._jdf.queryExecution().analyzed()), spark)

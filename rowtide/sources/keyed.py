@@ -8,22 +8,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rowtide.files import Folder
 from rowtide.model import LONG, struct_of
 from rowtide.operators.skew import lookup_join
 from rowtide.operators.state import newest
-from rowtide.sources.tables import DELTA_PREFIX, Load, ParquetTable
+from rowtide.sources.tables import DELTA_PREFIX, MERGE_KEYS, Load, ParquetTable
 
 DELETED = "_deleted"
+MERGE_NO = "_merge_no"
 
-_MERGE_NO = "_merge_no"
+_SLOT = "_slot"
+_N_SLOTS = 1 << 12
+_MARKS = struct_of(**{DELETED: T.BooleanType(), MERGE_NO: LONG, _SLOT: T.IntegerType()})
 
 
 class KeyedTable:
     """Per key, the row that is greatest by ``sequence_by``; among equals, the last one merged.
 
-    A merge appends its rows, so its cost follows the batch and not the table. Reads pick each key's
-    winner. Once ``compact_after`` merges have piled up, the recent ones are reduced to their
-    winners. A deleted key stays as a marked row, so that an older change cannot revive it later.
+    A merge appends its rows and reads pick each key's winner. A deleted key stays as a marked row,
+    so that an older change cannot revive it later.
+
+    Files are sorted by a hash of the columns ``found_by``, by default the keys. A lookup hands the
+    wanted hashes to the Parquet scan, which skips the row groups that hold none of them.
     """
 
     def __init__(
@@ -33,18 +39,20 @@ class KeyedTable:
         schema: T.StructType,
         keys: Sequence[str],
         sequence_by: Sequence[str] = (),
-        compact_after: int = 32,
+        found_by: Sequence[str] = (),
     ):
         if location.startswith(DELTA_PREFIX):
             raise ValueError("keyed tables are stored as Parquet")
-        self.keys = list(keys)
-        self.sequence_by = list(sequence_by)
-        self.compact_after = compact_after
+        self.keys, self.sequence_by = list(keys), list(sequence_by)
+        self.found_by = list(found_by or keys)
         self._columns = schema.fieldNames()
         self._table = ParquetTable(spark, location)
-        marks = struct_of(**{DELETED: T.BooleanType(), _MERGE_NO: LONG})
-        rules = {"merge_keys": " ".join(keys), "sequence_by": " ".join(sequence_by)}
-        self._table.create_if_absent(T.StructType([*schema, *marks]), rules)
+        # Equal numbers of different widths hash differently.
+        typed = [F.col(name).try_cast(schema[name].dataType) for name in self.found_by]
+        self._slot = F.pmod(F.xxhash64(*typed), F.lit(_N_SLOTS)).cast("int")
+        rules = {MERGE_KEYS: keys, "sequence_by": sequence_by, "found_by": self.found_by}
+        rules = {rule: " ".join(names) for rule, names in rules.items()}
+        self._table.create_if_absent(T.StructType([*schema, *_MARKS]), rules)
         if self._table.properties != rules:
             raise ValueError(f"the table at {location} was not created with {rules}")
 
@@ -52,11 +60,10 @@ class KeyedTable:
     def open(cls, spark: SparkSession, location: str) -> KeyedTable:
         """An existing table, with the columns and rules that it was created with."""
         table = ParquetTable(spark, location)
-        rules = table.properties
-        if "merge_keys" not in rules:
+        if MERGE_KEYS not in (rules := table.properties):
             raise ValueError(f"the table at {location} is not a keyed table")
-        keys, sequence_by = rules["merge_keys"].split(), rules["sequence_by"].split()
-        return cls(spark, location, table.schema[:-2], keys, sequence_by)
+        names = (rules[rule].split() for rule in (MERGE_KEYS, "sequence_by", "found_by"))
+        return cls(spark, location, table.schema[: -len(_MARKS)], *names)
 
     def has(self, load: Load) -> bool:
         return self._table.has(load)
@@ -64,25 +71,36 @@ class KeyedTable:
     def merge(
         self, rows: DataFrame, deleted: Column | None = None, load: Load | None = None
     ) -> None:
-        """Insert or update rows, of which each key has one; ``deleted`` picks those that delete."""
-        marks = {DELETED: F.lit(False) if deleted is None else deleted}
-        marks[_MERGE_NO] = F.lit(self._table.version)
-        self._table.append(rows.withColumns(marks).select(*self._columns, *marks), load)
-        if self._table.load_count > self.compact_after:
-            self._table.compact(self._winners)
+        """Insert or update rows; ``deleted`` picks those that delete."""
+        marks = {
+            DELETED: F.lit(False) if deleted is None else deleted,
+            # Every merge adds a folder, so their count is higher than all earlier numbers.
+            MERGE_NO: F.lit(Folder(self._table.spark, self._table.location).count()),
+            _SLOT: self._slot,
+        }
+        marked = rows.withColumns(marks).select(*self._columns, *marks)
+        self._table.append(marked.hint("rebalance", _SLOT).sortWithinPartitions(_SLOT), load)
+
+    def compact(self) -> None:
+        """Rewrite the table as its winners, each file a range of hashes, while nothing uses it."""
+        winners = self._winners(self.versions()).withColumn(MERGE_NO, F.lit(0).cast(LONG))
+        self._table.overwrite(winners.orderBy(_SLOT, *self.keys))
 
     def _winners(self, rows: DataFrame) -> DataFrame:
-        if self._table.load_count <= 1:
-            return rows
-        return newest(rows, self.keys, [*self.sequence_by, _MERGE_NO])
+        return newest(rows, self.keys, [*self.sequence_by, MERGE_NO])
 
     def versions(self, among: DataFrame | None = None) -> DataFrame:
         """The stored rows, outdated ones included.
 
-        ``among`` holds distinct values of some columns, and narrows the table to them.
+        ``among`` holds distinct values of the columns ``found_by``, and narrows the table to them.
+        It is read twice.
         """
         rows = self._table.read()
-        return rows if among is None else lookup_join(rows, among, among.columns, "left_semi")
+        if among is None:
+            return rows
+        slots = [str(slot) for (slot,) in among.select(self._slot).distinct().collect()]
+        nearby = rows.where(f"{_SLOT} IN ({', '.join(slots) or 'NULL'})")
+        return lookup_join(nearby, among.select(*self.found_by), self.found_by, "left_semi")
 
     def entries(self, among: DataFrame | None = None) -> DataFrame:
         """Each key's row, marked if it is ``DELETED``. ``among`` may have key columns only."""

@@ -1,16 +1,18 @@
 """Tables addressed by location: Parquet by default, Delta Lake with the prefix ``delta:``.
 
-Plain Parquet folders cannot be replaced all at once, cannot recognise a batch that a restarted
-stream sends again, and have no place for a description. So each write goes to a new folder, and
-a small numbered manifest says which folders make up the table.
+A Parquet table is an ordinary partitioned folder that any tool can read::
+
+    load_id=<name>/   the files of one write
+    _about/           the columns and properties, one file for each time they changed
+    _replaced/        loads that are no longer part of the table, for its owner to delete
 """
 
 from __future__ import annotations
 
-from collections import deque
-from collections.abc import Callable, Collection, Mapping
-from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
+import uuid
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -22,50 +24,33 @@ from rowtide.functions.schemas import conform, wider
 from rowtide.operators.skew import lookup_join
 
 DELTA_PREFIX = "delta:"
+LOAD_ID = "load_id"
+# The property that marks the stored form of a ``KeyedTable``.
+MERGE_KEYS = "merge_keys"
 
-_MANIFESTS = "_manifests"
-_VERSIONS_KEPT = 64
+_ABOUT, _REPLACED = "_about", "_replaced"
 
 
 @dataclass(frozen=True)
 class Load:
-    """Names one write. A table ignores a load whose number its writer has already reached."""
+    """Names one write, so that a table can ignore it when it comes again."""
 
-    writer: str
-    number: int
+    writer: str = field(default_factory=lambda: uuid.uuid4().hex)
+    number: int = 0
 
+    @property
+    def folder(self) -> str:
+        return f"{LOAD_ID}={self.writer}-{self.number}"
 
-@dataclass(frozen=True)
-class _Manifest:
-    """One version of a table. A segment is a schema and the folders written under it."""
 
-    version: int = 0
+@dataclass(frozen=True)
+class _About:
+    schema: T.StructType
     properties: dict[str, str] = field(default_factory=dict)
     partition_by: str | None = None
-    segments: list[dict] = field(default_factory=list)
-    progress: dict[str, int] = field(default_factory=dict)
-
-    @property
-    def schema(self) -> T.StructType:
-        return T.StructType.fromJson(self.segments[-1]["schema"])
-
-    @property
-    def loads(self) -> set[str]:
-        return {name.split("/")[0] for segment in self.segments for name in segment["folders"]}
-
-    def has(self, load: Load | None) -> bool:
-        return load is not None and self.progress.get(load.writer, -1) >= load.number
-
-    def setting(self, properties: Mapping[str, str] | None) -> _Manifest:
-        return replace(self, properties={**self.properties, **(properties or {})})
 
-    def adding(self, schema: T.StructType, folders: list[str], load: Load | None) -> _Manifest:
-        segments = list(self.segments)
-        if segments and self.schema == schema:
-            folders = segments.pop()["folders"] + folders
-        segments.append({"schema": schema.jsonValue(), "folders": folders})
-        progress = self.progress | ({load.writer: load.number} if load else {})
-        return replace(self, segments=segments, progress=progress)
+    def setting(self, properties: Mapping[str, str] | None, **changes) -> _About:
+        return replace(self, properties={**self.properties, **(properties or {})}, **changes)
 
 
 def _refuse_extra_columns(rows: DataFrame, schema: T.StructType, location: str) -> None:
@@ -73,94 +58,99 @@ def _refuse_extra_columns(rows: DataFrame, schema: T.StructType, location: str)
         raise ValueError(f"the table at {location} has no columns {extra}")
 
 
+def _no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    return conform(spark.range(0, numPartitions=1).drop("id"), schema.toNullable())
+
+
 class ParquetTable:
-    """A table of Parquet files. Writes are all or nothing, and one job writes at a time.
+    """A table of Parquet files, to which one job writes at a time.
 
-    Replaced files stay for the sake of readers that are under way. A long-running writer removes
-    those that it wrote itself once they are 64 versions old; ``unused`` lists the others.
+    A load appears whole or not at all, and appending never disturbs a reader. Replacing rows does:
+    the new load is written in full, and then the old ones are moved out of the table. A job that
+    dies between the two leaves both, and must be run again. Use Delta where that is not enough.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self._folder = Folder(spark, location)
         self.location = self._folder.location
-        self._retired: deque[set[str]] = deque()
 
-    def _latest(self) -> _Manifest:
-        names = [name for name in self._folder.names(_MANIFESTS) if name.endswith(".json")]
-        if not names:
-            return _Manifest()
-        return _Manifest(**self._folder.read_json(f"{_MANIFESTS}/{names[-1]}"))
+    def _about_files(self) -> list[str]:
+        return [name for name in self._folder.names(_ABOUT) if name.endswith(".json")]
 
-    def _existing(self) -> _Manifest:
-        manifest = self._latest()
-        if not manifest.version:
+    def _about(self, otherwise: _About | None = None) -> _About:
+        """What the table says of itself. With ``otherwise`` it may be yet to be made."""
+        if names := self._about_files():
+            about = self._folder.read_json(f"{_ABOUT}/{names[-1]}")
+            return _About(**about | {"schema": T.StructType.fromJson(about["schema"])})
+        if otherwise is None:
             raise FileNotFoundError(f"there is no table at {self.location}")
-        return manifest
-
-    def _write(self, rows: DataFrame, partition_by: str | None) -> list[str]:
-        name = self._folder.new_subfolder("_load=")
-        add_parquet(rows, f"{self.location}/{name}", partitionBy=partition_by)
-        if partition_by is None:
-            return [name]
-        return [f"{name}/{part}" for part in self._folder.names(name) if "=" in part]
-
-    def _commit(self, before: _Manifest, after: _Manifest) -> None:
-        if self._latest().version != before.version:
-            raise RuntimeError(f"another job changed the table at {self.location} meanwhile")
-        after = replace(after, version=before.version + 1)
-        old_name, new_name = (f"{_MANIFESTS}/{m.version:012d}.json" for m in (before, after))
-        self._folder.write_json(new_name, asdict(after))
-        self._retired.append({old_name} | (before.loads - after.loads))
-        if len(self._retired) > _VERSIONS_KEPT:
-            for name in self._retired.popleft():
-                self._folder.discard(name)
+        if any(not name.startswith(("_", ".")) for name in self._folder.names()):
+            raise FileExistsError(f"{self.location} holds files that belong to no table")
+        return otherwise
+
+    def _describe(self, about: _About) -> None:
+        if not (earlier := self._about_files()) or about != self._about():
+            content = vars(about) | {"schema": about.schema.jsonValue()}
+            self._folder.write_json(f"{_ABOUT}/{len(earlier):06d}.json", content)
+
+    def _loads(self) -> list[str]:
+        return [name for name in self._folder.names() if name.startswith(f"{LOAD_ID}=")]
+
+    @contextmanager
+    def _draft(self, rows: DataFrame, about: _About) -> Iterator[str]:
+        """Write rows to a folder that readers skip."""
+        if LOAD_ID in about.schema.names:
+            raise ValueError(f"a table cannot have a column named {LOAD_ID}")
+        _refuse_extra_columns(rows, about.schema, self.location)
+        with self._folder.temporary_subfolder("_draft-") as draft:
+            rows = conform(rows, about.schema)
+            add_parquet(rows, f"{self.location}/{draft}", partitionBy=about.partition_by)
+            yield draft
+
+    def _publish(self, draft: str, about: _About, load: Load, replaced: Collection[str]) -> None:
+        self._describe(about)
+        self._folder.move(draft, load.folder)
+        for name in replaced:
+            self._folder.move(name, f"{_REPLACED}/{name.replace('/', ',')}")
+
+    def _store(
+        self, rows: DataFrame, about: _About, load: Load | None, replaced: Collection[str] = ()
+    ) -> None:
+        with self._draft(rows, about) as draft:
+            self._publish(draft, about, load or Load(), replaced)
 
     def exists(self) -> bool:
-        return self.version > 0
-
-    @property
-    def version(self) -> int:
-        """The number of changes made to the table so far."""
-        return self._latest().version
-
-    @property
-    def load_count(self) -> int:
-        """The number of writes whose rows make up the table."""
-        return len(self._latest().loads)
+        return bool(self._about_files())
 
     @property
     def schema(self) -> T.StructType:
-        return self._existing().schema
+        return self._about().schema
 
     @property
     def properties(self) -> dict[str, str]:
-        return self._existing().properties
-
-    def has(self, load: Load | None) -> bool:
-        """Whether the table has taken that load already."""
-        return self._latest().has(load)
+        return self._about().properties
 
-    def unused(self) -> list[str]:
-        """Folders of replaced or unfinished writes, for whoever looks after the storage."""
-        written = {name for name in self._folder.names() if name.startswith("_load=")}
-        return [f"{self.location}/{name}" for name in sorted(written - self._latest().loads)]
+    def set_properties(self, properties: Mapping[str, str]) -> None:
+        self._describe(self._about().setting(properties))
 
-    def _refuse_plain_files(self) -> None:
-        """A manifest beside them would silently hide their rows."""
-        if any(not name.startswith(("_", ".")) for name in self._folder.names()):
-            raise FileExistsError(f"{self.location} holds files that belong to no table")
+    def has(self, load: Load) -> bool:
+        """Whether the table has taken that load already."""
+        return any(map(self._folder.exists, (load.folder, f"{_REPLACED}/{load.folder}")))
 
     def create_if_absent(self, schema: T.StructType, properties: Mapping[str, str]) -> None:
         """Make an empty table with these columns and properties, unless there is a table."""
-        if not self.exists():
-            self._refuse_plain_files()
-            self.create_or_replace(schema, properties)
+        self._describe(self._about(_About(schema.toNullable(), dict(properties))))
 
-    def create_or_replace(self, schema: T.StructType, properties: Mapping[str, str]) -> None:
-        """Make the table empty, with these columns and properties, whatever it was before."""
-        empty = _Manifest(properties=dict(properties)).adding(schema.toNullable(), [], None)
-        self._commit(self._latest(), empty)
+    def create_or_replace(
+        self, schema: T.StructType, properties: Mapping[str, str], rows: DataFrame | None = None
+    ) -> None:
+        """Give the table just these columns, properties and rows, whatever it was before."""
+        about = _About(schema.toNullable(), dict(properties))
+        self._about(about)
+        self._store(
+            _no_rows(self.spark, schema) if rows is None else rows, about, None, self._loads()
+        )
 
     def append(
         self,
@@ -172,89 +162,80 @@ class ParquetTable:
         """Add rows by column name, creating the table if need be. Absent columns read as null.
 
         A column that the table lacks is refused, unless ``widen`` lets the table gain columns and
-        wider types. Stored rows are never rewritten. ``properties`` are added to the table's.
+        wider types. Only a change of type rewrites stored rows. ``properties`` are added.
         """
-        before = self._latest()
-        if before.has(load):
+        if load and self.has(load):
             return
-        schema = rows.schema.toNullable()
-        if before.version:
-            schema = wider(before.schema, schema) if widen else before.schema
-        else:
-            self._refuse_plain_files()
-        _refuse_extra_columns(rows, schema, self.location)
-        folders = self._write(conform(rows, schema), before.partition_by)
-        self._commit(before, before.setting(properties).adding(schema, folders, load))
+        about = self._about(_About(rows.schema.toNullable())).setting(properties)
+        if widen:
+            stored, about = about, replace(
+                about, schema=wider(about.schema, rows.schema.toNullable())
+            )
+            if about.schema[: len(stored.schema)] != stored.schema:
+                self._store(self.read(), about, None, self._loads())
+        self._store(rows, about, load)
 
     def overwrite(
         self,
         rows: DataFrame,
         partition_by: str | None = None,
-        load: Load | None = None,
         properties: Mapping[str, str] | None = None,
     ) -> None:
         """Replace all rows and columns, and add ``properties``. The rows may be the table's own."""
-        before = self._latest()
-        if before.has(load):
-            return
-        folders = self._write(rows, partition_by)
-        emptied = replace(before.setting(properties), partition_by=partition_by, segments=[])
-        self._commit(before, emptied.adding(rows.schema.toNullable(), folders, load))
+        schema = rows.schema.toNullable()
+        about = self._about(_About(schema)).setting(properties, schema=schema)
+        self._store(rows, replace(about, partition_by=partition_by), None, self._loads())
 
     def replace_partitions(self, rows: DataFrame, partition_by: str, values: Collection) -> None:
         """Replace the partitions with the given values by ``rows``, and leave all others alone."""
-        before = self._latest()
-        if before.version and before.partition_by != partition_by:
+        about = self._about(_About(rows.schema.toNullable(), partition_by=partition_by))
+        if about.partition_by != partition_by:
             raise ValueError(f"the table at {self.location} is not partitioned by {partition_by}")
-        schema = before.schema if before.version else rows.schema.toNullable()
-        _refuse_extra_columns(rows, schema, self.location)
         targets = {f"{partition_by}={value}" for value in values}
 
-        def others(folders: list[str]) -> list[str]:
-            return [name for name in folders if unquote(name.split("/")[1]) not in targets]
-
-        written = self._write(conform(rows, schema), partition_by)
-        if strays := others(written):
-            raise ValueError(f"rows fall outside the partitions to replace: {strays}")
-        kept = [segment | {"folders": others(segment["folders"])} for segment in before.segments]
-        after = replace(before, partition_by=partition_by, segments=kept)
-        self._commit(before, after.adding(schema, written, None))
-
-    def compact(self, condense: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the recent writes to an unpartitioned table by ``condense`` of their rows.
-
-        An older write stays while it is larger than all later ones together, so each row is
-        rewritten only a logarithmic number of times.
-        """
-        before = self._existing()
-        if before.partition_by:
-            raise ValueError(f"the table at {self.location} is partitioned")
-        *earlier, current = before.segments
-        folders = current["folders"]
-        sizes = [self._folder.size(name) for name in folders]
-        kept = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), None)
-        if kept is not None:
-            written = self._write(condense(self._scan(current["schema"], folders[kept:])), None)
-            after = replace(before, segments=[*earlier, current | {"folders": folders[:kept]}])
-            self._commit(before, after.adding(before.schema, written, None))
+        def partitions(load: str, targeted: bool) -> list[str]:
+            names = [name for name in self._folder.names(load) if "=" in name]
+            return [f"{load}/{name}" for name in names if (unquote(name) in targets) == targeted]
+
+        with self._draft(rows, about) as draft:
+            if strays := partitions(draft, targeted=False):
+                raise ValueError(f"rows fall outside the partitions to replace: {strays}")
+            old = [name for load in self._loads() for name in partitions(load, targeted=True)]
+            self._publish(draft, about, Load(), old)
+
+    def remove_matching(self, unwanted: DataFrame) -> None:
+        """Drop the rows that equal an unwanted one in its columns, rewriting only their loads."""
+        about, identity = self._about(), F.struct(*unwanted.columns).alias("_identity")
+        unwanted, stored = unwanted.select(identity).distinct(), self._scan().select("*", identity)
+        holders = lookup_join(stored, unwanted, ["_identity"], "left_semi").select(LOAD_ID)
+        if loads := [load for (load,) in holders.distinct().collect()]:
+            touched = stored.where(F.col(LOAD_ID).isin(loads))
+            kept = lookup_join(touched, unwanted, ["_identity"], "left_anti")
+            replaced = [f"{LOAD_ID}={load}" for load in loads]
+            self._store(kept.drop("_identity", LOAD_ID), about, None, replaced)
 
     def read(self) -> DataFrame:
-        """The table as it is now; later writes don't show in the returned rows."""
-        manifest = self._existing()
-        parts = [self._scan(**segment) for segment in manifest.segments if segment["folders"]]
-        parts = parts or [self.spark.range(0).limit(0).drop("id")]
-        return reduce(DataFrame.union, (conform(part, manifest.schema) for part in parts))
+        """The table as it is now; later appends don't show in the returned rows."""
+        return conform(self._scan().drop(LOAD_ID), self.schema)
 
-    def _scan(self, schema: dict, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(T.StructType.fromJson(schema))
-        paths = [f"{self.location}/{name}" for name in folders]
-        return reader.option("basePath", self.location).parquet(*paths).drop("_load")
+    def _scan(self) -> DataFrame:
+        return self.spark.read.schema(self.schema.add(LOAD_ID, "string")).parquet(self.location)
 
 
 def _sql_text(value: object) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+@contextmanager
+def _as_view(rows: DataFrame) -> Iterator[str]:
+    name = f"rowtide_{uuid.uuid4().hex}"
+    rows.createTempView(name)
+    try:
+        yield name
+    finally:
+        rows.sparkSession.catalog.dropTempView(name)
+
+
 class DeltaTable:
     """The same operations on a Delta table. The session needs the Delta Lake extension."""
 
@@ -280,7 +261,7 @@ class DeltaTable:
         pairs = (f"{_sql_text(key)} = {_sql_text(value)}" for key, value in properties.items())
         return f"TBLPROPERTIES ({', '.join(pairs)})" if properties else ""
 
-    def _set(self, properties: Mapping[str, str] | None) -> None:
+    def set_properties(self, properties: Mapping[str, str] | None) -> None:
         if properties and not properties.items() <= self.properties.items():
             self.spark.sql(f"ALTER TABLE {self._name} SET {self._clause(properties)}")
 
@@ -293,13 +274,13 @@ class DeltaTable:
         if not self.exists():
             self.create_or_replace(schema, properties)
 
-    def create_or_replace(self, schema: T.StructType, properties: Mapping[str, str]) -> None:
-        empty = conform(self.spark.range(0).drop("id"), schema.toNullable())
-        table = f"{self._name} ({empty.schema.toDDL()})"
-        self.spark.sql(f"CREATE OR REPLACE TABLE {table} USING delta {self._clause(properties)}")
-        if any(column.metadata for column in schema):
-            # DDL has no way to state the member names of renamed columns.
-            self.overwrite(empty)
+    def create_or_replace(
+        self, schema: T.StructType, properties: Mapping[str, str], rows: DataFrame | None = None
+    ) -> None:
+        rows = _no_rows(self.spark, schema) if rows is None else conform(rows, schema.toNullable())
+        table = f"{self._name} USING delta {self._clause(properties)}"
+        with _as_view(rows) as view:
+            rows.sparkSession.sql(f"CREATE OR REPLACE TABLE {table} AS SELECT * FROM {view}")
 
     def append(
         self,
@@ -313,19 +294,18 @@ class DeltaTable:
             _refuse_extra_columns(rows, schema, self.location)
             rows = conform(rows, schema)
         self._writer(rows, load).save(self.path, mode="append", mergeSchema=widen)
-        self._set(properties)
+        self.set_properties(properties)
 
     def overwrite(
         self,
         rows: DataFrame,
         partition_by: str | None = None,
-        load: Load | None = None,
         properties: Mapping[str, str] | None = None,
     ) -> None:
-        self._writer(rows, load).save(
+        self._writer(rows).save(
             self.path, mode="overwrite", partitionBy=partition_by, overwriteSchema=True
         )
-        self._set(properties)
+        self.set_properties(properties)
 
     def replace_partitions(self, rows: DataFrame, partition_by: str, values: Collection) -> None:
         condition = f"`{partition_by}` IN ({', '.join(map(_sql_text, values))})"
@@ -333,6 +313,12 @@ class DeltaTable:
             self.path, mode="overwrite", partitionBy=partition_by, replaceWhere=condition
         )
 
+    def remove_matching(self, unwanted: DataFrame) -> None:
+        equal = " AND ".join(f"stored.`{name}` <=> unwanted.`{name}`" for name in unwanted.columns)
+        with _as_view(unwanted.distinct()) as view:
+            sides = f"{self._name} stored USING {view} unwanted"
+            unwanted.sparkSession.sql(f"MERGE INTO {sides} ON {equal} WHEN MATCHED THEN DELETE")
+
     def read(self) -> DataFrame:
         return self.spark.read.format("delta").load(self.path)
 
@@ -351,6 +337,8 @@ def read_table(spark: SparkSession, location: str, schema: T.StructType | None =
     """Read a table, or plain Parquet files that something else wrote, with ``schema`` if known."""
     table = open_table(spark, location)
     if isinstance(table, DeltaTable) or table.exists():
+        if MERGE_KEYS in table.properties:
+            raise ValueError(f"{location} also stores outdated rows; read it with KeyedTable.open")
         return table.read()
     return (spark.read.schema(schema) if schema else spark.read).parquet(location)
 

@@ -19,7 +19,7 @@ from rowtide.sources.tables import Load, open_table
 from rowtide.sources.topics import Subscription
 from rowtide.streaming.runner import Feed, Job, checkpoint_in
 
-_SUMMARY_SCHEMA = struct_of(topic=TEXT, msg_key=T.BinaryType(), weight=LONG)
+_SUMMARY_SCHEMA = struct_of(topic=TEXT, msg_key=T.BinaryType(), weight=LONG, batch_no=LONG)
 
 
 def maintain_hourly_counts(feed: Feed, topic: Subscription, location: str) -> Job:
@@ -48,7 +48,9 @@ def maintain_edit_sessions(
     updates = changes.where(F.col("op") == UPDATE).select(*keys, "msg_timestamp")
     extent = struct_of(first_at=TIMESTAMP, last_at=TIMESTAMP, update_count=LONG)
     layout = T.StructType([*spec.type_of(keys), *extent])
-    sessions = KeyedTable(updates.sparkSession, location, layout, [*keys, "first_at"])
+    sessions = KeyedTable(
+        updates.sparkSession, location, layout, [*keys, "first_at"], found_by=keys
+    )
 
     def apply(batch: DataFrame, load: Load) -> None:
         time = F.col("msg_timestamp")
@@ -96,7 +98,8 @@ def maintain_heavy_keys(
 
     Of a topic's n keyed records, let e be n / resolution. Every key with at least 2e records is
     reported, none with fewer than e, and an estimate is too low by at most e. The bounds survive
-    merging one batch after another (Agarwal et al., "Mergeable Summaries", 2012).
+    merging one batch after another (Agarwal et al., "Mergeable Summaries", 2012). Each batch
+    appends its summary under its number, and the one with the highest number is current.
     """
     checkpoint, key, weight = checkpoint_in(location), F.col("msg_key"), F.col("weight")
     summary = open_table(feed.topics.spark, location)
@@ -105,13 +108,18 @@ def maintain_heavy_keys(
     # Each record also counts under the null key, which so holds the topic's total and ranks first.
     last_rank = resolution + 1
 
+    def current() -> DataFrame:
+        stored = summary.read()
+        (latest,) = stored.agg(F.max("batch_no")).first()
+        return stored.where(F.col("batch_no") == latest).drop("batch_no")
+
     def apply(batch: DataFrame, load: Load) -> None:
         votes = batch.select("topic", F.explode(F.array(key, F.lit(None))), F.lit(1).cast(LONG))
         ranking = F.row_number().over(per_topic.orderBy(weight.desc(), key))
         toll = F.max(F.when(F.col("rank") == last_rank, weight).otherwise(0)).over(per_topic)
         counters = (
-            votes.toDF(*_SUMMARY_SCHEMA.names)
-            .union(summary.read())
+            current()
+            .union(votes)
             .groupBy("topic", "msg_key")
             .agg(F.sum(weight).alias("weight"))
             .withColumn("rank", ranking)
@@ -119,15 +127,16 @@ def maintain_heavy_keys(
             .withColumn("weight", F.when(key.isNull(), weight).otherwise(weight - toll))
             .where(weight > 0)
             .drop("rank")
+            .withColumn("batch_no", F.lit(load.number))
         )
         # Up to this threshold, each task cuts its keys to the rank limit before the shuffle.
         early_cut = {"spark.sql.optimizer.windowGroupLimitThreshold": str(last_rank)}
         with using(batch.sparkSession, early_cut):
-            summary.overwrite(counters, load=load)
+            summary.append(counters, load)
 
     def report() -> DataFrame:
         return (
-            summary.read()
+            current()
             .withColumn("total", F.max(weight).over(per_topic))
             .where(key.isNotNull() & (weight * resolution >= F.col("total")))
             .select("topic", key.cast("string").alias("key_text"), weight.alias("estimated_count"))

@@ -22,8 +22,6 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-# State has a fixed number of partitions, and a small batch should not make a file for each.
-_SINGLE_FILE_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -31,7 +29,8 @@ class Feed:
     """Where a stream reads and at what pace.
 
     Without an ``interval``, such as ``"10 seconds"``, it takes what is there and then stops.
-    ``batch_limit`` bounds a batch, in records for Kafka and in files otherwise.
+    A backlog is worked off in batches of a few gigabytes, so that a crash loses little progress.
+    ``batch_limit`` sets another size, in records for Kafka and in files otherwise.
     """
 
     topics: Topics
@@ -61,10 +60,9 @@ class Feed:
                 return
             # Spark saves the aggregation's state only if the batch is computed, once and in full.
             with cached(batch):
-                if changed := batch.count():
-                    # Coalescing instead would leave one task to recompute all that is lost.
-                    rows = batch.repartition(1) if changed <= _SINGLE_FILE_ROWS else batch
-                    apply(rows, Load(writer, number))
+                if batch.count():
+                    # State has many partitions, and a small batch should not make a file for each.
+                    apply(batch.hint("rebalance"), Load(writer, number))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         output = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)

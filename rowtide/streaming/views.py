@@ -1,8 +1,8 @@
 """Tables that mirror a source while its changes stream in.
 
 Changes are ordered by their own time and position and never by arrival, so no record is too late,
-and neither arrival order nor batch boundaries affect a result. Each batch writes only the rows
-that it changes.
+and neither arrival order nor batch boundaries affect a result. Each batch looks up only the keys
+that it holds, and writes only the rows that it changes.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from rowtide.operators.skew import lookup_join
 from rowtide.operators.state import newest
 from rowtide.operators.timeline import Timeline, following
 from rowtide.scratch import cached
-from rowtide.sources.keyed import DELETED, KeyedTable
+from rowtide.sources.keyed import DELETED, MERGE_NO, KeyedTable
 from rowtide.sources.tables import Load
 from rowtide.streaming.runner import Feed, Job, checkpoint_in
 
@@ -49,14 +49,22 @@ def maintain_history(feed: Feed, topic: str, spec: TableSpec, location: str) ->
     checkpoint, keys = checkpoint_in(location), list(spec.keys)
     changes = usable_changes(feed.records(topic, checkpoint), spec)
     layout = T.StructType([*changes.schema, *struct_of(valid_to=TIMESTAMP)])
-    history = KeyedTable(changes.sparkSession, location, layout, [*keys, *RECORD_ORDER])
+    version_keys = [*keys, *RECORD_ORDER]
+    history = KeyedTable(changes.sparkSession, location, layout, version_keys, found_by=keys)
     time, valid_to = F.col("msg_timestamp"), F.col("valid_to")
 
     def overlapped_by(batch: DataFrame) -> DataFrame:
         starts = batch.groupBy(*keys).agg(F.min(time).alias("_from"))
-        overlaps = valid_to.isNull() | (valid_to >= F.col("_from"))
-        stored = lookup_join(history.entries(starts.select(*keys)), starts, keys, "inner")
-        return stored.where(overlaps).select(*layout.names, F.lit(True).alias("_is_stored"))
+        # As a constant, the batch's earliest time lets the scan skip what was closed before it.
+        earliest = F.timestamp_micros(F.lit(batch.agg(F.unix_micros(F.min(time))).first()[0]))
+        unended = history.versions(starts).where(valid_to.isNull() | (valid_to >= earliest))
+        stored = lookup_join(unended, starts, keys, "inner")
+        # All versions before a key's first change form one group, because only the last matters.
+        stored = stored.withColumn(
+            "_later", F.when(time >= F.col("_from"), F.struct(*RECORD_ORDER))
+        )
+        current = newest(stored, [*keys, "_later"], [*RECORD_ORDER, MERGE_NO])
+        return current.select(*layout.names, F.lit(True).alias("_is_stored"))
 
     def apply(batch: DataFrame, load: Load) -> None:
         if history.has(load):
@@ -118,7 +126,7 @@ def maintain_joined_view(
     """Keep the live rows of ``child``, each with ``parent_row``, the live parent it refers to.
 
     ``parent_row`` is null if there is no such parent. A batch rewrites the children that changed
-    and the children of the parents that changed.
+    and the children of the parents whose columns changed; a stale record changes none.
     """
     checkpoint, spark, foreign_key = checkpoint_in(location), feed.topics.spark, list(foreign_key)
     children = usable_changes(feed.records(child.topic(prefix), checkpoint), child)
@@ -130,22 +138,29 @@ def maintain_joined_view(
     )
     known = KeyedTable(spark, f"{location}/_parents", parents.schema, foreign_key, RECORD_ORDER)
     layout = T.StructType([*children.schema, parents.schema["parent_row"]])
-    view = KeyedTable(spark, location, layout, child.keys, RECORD_ORDER)
+    view = KeyedTable(spark, location, layout, child.keys, RECORD_ORDER, found_by=foreign_key)
     is_child = F.col("op").isNotNull()
 
+    def rejoin(new_children: DataFrame, winners: DataFrame, load: Load) -> None:
+        changed = winners.where(~F.col("parent_row").eqNullSafe(F.col("_replaced.parent_row")))
+        # Outdated versions may be among these. They are rewritten in vain and stay outdated.
+        affected = view.versions(changed).select(*children.columns)
+        with cached(newest(new_children.union(affected), child.keys, RECORD_ORDER)) as due:
+            stored = known.entries(due.select(*foreign_key).distinct()).drop(DELETED)
+            latest = newest(
+                stored.unionByName(winners.drop("_replaced")), foreign_key, RECORD_ORDER
+            )
+            lookup = latest.select(*foreign_key, "parent_row")
+            view.merge(lookup_join(due, lookup, foreign_key), _is_delete(), load)
+
     def apply(batch: DataFrame, load: Load) -> None:
-        with cached(batch):
-            new_parents = batch.where(~is_child).select(*parents.columns)
-            known.merge(newest(new_parents, foreign_key, RECORD_ORDER), load=load)
-
-            # Outdated versions may be among these. They are rewritten in vain and stay outdated.
-            changed = new_parents.select(*foreign_key).distinct()
-            affected = view.versions(changed).select(*children.columns)
-            rows = batch.where(is_child).select(*children.columns).union(affected)
-            with cached(newest(rows, child.keys, RECORD_ORDER)) as due:
-                referred_to = known.entries(due.select(*foreign_key).distinct())
-                lookup = referred_to.select(*foreign_key, "parent_row")
-                view.merge(lookup_join(due, lookup, foreign_key), _is_delete(), load)
+        incoming = newest(
+            batch.where(~is_child).select(*parents.columns), foreign_key, RECORD_ORDER
+        )
+        with cached(batch), cached(known.newer(incoming)) as winners:
+            # The view goes first: a replay can tell what changed only from the old parents.
+            rejoin(batch.where(is_child).select(*children.columns), winners, load)
+            known.merge(winners, load=load)
 
     both = children.unionByName(parents, allowMissingColumns=True)
     return Job(feed.run(both, checkpoint, apply), view.read)

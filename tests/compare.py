@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from rowtide.sources.tables import LOAD_ID, read_table
+
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with one view per Parquet table in the folder."""
@@ -54,3 +58,27 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
     layout = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
     assert actual.schema.simpleString() == layout.simpleString(), (actual.schema, layout)
     assert_same_rows(actual, expected.to_pylist())
+
+
+def assert_plain_read_agrees(spark: SparkSession, location: str) -> None:
+    """Require that a tool which knows only Parquet sees the table's columns and rows."""
+    own, plain = read_table(spark, location), spark.read.parquet(location).drop(LOAD_ID)
+    assert sorted(plain.dtypes) == sorted(own.dtypes)
+    assert_same_rows(plain.select(*own.columns), own)
+
+
+@contextmanager
+def rows_scanned(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """Gives a function that tells how many rows tasks have read since the block began."""
+    context = spark._jsc.sc()
+
+    def next_stage() -> int:
+        return context.dagScheduler().nextStageId()
+
+    def count() -> int:
+        context.listenerBus().waitUntilEmpty()
+        stages = map(context.statusStore().lastStageAttempt, range(first, next_stage()))
+        return sum(stage.inputRecords() for stage in stages)
+
+    first = next_stage()
+    yield count

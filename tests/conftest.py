@@ -11,6 +11,9 @@ from rowtide.sources.tables import ParquetTable
 from tests.builders import Inbox
 from tests.unruly_shop import write_unruly_shop
 
+# Tests run thousands of tiny plans once each, which never repays an optimizing compiler.
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,6 +22,7 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.extraJavaOptions", _QUICK_JVM)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
@@ -75,14 +79,13 @@ def inbox(spark, tmp_path) -> Inbox:
 @pytest.fixture
 def crash_after_writes(monkeypatch):
     """Call it with n to make the job fail once, right after its next n table writes."""
-    commit, remaining = ParquetTable._commit, [0]
+    publish, remaining = ParquetTable._publish, [0]
 
-    def commit_then_crash(table, before, after):
-        commit(table, before, after)
-        if after.loads != before.loads:
-            remaining[0] -= 1
-            if remaining[0] == 0:
-                raise RuntimeError("simulated crash")
+    def publish_then_crash(*arguments):
+        publish(*arguments)
+        remaining[0] -= 1
+        if remaining[0] == 0:
+            raise RuntimeError("simulated crash")
 
-    monkeypatch.setattr(ParquetTable, "_commit", commit_then_crash)
+    monkeypatch.setattr(ParquetTable, "_publish", publish_then_crash)
     return lambda writes: remaining.__setitem__(0, writes)

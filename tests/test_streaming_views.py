@@ -48,7 +48,7 @@ def test_a_group_vanishes_with_its_last_member(inbox, location):
     assert counts() == {"two": 1, "": 1}
 
 
-def test_a_change_on_either_side_updates_the_joined_view(inbox, location):
+def test_a_change_on_either_side_updates_the_joined_view(spark, inbox, location):
     def line(customer_id, offset):
         value = {"op": "u", "after": {"customer_id": customer_id}}
         return record({"order_id": 1, "line_no": 1}, value, offset, topic=ORDER_LINES_TOPIC)
@@ -63,6 +63,10 @@ def test_a_change_on_either_side_updates_the_joined_view(inbox, location):
     assert after(change("c", 1, 1, "one"), change("c", 2, 2, "two")) == [(1, "one")]
     assert after(line(2, 2)) == [(2, "two")]
     assert after(change("u", 1, 3, "changed")) == [(2, "two")]
+    written = KeyedTable.open(spark, location).versions().count()
+    assert after(change("u", 2, 8, "stale", minute=0)) == [(2, "two")]
+    assert after(change("u", 2, 9, "two", minute=3)) == [(2, "two")]
+    assert KeyedTable.open(spark, location).versions().count() == written
     assert after(change("d", 2, 4)) == [(2, None)]
 
 

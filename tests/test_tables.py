@@ -1,5 +1,6 @@
 """Stored tables: replacing, appending, merging, and what is left on disk."""
 
+import re
 from datetime import date
 from pathlib import Path
 from unittest.mock import MagicMock
@@ -11,12 +12,11 @@ from pyspark.sql import functions as F
 from rowtide import scratch
 from rowtide.files import Folder
 from rowtide.shop.dataset import CUSTOMERS
-from rowtide.sources import tables
 from rowtide.sources.keyed import KeyedTable
 from rowtide.sources.schema_files import load_schemas, save_schemas
 from rowtide.sources.tables import Load, append_missing, open_table, read_table
 from tests.builders import frame
-from tests.compare import assert_same_rows
+from tests.compare import assert_plain_read_agrees, assert_same_rows, rows_scanned
 
 
 def numbers(spark, *values):
@@ -28,7 +28,8 @@ def test_replacing_leaves_no_old_row_or_column(spark, location):
     open_table(spark, location).create_or_replace(CUSTOMERS.log_schema, {"description": "new"})
     table = open_table(spark, location)
     assert table.read().schema == CUSTOMERS.log_schema and table.read().isEmpty()
-    assert table.properties == {"description": "new"} and len(table.unused()) == 1
+    assert table.properties == {"description": "new"}
+    assert_plain_read_agrees(spark, location)
 
 
 def test_appends_match_by_name_and_refuse_unknown_columns(spark, location):
@@ -55,30 +56,48 @@ def test_a_failed_write_changes_nothing(spark, location):
         with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
             write(failing)
     assert_same_rows(table.read(), [(1,)])
+    assert_plain_read_agrees(spark, location)
+    assert not list(Path(location).glob("_draft*"))
 
 
-def test_a_write_that_another_job_overtook_is_refused(spark, location, monkeypatch):
-    slow, write = open_table(spark, location), open_table(spark, location)._write
+def test_replaced_rows_leave_the_table_but_are_not_destroyed(spark, location):
+    table = open_table(spark, location)
+    table.append(numbers(spark, 0), Load("stream", 0))
+    for _ in range(2):
+        table.overwrite(table.read().withColumn("id", F.col("id") + 1))
+    table.append(numbers(spark, 0), Load("stream", 0))
+    assert_same_rows(spark.read.parquet(location).select("id"), [(2,)])
+    assert_same_rows(spark.read.parquet(f"{location}/_replaced/*"), [(0,), (1,)])
 
-    def overtaken(*arguments):
-        open_table(spark, location).append(numbers(spark, 1))
-        return write(*arguments)
 
-    monkeypatch.setattr(slow, "_write", overtaken)
-    with pytest.raises(RuntimeError, match="another job"):
-        slow.overwrite(numbers(spark, 2))
-    assert_same_rows(slow.read(), [(1,)])
+def test_no_number_of_merges_disturbs_a_reader(spark, location):
+    table = KeyedTable(spark, location, numbers(spark).schema, ["id"])
+    table.merge(numbers(spark, 0))
+    opened, files = table.read(), set(Path(location).rglob("*"))
+    for value in range(1, 4):
+        table.merge(numbers(spark, value))
+    assert files < set(Path(location).rglob("*")) and len(
+        list(Path(location).glob("_about/0*"))
+    ) == 1
+    assert_same_rows(opened, [(0,)])
 
 
-def test_a_writer_cleans_up_only_after_itself(spark, location, monkeypatch):
-    monkeypatch.setattr(tables, "_VERSIONS_KEPT", 1)
-    open_table(spark, location).append(numbers(spark, 0))
-    (foreign,) = Path(location).glob("_load=*")
+def test_a_wider_type_is_one_type_in_all_files(spark, location):
     table = open_table(spark, location)
-    for _ in range(4):
-        table.overwrite(table.read().withColumn("id", F.col("id") + 1))
-    assert_same_rows(table.read(), [(4,)])
-    assert str(foreign) in table.unused() and len(table.unused()) == 2
+    table.append(numbers(spark, 1))
+    table.append(frame(spark, [(0.5,)], "id double"), widen=True)
+    assert_same_rows(table.read(), [(1.0,), (0.5,)])
+    assert_plain_read_agrees(spark, location)
+
+
+def test_removing_rows_rewrites_only_their_loads(spark, location):
+    table = open_table(spark, location)
+    table.append(numbers(spark, 1))
+    untouched = set(table.read().inputFiles())
+    table.append(numbers(spark, 2, None, 3))
+    table.remove_matching(numbers(spark, None, 3, 4))
+    assert_same_rows(table.read(), [(1,), (2,)])
+    assert untouched < set(table.read().inputFiles())
 
 
 def test_replacing_partitions_leaves_the_others_alone(spark, location):
@@ -89,13 +108,14 @@ def test_replacing_partitions_leaves_the_others_alone(spark, location):
     with pytest.raises(ValueError, match="outside"):
         table.replace_partitions(frame(spark, [(days[0], 0)], layout), "day", days[1:])
     assert_same_rows(table.read(), [(days[0], 1), (days[1], 20)])
+    assert_plain_read_agrees(spark, location)
 
 
 def test_a_keyed_table_gives_the_same_rows_before_and_after_compaction(spark, location):
     layout = "id int, time int, value string"
-    table = KeyedTable(spark, location, frame(spark, [], layout).schema, ["id"], ["time"], 2)
+    table = KeyedTable(spark, location, frame(spark, [], layout).schema, ["id"], ["time"])
     merges = [
-        ([(1, 5, "a"), (2, 5, "b")], {1: "a", 2: "b"}),
+        ([(1, 5, "a"), (1, 1, "first"), (2, 5, "b")], {1: "a", 2: "b"}),
         ([(1, 4, "older"), (2, 6, None)], {1: "a"}),
         ([(1, 5, "same time"), (3, 1, "c")], {1: "same time", 3: "c"}),
         ([(2, 5, "revived")], {1: "same time", 3: "c"}),
@@ -103,7 +123,12 @@ def test_a_keyed_table_gives_the_same_rows_before_and_after_compaction(spark, lo
     for rows, expected in merges:
         table.merge(frame(spark, rows, layout), deleted=F.col("value").isNull())
         assert dict(KeyedTable.open(spark, location).read().drop("time").collect()) == expected
+        if len(rows) == 2:
+            table.compact()
+            assert dict(table.read().drop("time").collect()) == expected
     assert table.versions().count() == 4
+    with pytest.raises(ValueError, match="KeyedTable.open"):
+        read_table(spark, location)
 
 
 def test_missing_rows_are_told_apart_with_nulls_equal(spark, location):
@@ -123,8 +148,10 @@ def test_saved_schemas_come_back_unchanged_and_are_not_overwritten(spark, locati
 
 def test_a_folder_never_removes_what_it_did_not_make(spark, tmp_path):
     (tmp_path / "precious").mkdir()
-    Folder(spark, str(tmp_path)).discard("precious")
-    assert (tmp_path / "precious").exists()
+    folder = Folder(spark, str(tmp_path))
+    with pytest.raises(FileExistsError), folder.temporary_subfolder("precious") as name:
+        folder.move(name, "precious")
+    assert folder.names() == ["precious"]
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
@@ -145,10 +172,13 @@ def test_what_a_delta_table_asks_of_spark(spark, location, monkeypatch):
     table.create_or_replace(rows.schema, {"description": "the shop's ids"})
     table.append(rows, Load("stream", 3))
     table.replace_partitions(rows, "id", [1, 2])
+    table.remove_matching(rows)
 
-    assert statements == [
-        f"CREATE OR REPLACE TABLE delta.`{location}` (id BIGINT) USING delta "
-        "TBLPROPERTIES ('description' = 'the shop\\'s ids')"
+    assert [re.sub(r"rowtide_\w+", "given", statement) for statement in statements] == [
+        f"CREATE OR REPLACE TABLE delta.`{location}` USING delta "
+        "TBLPROPERTIES ('description' = 'the shop\\'s ids') AS SELECT * FROM given",
+        f"MERGE INTO delta.`{location}` stored USING given unwanted "
+        "ON stored.`id` <=> unwanted.`id` WHEN MATCHED THEN DELETE",
     ]
     assert options == [{"txnAppId": "stream", "txnVersion": 3}, {}]
     replacement = {"mode": "overwrite", "partitionBy": "id", "replaceWhere": "`id` IN ('1', '2')"}
@@ -162,6 +192,8 @@ def test_plain_files_are_never_hidden_by_a_table_made_on_the_side(spark, locatio
         table.append(numbers(spark, 2))
     with pytest.raises(FileExistsError):
         table.create_if_absent(CUSTOMERS.row, {})
+    with pytest.raises(FileExistsError):
+        table.create_or_replace(CUSTOMERS.row, {})
     assert_same_rows(read_table(spark, location), [(1,)])
 
 
@@ -171,12 +203,14 @@ def test_a_keyed_table_cannot_be_reopened_under_another_key(spark, location):
         KeyedTable(spark, location, CUSTOMERS.row, ["email"])
 
 
-def test_compaction_does_not_rewrite_a_large_table_for_small_merges(spark, location):
-    rows = spark.range(20_000).withColumn("value", F.xxhash64("id"))
-    table = KeyedTable(spark, location, rows.schema, ["id"], compact_after=2)
+@pytest.mark.parametrize("compacted", [False, True])
+def test_a_lookup_reads_a_small_part_of_a_large_table(spark, location, compacted):
+    rows = spark.range(1_500_000).withColumn("value", -F.col("id"))
+    table = KeyedTable(spark, location, rows.schema, ["id"])
     table.merge(rows)
-    large = set(table.versions().inputFiles())
-    for value in range(4):
-        table.merge(frame(spark, [(5, value)], rows.schema))
-    assert large < set(table.versions().inputFiles()) and table.versions().count() == 20_001
-    assert_same_rows(table.read().where("id = 5"), [(5, 3)])
+    if compacted:
+        table.compact()
+    table.merge(frame(spark, [(5, 3)], rows.schema))
+    with rows_scanned(spark) as scanned:
+        assert_same_rows(table.entries(frame(spark, [(5,)], "id int")), [(5, 3, False)])
+    assert 0 < scanned() < 75_000

@@ -14,7 +14,7 @@ from rowtide.plans import maintenance, snapshots
 from rowtide.shop.dataset import CUSTOMERS, customer_log, records
 from rowtide.sources.tables import open_table
 from tests.builders import at, change, frame, log_of, record
-from tests.compare import assert_same_rows
+from tests.compare import assert_plain_read_agrees, assert_same_rows, dicts
 
 KEYS = CUSTOMERS.keys
 WEEK = 7 * 24 * 60
@@ -30,7 +30,8 @@ def test_rewriting_keeps_the_state_and_gives_one_file_per_day(spark, unruly_shop
     once = maintenance.rewrite_log(log, CUSTOMERS, location).read()
     assert_same_rows(current_state(once.drop("log_date"), KEYS), current_state(log, KEYS))
     assert len(once.inputFiles()) == once.select("log_date").distinct().count()
-    assert_same_rows(maintenance.rewrite_log(once, CUSTOMERS, location).read(), once)
+    assert_same_rows(dicts(once), maintenance.rewrite_log(once, CUSTOMERS, location).read())
+    assert_plain_read_agrees(spark, location)
 
 
 def test_retention_keeps_every_later_state(spark, unruly_shop, location):
@@ -39,7 +40,9 @@ def test_retention_keeps_every_later_state(spark, unruly_shop, location):
     assert kept.count() < log.count()
     for moment in (cutoff, datetime(2024, 2, 12)):
         assert_same_rows(state_as_of(kept, KEYS, moment), state_as_of(log, KEYS, moment))
-    assert_same_rows(maintenance.apply_retention(kept, CUSTOMERS, cutoff, location).read(), kept)
+    before = dicts(kept)
+    assert_same_rows(maintenance.apply_retention(kept, CUSTOMERS, cutoff, location).read(), before)
+    assert_plain_read_agrees(spark, location)
 
 
 def test_no_erased_value_is_left_in_any_file(spark, location):
