@@ -15,7 +15,6 @@ from rowtide.operators.timeline import Timeline, greatest_before, previous
 from rowtide.scratch import materialize
 
 _PARTITION = ("topic", "msg_partition")
-_MAX_PUSHED_RANGES = 256
 
 
 def _within(start: Column, end: Column) -> Column:
@@ -23,15 +22,26 @@ def _within(start: Column, end: Column) -> Column:
     return (start.isNull() | (offset >= start)) & (end.isNull() | (offset < end))
 
 
+def _any_of(conditions: list[Column]) -> Column:
+    """Join conditions as a balanced tree, which stays shallow however many there are."""
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else F.lit(False)
+    middle = len(conditions) // 2
+    return _any_of(conditions[:middle]) | _any_of(conditions[middle:])
+
+
 def _skip_unwanted(records: DataFrame, ranges: DataFrame) -> DataFrame:
-    """State the bounds as a filter, so that the scan skips files; with many bounds, read all."""
-    bounds = ranges.select("start_offset", "end_offset").take(_MAX_PUSHED_RANGES + 1)
-    if len(bounds) > _MAX_PUSHED_RANGES or (None, None) in bounds:
-        return records
-    wanted = F.lit(False)
-    for start, end in dict.fromkeys(bounds):
-        wanted |= _within(F.lit(start), F.lit(end))
-    return records.where(wanted)
+    """State one span of offsets per topic and partition as a filter that reaches the scan."""
+    spans = ranges.groupBy(*_PARTITION).agg(
+        F.when(F.bool_and(F.isnotnull("start_offset")), F.min("start_offset")),
+        F.when(F.bool_and(F.isnotnull("end_offset")), F.max("end_offset")),
+    )
+    topic, partition = map(F.col, _PARTITION)
+    wanted = [
+        (topic == name) & (partition == number) & _within(F.lit(start), F.lit(end))
+        for name, number, start, end in spans.dropna(subset=_PARTITION).collect()
+    ]
+    return records.where(_any_of(wanted))
 
 
 def records_in_ranges(records: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -44,7 +54,7 @@ def lookup_records(records: DataFrame, requests: DataFrame) -> DataFrame:
     """Each request with ``is_found`` and the record at exactly the position that it names."""
     offset = F.col("msg_offset")
     ranges = requests.select(
-        offset.alias("start_offset"), F.try_add(offset, F.lit(1)).alias("end_offset")
+        *_PARTITION, offset.alias("start_offset"), F.try_add(offset, F.lit(1)).alias("end_offset")
     )
     found = _skip_unwanted(records, ranges).join(requests, list(POSITION), "left_semi")
     answered = requests.join(found.withColumn("is_found", F.lit(True)), list(POSITION), "left")

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rowtide.files import Folder, add_parquet
 from rowtide.model import RECORD_SCHEMA
 from rowtide.operators.skew import lookup_join
 from rowtide.operators.timeline import Timeline, rows_before
-from rowtide.scratch import materialize
+from rowtide.scratch import local_rows, staged
 from rowtide.session import using
 
 KAFKA_PREFIX = "kafka://"
@@ -32,6 +34,16 @@ _KAFKA_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "
 _KAFKA_EARLIEST = -2
 _KAFKA_LATEST = -1
 _CREATION_TIME = 0
+_PARTITION = ["topic", "msg_partition"]
+# Spark puts the columns that folder names give last.
+_STORED_SCHEMA = T.StructType(sorted(RECORD_SCHEMA, key=lambda column: column.name in _PARTITION))
+# How much a batch of a stream takes unless told otherwise.
+_BATCH_FILE_BYTES = 2 << 30
+_BATCH_KAFKA_RECORDS = 5_000_000
+# With these, Spark answers max() per folder from the files' footers.
+_FROM_FOOTERS = {
+    "spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"
+}
 # A row grows some twenty times when it is encoded, so a small share of a shuffle is worth a task.
 _SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
 
@@ -41,7 +53,8 @@ class Messages:
     """What to publish: rows with a ``topic`` column, and how to make a record of each.
 
     Values are built only after the rows have been put in ``order``, so that the shuffle moves
-    compact rows and not their envelopes.
+    compact rows and not their envelopes. ``is_opening`` marks rows that precede all others and are
+    the only such rows of their keys, as a snapshot's are, so that they need no order.
     """
 
     rows: DataFrame
@@ -49,19 +62,27 @@ class Messages:
     value: Column
     timestamp: Column
     order: Sequence[str]
+    is_opening: Column | None = None
 
-    def in_partitions(self, count: int) -> DataFrame:
+    def in_partitions(self, count: Column | int) -> DataFrame:
         """The rows with ``msg_partition``, which depends on the key alone."""
         return self.rows.withColumn("msg_partition", F.pmod(F.hash(self.key), F.lit(count)))
 
 
+def starting_with(prefix: str) -> Subscription:
+    return re.compile(re.escape(prefix) + "(?s:.*)")
+
+
 def next_offsets(records: DataFrame) -> dict[int, int]:
     """Per partition of one topic, the offset that follows the given records."""
     return dict(records.groupBy("msg_partition").agg(F.max("msg_offset") + 1).collect())
 
 
 class FileTopics:
-    """Topics whose records lie in a Parquet file, or in a folder to which files are only added."""
+    """Topics whose records lie in a Parquet file, or in a folder to which files are only added.
+
+    Published records get a subfolder per topic and partition, so a reader opens only its own.
+    """
 
     def __init__(self, spark: SparkSession, location: str, partitions: int = 3):
         self.spark = spark
@@ -79,13 +100,13 @@ class FileTopics:
             records = records.where((partition != number) | (offset >= bound))
         for number, bound in end.items():
             records = records.where((partition != number) | (offset < bound))
-        return records
+        return records.select(*RECORD_SCHEMA.names)
 
     def read(
         self, topic: Subscription = None, start: Offsets | None = None, end: Offsets | None = None
     ) -> DataFrame:
         """The records from ``start`` up to but not including ``end``, tombstones included."""
-        records = self.spark.read.schema(RECORD_SCHEMA).parquet(self.location)
+        records = self.spark.read.schema(_STORED_SCHEMA).parquet(self.location)
         return self._select(records, topic, start or {}, end or {})
 
     def stream(
@@ -100,62 +121,87 @@ class FileTopics:
         ``start`` counts only the first time. It is saved in the checkpoint, which decides later.
         """
         # A late file must not be skipped for its age.
-        reader = self.spark.readStream.schema(RECORD_SCHEMA).option("maxFileAge", "36500d")
+        reader = self.spark.readStream.schema(_STORED_SCHEMA).option("maxFileAge", "36500d")
         if batch_limit:
             reader = reader.option("maxFilesPerTrigger", batch_limit)
+        else:
+            reader = reader.option("maxBytesPerTrigger", _BATCH_FILE_BYTES)
         path = self.location
         if Folder(self.spark, path).is_file():
             # The stream source takes a folder or a pattern, but not the name of a file.
             path = f"{path[:-1]}[{path[-1]}]"
-        return self._select(reader.parquet(path), topic, self._pin(topic, checkpoint, start), {})
+        start = pin_start(self, topic, checkpoint, start)
+        return self._select(reader.parquet(path), topic, start, {})
+
+    def _ends(self, topics: Sequence[str]) -> DataFrame:
+        """Per partition of the topics, the ``_next`` offset."""
+        with using(self.spark, _FROM_FOOTERS):
+            stored = self.read().where(F.col("topic").isin(topics))
+            ends = stored.groupBy(*_PARTITION).agg((F.max("msg_offset") + 1).alias("_next"))
+            return local_rows(self.spark, ends.collect(), ends.schema)
 
-    def _pin(self, topic: Subscription, checkpoint: str, start: Start) -> Offsets:
-        saved, name = Folder(self.spark, checkpoint), "start.json"
-        if not saved.exists(name):
-            _check_start(topic, start)
-            if start == LATEST:
-                start = next_offsets(self.read(topic))
-            saved.write_json(name, [] if start == EARLIEST else list(start.items()))
-        return dict(saved.read_json(name))
+    def latest_offsets(self, topic: str) -> Offsets:
+        return dict(self._ends([topic]).drop("topic").collect())
 
     def publish(self, messages: Messages) -> None:
         """Append messages. Each partition's offsets continue without a gap after those stored."""
-        partition = ["topic", "msg_partition"]
-        rows = materialize(messages.in_partitions(self.partitions))
-        rows = Timeline.of(rows, partition, messages.order).scan(msg_offset=rows_before()).rows
-        offset = F.col("msg_offset")
-        if Folder(self.spark, self.location).exists():
-            ends = self.read().groupBy(*partition).agg((F.max(offset) + 1).alias("_next"))
-            rows = lookup_join(rows, materialize(ends), partition)
-            offset += F.coalesce("_next", F.lit(0))
-        key, value = messages.key.cast("binary"), messages.value.cast("binary")
-        time = messages.timestamp, F.lit(_CREATION_TIME)
-        records = rows.select(key, value, *partition, offset, *time).toDF(*RECORD_SCHEMA.names)
-        with using(self.spark, _SMALL_TASKS):
-            self.store(records)
+        with staged(messages.in_partitions(self.partitions)) as pending:
+            rows = Timeline.of(pending, _PARTITION, messages.order).scan(
+                msg_offset=rows_before()
+            ).rows
+            offset = F.col("msg_offset")
+            if Folder(self.spark, self.location).exists():
+                rows = lookup_join(rows, self._ends(_topic_names(pending)), _PARTITION)
+                offset += F.coalesce("_next", F.lit(0))
+            key, value = messages.key.cast("binary"), messages.value.cast("binary")
+            time = messages.timestamp, F.lit(_CREATION_TIME)
+            with using(self.spark, _SMALL_TASKS):
+                self.store(rows.select(key, value, *_PARTITION, offset, *time))
 
     def store(self, records: DataFrame) -> None:
-        """Add records that already have their positions."""
-        add_parquet(records, self.location, compression="zstd")
+        """Add records that already have their positions. A folder of plain files stays plain."""
+        is_plain = any(
+            name.endswith(".parquet") for name in Folder(self.spark, self.location).names()
+        )
+        records, subfolders = records.toDF(*RECORD_SCHEMA.names), None if is_plain else _PARTITION
+        add_parquet(records, self.location, partitionBy=subfolders, compression="zstd")
 
 
 class KafkaTopics:
-    """Topics on Kafka brokers. The session needs Spark's Kafka connector.
-
-    ``partitions`` is the number that each topic has, and ``options`` go to the connector.
-    """
+    """Topics on Kafka brokers. ``options`` go to Spark's Kafka connector, which is needed."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        brokers: str,
-        partitions: int = 3,
-        options: Mapping[str, str] | None = None,
-    ):
+    def __init__(self, spark: SparkSession, brokers: str, options: Mapping[str, str] | None = None):
         self.spark = spark
-        self.partitions = partitions
         self.options = {"kafka.bootstrap.servers": brokers, **(options or {})}
 
+    @contextmanager
+    def _consumer(self) -> Iterator:
+        """The connector's own client, to ask the brokers about a topic."""
+        kafka = self.spark._jvm.org.apache.kafka
+        settings = {
+            name.removeprefix("kafka."): value
+            for name, value in self.options.items()
+            if name.startswith("kafka.")
+        }
+        as_bytes = kafka.common.serialization.ByteArrayDeserializer()
+        consumer = kafka.clients.consumer.KafkaConsumer(settings, as_bytes, as_bytes)
+        try:
+            yield consumer
+        finally:
+            consumer.close()
+
+    def partition_count(self, topic: str) -> int:
+        with self._consumer() as consumer:
+            if not (count := len(consumer.partitionsFor(topic))):
+                raise ValueError(f"the brokers know no topic {topic}")
+            return count
+
+    def latest_offsets(self, topic: str) -> Offsets:
+        named = self.spark._jvm.org.apache.kafka.common.TopicPartition
+        partitions = [named(topic, number) for number in range(self.partition_count(topic))]
+        with self._consumer() as consumer:
+            return {one.partition(): end for one, end in consumer.endOffsets(partitions).items()}
+
     def reader_options(
         self, topic: Subscription, start: Start = EARLIEST, end: Offsets | None = None
     ) -> dict[str, str]:
@@ -163,7 +209,8 @@ class KafkaTopics:
         _check_start(topic, start)
 
         def bounds(offsets: Offsets, open_bound: int) -> str:
-            return json.dumps({topic: dict.fromkeys(range(self.partitions), open_bound) | offsets})
+            unbounded = dict.fromkeys(range(self.partition_count(topic)), open_bound)
+            return json.dumps({topic: unbounded | offsets})
 
         options = dict(self.options)
         if isinstance(topic, str):
@@ -195,30 +242,41 @@ class KafkaTopics:
         batch_limit: int | None = None,
     ) -> DataFrame:
         """At most ``batch_limit`` records per batch. The connector saves the start by itself."""
-        options = self.reader_options(topic, start)
-        if batch_limit:
-            options["maxOffsetsPerTrigger"] = str(batch_limit)
+        options = self.reader_options(topic, start or EARLIEST)
+        options["maxOffsetsPerTrigger"] = str(batch_limit or _BATCH_KAFKA_RECORDS)
         return self.as_records(self.spark.readStream.load(format="kafka", **options))
 
-    def producer_rows(self, messages: Messages) -> DataFrame:
-        """Rows for the connector. A partition keeps its order only if a single task sends it."""
-        partition = ["topic", "msg_partition"]
-        rows = messages.in_partitions(self.partitions).repartition(*partition)
-        return rows.sortWithinPartitions(*partition, *messages.order).select(
-            messages.key.alias("key"),
-            messages.value.alias("value"),
-            "topic",
-            F.col("msg_partition").alias("partition"),
+    def producer_rows(self, messages: Messages) -> list[DataFrame]:
+        """Rows for the connector, to be sent one DataFrame after the other.
+
+        Opening rows are sent from all tasks. The others keep a partition's order only if a single
+        task sends them.
+        """
+        counts = [(name, self.partition_count(name)) for name in _topic_names(messages.rows)]
+        count = F.create_map(*(F.lit(value) for entry in counts for value in entry))[F.col("topic")]
+        rows, parts = messages.in_partitions(count.cast("int")), []
+        if messages.is_opening is not None:
+            rows, parts = rows.where(~messages.is_opening), [rows.where(messages.is_opening)]
+        parts.append(
+            rows.repartition(*_PARTITION).sortWithinPartitions(*_PARTITION, *messages.order)
         )
+        key, value = messages.key.alias("key"), messages.value.alias("value")
+        partition = F.col("msg_partition").alias("partition")
+        return [part.select(key, value, "topic", partition) for part in parts]
 
     def publish(self, messages: Messages) -> None:
         """Send messages. Offsets and timestamps are Kafka's to give."""
-        self.producer_rows(messages).write.save(format="kafka", **self.options)
+        for rows in self.producer_rows(messages):
+            rows.write.save(format="kafka", **self.options)
 
 
 Topics = FileTopics | KafkaTopics
 
 
+def _topic_names(rows: DataFrame) -> list[str]:
+    return [name for (name,) in rows.select("topic").distinct().collect()]
+
+
 def _check_start(topic: Subscription, start: Start) -> None:
     if isinstance(start, str) and start not in (EARLIEST, LATEST):
         raise ValueError(f"a stream starts at {EARLIEST}, {LATEST} or offsets, not at {start!r}")
@@ -226,8 +284,22 @@ def _check_start(topic: Subscription, start: Start) -> None:
         raise ValueError("only a single topic can start later than at its earliest record")
 
 
+def pin_start(topics: Topics, topic: Subscription, checkpoint: str, start: Start) -> Offsets:
+    """The offsets at which the stream with this checkpoint began, or now begins at ``start``."""
+    saved, name = Folder(topics.spark, checkpoint), "start.json"
+    if not saved.exists(name):
+        _check_start(topic, start)
+        if start == LATEST:
+            start = topics.latest_offsets(topic)
+        saved.write_json(name, [] if start == EARLIEST else list(start.items()))
+    return dict(saved.read_json(name))
+
+
 def open_topics(spark: SparkSession, address: str, partitions: int = 3) -> Topics:
-    """The topics at ``kafka://host:port[,host:port]`` or at a file system location."""
+    """The topics at ``kafka://host:port[,host:port]`` or at a file system location.
+
+    ``partitions`` is how many a topic in a folder is published to. Brokers tell their own.
+    """
     if address.startswith(KAFKA_PREFIX):
-        return KafkaTopics(spark, address.removeprefix(KAFKA_PREFIX), partitions)
+        return KafkaTopics(spark, address.removeprefix(KAFKA_PREFIX))
     return FileTopics(spark, address, partitions)

@@ -2,6 +2,9 @@
 
 import json
 import re
+from contextlib import nullcontext
+from dataclasses import replace
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +13,7 @@ from rowtide.model import RECORD_SCHEMA
 from rowtide.sources.relational import range_predicates, read_source_table
 from rowtide.sources.topics import FileTopics, KafkaTopics, Messages, open_topics
 from tests.builders import at, change, frame, record
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_scanned
 
 
 def messages(spark, *rows):
@@ -23,11 +26,27 @@ def test_a_later_publish_continues_after_the_stored_offsets(spark, location):
     topics = FileTopics(spark, location, partitions=1)
     topics.publish(messages(spark, ("a", "x", 2), ("a", "y", 1)))
     topics.publish(messages(spark, ("a", "x", 3), ("b", "x", 4)))
-    assert spark.read.parquet(location).schema == RECORD_SCHEMA
+    assert spark.read.parquet(location).select(*RECORD_SCHEMA.names).schema == RECORD_SCHEMA
     stored = topics.read().select("topic", "msg_offset", "msg_value")
     assert_same_rows(stored, [("a", 0, b"1"), ("a", 1, b"2"), ("a", 2, b"3"), ("b", 0, b"4")])
 
 
+def test_a_later_publish_does_not_read_the_stored_records(spark, location):
+    topics, few = FileTopics(spark, location, partitions=1), messages(spark, ("a", "x", 1))
+    topics.publish(
+        replace(few, rows=few.rows.withColumn("no", F.expr("explode(sequence(1, 5000))")))
+    )
+    with rows_scanned(spark) as scanned:
+        topics.publish(few)
+    assert scanned() < 20 and topics.latest_offsets("a") == {0: 5001}
+
+
+def test_publishing_to_a_folder_of_plain_files_hides_none(spark, inbox):
+    inbox.deliver(record("k", "v", 4, topic="a"))
+    FileTopics(spark, inbox.location, partitions=1).publish(messages(spark, ("a", "x", 1)))
+    assert_same_rows(inbox.read().select("msg_offset"), [(4,), (5,)])
+
+
 def test_reads_between_offsets_and_by_pattern(inbox):
     inbox.deliver(*(change("c", 1, offset, partition=p) for offset in (1, 3, 5) for p in (0, 1)))
     inbox.deliver(record("k", "v", 1, topic="other"))
@@ -36,8 +55,10 @@ def test_reads_between_offsets_and_by_pattern(inbox):
     assert inbox.read(re.compile("the")).isEmpty() and inbox.read().count() == 7
 
 
-def test_what_is_asked_of_the_kafka_connector(spark):
+def test_what_is_asked_of_the_kafka_connector(spark, monkeypatch):
     """The connector is not installed for the tests, so this checks only options and layouts."""
+    client = MagicMock(**{"partitionsFor.return_value": [0, 1, 2]})
+    monkeypatch.setattr(KafkaTopics, "_consumer", lambda _: nullcontext(client))
     kafka = open_topics(spark, "kafka://one:9092,two:9092")
     options = kafka.reader_options("t", start={1: 40}, end={0: 7})
     assert options["kafka.bootstrap.servers"] == "one:9092,two:9092" and options["subscribe"] == "t"
@@ -50,8 +71,11 @@ def test_what_is_asked_of_the_kafka_connector(spark):
     names = "key value topic partition offset timestamp timestampType".split()
     received = frame(spark, [], RECORD_SCHEMA).toDF(*names)
     assert KafkaTopics.as_records(received).schema == RECORD_SCHEMA
-    sent = kafka.producer_rows(messages(spark, *(("t", "k", no) for no in (3, 1, 2))))
+    pending = messages(spark, *(("t", "k", no) for no in (3, 1, 0, 2)))
+    snapshot, sent = kafka.producer_rows(replace(pending, is_opening=F.col("no") == 0))
     assert sent.columns == names[:4] and [row.value for row in sent.collect()] == ["1", "2", "3"]
+    assert_same_rows(snapshot, [("k", "0", "t", sent.first().partition)])
+    assert "Exchange" not in snapshot._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize("cuts", [[], [0], [5, -3, 5, 2**62]])

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowtide.operators.offsets import records_in_ranges
+from rowtide.session import using
 from rowtide.shop import dataset, insights, messages, records, replica, source
 from rowtide.shop.dataset import CUSTOMERS, CUSTOMERS_TOPIC
 from tests.builders import frame
@@ -57,8 +58,14 @@ def test_values_are_not_read_unless_needed(spark, unruly_shop, query):
     assert "msg_value" not in plan(query(spark, unruly_shop))
 
 
-def test_offset_bounds_reach_the_file_scan(spark, unruly_shop):
+@pytest.mark.parametrize("count", [1, 1000])
+def test_topics_partitions_and_offsets_reach_the_file_scan(spark, unruly_shop, count):
     layout = dataset.table(spark, unruly_shop, "offset_ranges").schema
-    ranges = frame(spark, [("audit", CUSTOMERS_TOPIC, 0, 40, None)], layout)
-    wanted = records_in_ranges(dataset.records(spark, unruly_shop), ranges)
-    assert "GreaterThanOrEqual(msg_offset,40)" in plan(wanted)
+    ranges = [("audit", CUSTOMERS_TOPIC, 0, 40 + n, 41 + n) for n in range(count)]
+    ranges = frame(spark, [*ranges, ("open", CUSTOMERS_TOPIC, 1, None, None)], layout)
+    with using(spark, {"spark.sql.maxMetadataStringLength": "9999"}):
+        steps = plan(records_in_ranges(dataset.records(spark, unruly_shop), ranges))
+    pushed = re.search(r"PushedFilters: \[(.*)\]", steps)[1]
+    assert f"EqualTo(topic,{CUSTOMERS_TOPIC})" in pushed and "EqualTo(msg_partition,1)" in pushed
+    assert "GreaterThanOrEqual(msg_offset,40)" in pushed
+    assert f"LessThan(msg_offset,{40 + count})" in pushed
