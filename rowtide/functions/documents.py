@@ -9,7 +9,10 @@ whole value, so a single pass both validates the document and extracts its membe
 from __future__ import annotations
 
 import json
+import re
+import secrets
 from collections.abc import Callable
+from decimal import Decimal
 from functools import lru_cache
 
 import pyarrow as pa
@@ -17,13 +20,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_MARKER = "__end_of_document__"
+# Drawn at random, so that no document can imitate it.
+_MARKER = f"end_{secrets.token_hex(8)}"
 _TROUBLE = "trouble"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": _TROUBLE,
 }
+# Everything up to the next number that a 64-bit integer may not hold, and that number.
+_UP_TO_NUMBER = r"""\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?\d{1,18}+(?![\d.eE]))*+)"""
+_NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*[,}\]])"
+_QUOTED_NUMBER = f'"{_MARKER}([^"]*)"'
+_MAX_PLAIN_DIGITS = 1000
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -87,17 +96,33 @@ def parse_variant(text: Column) -> Column:
     return F.when(opens_object, bind(_parse_in_list(text, T.ArrayType(T.VariantType())), document))
 
 
+def quote_numbers(text: Column) -> Column:
+    """Turn the numbers that parsing could round into marked strings; validity stays the same."""
+    return F.regexp_replace(text.cast("string"), _UP_TO_NUMBER + _NUMBER, f'$1"{_MARKER}$2"')
+
+
+def unquote_numbers(text: Column) -> Column:
+    """Give back their own digits to the numbers in a part of such a document."""
+    return F.replace(F.regexp_replace(text, _QUOTED_NUMBER, "$1"), F.lit(_MARKER))
+
+
 def canonical_json(text: Column) -> Column:
     """The document without white space and with members in code point order at every depth.
 
-    Equal documents give equal text. As in RFC 8785, fractions are taken as doubles, so ``1.50``,
-    ``1.5`` and ``15e-1`` agree. Writing a variant would sort members too, but by UTF-16 unit, and
-    takes several times as long as this function.
+    Equal documents give equal text and different ones different text: ``1.50``, ``1.5`` and
+    ``15e-1`` agree, and no digit is rounded away. Writing a variant would sort members too, but by
+    UTF-16 unit, and takes several times as long as this function.
     """
+    marker, quoted_number = _MARKER, re.compile(_QUOTED_NUMBER)
 
-    def number(token: str) -> int | float:
-        value = float(token)
-        return int(value) if value.is_integer() and abs(value) < 1e21 else value
+    def number(token: str) -> int | str:
+        sign, digits, exponent = Decimal(token).as_tuple()
+        significant = tuple(bytes(digits).rstrip(b"\0"))
+        exponent += len(digits) - len(significant)
+        value = Decimal((sign, significant, exponent if significant else 0))
+        if not significant or 0 <= exponent <= _MAX_PLAIN_DIGITS - len(significant):
+            return int(value)
+        return f"{marker}{value}".lower()
 
     @F.arrow_udf(T.StringType())
     def canonical(documents: pa.Array) -> pa.Array:
@@ -109,7 +134,7 @@ def canonical_json(text: Column) -> Column:
             try:
                 parsed = read(document.decode())
                 return {name: f"{write(name)}:{write(value)}" for name, value in parsed.items()}
-            except (ValueError, AttributeError, RecursionError):
+            except (ValueError, ArithmeticError, AttributeError, RecursionError):
                 return None
 
         remembered_members = lru_cache(members)
@@ -122,6 +147,8 @@ def canonical_json(text: Column) -> Column:
             if found is None:
                 return None
             written = "{" + ",".join(found[name] for name in sorted(found)) + "}"
+            if marker in written:
+                written = quoted_number.sub(r"\1", written)
             # Half a surrogate pair has no UTF-8 form, so it stays escaped.
             return written.encode(errors="backslashreplace")
 

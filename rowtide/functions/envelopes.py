@@ -100,15 +100,16 @@ def _from_wire(value: Column, wire: T.DataType, kind: T.DataType) -> Column:
 
 
 def without_payload(document: Column) -> Column:
-    """A text that is valid if the document is, and has the same embedded schema.
+    """A document with the same embedded schema and nothing else; not valid if the given one isn't.
 
-    In the usual layout that is the schema alone, which very many messages have in common. The cut
-    is right whenever what it removes forms an object of its own; other documents stay whole.
+    Very many messages have that in common. In the usual layout it is simply cut out, which is right
+    whenever the rest forms an object of its own. Any other layout is parsed and written anew.
     """
     text, divider = document.cast("string"), ',"payload":'
     rest = F.concat(F.lit("{"), F.substr(text, F.instr(text, divider) + 1))
     head = F.concat(F.substring_index(text, divider, 1), F.lit("}"))
-    return F.when(text.startswith('{"schema":') & is_object(rest), head).otherwise(text)
+    rewritten = F.to_json(parse_object(text, struct_of(schema=embedded_schema_type())))
+    return F.when(text.startswith('{"schema":') & is_object(rest), head).otherwise(rewritten)
 
 
 def embedded_field_names(value: Column) -> Column:
@@ -117,10 +118,13 @@ def embedded_field_names(value: Column) -> Column:
     return parse_object(value, layout)["schema"]["fields"]["field"]
 
 
-def embedded_schema_type() -> T.StructType:
-    """The type under which to parse an embedded schema down to the columns of its rows."""
-    outer = T.StructType([*_DESCRIPTOR, T.StructField("fields", T.ArrayType(_DESCRIPTOR))])
-    return struct_of(fields=T.ArrayType(outer))
+def embedded_schema_type(**more: T.DataType) -> T.StructType:
+    """The type under which to parse an embedded schema down to the columns of its rows.
+
+    ``more`` names further members of a column's descriptor.
+    """
+    columns = T.ArrayType(T.StructType([*_DESCRIPTOR, *struct_of(**more)]))
+    return struct_of(fields=T.ArrayType(T.StructType([*_DESCRIPTOR, *struct_of(fields=columns)])))
 
 
 def descriptor_named(embedded_schema: Column, name: str) -> Column:

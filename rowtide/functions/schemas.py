@@ -100,21 +100,22 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
 def member_columns(stored: T.StructType, wanted: T.StructType) -> list[Column]:
     """The wanted members from columns whose names and types came from inference.
 
-    A member is null if it has no column, or is a list or struct that was only ever seen as null.
+    A member is null if it has no column. A list or struct that is stored as JSON text is parsed.
     """
     by_member = {member_name(column): column for column in stored}
     selected = []
     for member in wanted:
         column = by_member.get(member.name)
-        is_blank = not column or (column.dataType == TEXT and isinstance(member.dataType, _NESTED))
-        value = F.lit(None) if is_blank else F.col(column.name)
+        value = F.col(column.name) if column else F.lit(None)
+        if column and column.dataType == TEXT and isinstance(member.dataType, _NESTED):
+            value = F.from_json(value, member.dataType)
         selected.append(value.try_cast(member.dataType).alias(member.name))
     return selected
 
 
 def type_name(kind: T.DataType) -> str:
-    """``struct``, ``array`` or ``map`` for nested types, else the type's SQL name."""
-    return kind.typeName() if isinstance(kind, _NESTED) else kind.simpleString()
+    """The type's SQL name, without what is inside it or how many digits it has."""
+    return kind.typeName() if isinstance(kind, (*_NESTED, T.DecimalType)) else kind.simpleString()
 
 
 def field_paths(kind: T.DataType, path: str | None = None) -> Iterator[tuple[str, int, str]]:

@@ -9,12 +9,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowtide.functions.documents import is_object, once, parse_object
-from rowtide.functions.envelopes import parse_envelope, parse_payload, row_columns, wire_type
+from rowtide.functions.envelopes import (
+    descriptor_named,
+    embedded_schema_type,
+    parse_envelope,
+    parse_payload,
+    row_columns,
+    wire_type,
+)
+from rowtide.functions.logical_types import decode_logical
 from rowtide.model import DELETE, LONG, RECORD_ORDER, TEXT, TableSpec, struct_of
 from rowtide.operators.state import readable
 
 OPENED_KEY = "_opened_key"
 OPENED_ROW = "_opened_row"
+OPENED_OLD_ROW = "_opened_old_row"
 
 
 def decode_records(records: DataFrame) -> DataFrame:
@@ -29,6 +38,13 @@ def drop_tombstones(records: DataFrame) -> DataFrame:
     return records.where(F.col("msg_value").isNotNull())
 
 
+def of_tables(records: DataFrame, prefix: str) -> DataFrame:
+    """The records of the topics ``<prefix><table_name>``, with that name."""
+    topic = F.col("topic")
+    name = F.substr(topic, F.lit(len(prefix) + 1))
+    return records.where(topic.startswith(prefix)).withColumn("table_name", name)
+
+
 def mark_corrupt(records: DataFrame) -> DataFrame:
     """Drop tombstones and add ``is_corrupt``: the value is not one complete JSON object."""
     return drop_tombstones(records).withColumn("is_corrupt", ~is_object(F.col("msg_value")))
@@ -52,14 +68,16 @@ def lineage_columns() -> list[Column]:
 def open_envelopes(records: DataFrame, spec: TableSpec | None = None) -> DataFrame:
     """Parse each key and value once, adding ``is_tombstone``, ``is_corrupt``, ``op`` and ``lsn``.
 
-    The key and the new row wait for ``with_table_columns``. Without ``spec`` they are variants, so
-    that a schema can be inferred from them first. Only corrupt records keep their raw value, which
-    leaves a small fraction of the input to cache.
+    The key and the new row wait for ``with_table_columns``. Without ``spec`` they are variants, as
+    is the old row, so that a schema can be inferred from them first. Only corrupt records keep
+    their raw value, which leaves a small fraction of the input to stage.
     """
     key_type = row_type = T.VariantType()
     if spec:
         key_type, row_type = (wire_type(spec.type_of(part)) for part in (spec.keys, spec.values))
     wanted = struct_of(op=TEXT, source=struct_of(lsn=LONG), after=row_type)
+    if not spec:
+        wanted.add("before", row_type)
     raw, payload = F.col("msg_value"), F.col("_parsed.value.payload")
     parsed = F.struct(
         parse_payload(F.col("msg_key"), key_type).alias("key"),
@@ -75,6 +93,8 @@ def open_envelopes(records: DataFrame, spec: TableSpec | None = None) -> DataFra
         OPENED_KEY: F.col("_parsed.key"),
         OPENED_ROW: payload["after"],
     }
+    if not spec:
+        opened[OPENED_OLD_ROW] = payload["before"]
     return records.withColumn("_parsed", once(parsed)).withColumns(opened).drop("_parsed")
 
 
@@ -90,7 +110,7 @@ def with_table_columns(opened: DataFrame, spec: TableSpec) -> DataFrame:
         if isinstance(opened.schema[name].dataType, T.VariantType):
             members = members.try_cast(wire_type(layout))
         columns += row_columns(members, layout)
-    return opened.select("*", *columns).drop(OPENED_KEY, OPENED_ROW)
+    return opened.select("*", *columns).drop(OPENED_KEY, OPENED_ROW, OPENED_OLD_ROW)
 
 
 def parse_records(records: DataFrame, spec: TableSpec) -> DataFrame:
@@ -134,6 +154,32 @@ def usable_changes(records: DataFrame, spec: TableSpec) -> DataFrame:
     return readable(positioned_rows(parse_records(drop_tombstones(records), spec), spec), spec.keys)
 
 
+def decode_logical_types(
+    records: DataFrame, plain: T.StructType, encoded: T.StructType
+) -> DataFrame:
+    """Add members of the new row to the records that have one, decoding the ``encoded`` ones.
+
+    Each message's own embedded schema says how, so a change of scale or unit does no harm. A member
+    that has a value but cannot be decoded exactly is null and makes ``is_decoded`` false.
+    """
+    row_type = T.StructType([*wire_type(plain), *struct_of(**dict.fromkeys(encoded.names, TEXT))])
+    schema_type = embedded_schema_type(name=TEXT, parameters=struct_of(scale=TEXT))
+    layout = struct_of(schema=schema_type, payload=struct_of(after=row_type))
+    row, declared = F.col("_value.payload.after"), descriptor_named(F.col("_value.schema"), "after")
+    descriptors = {name: descriptor_named(declared, name) for name in encoded.names}
+    decoded = {f.name: decode_logical(row[f.name], F.col(f.name), f.dataType) for f in encoded}
+    failures = F.array(*(row[name].isNotNull() & F.isnull(name) for name in encoded.names))
+    return (
+        records.withColumn("_value", once(parse_object(F.col("msg_value"), layout)))
+        .where(row.isNotNull())
+        .select("*", *row_columns(row, plain))
+        .withColumns(descriptors)
+        .withColumns(decoded)
+        .withColumn("is_decoded", ~F.array_max(failures))
+        .drop("_value")
+    )
+
+
 def recover_changes(records: DataFrame, spec: TableSpec) -> DataFrame:
     """Try harder on the records that ``usable_changes`` skips, tombstones aside.
 

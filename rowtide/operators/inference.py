@@ -1,8 +1,9 @@
 """Schemas inferred from JSON documents.
 
 Every complete JSON object counts. Tasks merge the schemas of their own documents, so only one
-schema per task and topic is shuffled. Integers are ``bigint`` and other numbers ``double``, as is
-a mix of both; any other conflict gives ``string``.
+schema per task and topic is shuffled. Integers are ``bigint``, or ``decimal`` beyond 64 bits, and
+other numbers ``double``. A mix of numbers takes the widest type; any other conflict gives
+``string``.
 """
 
 from __future__ import annotations
@@ -19,8 +20,13 @@ from rowtide.functions.documents import once, parse_object, parse_variant
 from rowtide.functions.envelopes import row_columns, wire_type
 from rowtide.functions.schemas import rewrite, storable, wider
 from rowtide.model import RESERVED_NAMES, TEXT, TableSpec, as_columns, member_name, struct_of
-from rowtide.operators.decode import OPENED_KEY, OPENED_ROW, drop_tombstones
-from rowtide.session import using
+from rowtide.operators.decode import OPENED_KEY, OPENED_OLD_ROW, OPENED_ROW, drop_tombstones
+from rowtide.session import under
+
+_LONG_INTEGER = T.DecimalType(38, 0)
+# A variant drops the fraction of 2.0, so mixed with a bigint that looks just like a long integer.
+_MAYBE_LONG_INTEGER = re.compile(r"DECIMAL\((?:19|[23]\d),0\)")
+_ZERO_FRACTION = r"\.0+(?=\s*[,}\]])"
 
 
 class NoSchemaError(ValueError):
@@ -34,36 +40,63 @@ class TopicSchema:
     key: T.StructType
     value: T.StructType
 
+    def shape(self, topic: str) -> RowShape:
+        """What these schemas say of the topic's table."""
+        key, payload = _struct_in(self.key, "payload"), _struct_in(self.value, "payload")
+        new, old = _struct_in(payload, "after"), _struct_in(payload, "before")
+        return RowShape(topic, key, key, new, old, "op" in payload.names)
+
+
+def _struct_in(parent: T.StructType, name: str) -> T.StructType:
+    kind = parent[name].dataType if name in parent.names else None
+    return kind if isinstance(kind, T.StructType) else T.StructType()
+
 
 @dataclass(frozen=True)
 class RowShape:
-    """The members seen in a topic's keys and new rows; ``void`` stands for only ever null."""
+    """The members seen in a topic's keys, new and old rows; ``void`` stands for only ever null.
+
+    ``usual_key`` has the members and types of most keys, so that an odd key decides nothing.
+    """
 
     topic: str
+    usual_key: T.StructType
     key: T.StructType
     row: T.StructType
+    old_row: T.StructType
     has_changes: bool
 
+    @property
+    def _key_types(self) -> dict[str, T.DataType]:
+        return _typed_members(self.key) | _typed_members(self.usual_key)
+
     def describe(
         self, keys: Sequence[str] | None = None, columns: Sequence[str] | None = None
     ) -> TableSpec:
         """A table with the given key and other columns, by default all that were seen with values.
 
-        A named column that has had no value so far is text.
+        If there have been only deletes, their old rows name the columns. A column that has had no
+        value so far is text.
         """
-        key_types, row_types = _typed_members(self.key), _typed_members(self.row)
+        key_types = self._key_types
         if not self.has_changes or not key_types:
             raise NoSchemaError(f"no schema can be inferred: {self.topic} has no readable changes")
-        keys = list(keys or key_types)
+        keys = list(keys or _typed_members(self.usual_key) or key_types)
         if unseen := [name for name in keys if name not in key_types]:
             raise NoSchemaError(f"the keys of {self.topic} have {list(key_types)}, not {unseen}")
+        if columns is None:
+            columns = list(_typed_members(self.row)) or self.old_row.names
+        row_types = _typed_members(self.old_row) | _typed_members(self.row)
         members = {name: key_types[name] for name in keys}
-        for name in row_types if columns is None else columns:
+        for name in columns:
             members.setdefault(name, row_types.get(name, TEXT))
         return TableSpec.of_source(self.topic, struct_of(**members), keys)
 
     def extend(self, spec: TableSpec) -> TableSpec:
-        """The table with columns added, and types outside the key widened, to hold these rows."""
+        """The table with columns added, and types outside the key widened, to hold these rows.
+
+        A member of the rows that only odd keys name gets a column of its own beside the key's.
+        """
         seen = _typed_members(self.row)
         columns = []
         for column in spec.row:
@@ -71,15 +104,21 @@ class RowShape:
             if column.name not in spec.keys:
                 kind = storable(wider(kind, seen.get(member_name(column), kind)))
             columns.append(T.StructField(column.name, kind, column.nullable, column.metadata))
-        added = _new_columns(seen, spec.row, spec)
+        usual = self.usual_key.names
+        filled = [name for name in spec.keys if not usual or member_name(spec.row[name]) in usual]
+        added = _new_columns(seen, spec.type_of([*filled, *spec.values]), spec)
         return replace(spec, row=T.StructType([*columns, *added]))
 
     def extend_key(self, spec: TableSpec) -> TableSpec:
         """The table with a key column for each key member that it has none for."""
-        added = _new_columns(_typed_members(self.key), spec.type_of(spec.keys), spec)
+        added = _new_columns(self._key_types, spec.type_of(spec.keys), spec)
         keys = (*spec.keys, *(column.name for column in added))
         return replace(spec, row=T.StructType([*spec.row, *added]), keys=keys)
 
+    def grow(self, spec: TableSpec) -> TableSpec:
+        """Extend key and values. The members of odd keys come last, to take no column's name."""
+        return self.extend_key(self.extend(replace(self, key=self.usual_key).extend_key(spec)))
+
 
 def _new_columns(
     seen: dict[str, T.DataType], known: T.StructType, spec: TableSpec
@@ -95,53 +134,75 @@ def _typed_members(seen: T.StructType) -> dict[str, T.DataType]:
 
 def _merge(documents: DataFrame, by: Sequence[str], *aggregates: Column) -> list[Row]:
     # Otherwise Spark takes members that differ only in case for one when it merges schemas.
-    with using(documents.sparkSession, {"spark.sql.caseSensitive": "true"}):
-        return documents.groupBy(*by).agg(*aggregates).collect()
+    merged = documents.groupBy(*by).agg(*aggregates)
+    return under(merged, {"spark.sql.caseSensitive": "true"}).collect()
 
 
-def _struct_from(variant_schema: str) -> T.StructType:
+def _struct_from(variant_schema: str | None) -> T.StructType:
     """Turn the text that ``schema_of_variant_agg`` gives for objects into a struct type."""
 
     def rule(kind: T.DataType) -> T.DataType:
-        if isinstance(kind, T.DecimalType):
+        if isinstance(kind, T.DecimalType) and kind != _LONG_INTEGER:
             return T.DoubleType()
         return TEXT if isinstance(kind, T.VariantType) else kind
 
-    ddl = re.sub(r"(`[^`]*`)|OBJECT<", lambda match: match[1] or "STRUCT<", variant_schema)
+    ddl = re.sub(
+        r"(`[^`]*`)|OBJECT<", lambda match: match[1] or "STRUCT<", variant_schema or "VOID"
+    )
     kind = rewrite(T.DataType.fromDDL(ddl), rule)
     return kind if isinstance(kind, T.StructType) else T.StructType()
 
 
 def _parsable(variant_schema: str) -> T.StructType:
-    return rewrite(_struct_from(variant_schema), lambda t: TEXT if t == T.NullType() else t)
+    widest = _MAYBE_LONG_INTEGER.sub(_LONG_INTEGER.simpleString(), variant_schema)
+    return rewrite(_struct_from(widest), lambda kind: TEXT if kind == T.NullType() else kind)
+
+
+def _merge_documents(rows: DataFrame, by: Sequence[str], *texts: Column) -> list[Row]:
+    """The variant schemas of some columns. Only where 2.0 could pass for an integer, look again."""
+
+    def merged(texts: Sequence[Column]) -> list[Row]:
+        return _merge(rows, by, *(F.schema_of_variant_agg(parse_variant(text)) for text in texts))
+
+    found = merged(texts)
+    if not any(_MAYBE_LONG_INTEGER.search(text) for row in found for text in row[len(by) :]):
+        return found
+    return merged([F.regexp_replace(text.cast("string"), _ZERO_FRACTION, ".5") for text in texts])
 
 
 def infer_json_schema(documents: DataFrame, text: Column) -> T.StructType:
     """The merged schema of a column of JSON documents. A member that is always null is text."""
-    ((merged,),) = _merge(documents, [], F.schema_of_variant_agg(parse_variant(text)))
+    ((merged,),) = _merge_documents(documents, [], text)
     return _parsable(merged)
 
 
 def infer_topic_schemas(records: DataFrame) -> dict[str, TopicSchema]:
-    """The key and value schema of every topic, from one pass over all records."""
-    sides = [F.schema_of_variant_agg(parse_variant(F.col(c))) for c in ("msg_key", "msg_value")]
-    merged = sorted(_merge(records, ["topic"], *sides))
+    """The key and value schema of every topic."""
+    merged = sorted(_merge_documents(records, ["topic"], F.col("msg_key"), F.col("msg_value")))
     return {topic: TopicSchema(_parsable(key), _parsable(value)) for topic, key, value in merged}
 
 
 def infer_row_shapes(opened: DataFrame) -> dict[str, RowShape]:
-    """The key and row members of every topic, from envelopes opened without a description."""
+    """The key and row members of every topic, from envelopes opened without a description.
+
+    A key or row that is no object says nothing about them.
+    """
     good = opened.where(~F.col("is_corrupt") & ~F.col("is_tombstone"))
-    schemas = map(F.schema_of_variant_agg, (OPENED_KEY, OPENED_ROW))
+    key, row, old_row = (
+        F.when(F.col(name).try_cast(struct_of(unused=TEXT)).isNotNull(), F.col(name))
+        for name in (OPENED_KEY, OPENED_ROW, OPENED_OLD_ROW)
+    )
+    usual_key = F.mode(F.schema_of_variant(key), deterministic=True)
+    schemas = usual_key, *map(F.schema_of_variant_agg, (key, row, old_row))
     return {
-        topic: RowShape(topic, _struct_from(key), _struct_from(row), changes > 0)
-        for topic, key, row, changes in sorted(_merge(good, ["topic"], *schemas, F.count("op")))
+        topic: RowShape(topic, *map(_struct_from, found), changes > 0)
+        for topic, changes, *found in sorted(_merge(good, ["topic"], F.count("op"), *schemas))
     }
 
 
 def infer_row_shape(opened: DataFrame, topic: str) -> RowShape:
     """The key and row members of one topic; none if it has no records."""
-    nothing = RowShape(topic, T.StructType(), T.StructType(), False)
+    nothing = TopicSchema(T.StructType(), T.StructType()).shape(topic)
     return infer_row_shapes(opened).get(topic, nothing)
 
 

@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowtide.functions import envelopes
-from rowtide.functions.documents import once, parse_object
+from rowtide.functions.documents import once, parse_object, quote_numbers, unquote_numbers
 from rowtide.functions.times import from_epoch_millis
 from rowtide.model import POSITION, TEXT, struct_of
 from rowtide.operators.decode import drop_tombstones
@@ -22,25 +22,26 @@ from rowtide.operators.decode import drop_tombstones
 def extract_members(records: DataFrame, paths: Mapping[str, str]) -> DataFrame:
     """One text column per path into the value, such as ``{"email": "payload.after.email"}``.
 
-    Objects and lists come as JSON text. Paths with a common beginning share its parsing.
+    Objects and lists come as JSON text, and every number keeps its digits.
     """
-    wanted = {name: tuple(path.split(".")) for name, path in paths.items()}
-    children: dict[tuple[str, ...], set[str]] = {}
-    for path in wanted.values():
-        for depth, step in enumerate(path):
-            children.setdefault(path[:depth], set()).add(step)
+    wanted = {name: path.split(".") for name, path in paths.items()}
+    tops = sorted({top for top, *_ in wanted.values()})
+    layout = struct_of(**dict.fromkeys(tops, T.VariantType()))
+    # A cast renames by position, so it tells apart members that differ only in case.
+    numbered = struct_of(**{f"_{place}": T.VariantType() for place in range(len(tops))})
+    parsed = parse_object(quote_numbers(F.col("msg_value")), layout).cast(numbered)
 
-    rows, texts = drop_tombstones(records), {(): F.col("msg_value")}
-    for number, parent in enumerate(sorted(children, key=len)):
-        layout = struct_of(**dict.fromkeys(sorted(children[parent]), TEXT))
-        rows = rows.withColumn(f"_object_{number}", parse_object(texts[parent], layout))
-        texts |= {(*parent, step): F.col(f"_object_{number}")[step] for step in layout.names}
-    return rows.select(*POSITION, *(texts[path].alias(name) for name, path in wanted.items()))
+    def member(top: str, *steps: str) -> Column:
+        path = "$" + "".join(f'["{step}"]' for step in steps)
+        return unquote_numbers(F.try_variant_get(f"_value._{tops.index(top)}", path, "string"))
+
+    rows = drop_tombstones(records).withColumn("_value", parsed)
+    return rows.select(*POSITION, *(member(*path).alias(name) for name, path in wanted.items()))
 
 
 def payload_keys(records: DataFrame) -> DataFrame:
     """``member_names``: the names directly inside the payload, in document order."""
-    names = F.json_object_keys(envelopes.parse_payload(F.col("msg_value"), TEXT))
+    names = F.map_keys(envelopes.parse_payload(F.col("msg_value"), T.MapType(TEXT, TEXT)))
     return drop_tombstones(records).select(*POSITION, names.alias("member_names"))
 
 

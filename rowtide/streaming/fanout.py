@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from functools import reduce
 from urllib.parse import quote, unquote
 
@@ -18,6 +17,7 @@ from rowtide.operators import decode
 from rowtide.operators.inference import infer_row_shapes
 from rowtide.scratch import cached, local_rows
 from rowtide.sources.tables import DELTA_PREFIX, Load, Table, open_table
+from rowtide.sources.topics import starting_with
 from rowtide.streaming.runner import Feed, checkpoint_in
 
 
@@ -32,12 +32,10 @@ class TopicLogs:
         self.prefix = prefix
         self.location = location.rstrip("/")
         self.quarantine = open_table(spark, f"{self.location}/_quarantine")
-        self._tables: dict[str, Table] = {}
 
     def table(self, name: str) -> Table:
         """The log of the topic that has this name after the prefix."""
-        location = f"{self.location}/log-{quote(name, safe='')}"
-        return self._tables.setdefault(name, open_table(self.spark, location))
+        return open_table(self.spark, f"{self.location}/log-{quote(name, safe='')}")
 
     def names(self) -> list[str]:
         folders = Folder(self.spark, self.location.removeprefix(DELTA_PREFIX)).names()
@@ -53,7 +51,7 @@ class TopicLogs:
     def follow(self, feed: Feed) -> StreamingQuery:
         """Start the stream, or continue it from its saved progress."""
         checkpoint = checkpoint_in(self.location)
-        records = feed.records(re.compile(re.escape(self.prefix) + "(?s:.*)"), checkpoint)
+        records = feed.records(starting_with(self.prefix), checkpoint)
         opened = decode.open_envelopes(decode.drop_tombstones(records))
         return feed.run(opened, checkpoint, self._load)
 
@@ -63,7 +61,7 @@ class TopicLogs:
         with cached(opened):
             for topic, shape in infer_row_shapes(opened).items():
                 name = topic.removeprefix(self.prefix)
-                spec = shape.extend(shape.extend_key(self._spec(name)))
+                spec = shape.grow(self._spec(name))
                 own = opened.where((F.col("topic") == topic) & ~is_corrupt)
                 rows = decode.positioned_rows(decode.with_table_columns(own, spec), spec)
                 self.table(name).append(rows, load, widen=True, properties=spec.log_properties)

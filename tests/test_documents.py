@@ -2,14 +2,22 @@
 
 import json
 import random
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowtide.functions.documents import canonical_json, is_object, parse_object, parse_variant
+from rowtide.functions.documents import (
+    canonical_json,
+    is_object,
+    parse_object,
+    parse_variant,
+    quote_numbers,
+)
+from rowtide.functions.envelopes import without_payload
 from rowtide.model import RECORD_SCHEMA
-from rowtide.operators import inference
+from rowtide.operators import inference, inspection
 from rowtide.operators.decode import split_corrupt
 from tests.builders import frame, record, strict_object
 from tests.compare import assert_same_rows
@@ -32,6 +40,7 @@ def test_validity_agrees_with_a_strict_parser_on_thousands_of_damaged_documents(
     documents = [whole[:length] for length in range(len(whole) + 1)]
     documents += ["null", "[]", "[{}]", "{},{}", "{}]", "{}{}", "{'a':1}", '{"a":NaN}', " {}\n"]
     documents += [None, '{,"payload":1}', '{"a":{"b":1,"payload":2},"payload":3}']
+    documents += ['{"payload":{"op":"c"}},{"__end_of_document__":true}]} junk']
     for _ in range(6000):
         text = whole
         for _ in range(chance.choice([1, 1, 2])):
@@ -43,7 +52,7 @@ def test_validity_agrees_with_a_strict_parser_on_thousands_of_damaged_documents(
     row = "struct<id:bigint,l:array<boolean>>"
     text, layout = F.col("text"), T.StructType.fromDDL(f"payload struct<op:string,after:{row}>")
     results = parse_object(text, layout), parse_variant(text), canonical_json(text)
-    checks = [is_object(text), *(result.isNotNull() for result in results)]
+    checks = [is_object(text), is_object(quote_numbers(text)), *map(F.isnotnull, results)]
     wrong = [
         (document, verdicts)
         for document, *verdicts in texts(spark, *documents).select(text, *checks).collect()
@@ -74,6 +83,33 @@ def test_equal_numbers_have_one_canonical_form(spark):
     assert column(rows.select(canonical_json(F.col("text")))) == ['{"a":100,"b":1.5}'] * 3
 
 
+def test_no_number_loses_a_digit(spark):
+    numbers = ["12345678901234567.89", "12345678901234567.11", "1e400", "-2.5E-9999", "7" * 45]
+    documents = [f'{{"payload": {{"n": {number} , "s": "\\" 0.10,"}}}}' for number in numbers]
+    records = frame(
+        spark, [record(None, text, n) for n, text in enumerate(documents)], RECORD_SCHEMA
+    )
+    members = inspection.extract_members(records, {"all": "payload", "n": "payload.n"}).collect()
+    canonical = column(records.select(canonical_json(F.col("msg_value"))))
+    for number, found, rewritten in zip(numbers, members, canonical, strict=True):
+        payload = {"n": Decimal(number), "s": '" 0.10,'}
+        assert found.n == number and json.loads(found.all, parse_float=Decimal) == payload
+        assert json.loads(rewritten, parse_float=Decimal) == {"payload": payload}
+    assert column(texts(spark, *canonical).select(canonical_json(F.col("text")))) == canonical
+
+
+def test_a_payload_that_is_text_has_no_members(spark):
+    records = frame(spark, [record(None, json.dumps({"payload": '{"op":"c"}'}), 1)], RECORD_SCHEMA)
+    assert inspection.payload_keys(records).first().member_names is None
+    assert inspection.extract_members(records, {"op": "payload.op"}).first().op is None
+
+
+def test_messages_share_their_schema_text_however_they_are_spaced(spark):
+    documents = [{"schema": {"fields": [{"field": "op"}]}, "payload": {"n": n}} for n in range(3)]
+    rows = texts(spark, *(json.dumps(one, indent=n) for one in documents for n in (None, 1)))
+    assert rows.select(without_payload(F.col("text"))).distinct().count() == 1
+
+
 def test_good_and_corrupt_records_are_separate_outputs(spark):
     good, corrupt = [record("broken", "{}", 1)], [record(None, "", 2), record(None, '{"a":', 3)]
     outputs = split_corrupt(frame(spark, [*good, *corrupt, record("k", None, 4)], RECORD_SCHEMA))
@@ -87,6 +123,9 @@ def test_good_and_corrupt_records_are_separate_outputs(spark):
         (["1", "null"], "bigint"),
         (["1", "2.0"], "double"),
         (["1e3"], "double"),
+        (["1", str(2**63)], "decimal(38,0)"),
+        (["2.0", str(2**63)], "double"),
+        ([str(10**38)], "double"),
         (["null"], "string"),
         (["[]"], "array<string>"),
         (["[]", "[1]", "[0.5]"], "array<double>"),

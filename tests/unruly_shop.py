@@ -5,6 +5,7 @@ All names, addresses and corrupted documents here are made up for the tests.
 
 from __future__ import annotations
 
+import base64
 import json
 import random
 from datetime import datetime, timedelta, timezone
@@ -25,6 +26,12 @@ _EMAILS = [None, "", "plain", "A@B@Shop.Example ", "x@y.test", "x@y.TEST", "@",
 _TOPICS = [CUSTOMERS_TOPIC] * 12 + [ORDER_LINES_TOPIC] * 6
 _TOPICS += ["shop.inventory.odd.name-1", "shop.inventory_old.customers"]
 _NEW_YEAR = datetime(2024, 1, 1, tzinfo=timezone.utc)
+# Key payloads and new rows of well-formed records that don't have their topic's shape.
+ODD_KEYS_AND_ROWS = [(3, {"id": 3}), ({"id": 3, "email": "k"}, {"id": 3}), ({"id": 3}, [])]
+
+
+def _wrapped(schema, payload) -> bytes:
+    return json.dumps({"schema": schema, "payload": payload}).encode()
 
 
 class _Maker(random.Random):
@@ -118,8 +125,68 @@ class _Maker(random.Random):
             offsets[place] = offsets.get(place, 3) + self.maybe(1, self.choice([2, 70]))
             sent = self.moment([30, 45, 61, 62, 74, 75, 88])
             rows.append((*self.message(topic, *change), *place, offsets[place], sent, 0))
+        for offset, (key, after) in enumerate(ODD_KEYS_AND_ROWS, start=10_000):
+            documents = (_wrapped(None, payload) for payload in (key, {"op": "c", "after": after}))
+            rows.append((*documents, CUSTOMERS_TOPIC, 2, offset, self.moment([62]), 0))
         return rows
 
+    def listing(self, key_id: int) -> tuple[dict, dict]:
+        """An embedded schema and a row with encoded members and values that may be left out."""
+        unscaled = self.choice([0, 1, -1, 128, -12345600, 10**22 + 1, 10**34, 1 - 10**38, 2**135])
+        price = base64.b64encode(unscaled.to_bytes(self.choice([18, 19, 20]), "big", signed=True))
+        texts = ["__unavailable_value"] * 5 + ["__unavailable_value ", *_NAMES[:5]]
+        row = {
+            "id": key_id,
+            "product_id": self.maybe(self.id()),
+            "title": self.choice(_NAMES),
+            "quantity": self.maybe(self.randrange(9)),
+            "description": self.choice(texts),
+            "specs": self.choice(texts),
+            "price": self.maybe(price.decode(), self.choice([None, "", "AQ", "gA==", "n/a!"]), 0.7),
+            "listed_on": self.choice([None, 0, -719162, -719163, 2932896, 2932897, 2**40]),
+            "expires_at": self.choice([None, -1, 1714521600123, 253402300800000, 2**62]),
+        }
+        scale = self.maybe({"scale": self.choice("0246")}, self.choice([None, {"scale": "x"}]))
+        columns = [
+            {"field": "price", "name": self.maybe("Decimal"), "parameters": scale},
+            {"field": "listed_on", "name": self.maybe("Date", "Timestamp")},
+            {"field": "expires_at", "name": self.choice(["Timestamp", "MicroTimestamp"])},
+            {"field": "expires_at", "name": "Date"},
+        ]
+        return self.maybe({"fields": [{"field": "after", "fields": columns}]}), row
+
+    def listing_change(self, op: str, lsn: int, place: dict | None) -> list[tuple]:
+        """Topic, key and value of a change, perhaps after a damaged copy and before a repeat."""
+        table = self.choice(["offers", "holds"] + ["products"] * 3 * (op != "t"))
+        schema, row = self.listing(self.id())
+        payload = {"op": op, "after": None if op in "dt" else row, "transaction": place}
+        payload["source"] = {"lsn": self.maybe(lsn)}
+        key = None if op == "t" else _wrapped(None, {"id": row["id"]})
+        copies = [(key, _wrapped(schema, payload))] * self.choice([1, 1, 2])
+        copies += self.maybe([], [(self.maybe(key, b"{", 0.5), self.spoil(schema, payload))], 0.7)
+        return [(f"shop.catalog.{table}", *copy) for copy in copies]
+
+    def listing_records(self) -> list[tuple]:
+        messages = [copy for _ in range(40) for copy in self.listing_change("r", 1, None)]
+        for commit in range(1000, 61_000, 1000):
+            count = 70 if commit == 30_000 else self.choice([0, 1, 1, 2, 5])
+            parts = []
+            for order in range(1, count + 1):
+                op = self.maybe(self.choice("cuuud"), "t", 0.97)
+                place = {"commit_lsn": commit, "total_order": order}
+                parts.append(self.listing_change(op, commit - 999 + order, place))
+            for status, events in (("BEGIN", None), ("END", count)):
+                marker = {"status": status, "commit_lsn": commit, "event_count": events}
+                parts.append(
+                    [("shop.transaction", None, _wrapped(None, marker))] * self.choice([1, 2])
+                )
+            arrived = (part for part in parts if commit < 45_000 or self.random() < 0.85)
+            messages += [copy for part in arrived for copy in part]
+        return [
+            (key, value, topic, self.randrange(3), offset, self.moment([121, 125, 140]), 0)
+            for offset, (topic, key, value) in enumerate(messages)
+        ]
+
     def log(self) -> list[tuple]:
         rows = []
         for _ in range(450):
@@ -196,6 +263,7 @@ def write_unruly_shop(folder: Path, seed: int) -> None:
         ),
         "offset_ranges": (struct_of(**reader, start_offset=LONG, end_offset=LONG), ranges),
         "orders": (ORDERS.row, make.orders()),
+        "catalog_records": (RECORD_SCHEMA, make.listing_records()),
     }
     for name, (schema, rows) in tables.items():
         make.shuffle(rows)
