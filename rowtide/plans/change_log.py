@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.model import POSITION, RECORD_SCHEMA, TableSpec
+from rowtide.model import RECORD_SCHEMA, TableSpec
 from rowtide.operators.cleanup import with_log_date
 from rowtide.operators.decode import log_rows, with_table_columns
-from rowtide.sources.tables import DELTA_PREFIX, Load, Table, append_missing, open_table
+from rowtide.sources.tables import DELTA_PREFIX, Load, Table, open_table
+from rowtide.sources.topics import next_offsets
 
 _QUARANTINE_PROPERTIES = {"description": "records that could not be read"}
 
@@ -27,6 +29,10 @@ class Tally(NamedTuple):
     quarantined: int
     tombstones: int
 
+    @property
+    def records(self) -> int:
+        return self.log_rows + self.quarantined + self.tombstones
+
 
 def fit_to_log(rows: DataFrame, table: Table) -> DataFrame:
     """Give new log rows their day if the log has been rewritten by day."""
@@ -37,6 +43,18 @@ def _new_properties(spec: TableSpec) -> dict[str, str]:
     return spec.log_properties | {"log_id": uuid.uuid4().hex}
 
 
+def _is_good() -> Column:
+    return ~F.col("is_corrupt") & ~F.col("is_tombstone")
+
+
+def _good_rows(opened: DataFrame, spec: TableSpec) -> DataFrame:
+    return log_rows(with_table_columns(opened.where(_is_good()), spec), spec)
+
+
+def _corrupt_records(opened: DataFrame) -> DataFrame:
+    return opened.where("is_corrupt").select(*RECORD_SCHEMA.names)
+
+
 class ChangeLog:
     """The append-only log of one topic. Records with a corrupt value go to ``quarantine``."""
 
@@ -49,10 +67,24 @@ class ChangeLog:
         self.table.create_if_absent(spec.log_schema, _new_properties(spec))
         self.quarantine.create_if_absent(RECORD_SCHEMA, _QUARANTINE_PROPERTIES)
 
-    def create_or_replace(self, spec: TableSpec) -> None:
-        """Start an empty log for a table, with an empty quarantine and no stream progress."""
-        self.table.create_or_replace(spec.log_schema, _new_properties(spec))
-        self.quarantine.create_or_replace(RECORD_SCHEMA, _QUARANTINE_PROPERTIES)
+    def create_or_replace(self, spec: TableSpec, opened: DataFrame | None = None) -> None:
+        """Start a log afresh, empty or from opened envelopes, and without stream progress.
+
+        The earlier log stays until the new rows are written in full.
+        """
+        properties, rows, corrupt = _new_properties(spec), None, None
+        if opened is not None:
+            properties["handover"] = json.dumps(sorted(next_offsets(opened).items()))
+            rows, corrupt = _good_rows(opened, spec), _corrupt_records(opened)
+        self.table.create_or_replace(spec.log_schema, properties, rows)
+        self.quarantine.create_or_replace(RECORD_SCHEMA, _QUARANTINE_PROPERTIES, corrupt)
+
+    def adopt(self, keys: Sequence[str] | None) -> None:
+        """Record the key of a table that does not name it, as when another tool wrote the table."""
+        if "keys" not in (properties := self.table.properties):
+            spec = TableSpec.of_log(self.table.schema, properties, keys)
+            self.table.set_properties({"keys": " ".join(spec.keys)})
+        self.quarantine.create_if_absent(RECORD_SCHEMA, _QUARANTINE_PROPERTIES)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -72,31 +104,17 @@ class ChangeLog:
         """Per partition, the first offset that batch loads have not covered."""
         return dict(json.loads(self.table.properties.get("handover", "[]")))
 
-    def load(self, opened: DataFrame, batch: Load | None = None) -> list[Tally]:
+    def load(self, opened: DataFrame, batch: Load) -> list[Tally]:
         """Store opened envelopes as log rows or in quarantine, skipping tombstones.
 
-        They are read three times, so cache them. A stream names its ``batch``, so that a replay
-        adds nothing. Any other load moves ``handover`` on, together with the rows.
+        They are read three times, so cache or stage them. The same ``batch`` again adds nothing.
         """
-        is_corrupt = F.col("is_corrupt")
-        is_good = ~is_corrupt & ~F.col("is_tombstone")
         extent = F.min("msg_offset"), F.max("msg_offset")
-        counts = map(F.count_if, (is_good, is_corrupt, "is_tombstone"))
+        counts = map(F.count_if, (_is_good(), "is_corrupt", "is_tombstone"))
         per_partition = opened.groupBy("msg_partition").agg(*extent, *counts)
         tallies = sorted(Tally(*row) for row in per_partition.collect())
-
         if any(tally.quarantined for tally in tallies):
-            corrupt = opened.where(is_corrupt).select(*RECORD_SCHEMA.names)
-            if batch:
-                self.quarantine.append(corrupt, batch)
-            else:
-                append_missing(self.quarantine, corrupt, POSITION)
+            self.quarantine.append(_corrupt_records(opened), batch)
         if tallies:
-            spec, moved = self.spec, None if batch else self._handover_after(tallies)
-            rows = log_rows(with_table_columns(opened.where(is_good), spec), spec)
-            self.table.append(fit_to_log(rows, self.table), batch, properties=moved)
+            self.table.append(fit_to_log(_good_rows(opened, self.spec), self.table), batch)
         return tallies
-
-    def _handover_after(self, tallies: list[Tally]) -> dict[str, str]:
-        offsets = self.handover | {tally.msg_partition: tally.last_offset + 1 for tally in tallies}
-        return {"handover": json.dumps(sorted(offsets.items()))}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,6 +13,7 @@ from rowtide.files import Folder
 from rowtide.model import POSITION, RECORD_SCHEMA, TableSpec
 from rowtide.operators.decode import (
     drop_tombstones,
+    flatten_changes,
     log_rows,
     open_envelopes,
     positioned_rows,
@@ -20,9 +23,9 @@ from rowtide.operators.decode import (
 from rowtide.operators.inference import infer_row_shape, infer_row_shapes
 from rowtide.operators.state import readable
 from rowtide.plans.change_log import ChangeLog, fit_to_log
-from rowtide.scratch import cached, materialize
-from rowtide.sources.tables import Table, append_missing, open_table
-from rowtide.sources.topics import Offsets, Topics
+from rowtide.scratch import materialize, staged
+from rowtide.sources.tables import Load, Table, append_missing, open_table
+from rowtide.sources.topics import Offsets, Topics, next_offsets
 
 
 def ingest_batch(
@@ -36,12 +39,13 @@ def ingest_batch(
     """Load a whole topic into a fresh log, in place of any earlier one.
 
     Without ``spec`` the key and value schemas are inferred from the topic, and ``keys`` and
-    ``columns`` can say which members to keep. If inference fails, the earlier log is untouched.
+    ``columns`` can say which members to keep. If the load fails, the earlier log is untouched.
     """
     log = ChangeLog(topics.spark, location)
-    with cached(open_envelopes(topics.read(topic), spec)) as opened:
-        log.create_or_replace(spec or infer_row_shape(opened, topic).describe(keys, columns))
-        log.load(opened)
+    with staged(open_envelopes(topics.read(topic), spec)) as opened:
+        log.create_or_replace(
+            spec or infer_row_shape(opened, topic).describe(keys, columns), opened
+        )
     return log
 
 
@@ -52,11 +56,31 @@ def backfill(topics: Topics, topic: str, log: ChangeLog, end: Offsets | None = N
     """
     if Folder(topics.spark, log.stream_folder).exists():
         raise ValueError(f"a stream already feeds {log.table.location}; restart it to catch up")
-    records = topics.read(topic, log.handover, end)
-    if end is not None:
-        records = records.where(F.col("msg_partition").isin(list(end)))
-    with cached(open_envelopes(records, log.spec)) as opened:
-        log.load(opened)
+    finish_backfill(topics, topic, log)
+    start = log.handover
+    reached = next_offsets(_between(topics, topic, start, end))
+    # The range is recorded before its rows, so that after a crash exactly this load is repeated.
+    log.table.set_properties({"backfill": json.dumps(sorted(reached.items()))})
+    finish_backfill(topics, topic, log)
+
+
+def finish_backfill(topics: Topics, topic: str, log: ChangeLog) -> None:
+    """Complete the backfill that a log has recorded, if any, and move its handover on."""
+    if not (end := dict(json.loads(log.table.properties.get("backfill", "[]")))):
+        return
+    with staged(open_envelopes(_between(topics, topic, log.handover, end), log.spec)) as opened:
+        log.load(opened, _load_named_after(log.stream_folder, end))
+    handover = json.dumps(sorted((log.handover | end).items()))
+    log.table.set_properties({"handover": handover, "backfill": "[]"})
+
+
+def _between(topics: Topics, topic: str, start: Offsets, end: Offsets | None) -> DataFrame:
+    records = topics.read(topic, start, end)
+    return records if end is None else records.where(F.col("msg_partition").isin(list(end)))
+
+
+def _load_named_after(*content: object) -> Load:
+    return Load(hashlib.sha256(repr(content).encode()).hexdigest()[:32])
 
 
 def ingest_evolving(records: DataFrame, spec: TableSpec, location: str) -> Table:
@@ -64,29 +88,37 @@ def ingest_evolving(records: DataFrame, spec: TableSpec, location: str) -> Table
 
     ``spec`` gives the key and the columns to start with. Each run adds a column for every new
     member that has a value, and widens a type rather than lose a value. Older rows read as null in
-    newer columns.
+    newer columns. Running it again on the same records adds nothing.
     """
     table = open_table(records.sparkSession, location)
     if table.exists():
         spec = TableSpec.of_log(table.schema, table.properties)
-    with cached(open_envelopes(drop_tombstones(records)).drop("msg_key", "msg_value")) as opened:
+    with staged(open_envelopes(drop_tombstones(records)).drop("msg_key", "msg_value")) as opened:
         for shape in infer_row_shapes(opened).values():
             spec = shape.extend(spec)
         changes = readable(positioned_rows(with_table_columns(opened, spec), spec), spec.keys)
-        table.append(changes, widen=True, properties=spec.log_properties)
+        positions = opened.agg(
+            F.count("*"), F.sum(F.xxhash64(*POSITION).cast("decimal(38)"))
+        ).first()
+        table.append(
+            changes, _load_named_after(*positions), widen=True, properties=spec.log_properties
+        )
     return table
 
 
 def replay_unusable(records: DataFrame, log: ChangeLog) -> DataFrame:
     """Recover changes from records that lack the envelope wrapper or a usable key.
 
-    Recovered changes enter the log under their original offset and time, and the other records
-    stay in quarantine. Nothing is stored twice. Returns the verdict on each record tried.
+    Recovered changes enter the log under their original offset and time, in place of the rows
+    without a key or an operation that a load made of them. The other records stay in quarantine.
+    Nothing is stored twice. Returns the verdict on each record tried.
     """
     spec, is_recovered = log.spec, F.col("is_recovered")
     verdicts = materialize(recover_changes(records, spec))
     recovered = fit_to_log(log_rows(verdicts.where(is_recovered), spec), log.table)
     append_missing(log.table, recovered, ["kafka_offset", "created_at", "op", *spec.keys])
+    repaired = verdicts.where(is_recovered).select(*RECORD_SCHEMA.names)
+    log.table.remove_matching(flatten_changes(repaired, spec).drop(*spec.values))
     hopeless = verdicts.where(~is_recovered).select(*RECORD_SCHEMA.names)
     append_missing(log.quarantine, hopeless, POSITION)
     return verdicts

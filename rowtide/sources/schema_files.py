@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
 from rowtide.files import Folder
+from rowtide.model import TableSpec
+from rowtide.operators.inference import TopicSchema
 
 _SUFFIX = ".schema.json"
 
@@ -28,3 +30,25 @@ def load_schemas(spark: SparkSession, location: str) -> dict[str, T.StructType]:
         for name in folder.names()
         if name.endswith(_SUFFIX)
     }
+
+
+def save_topic_schemas(
+    spark: SparkSession, schemas: Mapping[str, TopicSchema], location: str
+) -> None:
+    """Save each topic's schemas under the names ``<topic>.key`` and ``<topic>.value``."""
+    for topic, found in schemas.items():
+        save_schemas(spark, {f"{topic}.key": found.key, f"{topic}.value": found.value}, location)
+
+
+def saved_spec(
+    spark: SparkSession,
+    location: str,
+    topic: str,
+    keys: Sequence[str] | None = None,
+    columns: Sequence[str] | None = None,
+) -> TableSpec:
+    """A topic's table according to its saved schemas, for any job that takes a description."""
+    saved, names = load_schemas(spark, location), (f"{topic}.key", f"{topic}.value")
+    if not saved.keys() >= set(names):
+        raise FileNotFoundError(f"{location} holds no schemas of {topic}")
+    return TopicSchema(*map(saved.get, names)).shape(topic).describe(keys, columns)

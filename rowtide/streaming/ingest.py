@@ -9,13 +9,20 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.model import TableSpec
-from rowtide.operators.decode import open_envelopes, usable_changes
+from rowtide.model import RECORD_SCHEMA, TableSpec
+from rowtide.operators.decode import (
+    drop_tombstones,
+    open_envelopes,
+    parse_records,
+    positioned_rows,
+    usable_changes,
+)
 from rowtide.operators.inference import infer_row_shape
 from rowtide.plans.change_log import ChangeLog
+from rowtide.plans.ingest import finish_backfill
 from rowtide.scratch import cached
 from rowtide.sources.tables import Load, open_table
-from rowtide.sources.topics import EARLIEST, Start
+from rowtide.sources.topics import Start, pin_start
 from rowtide.streaming.progress import ProgressReport
 from rowtide.streaming.runner import Feed, Job, checkpoint_in
 
@@ -33,31 +40,52 @@ def ingest_stream(
     """Stream a topic into its change log.
 
     An absent log is created, from ``spec`` or else from the schemas inferred from the backlog, of
-    which ``keys`` and ``columns`` can pick the members to keep. An existing log keeps its columns.
+    which ``keys`` and ``columns`` can pick the members to keep. Inferring parses the backlog once
+    more, so describe a large topic, for example by its saved schemas. An existing log keeps its
+    columns; if it does not name its key, ``spec`` or ``keys`` must.
 
     The first run begins at ``start``: by default where batch loads of this log stopped, or else at
     the earliest record. Every later run continues from the saved progress.
     """
     log = ChangeLog(feed.topics.spark, location)
-    if not log.table.exists():
-        if spec is None:
-            backlog = open_envelopes(feed.topics.read(topic))
-            spec = infer_row_shape(backlog, topic).describe(keys, columns)
-        log.create_if_absent(spec)
+    if log.table.exists():
+        log.adopt(spec.keys if spec else keys)
+        finish_backfill(feed.topics, topic, log)
+    else:
+        backlog = open_envelopes(feed.topics.read(topic))
+        log.create_if_absent(spec or infer_row_shape(backlog, topic).describe(keys, columns))
+
+    checkpoint = log.stream_folder
+    first = pin_start(feed.topics, topic, checkpoint, log.handover if start is None else start)
 
     def apply(batch: DataFrame, load: Load) -> None:
         started_at, stopwatch = datetime.now(timezone.utc), time.monotonic()
         with cached(batch):
             tallies = log.load(batch, load)
         if report:
-            report.record(topic, load, tallies, started_at, time.monotonic() - stopwatch)
+            report.record(topic, first, load, tallies, started_at, time.monotonic() - stopwatch)
 
-    checkpoint = log.stream_folder
-    first = (log.handover if start is None else start) or EARLIEST
     opened = open_envelopes(feed.records(topic, checkpoint, first), log.spec)
     return Job(feed.run(opened, checkpoint, apply), log.read)
 
 
+def ingest_positioned(feed: Feed, topic: str, spec: TableSpec, location: str) -> Job:
+    """Stream a described topic into a log whose rows keep their partition, offset and ``lsn``.
+
+    Nothing is inferred, and members that ``spec`` lacks are not loaded.
+    """
+    log, checkpoint = ChangeLog(feed.topics.spark, location), checkpoint_in(location)
+    parsed = parse_records(drop_tombstones(feed.records(topic, checkpoint)), spec)
+    log.table.create_if_absent(positioned_rows(parsed, spec).schema, spec.log_properties)
+
+    def apply(batch: DataFrame, load: Load) -> None:
+        with cached(batch):
+            log.quarantine.append(batch.where("is_corrupt").select(*RECORD_SCHEMA.names), load)
+            log.table.append(positioned_rows(batch.where("NOT is_corrupt"), spec), load)
+
+    return Job(feed.run(parsed, checkpoint, apply), log.read)
+
+
 def append_stream(feed: Feed, rows: DataFrame, location: str, aggregated: bool = False) -> Job:
     """Append the rows of any stream to a table, which is created if it is absent."""
     table = open_table(rows.sparkSession, location)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -13,7 +14,7 @@ from rowtide.model import LONG, TEXT, TIMESTAMP, struct_of
 from rowtide.plans.change_log import Tally
 from rowtide.scratch import local_rows
 from rowtide.sources.tables import Load, open_table
-from rowtide.sources.topics import Topics
+from rowtide.sources.topics import Offsets, Topics
 
 _SCHEMA = struct_of(
     batch_id=LONG,
@@ -34,7 +35,8 @@ _SCHEMA = struct_of(
 class ProgressReport:
     """One row per batch and partition that has records in the batch or waiting.
 
-    ``backlog_records`` counts the records beyond all offsets loaded so far. ``started_at`` and
+    ``backlog_records`` is the number of records that still wait. They are counted once, each batch
+    is subtracted, and only when that is used up are the newer ones counted. ``started_at`` and
     ``duration_ms`` are those of the whole batch.
     """
 
@@ -42,6 +44,7 @@ class ProgressReport:
         self._topics = topics
         self._table = open_table(topics.spark, location)
         self._reached: dict[str, dict[int, int]] = {}
+        self._waiting: dict[str, Counter[int]] = defaultdict(Counter)
         self._table.create_if_absent(_SCHEMA, {"description": "progress of a streaming load"})
         ends = self.read().groupBy("topic", "msg_partition").agg(F.max("last_offset").alias("last"))
         for topic, partition, last in ends.dropna().collect():
@@ -51,19 +54,28 @@ class ProgressReport:
         return self._table.read()
 
     def record(
-        self, topic: str, load: Load, tallies: Sequence[Tally], started_at: datetime, seconds: float
+        self,
+        topic: str,
+        start: Offsets,
+        load: Load,
+        tallies: Sequence[Tally],
+        started_at: datetime,
+        seconds: float,
     ) -> None:
-        """Add the rows of one batch; those of a replayed batch are not added again."""
-        reached = self._reached.setdefault(topic, {})
+        """Add the rows of one batch of a stream that began at ``start``; a replay adds none."""
+        reached = self._reached[topic] = {**start, **self._reached.get(topic, {})}
         loaded = {tally.msg_partition: tally for tally in tallies}
+        read = Counter({partition: tally.records for partition, tally in loaded.items()})
         for partition, tally in loaded.items():
             reached[partition] = max(reached.get(partition, 0), tally.last_offset + 1)
-        backlog = dict(self._topics.read(topic, reached).groupBy("msg_partition").count().collect())
+        if not (waiting := self._waiting[topic] - read):
+            beyond = self._topics.read(topic, reached).groupBy("msg_partition").count()
+            waiting = Counter(dict(beyond.collect()))
+        self._waiting[topic] = waiting
 
         rows = []
-        for partition in sorted({*loaded, *backlog}):
+        for partition in sorted({*loaded, *waiting}):
             tally = loaded.get(partition, Tally(partition, None, None, 0, 0, 0))
-            read = tally.log_rows + tally.quarantined + tally.tombstones
-            counts = read, backlog.get(partition, 0)
+            counts = read[partition], waiting[partition]
             rows.append((load.number, topic, *tally, *counts, started_at, int(seconds * 1000)))
         self._table.append(local_rows(self._topics.spark, rows, _SCHEMA).coalesce(1), load)

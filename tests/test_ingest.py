@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from rowtide.model import LONG, TEXT, struct_of
 from rowtide.operators.inference import NoSchemaError
 from rowtide.operators.state import current_state
 from rowtide.plans.change_log import ChangeLog
@@ -11,12 +12,14 @@ from rowtide.plans.ingest import backfill, ingest_batch, ingest_evolving, replay
 from rowtide.plans.maintenance import rewrite_log
 from rowtide.shop.dataset import CUSTOMERS
 from rowtide.shop.dataset import CUSTOMERS_TOPIC as TOPIC
+from rowtide.sources.tables import ParquetTable, open_table
 from rowtide.streaming.fanout import TopicLogs
 from rowtide.streaming.ingest import ingest_stream
 from rowtide.streaming.progress import ProgressReport
 from rowtide.streaming.runner import Feed
-from tests.builders import at, change, record
-from tests.compare import assert_same_rows
+from tests.builders import at, change, log_of, record
+from tests.compare import assert_plain_read_agrees, assert_same_rows
+from tests.unruly_shop import ODD_KEYS_AND_ROWS
 
 # A value cut off on purpose, made up for the tests.
 CUT_OFF = '{"payload":{"op":"u","after":{"email":"cut'
@@ -33,6 +36,7 @@ def test_every_record_is_a_log_row_a_quarantined_record_or_a_tombstone(inbox, lo
         log = ingest_batch(inbox, TOPIC, location, columns=CUSTOMERS.values)
         assert offsets(log.read()) == [1, 3]
         assert_same_rows(log.quarantine.read(), [corrupt])
+        assert_plain_read_agrees(inbox.spark, location)
     assert log.table.schema == CUSTOMERS.log_schema
     assert log.table.properties["description"] == "table with customers data"
     assert_same_rows(current_state(log.read(), ["id"]).select("email"), [("good",)])
@@ -63,9 +67,9 @@ def test_inference_without_readable_changes_fails_before_touching_the_log(
 
 
 def test_a_topic_of_deletes_gives_an_empty_state(inbox, location):
-    inbox.deliver(change("d", 1, 1))
+    inbox.deliver(record({"id": 1}, {"op": "d", "before": {"id": 1, "email": None}}, 1))
     log = ingest_batch(inbox, TOPIC, location).read()
-    assert offsets(log) == [1] and current_state(log, ["id"]).isEmpty()
+    assert offsets(log) == [1] and current_state(log, ["id"]).isEmpty() and "email" in log.columns
 
 
 @pytest.mark.parametrize(
@@ -133,7 +137,8 @@ def test_an_evolving_log_gains_columns_and_wider_types_without_losing_values(inb
     inbox.deliver(change("c", 2, 2, "b", score=0.5, promo={"code": "x", "new": True}, tags=["t"]))
     ingest_evolving(inbox.read(TOPIC, {0: 2}), CUSTOMERS, location)
     inbox.deliver(change("c", 3, 3, "c", Email="C"))
-    table = ingest_evolving(inbox.read(TOPIC, {0: 3}), CUSTOMERS, location)
+    for _ in range(2):
+        table = ingest_evolving(inbox.read(TOPIC, {0: 3}), CUSTOMERS, location)
     assert_same_rows(
         table.read().select("email", "score", "promo", "tags", "Email_"),
         [
@@ -153,6 +158,7 @@ def test_replay_recovers_what_it_can_and_stores_nothing_twice(inbox, location):
     for _ in range(2):
         replay_unusable(inbox.read(TOPIC), log)
         assert offsets(log.read().dropna(subset=["id", "op"])) == [1, 2, 3]
+        assert offsets(log.read()) == [1, 2, 3, 4]
         assert_same_rows(log.quarantine.read(), hopeless)
     live = current_state(log.read(), ["id"]).dropna(subset="id")
     assert_same_rows(live.select("id", "email", "created_at"), [(2, "bare", at(2))])
@@ -171,3 +177,83 @@ def test_fanout_picks_up_new_topics_and_keys_that_were_unreadable_at_first(spark
     assert logs.names() == ["bins", "customers", "new"]
     assert_same_rows(logs.table("new").read().select("no", "code", "size"), [(1, "a", 1)])
     assert_same_rows(logs.table("bins").read().select("code", "code_"), [("a", None), ("a", "b")])
+
+
+@pytest.mark.parametrize("key, after", [*ODD_KEYS_AND_ROWS, ({"id": "x"}, {})])
+@pytest.mark.parametrize("odd_one_first", [False, True])
+def test_one_odd_record_spoils_no_other(spark, inbox, tmp_path, key, after, odd_one_first):
+    good = [change("c", 1, 1, "a", phone="1"), change("c", 2, 2, "b", phone="2")]
+    odd = record(json.dumps({"payload": key}), {"op": "c", "after": after}, 3)
+    odd_id = 3 if isinstance(key, dict) and key["id"] == 3 else None
+    expected = [(1, "a", "1"), (2, "b", "2"), (odd_id, None, None)]
+    for delivery in [[odd], good] if odd_one_first else [[*good, odd]]:
+        inbox.deliver(*delivery)
+
+    logs = TopicLogs(spark, "shop.inventory.", str(tmp_path / "all"))
+    logs.follow(Feed(inbox, batch_limit=1)).awaitTermination()
+    together = logs.read_together(struct_of(id=LONG), struct_of(email=TEXT, phone=TEXT))
+    assert_same_rows(together.select("id", "email", "phone"), expected)
+    if not odd_one_first:
+        log = ingest_batch(inbox, TOPIC, str(tmp_path / "log"))
+        assert log.spec.keys == ("id",)
+        assert_same_rows(log.read().select("id", "email", "phone"), expected)
+        grown = ingest_evolving(inbox.read(TOPIC), CUSTOMERS, str(tmp_path / "grown")).read()
+        assert_same_rows(grown.select("id", "email", "phone"), expected[: 3 if odd_id else 2])
+
+
+def test_a_failed_reload_keeps_the_old_rows(inbox, location, monkeypatch):
+    inbox.deliver(change("c", 1, 1))
+    log = ingest_batch(inbox, TOPIC, location, CUSTOMERS)
+    inbox.deliver(change("c", 2, 2))
+    monkeypatch.setattr(ParquetTable, "_publish", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        ingest_batch(inbox, TOPIC, location, CUSTOMERS)
+    assert offsets(log.read()) == [1] and log.handover == {0: 2}
+
+
+def test_a_backfill_that_crashed_after_its_rows_is_neither_repeated_nor_stretched(
+    inbox, location, crash_after_writes
+):
+    inbox.deliver(change("c", 1, 1))
+    log = ingest_batch(inbox, TOPIC, location, CUSTOMERS)
+    inbox.deliver(change("c", 2, 2))
+    crash_after_writes(1)
+    with pytest.raises(RuntimeError, match="simulated crash"):
+        backfill(inbox, TOPIC, log)
+    inbox.deliver(change("c", 3, 3))
+    assert offsets(ingest_stream(Feed(inbox), TOPIC, location).result()) == [1, 2, 3]
+    assert_plain_read_agrees(inbox.spark, location)
+
+
+def test_a_log_with_only_a_description_is_continued_under_a_given_key(spark, inbox, location):
+    table = open_table(spark, location)
+    table.append(log_of(spark, ("c", 1, 0, "old")), properties={"description": "theirs"})
+    inbox.deliver(change("c", 2, 5, "new"))
+    with pytest.raises(ValueError, match="does not name its key"):
+        ingest_stream(Feed(inbox), TOPIC, location)
+    for spec in (CUSTOMERS, None):
+        log = ingest_stream(Feed(inbox), TOPIC, location, spec).result()
+        assert_same_rows(log.select("id", "email"), [(1, "old"), (2, "new")])
+    assert table.properties["description"] == "theirs"
+
+
+@pytest.mark.parametrize("start", [{0: 3, 1: 9}, "latest", None])
+def test_records_before_the_start_are_no_backlog(inbox, location, tmp_path, start):
+    inbox.deliver(change("c", 1, 1), change("c", 2, 2, partition=1))
+    if start is None:
+        ingest_batch(inbox, TOPIC, location, CUSTOMERS)
+    report = ProgressReport(inbox, str(tmp_path / "progress"))
+    ingest_stream(Feed(inbox), TOPIC, location, CUSTOMERS, start=start, report=report).result()
+    inbox.deliver(change("c", 3, 3))
+    ingest_stream(Feed(inbox), TOPIC, location, report=report).result()
+    assert_same_rows(report.read().select("record_count", "backlog_records"), [(1, 0)])
+
+
+def test_a_backlog_is_not_counted_again_for_every_batch(inbox, location, tmp_path, monkeypatch):
+    for offset in range(4):
+        inbox.deliver(change("c", 1, offset))
+    report, read, counts = ProgressReport(inbox, str(tmp_path / "progress")), inbox.read, []
+    monkeypatch.setattr(inbox, "read", lambda *range_: counts.extend(range_[1:]) or read(*range_))
+    ingest_stream(Feed(inbox, batch_limit=1), TOPIC, location, CUSTOMERS, report=report).result()
+    assert_same_rows(report.read().select("backlog_records"), [(3,), (2,), (1,), (0,)])
+    assert len(counts) == 2
