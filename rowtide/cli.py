@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from rowtide.model import TableSpec
-from rowtide.operators import decode, state
+from rowtide.operators import decode, state, transactions
 from rowtide.operators.inference import infer_topic_schemas
 from rowtide.plans import capture, ingest, maintenance, snapshots
 from rowtide.plans.change_log import ChangeLog
@@ -26,14 +26,15 @@ from rowtide.session import build_session
 from rowtide.shop import catalog
 from rowtide.sources.keyed import KeyedTable
 from rowtide.sources.relational import read_source_table
-from rowtide.sources.schema_files import save_schemas
+from rowtide.sources.schema_files import save_topic_schemas, saved_spec
 from rowtide.sources.tables import open_table, read_table
-from rowtide.sources.topics import EARLIEST, LATEST, Start, open_topics
+from rowtide.sources.topics import EARLIEST, LATEST, Start, open_topics, starting_with
 from rowtide.streaming import ingest as streaming
 from rowtide.streaming import views
 from rowtide.streaming.fanout import TopicLogs
 from rowtide.streaming.progress import ProgressReport
 from rowtide.streaming.runner import Feed
+from rowtide.streaming.transactions import pass_whole_transactions
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], None]
@@ -56,7 +57,9 @@ _SETTINGS = {"type": _setting, "action": "append", "default": [], "metavar": "KE
 _OPTIONS = {
     "source": {"help": "where the topics are"},
     "target": {"help": "where the topics to write are"},
-    "partitions": {"type": int, "default": 3, "help": "partitions per topic (default 3)"},
+    "partitions": {
+        "type": int, "default": 3, "help": "partitions per topic in a folder (default 3)"
+    },
     "topic": {"help": "the topic's name"},
     "prefix": {"help": "how the topic names begin"},
     "log": {"help": "location of the change log"},
@@ -71,6 +74,8 @@ _OPTIONS = {
     "changes": {"help": "location of captured change events"},
     "schemas": {"nargs": "+", "help": "the source schemas to publish"},
     "row": {"help": "the table's columns, such as 'id BIGINT, email VARCHAR(255)'"},
+    "saved-schemas": {"help": "the output of infer-schemas, to parse under instead of inferring"},
+    "markers": {"help": "the topic of transaction markers"},
     "keys": {"nargs": "+", "help": "the primary key's columns"},
     "columns": {"nargs": "+", "help": "the columns to keep, update or erase (default all)"},
     "start": {"type": _start, "help": 'earliest, latest or offsets such as {"0": 42}'},
@@ -105,19 +110,23 @@ def _declared_spec(args: Arguments, name: str) -> TableSpec | None:
     return TableSpec.of_source(name, T.StructType.fromDDL(args.row), args.keys)
 
 
+def _topic_spec(spark: SparkSession, args: Arguments) -> TableSpec | None:
+    if args.saved_schemas:
+        return saved_spec(spark, args.saved_schemas, args.topic, args.keys, args.columns)
+    return _declared_spec(args, args.topic)
+
+
 def _stored_log(spark: SparkSession, args: Arguments) -> tuple[DataFrame, TableSpec]:
     """A log's rows and description. Plain Parquet files don't say what their key is."""
     table, rows = open_table(spark, args.log), read_table(spark, args.log)
     properties = table.properties if table.exists() else {}
-    if args.keys:
-        properties = properties | {"keys": " ".join(args.keys)}
-    if "keys" not in properties:
+    if not args.keys and "keys" not in properties:
         raise ValueError(f"the log at {args.log} does not name its key; pass --keys")
-    return rows, TableSpec.of_log(rows.schema, properties)
+    return rows, TableSpec.of_log(rows.schema, properties, args.keys)
 
 
 def _feed(spark: SparkSession, args: Arguments) -> Feed:
-    return Feed(open_topics(spark, args.source, args.partitions), args.interval, args.batch_limit)
+    return Feed(open_topics(spark, args.source), args.interval, args.batch_limit)
 
 
 def _deliver(rows: DataFrame, args: Arguments) -> None:
@@ -165,8 +174,7 @@ def publish(spark: SparkSession, args: Arguments) -> None:
 def infer_schemas(spark: SparkSession, args: Arguments) -> None:
     """Save the key and value schema of each topic as JSON files."""
     inferred = infer_topic_schemas(open_topics(spark, args.source).read(args.topic))
-    for topic, found in inferred.items():
-        save_schemas(spark, {f"{topic}.key": found.key, f"{topic}.value": found.value}, args.output)
+    save_topic_schemas(spark, inferred, args.output)
 
 
 @_command("source output", "topic")
@@ -177,24 +185,24 @@ def split_corrupt(spark: SparkSession, args: Arguments) -> None:
         open_table(spark, f"{args.output}/{name}").overwrite(rows)
 
 
-@_command("source topic log", "row keys columns")
+@_command("source topic log", "saved-schemas row keys columns")
 def ingest_batch(spark: SparkSession, args: Arguments) -> None:
     """Load a whole topic into a fresh change log."""
-    topics, spec = open_topics(spark, args.source), _declared_spec(args, args.topic)
+    topics, spec = open_topics(spark, args.source), _topic_spec(spark, args)
     ingest.ingest_batch(topics, args.topic, args.log, spec, args.keys, args.columns)
 
 
-@_command("source topic log", "end partitions")
+@_command("source topic log", "end")
 def backfill(spark: SparkSession, args: Arguments) -> None:
     """Extend a change log by the records since its last batch load."""
-    topics = open_topics(spark, args.source, args.partitions)
+    topics = open_topics(spark, args.source)
     ingest.backfill(topics, args.topic, ChangeLog(spark, args.log), args.end)
 
 
-@_command("source topic log", "row keys columns start interval batch-limit progress partitions")
+@_command("source topic log", "saved-schemas row keys columns start interval batch-limit progress")
 def ingest_stream(spark: SparkSession, args: Arguments) -> None:
     """Stream a topic into its change log, continuing from saved progress."""
-    feed, spec = _feed(spark, args), _declared_spec(args, args.topic)
+    feed, spec = _feed(spark, args), _topic_spec(spark, args)
     report = ProgressReport(feed.topics, args.progress) if args.progress else None
     job = streaming.ingest_stream(
         feed, args.topic, args.log, spec, args.keys, args.columns, args.start, report
@@ -202,7 +210,7 @@ def ingest_stream(spark: SparkSession, args: Arguments) -> None:
     job.query.awaitTermination()
 
 
-@_command("source prefix output", "interval batch-limit partitions")
+@_command("source prefix output", "interval batch-limit")
 def ingest_all(spark: SparkSession, args: Arguments) -> None:
     """Stream all topics with a prefix, each into a log table of its own."""
     TopicLogs(spark, args.prefix, args.output).follow(_feed(spark, args)).awaitTermination()
@@ -225,7 +233,7 @@ def current_state(spark: SparkSession, args: Arguments) -> None:
         _deliver(state.current_state(log, spec.keys), args)
 
 
-@_command("source topic row keys view", "interval batch-limit partitions")
+@_command("source topic row keys view", "interval batch-limit")
 def maintain_state(spark: SparkSession, args: Arguments) -> None:
     """Keep a table of the live rows up to date from a topic."""
     spec = _declared_spec(args, args.topic)
@@ -238,6 +246,29 @@ def read_view(spark: SparkSession, args: Arguments) -> None:
     _deliver(KeyedTable.open(spark, args.view).read(), args)
 
 
+@_command("view")
+def compact_view(spark: SparkSession, args: Arguments) -> None:
+    """Drop the outdated rows of a table that a stream keeps current, with the stream stopped."""
+    KeyedTable.open(spark, args.view).compact()
+
+
+@_command("source prefix markers row keys output")
+def consistent_state(spark: SparkSession, args: Arguments) -> None:
+    """Store all tables with a topic prefix as of the last commit up to which nothing is missing."""
+    topics, spec = open_topics(spark, args.source), _declared_spec(args, args.prefix)
+    changes = transactions.table_changes(topics.read(starting_with(args.prefix)), args.prefix, spec)
+    markers = transactions.transaction_markers(topics.read(args.markers))
+    snapshots.store_consistent_state(changes, markers, spec, args.output)
+
+
+@_command("source prefix markers row keys output", "interval batch-limit")
+def whole_transactions(spark: SparkSession, args: Arguments) -> None:
+    """Stream changes into a table, holding each back until its whole transaction has arrived."""
+    feed, spec = _feed(spark, args), _declared_spec(args, args.prefix)
+    job = pass_whole_transactions(feed, args.prefix, args.markers, spec, args.output)
+    job.query.awaitTermination()
+
+
 @_command("log output", "keys")
 def history(spark: SparkSession, args: Arguments) -> None:
     """Store every version of every row with the time for which it held."""

@@ -34,6 +34,20 @@ def first_violation(spec: TableSpec, columns: Sequence[str]) -> Column:
     return F.coalesce(*broken, F.lit(None).cast("string"))
 
 
+def _findings(rules: Sequence[tuple[str, str, Column]]) -> Column:
+    """A row of ``column_name`` and ``violation`` for each rule that is broken."""
+    findings = [
+        F.when(broken, F.struct(F.lit(name).alias("column_name"), F.lit(rule).alias("violation")))
+        for name, rule, broken in [*rules, ("", "", F.lit(False))]
+    ]
+    return F.inline(F.array_compact(F.array(*findings)))
+
+
+def row_violations(rows: DataFrame, spec: TableSpec, columns: Sequence[str]) -> DataFrame:
+    """The key, ``column_name`` and ``violation`` of each not-null or length rule that is broken."""
+    return rows.select(*spec.keys, _findings(_row_rules(spec, columns)))
+
+
 def mark_existing(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``_exists``, whether the table has the row's key. Both have one row per key."""
     stored = table.select(*keys, F.lit(True).alias("_exists"))
@@ -52,9 +66,4 @@ def constraint_violations(table: DataFrame, rows: DataFrame, spec: TableSpec) ->
     key_name = ",".join(spec.keys)
     rules = _row_rules(spec, spec.columns)
     rules += [(key_name, KEY_EXISTS, exists), (key_name, KEY_REPEATED, repeated)]
-    findings = [
-        F.when(broken, F.struct(F.lit(name).alias("column_name"), F.lit(rule).alias("violation")))
-        for name, rule, broken in rules
-    ]
-    checked = lookup_join(rows, clashes, spec.keys)
-    return checked.select(*rows.columns, F.inline(F.array(*findings))).dropna(subset="violation")
+    return lookup_join(rows, clashes, spec.keys).select(*rows.columns, _findings(rules))

@@ -9,7 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.model import DELETE, INSERT, SNAPSHOT, UPDATE, TableSpec
-from rowtide.operators.constraints import KEY_EXISTS, KEY_REPEATED, first_violation, mark_existing
+from rowtide.operators.constraints import (
+    KEY_EXISTS,
+    KEY_REPEATED,
+    first_violation,
+    mark_existing,
+    row_violations,
+)
 from rowtide.operators.skew import lookup_join
 from rowtide.operators.timeline import Timeline, rows_before
 
@@ -39,8 +45,8 @@ class Mutation:
 
 
 @dataclass(frozen=True)
-class Insertion(Mutation):
-    """The effect of an insert. ``refused`` has the rows that were not taken, with a ``reason``."""
+class CheckedMutation(Mutation):
+    """The effect under the table's constraints. ``refused`` has what broke one, and why."""
 
     refused: DataFrame
 
@@ -55,7 +61,7 @@ def snapshot_changes(table: DataFrame, spec: TableSpec) -> DataFrame:
     return Mutation(spec, _unchanged(table, spec, SNAPSHOT)).changes
 
 
-def insert_rows(table: DataFrame, rows: DataFrame, spec: TableSpec, order: str) -> Insertion:
+def insert_rows(table: DataFrame, rows: DataFrame, spec: TableSpec, order: str) -> CheckedMutation:
     """Insert a batch. Rows that break a constraint are refused, and no stored row is overwritten.
 
     Of several valid rows with one key, the first by the unique column ``order`` is taken.
@@ -72,7 +78,7 @@ def insert_rows(table: DataFrame, rows: DataFrame, spec: TableSpec, order: str)
     refused = lookup_join(judged, verdicts, spec.keys).select(*rows.columns, reason)
 
     afterwards = _unchanged(table, spec, None).unionByName(_unchanged(accepted, spec, INSERT))
-    return Insertion(spec, afterwards, refused.dropna(subset="reason"))
+    return CheckedMutation(spec, afterwards, refused.dropna(subset="reason"))
 
 
 def _touch(
@@ -95,13 +101,26 @@ def update_rows(
 ) -> Mutation:
     """``UPDATE ... SET ... WHERE``. Assignments see the old row; a null condition is no match.
 
-    Assigned values are not checked against the constraints; ``first_violation`` does that.
+    Assigned values are not checked against the constraints; ``checked_update`` does that.
     """
     if forbidden := [name for name in assignments if name not in spec.values]:
         raise ValueError(f"only columns outside the key can be assigned, not {forbidden}")
     return _touch(table, spec, condition, UPDATE, assignments)
 
 
+def checked_update(
+    table: DataFrame, spec: TableSpec, condition: Column, assignments: Mapping[str, Column]
+) -> CheckedMutation:
+    """An update as a database runs it: one value that breaks a constraint refuses all of it.
+
+    ``refused`` has the key and the ``column_name`` of every such value.
+    """
+    update = update_rows(table, spec, condition, assignments)
+    refused = row_violations(update.rows.dropna(subset="op"), spec, list(assignments))
+    rows = update.rows if refused.isEmpty() else _unchanged(table, spec, None)
+    return CheckedMutation(spec, rows, refused.withColumnRenamed("violation", "reason"))
+
+
 def delete_rows(table: DataFrame, spec: TableSpec, condition: Column) -> Mutation:
     """``DELETE ... WHERE``. A row for which the condition is null stays."""
     return _touch(table, spec, condition, DELETE, dict.fromkeys(spec.values, F.lit(None)))

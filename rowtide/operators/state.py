@@ -40,8 +40,10 @@ def readable(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     return log.where(all_present([*keys, "op"]))
 
 
-def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's greatest row by ``order``, nulls least.
+def newest(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column
+) -> DataFrame:
+    """Each key's greatest row by ``order``, nulls least, and any ``totals`` over its rows.
 
     Every task reduces its rows to one per key before the shuffle, so a hot key costs nothing extra.
     """
@@ -50,8 +52,10 @@ def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     rest = [name for name in rows.columns if name not in {*keys, *order}]
     place = F.struct(*order)
     winner = F.max_by(F.struct(*order, *rest), place) if rest else F.max(place)
-    winners = rows.groupBy(*keys).agg(winner.alias("_newest"))
-    return winners.select(*(name if name in keys else f"_newest.{name}" for name in rows.columns))
+    named_totals = (total.alias(name) for name, total in totals.items())
+    winners = rows.groupBy(*keys).agg(winner.alias("_newest"), *named_totals)
+    columns = (name if name in keys else f"_newest.{name}" for name in rows.columns)
+    return winners.select(*columns, *totals)
 
 
 def latest_per_key(
@@ -73,6 +77,11 @@ def current_state(
     return exclude_deletes(latest_per_key(log, keys, order))
 
 
+def counted_state(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The live rows, each with ``log_rows``: how many rows the log has for its key."""
+    return exclude_deletes(newest(log, keys, log_order(log, keys), log_rows=F.count("*")))
+
+
 def state_as_of(log: DataFrame, keys: Sequence[str], moment: datetime) -> DataFrame:
     """The rows that were live at a moment, counting changes made at that very moment."""
     known = log.where(all_present(keys) & (F.col("created_at") <= instant(moment)))

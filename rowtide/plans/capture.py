@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime, timezone
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowtide.functions.envelopes import key_document
 from rowtide.functions.times import instant
-from rowtide.model import TableSpec
+from rowtide.model import SNAPSHOT, TableSpec
 from rowtide.operators import statements
 from rowtide.operators.constraints import first_violation
 from rowtide.operators.encode import as_captured, message_value, route_topics, with_tombstones
-from rowtide.operators.mutations import assign_serial_keys, snapshot_changes
+from rowtide.operators.mutations import assign_serial_keys, checked_update, snapshot_changes
 from rowtide.operators.state import current_state
 from rowtide.plans.ingest import ingest_batch
-from rowtide.scratch import materialize
+from rowtide.scratch import staged
 from rowtide.sources.tables import Table, append_missing, open_table
 from rowtide.sources.topics import Messages, Topics
 
@@ -34,6 +35,10 @@ class AppliedScript(NamedTuple):
     changes: Table
     refused: Table
 
+    @classmethod
+    def at(cls, spark: SparkSession, location: str) -> AppliedScript:
+        return cls(*(open_table(spark, f"{location}/{name}") for name in cls._fields))
+
 
 def load_with_serial_keys(
     rows: DataFrame, spec: TableSpec, order: str, location: str
@@ -62,13 +67,35 @@ def apply_script(
     table: DataFrame, script: DataFrame, spec: TableSpec, updated: Sequence[str], location: str
 ) -> AppliedScript:
     """Run a script of statements, and store the new table, its change events and the refusals."""
-    outcomes = materialize(statements.run_script(table, script, spec, updated))
-    changes = statements.script_changes(outcomes, spec)
-    spark, names = table.sparkSession, AppliedScript._fields
-    applied = AppliedScript(*(open_table(spark, f"{location}/{name}") for name in names))
-    applied.refused.overwrite(statements.refused_statements(outcomes))
-    applied.changes.overwrite(changes)
-    applied.table.overwrite(statements.apply_changes(table, changes, spec, "statement_no"))
+    applied = AppliedScript.at(table.sparkSession, location)
+    with staged(statements.run_script(table, script, spec, updated)) as outcomes:
+        changes = statements.script_changes(outcomes, spec)
+        applied.refused.overwrite(statements.refused_statements(outcomes))
+        applied.changes.overwrite(changes)
+        applied.table.overwrite(statements.apply_changes(table, changes, spec, "statement_no"))
+    return applied
+
+
+def apply_updates(
+    table: DataFrame,
+    spec: TableSpec,
+    updates: Sequence[tuple[Column, Mapping[str, Column]]],
+    location: str,
+) -> AppliedScript:
+    """Run one or more set-based updates, each a condition and assignments, on all rows or none.
+
+    Stores the new table, and the events and refusals with their ``statement_no``, from 1.
+    """
+    changes, refusals = [], []
+    for number, (condition, assignments) in enumerate(updates, start=1):
+        update = checked_update(table, spec, condition, assignments)
+        changes.append(update.changes.withColumn("statement_no", F.lit(number)))
+        refusals.append(update.refused.withColumn("statement_no", F.lit(number)))
+        table = update.table
+    applied = AppliedScript.at(table.sparkSession, location)
+    applied.refused.overwrite(reduce(DataFrame.union, refusals))
+    applied.changes.overwrite(reduce(DataFrame.union, changes))
+    applied.table.overwrite(table)
     return applied
 
 
@@ -82,6 +109,7 @@ def publish_changes(
         value=message_value(spec, database=prefix),
         timestamp=F.col("commit_ts"),
         order=["change_seq", *spec.keys, "is_tombstone"],
+        is_opening=F.col("op").eqNullSafe(SNAPSHOT) & F.col("change_seq").isNull(),
     )
     topics.publish(messages)
 

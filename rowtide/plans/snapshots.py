@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from rowtide.model import DELETE, RECORD_ORDER, TableSpec
 from rowtide.operators.history import version_history
 from rowtide.operators.state import latest_per_key, log_weeks, newest, readable, weekly_states
+from rowtide.operators.transactions import ConsistentState, consistent_state
 from rowtide.scratch import materialize
 from rowtide.sources.keyed import DELETED, KeyedTable
 from rowtide.sources.tables import Table, open_table
@@ -60,3 +62,21 @@ def store_version_history(log: DataFrame, spec: TableSpec, location: str) -> Tab
     table = open_table(log.sparkSession, location)
     table.overwrite(version_history(log, spec))
     return table
+
+
+def store_consistent_state(
+    changes: DataFrame, markers: DataFrame, spec: TableSpec, location: str
+) -> ConsistentState:
+    """Store each source table as ``state-<name>``, all as of one commit, their ``as_of_lsn``.
+
+    The transactions that are not whole go to the table ``incomplete``.
+    """
+    spark, changes = changes.sparkSession, materialize(changes)
+    state = consistent_state(changes, materialize(markers), spec.keys)
+    properties = {"as_of_lsn": "" if state.as_of_lsn is None else str(state.as_of_lsn)}
+    for (name,) in changes.select("table_name").distinct().collect():
+        rows = state.rows.where(F.col("table_name") == name).select(*spec.columns)
+        table = open_table(spark, f"{location}/state-{quote(name, safe='')}")
+        table.overwrite(rows, properties=properties)
+    open_table(spark, f"{location}/incomplete").overwrite(state.incomplete, properties=properties)
+    return state

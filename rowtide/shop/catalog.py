@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.shop import (
     insights,
+    listings,
     live,
     loading,
     messages,
@@ -19,12 +20,14 @@ from rowtide.shop import (
     upkeep,
 )
 
+_MODULES = (insights, listings, live, loading, messages, records, replica, schemas, source, upkeep)
+
 
 def queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every public function of the query modules."""
     return {
         name: function
-        for module in (insights, live, loading, messages, records, replica, schemas, source, upkeep)
+        for module in _MODULES
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

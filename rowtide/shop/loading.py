@@ -11,12 +11,22 @@ from rowtide.functions.schemas import member_columns
 from rowtide.functions.times import instant
 from rowtide.model import LONG, TEXT, struct_of
 from rowtide.operators.decode import decode_records, flatten_changes
+from rowtide.operators.inference import infer_topic_schemas
 from rowtide.operators.state import current_state
 from rowtide.plans import ingest
 from rowtide.plans.change_log import ChangeLog
 from rowtide.scratch import new_location
 from rowtide.shop import dataset
-from rowtide.shop.dataset import CUSTOMERS, CUSTOMERS_TOPIC, feed, records, topics
+from rowtide.shop.dataset import (
+    CUSTOMERS,
+    CUSTOMERS_TOPIC,
+    ORDER_LINES,
+    ORDER_LINES_TOPIC,
+    feed,
+    records,
+    topics,
+)
+from rowtide.sources.schema_files import save_topic_schemas, saved_spec
 from rowtide.streaming import ingest as streaming
 from rowtide.streaming.fanout import TopicLogs
 from rowtide.streaming.runner import checkpoint_in
@@ -25,6 +35,7 @@ from rowtide.streaming.runner import checkpoint_in
 LOGGED_MEMBERS = {"keys": CUSTOMERS.keys, "columns": CUSTOMERS.values}
 
 _LOADER = "loader"
+_SCHEMAS_SAVED_AT = datetime(2024, 3, 10)
 _SECOND_LOAD_FROM = datetime(2024, 3, 15)
 
 
@@ -65,6 +76,19 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return streaming.ingest_stream(source, CUSTOMERS_TOPIC, location, **LOGGED_MEMBERS).result()
 
 
+def ingest_saved_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the schemas of the early order lines, then stream the whole topic under just those."""
+    saved, location = new_location(spark, "schemas"), new_location(spark, "log")
+    lines = records(spark, data_dir, ORDER_LINES_TOPIC)
+    early = lines.where(F.col("msg_timestamp") < instant(_SCHEMAS_SAVED_AT))
+    save_topic_schemas(spark, infer_topic_schemas(early), saved)
+
+    spec = saved_spec(spark, saved, ORDER_LINES_TOPIC)
+    job = streaming.ingest_positioned(feed(spark, data_dir), ORDER_LINES_TOPIC, spec, location)
+    members = member_columns(spec.row, ORDER_LINES.row)
+    return job.result().select("msg_partition", "msg_offset", "op", *members).drop("note")
+
+
 def stream_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the customers topic into a log from the loader's offsets, skipping the backlog."""
     start = dataset.start_offsets(spark, data_dir, _LOADER, CUSTOMERS_TOPIC)

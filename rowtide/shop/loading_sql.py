@@ -61,3 +61,21 @@ WITH {CHANGES}
 SELECT DISTINCT ON (id, op, lsn) id, op, lsn, first_name, last_name, email
 FROM changes WHERE lsn IS NOT NULL
 """
+
+
+def _if_saved(member: str, kind: str) -> str:
+    """A member of the new row, or null if no record before March 10 had it."""
+    path = f"'$.payload.after.{member}'"
+    was_seen = f"bool_or(json_exists(v, {path}) AND msg_timestamp < '2024-03-10') OVER ()"
+    return f"if({was_seen}, (v->>{path}){kind}, NULL) AS {member}"
+
+
+LINES_UNDER_SAVED_SCHEMAS = f"""
+WITH {DOCS}
+SELECT msg_partition, msg_offset, v->>'$.payload.op' AS op,
+       (k->>'$.payload.order_id')::BIGINT AS order_id, (k->>'$.payload.line_no')::BIGINT AS line_no,
+       {_if_saved("customer_id", "::BIGINT")}, {_if_saved("sku", "")},
+       {_if_saved("quantity", "::BIGINT")}, {_if_saved("unit_price", "::DOUBLE")},
+       {_if_saved("shipped", "::BOOLEAN")}, {_if_saved("tags", "::JSON::VARCHAR[]")}
+FROM docs WHERE topic = 'shop.inventory.order_lines' AND v IS NOT NULL
+"""

@@ -75,6 +75,22 @@ def update_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return update.rows.withColumn("old_email", F.col("before_row.email")).drop("before_row")
 
 
+def update_under_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers after joining their names and filling in emails, each for all rows or none."""
+    full_name = F.concat("first_name", F.lit(" "), "last_name")
+    made_up_email = F.concat(F.col("id").cast("string"), F.lit("@unknown.example"))
+    updates = [
+        (full_name.isNotNull(), {"last_name": full_name}),
+        (F.isnull("email"), {"email": made_up_email}),
+    ]
+    customers, location = source_table_scan(spark, data_dir), new_location(spark, "updates")
+    applied = capture.apply_updates(customers, CUSTOMERS, updates, location)
+    rows, changes, refused = (stored.read() for stored in applied)
+    updated = changes.groupBy("id").agg(F.count("*").cast("int").alias("update_count"))
+    blocked = refused.groupBy("id").agg(F.min("statement_no").alias("blocked_statement"))
+    return rows.join(updated, "id", "left").join(blocked, "id", "left").fillna({"update_count": 0})
+
+
 def delete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers table with a delete event in place of each test account."""
     customers, is_test = source_table_scan(spark, data_dir), F.col("email").endswith(".test")

@@ -88,3 +88,16 @@ FROM captured_changes WHERE source_schema = 'inventory'
 """
 
 ALL_ORDERS = "SELECT * FROM orders"
+
+AFTER_CHECKED_UPDATES = """
+WITH tried AS (
+  SELECT *, first_name || ' ' || last_name AS full_name, length(full_name) > 255 AS offends
+  FROM source_customers),
+judged AS (
+  SELECT *, full_name IS NOT NULL AND NOT bool_or(offends) OVER () AS is_renamed FROM tried)
+SELECT id, first_name, if(is_renamed, full_name, last_name) AS last_name,
+       coalesce(email, id || '@unknown.example') AS email,
+       is_renamed::INT + (judged.email IS NULL)::INT AS update_count,
+       if(offends, 1, NULL) AS blocked_statement
+FROM judged
+"""

@@ -6,10 +6,10 @@ import pytest
 
 from rowtide import session
 from rowtide.cli import main
-from rowtide.shop import catalog, loading_sql, replica_sql, source_sql
+from rowtide.shop import catalog, listings_sql, loading_sql, replica_sql, source_sql
 from rowtide.shop.dataset import CUSTOMERS, CUSTOMERS_TOPIC, table
 from rowtide.sources.schema_files import load_schemas
-from rowtide.sources.tables import read_table
+from rowtide.sources.tables import open_table, read_table
 from tests import test_shop_by_brute_force
 from tests.builders import change, record
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -85,16 +85,38 @@ def test_mistakes_end_in_a_message(run):
         run("current-state --log ~/log")
 
 
-def test_published_changes_can_be_described_and_loaded(spark, run, stored, tmp_path):
+def test_published_changes_can_be_described_and_loaded(spark, run, stored, tmp_path, monkeypatch):
     run(
         "publish --changes DATA/captured_changes.parquet --keys id --target ~/t --prefix shop "
         "--schemas inventory"
     )
     run("infer-schemas --source ~/t --output ~/schemas")
     assert len(load_schemas(spark, str(tmp_path / "schemas"))) == 4
+    monkeypatch.setattr("rowtide.streaming.ingest.infer_row_shape", None)
+    run(
+        f"ingest-stream --source ~/t --topic {CUSTOMERS_TOPIC} --log ~/log "
+        "--saved-schemas ~/schemas"
+    )
     run("ingest-all --source ~/t --prefix shop.inventory. --output ~/logs")
     loaded = stored("logs/log-customers").count() + stored("logs/log-contacts").count()
     assert loaded == stored("t").dropna().count()
+    assert_same_rows(
+        *(stored(log).select(*CUSTOMERS.columns) for log in ("log", "logs/log-customers"))
+    )
+
+
+def test_transactions_are_applied_and_passed_on_whole(spark, run, stored, tmp_path, unruly_shop):
+    source = (
+        "--source DATA/catalog_records.parquet --prefix shop.catalog. --markers shop.transaction "
+        "--row 'id BIGINT, product_id BIGINT, title STRING, quantity BIGINT' --keys id"
+    )
+    run(f"whole-transactions {source} --output ~/whole")
+    assert_matches_sql(stored("whole"), unruly_shop, listings_sql.WHOLE_TRANSACTIONS)
+    run(f"consistent-state {source} --output ~/tables")
+    tables = [open_table(spark, str(path)) for path in tmp_path.glob("tables/state-*")]
+    (as_of,) = {table.properties["as_of_lsn"] for table in tables}
+    first_gap = min(row.commit_lsn for row in stored("tables/incomplete").collect())
+    assert len(tables) == 3 and 44_000 <= int(as_of) < first_gap
 
 
 def test_the_life_of_a_log(run, stored, inbox, capsys):
@@ -115,6 +137,7 @@ def test_the_life_of_a_log(run, stored, inbox, capsys):
     run("retain --log ~/erased --cutoff 2024-01-02 --output ~/retained")
     run(f"compact {topic} --output ~/compacted")
     run(f"maintain-state --source ~/compacted --topic {CUSTOMERS_TOPIC} {declared} --view ~/view")
+    run("compact-view --view ~/view")
     run("read-view --view ~/view --output ~/copy")
     emails = {
         "history": {"first", "second", "gone"},

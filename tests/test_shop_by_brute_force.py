@@ -1,11 +1,13 @@
 """Shop queries that SQL cannot state, checked against plain Python."""
 
+import base64
 import json
 import math
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta, timezone
+from decimal import Decimal
 
-from rowtide.shop import insights, live, messages, records, schemas, source, upkeep
+from rowtide.shop import insights, listings, live, messages, records, schemas, source, upkeep
 from rowtide.shop.dataset import CUSTOMERS_TOPIC
 from rowtide.shop.dataset_sql import HISTORY, IS_NEWEST
 from tests.builders import stored_rows, strict_object
@@ -60,6 +62,46 @@ def assert_heavy_keys_within_bounds(reported, topic_records, resolution):
             assert count < 2 * error
 
 
+def decoded_member(name, value, descriptor):
+    """Raises if the member cannot be decoded."""
+    encoding = name, descriptor["name"]
+    if encoding == ("price", "Decimal"):
+        unscaled = int.from_bytes(base64.b64decode(value, validate=True), "big", signed=True)
+        units, rest = divmod(unscaled * 10**4, 10 ** int(descriptor["parameters"]["scale"]))
+        if rest or not value or abs(units) >= 10**38:
+            raise ValueError(value)
+        return Decimal(f"{units}E-4")
+    if encoding == ("listed_on", "Date"):
+        return EPOCH.date() + timedelta(days=value)
+    unit = {("expires_at", "Timestamp"): 1000, ("expires_at", "MicroTimestamp"): 1}[encoding]
+    return EPOCH + timedelta(microseconds=value * unit)
+
+
+def test_decode_logical_types(spark, shop):
+    def first_named(parent, name):
+        return next((one for one in member(parent, "fields") or [] if one["field"] == name), None)
+
+    expected = []
+    for row in stored_rows(shop, "catalog_records"):
+        document = strict_object(row["msg_value"])
+        if row["topic"].startswith("shop.catalog.") and (
+            after := member(document, "payload.after")
+        ):
+            declared, values, is_decoded = first_named(document.get("schema"), "after"), {}, True
+            for name in ("price", "listed_on", "expires_at"):
+                values[name] = None
+                try:
+                    if after.get(name) is not None:
+                        values[name] = decoded_member(
+                            name, after[name], first_named(declared, name)
+                        )
+                except (KeyError, OverflowError, TypeError, ValueError):
+                    is_decoded = False
+            place = row["topic"].removeprefix("shop.catalog."), *position(row)[1:]
+            expected.append((*place, after["id"], *values.values(), is_decoded))
+    assert_same_rows(listings.decode_logical_types(spark, shop), expected)
+
+
 def test_payload_field(spark, shop):
     paths = ("payload.op", "payload.after.email", "payload.after", "payload")
     expected = {
@@ -69,7 +111,7 @@ def test_payload_field(spark, shop):
     }
     found = {
         position(row): [row["op"], row["email"]]
-        + [strict_object(row[name]) for name in ("after_json", "payload_json")]
+        + [json.loads(row[name] or "null") for name in ("after_json", "payload_json")]
         for row in dicts(messages.payload_field(spark, shop))
     }
     assert found == expected

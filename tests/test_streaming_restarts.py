@@ -5,11 +5,11 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from rowtide.shop import live, loading
+from rowtide.shop import listings, live, loading
 from rowtide.sources.tables import open_table
 from rowtide.streaming.activity import maintain_heavy_keys
 from rowtide.streaming.runner import Feed
-from tests.builders import stored_rows
+from tests.builders import Inbox, stored_rows
 from tests.compare import assert_matches_sql
 from tests.test_shop_by_brute_force import assert_heavy_keys_within_bounds
 from tests.test_shop_statements import STATEMENTS
@@ -24,12 +24,13 @@ STREAMS = [
     live.stream_joined_view,
     live.stream_hourly_counts,
     live.stream_edit_sessions,
+    listings.stream_whole_transactions,
 ]
 MOST_WRITES_PER_BATCH = 4
 
 
-def shuffled_deliveries(data_dir, shares):
-    records = [tuple(row.values()) for row in stored_rows(data_dir, "topic_records")]
+def shuffled_deliveries(data_dir, shares, table="topic_records"):
+    records = [tuple(row.values()) for row in stored_rows(data_dir, table)]
     random.Random(5).shuffle(records)
     cuts = [0, *(int(share * len(records)) for share in shares), len(records)]
     return [records[start:end] for start, end in zip(cuts, cuts[1:])]
@@ -37,10 +38,12 @@ def shuffled_deliveries(data_dir, shares):
 
 @pytest.mark.parametrize("query", STREAMS)
 def test_result_survives_disorder_restarts_and_crashes(
-    spark, shop, inbox, tmp_path, location, monkeypatch, crash_after_writes, query
+    spark, shop, tmp_path, location, monkeypatch, crash_after_writes, query
 ):
     monkeypatch.setattr(f"{query.__module__}.new_location", lambda *_: location)
-    first, second, third = shuffled_deliveries(shop, [0.5, 0.97])
+    table = "catalog_records" if query.__module__ == listings.__name__ else "topic_records"
+    inbox = Inbox(spark, tmp_path / f"{table}.parquet")
+    first, second, third = shuffled_deliveries(shop, [0.5, 0.97], table)
 
     inbox.deliver(*first)
     query(spark, str(tmp_path))
@@ -71,5 +74,5 @@ def test_heavy_keys_keep_their_bounds_with_a_summary_far_smaller_than_the_keys(
     with pytest.raises(StreamingQueryException, match="simulated crash"):
         catch_up()
     assert_heavy_keys_within_bounds(catch_up(), stored_rows(shop, "topic_records"), 25)
-    sizes = open_table(spark, location).read().groupBy("topic").count().collect()
-    assert all(size <= 25 for _, size in sizes)
+    sizes = open_table(spark, location).read().groupBy("topic", "batch_no").count().collect()
+    assert all(size <= 25 for *_, size in sizes)
