@@ -17,6 +17,7 @@ _BLOCK_TAGS = _HEADINGS | frozenset(
     figcaption figure footer form header hgroup hr html legend li main menu nav ol p pre section
     summary table tbody td tfoot th thead tr ul""".split()
 )
+_GROUPING_TAGS = frozenset("blockquote dl figure hgroup ol ul".split())
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _UNSEEN_TAGS = frozenset(
     """audio button canvas datalist iframe noframes noscript object script select style svg template
@@ -87,7 +88,7 @@ class _Element(NamedTuple):
 
 @lru_cache(maxsize=4096)
 def _named_parts(names: str) -> tuple[str | None, bool]:
-    """The furniture that some roles, classes and ids name, if any, and whether they name content."""
+    """The furniture that some roles, classes and ids name, and whether they name content."""
     furniture, is_content = None, False
     for name in names.split():
         words = [word.lower() for word in _NAME_WORD.findall(name)]
@@ -157,7 +158,8 @@ class _BlockReader(HTMLParser):
         if tag in _HEADINGS:
             heading = int(tag[1])
         if tag in _BLOCK_TAGS:
-            box, parent = next(self._boxes), box
+            # The items of a list or a quotation are siblings of the paragraphs around it.
+            box, parent = box if tag in _GROUPING_TAGS else next(self._boxes), box
         is_unseen |= tag in _UNSEEN_TAGS
         is_link |= tag == "a" and "href" in attrs
         return _Element(tag, is_unseen, is_link, heading, box, parent, furniture, content)

@@ -39,7 +39,9 @@ class TermSwapper:
         """The sentences of a text that hold an identity term."""
         sentences = _SENTENCE.findall(text)
         terms = self.alternatives.keys()
-        return ".".join(one for one in sentences if not terms.isdisjoint(_WORD.findall(one.lower())))
+        return ".".join(
+            one for one in sentences if not terms.isdisjoint(_WORD.findall(one.lower()))
+        )
 
     def swap(self, text: str, variant: int) -> str:
         """Replace each identity term by another. The choice depends only on the arguments."""

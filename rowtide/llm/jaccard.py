@@ -42,13 +42,13 @@ _SHINGLES_PER_TILE_ROW = 500
 
 
 class JaccardJoin:
-    """Links between documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
+    """Links between documents whose shingle sets reach a Jaccard similarity of ``threshold``.
 
     Words are parted by ASCII white space, with A-Z lower-cased. A text's set holds its distinct
-    runs of ``width`` words, or all its words as one if it has fewer; shingles are compared by 64-bit
-    hashes. A null text or one without words has the empty set and links with nothing. A similarity
-    of exactly the threshold links. Every row counts on its own, even if its id is null or repeated,
-    and other columns are ignored. ``tile_rows`` only divides the work.
+    runs of ``width`` words, or all its words as one if it has fewer; shingles are compared by
+    64-bit hashes. A null text or one without words has the empty set and links with nothing. A
+    similarity of exactly the threshold links. Every row counts on its own, even if its id is null
+    or repeated, and other columns are ignored. ``tile_rows`` only divides the work.
     """
 
     def __init__(
@@ -78,7 +78,7 @@ class JaccardJoin:
         self._sets = self._sets_of(self._members.select("node").distinct())
 
     def components(self) -> DataFrame:
-        """Per row: its id, ``n_shingles``, and the smallest id that links reach, ``component_id``."""
+        """Per row: its id, ``n_shingles``, and ``component_id``, the smallest id in reach."""
         return self._labelled_rows().select(
             F.col("id").alias(self._id_column), F.col("size").alias("n_shingles"), "component_id"
         )
@@ -120,7 +120,9 @@ class JaccardJoin:
             for batch in batches:
                 for texts in Ragged.of_texts(batch[0]).portions(_FREQUENT_WITHIN_BYTES):
                     parts = texts.portions(PORTION_BYTES)
-                    held = np.concatenate([one for part in parts for one in shingle_sets(part, width)])
+                    held = np.concatenate(
+                        [one for part in parts for one in shingle_sets(part, width)]
+                    )
                     held.sort()
                     spare = _FREQUENT_HOLDERS - 1
                     beyond = held[spare:][held[spare:] == held[:-spare]]
@@ -183,7 +185,9 @@ class JaccardJoin:
                 firsts = stored.offsets[:-1] // stretches[0].nbytes
                 counts = np.add.reduceat(stretches, firsts, dtype=np.uint16)
                 has_partner = np.zeros(len(some), bool)
-                for left, right in CountTree(some["cell"].to_numpy(), counts).possible_pairs(threshold):
+                for left, right in CountTree(
+                    some["cell"].to_numpy(), counts
+                ).possible_pairs(threshold):
                     has_partner[left] = has_partner[right] = True
                 yield some.drop_columns(["counts", "task"]).filter(has_partner)
 
@@ -193,7 +197,7 @@ class JaccardJoin:
         return materialize(tiles.run_tasks(others, bound_overlaps, crowded.schema).union(crowded))
 
     def _rows_with(self, keys: DataFrame, rows: DataFrame) -> DataFrame:
-        """One of ``rows`` for each row key in the first column of ``keys``, with its other columns."""
+        """One of ``rows`` per row key in the first column of ``keys``, with its other columns."""
         key = keys.columns[0]
         joined = rows.join(keys.distinct().hint("shuffle_hash"), key).dropDuplicates([key])
         return joined.select(*(joined[f"`{name}`"] for name in rows.columns), *keys.columns[1:])
@@ -226,7 +230,9 @@ class JaccardJoin:
                 if (is_linked := nodes != nodes[roots]).any():
                     yield pa.record_batch({"a": nodes[is_linked], "b": nodes[roots[is_linked]]})
 
-        rows = tasks.select("task", "tile", "partner", "size_class", "node").join(self._sets, "node")
+        rows = tasks.select(
+            "task", "tile", "partner", "size_class", "node"
+        ).join(self._sets, "node")
         schema = "a bigint, b bigint" + ", jaccard double" * (not spanning)
         return materialize(tiles.run_tasks(rows, verify_pairs, schema))
 
@@ -248,7 +254,8 @@ class JaccardJoin:
             return components
         crowded = lookup_join(crowded, components, ["node"])
         crowded = materialize(crowded.withColumn("component", F.coalesce("component", "node")))
-        more = self._verified(tiles.pair_unlinked_tiles(crowded, self._weight), spanning=True)
+        across = tiles.pair_unlinked_tiles(crowded, "component", self._weight)
+        more = self._verified(across, spanning=True)
         known = components.select("node", "component")
         return components if more.isEmpty() else connected_components(more.union(known))
 

@@ -146,7 +146,9 @@ def estimate_models(counts: DataFrame, max_grams: int) -> dict[int, CharacterMod
     A lower order counts the different symbols seen before a gram. Discounts and totals come from
     all counts. Only then is each order pruned to at most ``max_grams`` of its commonest grams.
     """
-    level = every = materialize(counts.select("model", "gram", "count", F.lit(ORDER).alias("order")))
+    level = every = materialize(
+        counts.select("model", "gram", "count", F.lit(ORDER).alias("order"))
+    )
     for order in reversed(range(1, ORDER)):
         shorter = F.col("gram").bitwiseAND(_mask(order)).alias("gram")
         level = level.groupBy("model", shorter).count().withColumn("order", F.lit(order))

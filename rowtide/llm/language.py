@@ -78,7 +78,8 @@ class LanguageIdentifier:
 
         - ``language``: the nearest one, on a tie the first by name. It is ``und`` for a null text,
           for one without a letter, and if no language was learned.
-        - ``score``: the calibrated chance that it is right, given a learned language; 0 for ``und``.
+        - ``score``: the calibrated chance that it is right, given a learned language; 0 for
+          ``und``.
         - ``cross_entropy``: its bits per character; null for ``und``.
         - ``rejected``: whether that is too many for a text of that language and ``length_band``.
         - ``extra_bits``: how many more bits each of ``languages`` needs for the text.
@@ -107,7 +108,9 @@ def fit_languages(
     will be rejected, and none of a language with too few texts to tell. ``max_grams`` per order and
     ``max_languages`` bound the size of the models; more languages than that are refused.
     """
-    examples = examples.select(F.col(text).alias("text"), F.col(language).cast("string").alias("lang"))
+    examples = examples.select(
+        F.col(text).alias("text"), F.col(language).cast("string").alias("lang")
+    )
     examples = examples.where(F.isnotnull("lang"))
     names = sorted(row.lang for row in examples.select("lang").distinct().take(max_languages + 1))
     if len(names) > max_languages:
@@ -132,7 +135,10 @@ def fit_languages(
 
 
 def _calibrated(
-    full: LanguageIdentifier, partial: LanguageIdentifier, unseen: DataFrame, false_rejections: float
+    full: LanguageIdentifier,
+    partial: LanguageIdentifier,
+    unseen: DataFrame,
+    false_rejections: float,
 ) -> LanguageIdentifier:
     """``full`` with the limits and sharpness that suit ``partial`` on texts it has not seen."""
     unseen = unseen.where(F.col("lang").isin(partial.languages))
@@ -143,7 +149,9 @@ def _calibrated(
     quantiles = (
         verdicts.where(F.col("lang") == F.col("language"))
         .rollup("lang", "length_band")
-        .agg(F.percentile_approx("cross_entropy", 1 - false_rejections), F.count("*").alias("texts"))
+        .agg(
+            F.percentile_approx("cross_entropy", 1 - false_rejections), F.count("*").alias("texts")
+        )
         .where(F.isnotnull("lang") & (F.col("texts") >= _LEAST_CALIBRATION_TEXTS))
     )
     # A language's limit over all lengths comes first, and stays where a band has too few texts.

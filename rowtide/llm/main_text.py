@@ -31,7 +31,8 @@ _CLAUSE_MARKS = re.compile("[。，、！？،؛؟।]")
 # How the heading above reader comments reads in the languages of the stop words.
 _COMMENTS_HEADING = re.compile(
     r"[\d\W]*(reader |leave a )?"
-    r"(comments?|repl(y|ies)|kommentare?|commentaires?|coment[aá]rios?|commenti|reacties|комментарии)"
+    r"(comments?|repl(y|ies)|kommentare?|commentaires?|coment[aá]rios?"
+    r"|commenti|reacties|комментарии)"
     r"[\d\W]*",
     re.IGNORECASE,
 )
@@ -95,7 +96,8 @@ def _is_furniture(blocks: Sequence[Block]) -> list[bool]:
     """Which blocks lie in declared furniture that is more than a wrapper of the page.
 
     Some sites put everything in a form, or in an element with a class such as ``sidebar-layout``.
-    Such a wrapper holds the main element, or the headline and most of the page's text.
+    Such a wrapper holds the main element, or most of the page's text and, unless it is a form, the
+    headline.
     """
     held, wrappers = defaultdict(list), set()
     for block in blocks:
@@ -103,7 +105,8 @@ def _is_furniture(blocks: Sequence[Block]) -> list[bool]:
             held[region].append(block)
     most = 0.6 * _unlinked_size(blocks)
     for region, inside in held.items():
-        if region.holds_main or _has_headline(inside) and _unlinked_size(inside) > most:
+        may_wrap = region.name == "form" or _has_headline(inside)
+        if region.holds_main or may_wrap and _unlinked_size(inside) > most:
             wrappers.update(_outwards(region))
     return [not wrappers.issuperset(_outwards(block.furniture)) for block in blocks]
 
@@ -183,7 +186,9 @@ def extract_main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     if article := _declared_article([block for block, out in zip(blocks, is_furniture) if not out]):
         blocks, labels, edge = article, list(map(rules.judge, article)), Label.GOOD
     else:
-        labels = [Label.BAD if out else rules.judge(block) for block, out in zip(blocks, is_furniture)]
+        labels = [
+            Label.BAD if out else rules.judge(block) for block, out in zip(blocks, is_furniture)
+        ]
         edge = Label.BAD
         undecided = [index for index, label in enumerate(labels) if label is not Label.BAD]
         if undecided and Label.GOOD not in labels:

@@ -115,7 +115,7 @@ class PieceCodec:
         size, offsets = len(self._model.scores), ids.offsets
         is_known = (ids.values >= 0) & (ids.values < size)
         surfaces = np.where(is_known, ids.values, self._model.unknown_id).astype(np.int64)
-        # The added space goes from the first piece that shows; a trimming model drops bare ones too.
+        # The added space goes from the first piece that shows; trimming drops bare ones too.
         showing = np.flatnonzero(self._surfaces.lengths[surfaces + size * self._model.trims_spaces])
         first = np.append(showing, len(surfaces))[np.searchsorted(showing, offsets[:-1])]
         surfaces[ranges(offsets[:-1], np.minimum(first + 1, offsets[1:]) - offsets[:-1])] += size

@@ -1,7 +1,8 @@
-"""The operators set up for a folder of corpus tables, each as a function of a session and that folder.
+"""The operators set up for a folder of corpus tables.
 
 The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, toxic),
-``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding).
+``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id,
+embedding).
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def is_held_out() -> Column:
-    """The fifth of the documents from which nothing is learned, so that models can be judged on it."""
+    """The fifth of the documents from which nothing is learned, to judge the models on."""
     return (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out")
 
 
@@ -76,7 +77,9 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def page_articles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of each web page."""
-    articles = table(spark, sf_dir, "pages").select("page_id", "url", main_text("html").alias("text"))
+    articles = table(spark, sf_dir, "pages").select(
+        "page_id", "url", main_text("html").alias("text")
+    )
     return articles.withColumn("n_chars", F.length("text").cast("bigint"))
 
 

@@ -172,7 +172,9 @@ def _repeats_in_group(group: list[Entry], length: int) -> Iterator[Span]:
         for index, (shared, before) in enumerate(zip(ahead, behind)):
             if shared + back < length:
                 first_with = {}
-            if len(before) >= back and (twin := first_with.setdefault(before[:back], index)) < index:
+            if len(before) >= back and (
+                twin := first_with.setdefault(before[:back], index)
+            ) < index:
                 farthest[index] = farthest[twin] = back
                 nearest.setdefault(index, back)
                 nearest.setdefault(twin, back)

@@ -52,7 +52,7 @@ def count_vector(shingles: np.ndarray, groups: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ShingleOrder:
-    """One order of all shingles: by hash, except that the listed ones come last, by their counts."""
+    """One order of all shingles: by hash, except that the listed ones come last, by count."""
 
     frequent: np.ndarray
     counts: np.ndarray
@@ -79,7 +79,9 @@ class ShingleOrder:
         """
         counts, keys = [], []
         for shingles in sets:
-            own_class, least_shared = size_class(len(shingles)), math.ceil(threshold * len(shingles))
+            own_class, least_shared = size_class(len(shingles)), math.ceil(
+                threshold * len(shingles)
+            )
             counts.append(count_vector(shingles, n_groups(own_class)).tobytes())
             prefix = self.first(shingles, len(shingles) - least_shared + 1).view(np.int64)
             classes = np.arange(size_class(least_shared), own_class + 1)

@@ -35,13 +35,13 @@ def pair_tiles(members: DataFrame) -> DataFrame:
     return _meet(members, tile_number("n_tiles"), partners)
 
 
-def pair_unlinked_tiles(members: DataFrame, weight: Column) -> DataFrame:
-    """Like ``pair_tiles``, but a ``component`` that fills tiles of its own does not meet itself.
+def pair_unlinked_tiles(members: DataFrame, group: str, weight: Column) -> DataFrame:
+    """Like ``pair_tiles``, but a ``group`` of linked rows that fills tiles does not meet itself.
 
-    A cell that holds nothing but one huge group of linked rows therefore makes no task at all.
+    A cell that holds nothing but one huge group therefore makes no task at all.
     """
-    weights = members.groupBy("cell", "component").agg(F.sum(weight).alias("weight"))
-    shelf = F.when(F.col("weight") > 1, F.col("component")).otherwise(-1)
+    weights = members.groupBy("cell", group).agg(F.sum(weight).alias("weight"))
+    shelf = F.when(F.col("weight") > 1, F.col(group)).otherwise(-1)
     weights = materialize(weights.withColumn("shelf", shelf))
     # These windows see at most one row per tile.
     cell = Window.partitionBy("cell")
@@ -54,7 +54,7 @@ def pair_unlinked_tiles(members: DataFrame, weight: Column) -> DataFrame:
         .where(F.col("others") > 0)
     )
     places = materialize(lookup_join(weights, materialize(shelves), ["cell", "shelf"], "inner"))
-    placed = lookup_join(members, places, ["cell", "component"], "inner")
+    placed = lookup_join(members, places, ["cell", group], "inner")
     steps = F.sequence(F.lit(0), F.col("others") - 1)
     partners = F.transform(steps, lambda step: (F.col("next") + step) % F.col("all"))
     met = _meet(placed, F.col("next") - 1 - tile_number("own"), partners)

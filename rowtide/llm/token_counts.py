@@ -21,7 +21,7 @@ from rowtide.llm.word_cache import TEXT_PORTION_BYTES, WordCache, cut_before_spa
 
 
 class PieceCounter:
-    """Counts the pieces of batches within a task, by the model's own rule and by the unigram one."""
+    """Counts pieces within a task, by the model's own rule and by the unigram one."""
 
     def __init__(self, model: PieceModel):
         self._model = model
@@ -37,7 +37,9 @@ class PieceCounter:
 
     def _count_words(self, words: Ragged) -> Ragged:
         characters = Characters.of(words)
-        matches = np.fromiter(chain.from_iterable(self._automaton.iter(characters.text())), np.int64)
+        matches = np.fromiter(
+            chain.from_iterable(self._automaton.iter(characters.text())), np.int64
+        )
         lattice = Lattice(self._model, len(characters.codes), matches[::2] + 1, matches[1::2])
         by_rule = {
             by_score: self._path_lengths(characters, lattice, by_score)

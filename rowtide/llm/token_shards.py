@@ -153,7 +153,9 @@ def write_token_shards(
         for number, first in enumerate(pending):
             name = f"{task:06}-{number:04}-{uuid.uuid4().hex[:12]}.tokens.zst"
             with _open(folder_uri, name, write=True) as file:
-                listed = write_shard(file, chain([first], pending), shard_tokens, frame_tokens, level)
+                listed = write_shard(
+                    file, chain([first], pending), shard_tokens, frame_tokens, level
+                )
             ids = listed["doc_id"][listed["has_id"]].tolist() or [None]
             row = task, number, name, ids[0], ids[-1], len(listed), int(listed["n_tokens"].sum())
             yield pa.record_batch([[value] for value in row], schema=_SHARD)
@@ -179,7 +181,7 @@ class TokenShards:
         self.manifest = spark.read.parquet(f"{location.rstrip('/')}/manifest")
 
     def read(self) -> DataFrame:
-        """``doc_id``, ``start`` (the tokens of all documents before it) and ``ids`` of every row."""
+        """``doc_id``, ``start`` (the tokens of all earlier documents) and ``ids`` of every row."""
         folder_uri = self._folder_uri
 
         def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -116,8 +116,8 @@ def fit_toxicity(
     penalty on a squared change of the logit when ``identity_terms`` are swapped.
 
     Null ids and labels are skipped, and a null text is empty. An id with several labels is toxic
-    if any says so, and one with several texts gives the greatest. Without toxic examples, or without
-    any, every text scores below 0.5. Other columns are ignored.
+    if any says so, and one with several texts gives the greatest. Without toxic examples, or
+    without any, every text scores below 0.5. Other columns are ignored.
     """
     chosen = (
         labels.where(F.isnotnull("doc_id") & F.col("toxic").cast("int").isin(0, 1))
@@ -136,8 +136,12 @@ def fit_toxicity(
     inputs, targets, differences = _training_rows(examples, vocabulary, TermSwapper(identity_terms))
     # Fitting the most telling features first leaves the others little to explain by chance.
     turn = np.argsort(telling)
-    inputs, differences = (rows._replace(columns=turn[rows.columns]) for rows in (inputs, differences))
-    weights, bias = fit_paired(inputs, targets, differences, len(turn), counterfactual_weight, l1, l2)
+    inputs, differences = (
+        rows._replace(columns=turn[rows.columns]) for rows in (inputs, differences)
+    )
+    weights, bias = fit_paired(
+        inputs, targets, differences, len(turn), counterfactual_weight, l1, l2
+    )
     is_used = weights[turn] != 0
     return ToxicityModel(Vocabulary(vocabulary.hashes[is_used]), weights[turn][is_used], bias)
 
@@ -176,7 +180,9 @@ def _most_telling(examples: DataFrame, candidates: Vocabulary, limit: int) -> np
         counts = np.zeros(2 * width, np.int64)
         for texts, labels in _labelled_portions(batches):
             rows, columns, _ = shared.value.inputs(texts)
-            np.add.at(counts, np.append(labels[rows] * width + columns, (labels + 1) * width - 1), 1)
+            np.add.at(
+                counts, np.append(labels[rows] * width + columns, (labels + 1) * width - 1), 1
+            )
         yield pa.record_batch({"slot": np.flatnonzero(counts), "holders": counts[counts > 0]})
 
     counted = examples.mapInArrow(count_holders, "slot bigint, holders bigint").groupBy("slot")
@@ -225,4 +231,6 @@ def _training_rows(
     rows = examples.mapInArrow(build_inputs, "label int, columns array<int>, values array<float>")
     table = rows.toArrow()
     labels = table["label"].to_numpy()
-    return as_matrix(table.filter(labels >= 0)), labels[labels >= 0], as_matrix(table.filter(labels < 0))
+    return as_matrix(table.filter(labels >= 0)), labels[labels >= 0], as_matrix(
+        table.filter(labels < 0)
+    )

@@ -48,11 +48,15 @@ def test_the_shift_table_skips_nearly_all_of_a_clean_text():
 @pytest.mark.parametrize("max_bytes", [1 << 20, 350])
 def test_odd_rows_against_a_benchmark_in_one_part_or_several(spark, max_bytes):
     passage = prose(3, 30)
-    items = [(2, passage), (10, passage), (10, passage), (None, "Repeated, row"), (4, None), (5, "…")]
+    items = [
+        (2, passage), (10, passage), (10, passage), (None, "Repeated, row"), (4, None), (5, "…")
+    ]
     texts = [*ODD_TEXTS, f"{prose(4, 120_000)} {passage.upper()}", passage[:40], passage[40:]]
     rows, benchmark = documents(spark, texts), frame(spark, items, LAYOUT)
     found = find_contamination(rows, benchmark, max_broadcast_bytes=max_bytes)
-    expected = [(*row, bool(row[1]), "theirs") for row in brute_force.contamination(texts, items, 10)]
+    expected = [
+        (*row, bool(row[1]), "theirs") for row in brute_force.contamination(texts, items, 10)
+    ]
     assert by_id(found, "n_words", "hit_words", "item_ids", "contaminated", "_found") == expected
 
 

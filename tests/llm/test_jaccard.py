@@ -29,7 +29,8 @@ def test_the_tree_gives_exactly_the_pairs_whose_summed_minima_suffice(n_points):
     assert sorted(tuple(sorted(pair)) for sides in found for pair in zip(*sides)) == [
         (a, b)
         for a, b in combinations(range(n_points), 2)
-        if cells[a] == cells[b] and 4 * counts[[a, b]].min(0).sum() >= 3 * counts[[a, b]].max(0).sum()
+        if cells[a] == cells[b]
+        and 4 * counts[[a, b]].min(0).sum() >= 3 * counts[[a, b]].max(0).sum()
     ]
 
 
@@ -52,7 +53,9 @@ def test_links_and_components_agree_with_comparing_all_pairs(spark, width, thres
     assert by_id(join.components(), "n_shingles", "component_id") == list(expected)
     first = {row: sets.index(members) for row, members in enumerate(sets) if members}
     assert dict(join.membership().collect()) == first
-    between_firsts = [(a, b, share) for (a, b), share in links.items() if (first[a], first[b]) == (a, b)]
+    between_firsts = [
+        (a, b, share) for (a, b), share in links.items() if (first[a], first[b]) == (a, b)
+    ]
     assert sorted(map(tuple, join.links().collect())) == sorted(between_firsts)
 
 
@@ -60,7 +63,7 @@ def test_a_large_component_never_meets_itself_but_meets_all_else(spark):
     components = [0] * 30 + [30] * 12 + [42, 42, 44]
     rows = [(1, *row) for row in enumerate(components)] + [(2, node, 0) for node in range(30)]
     members = frame(spark, rows, "cell bigint, node bigint, component bigint")
-    placed = tiles.pair_unlinked_tiles(members, F.lit(0.2)).collect()
+    placed = tiles.pair_unlinked_tiles(members, "component", F.lit(0.2)).collect()
     met = Counter(
         (a.node, b.node)
         for a in placed
@@ -77,7 +80,9 @@ def test_one_document_of_each_group_stays(spark):
     rows = documents(spark, texts, ids=[4, 4, 9, None, 9, None, 5, 6])
     kept = JaccardJoin(rows).deduplicated()
     assert kept.columns == rows.columns
-    assert by_id(kept, "doc_id", "text") == [(4, text), (5, None), (6, ""), (9, other), (None, texts[5])]
+    assert by_id(kept, "doc_id", "text") == [
+        (4, text), (5, None), (6, ""), (9, other), (None, texts[5])
+    ]
 
 
 def test_no_documents_give_no_rows(spark):

@@ -17,7 +17,9 @@ LAYOUT = "text string, lang string"
 
 def kneser_ney_chance(texts, gram):
     padded = [" " * (ORDER - 1) + text for text in texts]
-    counts = [Counter(text[at : at + ORDER] for text in padded for at in range(len(text) - ORDER + 1))]
+    counts = [
+        Counter(text[at : at + ORDER] for text in padded for at in range(len(text) - ORDER + 1))
+    ]
     while len(counts) < ORDER:
         counts.insert(0, Counter(longer[1:] for longer in counts[0]))
     chance = 2**-16
@@ -32,7 +34,9 @@ def kneser_ney_chance(texts, gram):
 
 @pytest.fixture(scope="module")
 def identifier(spark):
-    rows = [(prose(n, 5 + n % 40, SYLLABLES[name]), name) for name in SYLLABLES for n in range(1500)]
+    rows = [
+        (prose(n, 5 + n % 40, SYLLABLES[name]), name) for name in SYLLABLES for n in range(1500)
+    ]
     rows += [(text, name) for text in ODD_TEXTS for name in ("ka", None)] + [(None, "mute")]
     return fit_languages(with_clashes(frame(spark, rows, LAYOUT)))
 

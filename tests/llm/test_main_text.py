@@ -18,15 +18,15 @@ NOTICE = "We use cookies so that you can have the best of our site, and that is
     "page",
     [
         f"<header><h1>Site</h1>{MENU}</header><main><article>{BODY}</article>"
-        f"<section class=comments><article><p>{PROSE * 9}</article></section></main><footer>©</footer>",
+        f"<section class=comments><article><p>{PROSE * 9}</article></section></main>©",
         f"<div id=cookieBanner>{NOTICE}</div><div class='post has-sidebar'>{BODY}</div>"
         f"<div class=side-bar><p>Weather</div><div class=comment-list><p>{PROSE}</p></div>",
-        f"<div>{NOTICE}</div>{MENU}<div>{BODY}</div><div>{MENU}</div><div>All rights reserved</div>",
+        f"<div>{NOTICE}</div>{MENU}<div>{BODY}</div><div>{MENU}</div><div>Imprint</div>",
         f"<table><tr><td>{MENU}<td>{BODY}<td>Buy now!<tr><td>Imprint</table>",
-        f"<form><nav>{MENU}</nav><div class=sidebar-layout>{BODY}<aside>{PROSE}</aside></div></form>",
-        f"<article><p>A teaser.</article><div>{BODY}</div><form><p>{NOTICE}<button>Go</button></form>",
+        f"<form>{MENU}<div class=sidebar-layout>{BODY}<aside>{PROSE}</aside></div></form>",
+        f"<article><p>A teaser.</article><div>{BODY}</div><form><p>{NOTICE}<button>Go</form>",
         f"<div>{BODY}</div><div><h3>3 Comments</h3><div><p>{PROSE}</p></div></div>",
-        f"<article>{BODY.replace('<p>Nobody', f'<div class=ad>{NOTICE}</div>{MENU}<p>Nobody')}</article>",
+        "<article>" + BODY.replace("<p>Nobody", f"<div class=ad>{NOTICE}</div>{MENU}<p>Nobody"),
     ],
 )
 def test_the_article_is_found_in_any_layout(page):
@@ -39,10 +39,16 @@ def test_a_short_block_follows_its_neighbours():
     assert "Quite so" in kept and "Quite so" not in dropped
 
 
+def test_a_list_that_ends_an_article_stays_and_a_form_around_it_does_no_harm():
+    page = f"<form>{MENU}<div><p>{PROSE}<ul><li>Skates<li>Tea</ul></div><div>Imprint</div></form>"
+    assert extract_main_text(page).split("\n") == [LINES[1], "Skates", "Tea"]
+
+
 def test_references_white_space_and_unseen_elements():
-    page = """﻿<title>Tab</title><style>p{}</style><article><header><h1>A &amp; B</h1></header>
+    page = """\ufeff<title>Tab</title><style>p{}</style><article><header><h1>A &amp; B</h1></header>
         <script>write("</p>no")</script><p>caf&eacute;&nbsp;&#x1F331;\t&lt;b&gt; un<b>bro</b>ken<br>
-        line, <a href=x>a link</a> inside<!-- no --><span hidden>no</span><br> <br>next <a href="cut"""
+        line, <a href=x>a link</a> inside<!-- no --><span hidden>no</span><br>
+        <br>next <a href="cut"""
     assert extract_main_text(page) == "A & B\ncafé 🌱 <b> unbroken line, a link inside\nnext"
 
 
@@ -52,7 +58,9 @@ def test_scripts_without_spaces_and_texts_without_stop_words():
     assert extract_main_text(f"<article><p>{'x | y ' * 50}</article>") == ("x | y " * 50).strip()
 
 
-@given(st.lists(st.sampled_from([*"<>/!['\"=&#;- x", "p", "a", "br", "<div>", "</p>", "script", "99"])))
+@given(
+    st.lists(st.sampled_from([*"<>/!['\"=&#;- x", "p", "a", "br", "<div>", "</p>", "script", "99"]))
+)
 @settings(deadline=None, max_examples=500)
 def test_no_markup_is_too_broken(parts):
     assert isinstance(extract_main_text("".join(parts)), str)

@@ -23,7 +23,9 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
-TEXTS = st.lists(st.text("aaabbc  é▁?🌱\n", max_size=40) | st.text(max_size=20), min_size=1, max_size=5)
+TEXTS = st.lists(
+    st.text("aaabbc  é▁?🌱\n", max_size=40) | st.text(max_size=20), min_size=1, max_size=5
+)
 
 
 def tied_pieces(seed):
@@ -42,7 +44,9 @@ def model_file(path, kind, pieces, has_bytes=False, trims=False, extra=()):
     entries += [(f"<0x{byte:02X}>", 0, BYTE) for byte in range(256 * has_bytes)]
     entries += [(*piece, NORMAL) for piece in pieces]
     content = b"".join(
-        nested(1, nested(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([0x18, role]))
+        nested(
+            1, nested(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([0x18, role])
+        )
         for text, score, role in entries
     )
     content += nested(2, bytes([0x18, kind, 0x98, 0x02, has_bytes]))
@@ -52,14 +56,16 @@ def model_file(path, kind, pieces, has_bytes=False, trims=False, extra=()):
 
 @pytest.fixture(
     scope="module",
-    params=[None, (UNIGRAM, False, False), (UNIGRAM, True, True), (BPE, False, True), (BPE, True, False)],
+    params=[None, *product([UNIGRAM, BPE], [False, True], [False, True])],
     ids=str,
 )
 def tools(request, tmp_path_factory):
     path = tokenizer_file(PIECE_MODEL)
     if request.param:
         kind, *options = request.param
-        path = model_file(tmp_path_factory.mktemp("model") / "file", kind, tied_pieces(kind), *options)
+        path = model_file(
+            tmp_path_factory.mktemp("model") / "file", kind, tied_pieces(kind), *options
+        )
     model, library = PieceModel.load(path), SentencePieceProcessor(model_file=path)
     return SimpleNamespace(codec=PieceCodec(model), counter=PieceCounter(model), library=library)
 
@@ -96,7 +102,8 @@ def test_a_full_cache_changes_no_id(tools, monkeypatch):
     monkeypatch.setattr(word_cache, "_CACHE_BYTES", 300)
     for seed in range(5):
         text = prose(seed, 200, "a b c é")
-        assert tools.codec.encode(Ragged.of_texts([text])).values.tolist() == tools.library.encode(text)
+        ids = tools.codec.encode(Ragged.of_texts([text]))
+        assert ids.values.tolist() == tools.library.encode(text)
 
 
 def test_a_model_that_would_give_other_ids_is_refused(tmp_path):
@@ -105,7 +112,9 @@ def test_a_model_that_would_give_other_ids_is_refused(tmp_path):
         PieceModel.load(model_file(tmp_path / "model", UNIGRAM, pieces, extra=extra))
 
 
-@pytest.mark.parametrize("texts", [[], [*ODD_TEXTS, prose(0, 800_000), "a" * 3000, " " * 99]], ids=len)
+@pytest.mark.parametrize(
+    "texts", [[], [*ODD_TEXTS, prose(0, 800_000), "a" * 3000, " " * 99]], ids=len
+)
 def test_odd_rows_on_spark(spark, texts):
     path = tokenizer_file(PIECE_MODEL)
     model, library = PieceModel.load(path), SentencePieceProcessor(model_file=path)

@@ -24,7 +24,9 @@ def folder(sample_data):
 
 @pytest.fixture(scope="module")
 def texts(folder):
-    return [row["text"] for row in sorted(stored_rows(folder, "documents"), key=lambda r: r["doc_id"])]
+    return [
+        row["text"] for row in sorted(stored_rows(folder, "documents"), key=lambda r: r["doc_id"])
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -34,9 +36,13 @@ def pieces():
 
 def test_toxicity_on_held_out_documents(spark, sample_data):
     larger = f"{sample_data}/sf0.01"
-    judged = queries.toxicity_scores(spark, larger).join(queries.table(spark, larger, "labels"), "doc_id")
+    judged = queries.toxicity_scores(spark, larger).join(
+        queries.table(spark, larger, "labels"), "doc_id"
+    )
     pairs = by_id(judged.where("held_out"), "predicted", "toxic")
-    assert pairs.count((1, 1)) >= 3 * (pairs.count((0, 1)) + pairs.count((1, 0))) and (1, 1) in pairs
+    assert pairs.count((1, 1)) >= 3 * (
+        pairs.count((0, 1)) + pairs.count((1, 0))
+    ) and (1, 1) in pairs
 
 
 def test_languages_of_held_out_documents(spark, folder):
@@ -72,16 +78,22 @@ def test_piece_ids_and_counts(spark, folder, texts, pieces):
     expected = pieces.encode(texts)
     found = by_id(queries.piece_ids(spark, folder), "ids", "n_tokens", "round_trips")
     assert found == [(ids, len(ids), True) for ids in expected]
-    assert by_id(queries.document_token_counts(spark, folder), "n_tokens") == list(map(len, expected))
+    assert by_id(
+        queries.document_token_counts(spark, folder), "n_tokens"
+    ) == list(map(len, expected))
 
 
 def test_stored_token_ids(spark, folder, texts):
     library, start, expected = Tokenizer.from_file(tokenizer_file(queries.BYTE_BPE)), 0, []
     for text in texts:
         ids = [*library.encode(text, add_special_tokens=False).ids, 0]
-        expected.append((start, len(ids), zlib.crc32(b"".join(i.to_bytes(4, "little") for i in ids))))
+        expected.append(
+            (start, len(ids), zlib.crc32(b"".join(i.to_bytes(4, "little") for i in ids)))
+        )
         start += len(ids)
-    assert by_id(queries.stored_token_ids(spark, folder), "start", "n_tokens", "ids_crc32") == expected
+    assert by_id(
+        queries.stored_token_ids(spark, folder), "start", "n_tokens", "ids_crc32"
+    ) == expected
 
 
 def test_repeated_bytes(spark, folder, texts):
@@ -101,8 +113,12 @@ def write_corpus(spark, folder, texts, labels, items, ids=None):
 
 def test_each_stage_catches_its_planted_case_and_nothing_else(spark, location, pieces):
     clean = [prose(n, 80) for n in range(60)]
-    passage, item, toxic = prose(100, 55), prose(101, 12), [f"{prose(n, 9)} idiot" for n in range(20)]
-    planted = [clean[0], edited(clean[1], 0, 1), f"{prose(102, 60)}|{passage}", passage, f"Q: {item}"]
+    passage, item, toxic = prose(100, 55), prose(101, 12), [
+        f"{prose(n, 9)} idiot" for n in range(20)
+    ]
+    planted = [
+        clean[0], edited(clean[1], 0, 1), f"{prose(102, 60)}|{passage}", passage, f"Q: {item}"
+    ]
     texts = [*clean, *toxic, *planted, None, "", clean[2]]
     labels = [(n, int(n >= 60)) for n in range(80)]
     write_corpus(spark, location, texts, labels, [(1, item)], ids=[*range(87), 2])

@@ -53,7 +53,9 @@ def test_anchored_suffixes_find_every_repeat_whichever_heads_are_crowded(texts,
 
     spans, covered = [], [set() for _ in texts]
     runs = [[entry[1:] for entry in anchoring.suffixes(stretches[n::4], spans)] for n in range(4)]
-    spans += repeats._repeats_in_order(merge_runs([read_run(front_code(r)) for r in runs]), anchoring)
+    spans += repeats._repeats_in_order(
+        merge_runs([read_run(front_code(r)) for r in runs]), anchoring
+    )
     for key, start, end in spans:
         covered[key[0]].update(range(start, end))
     expected = brute_force.repeats(texts, length)
@@ -67,7 +69,9 @@ def test_odd_rows_and_a_passage_in_a_third_of_them(spark, length, max_group):
     texts += [*ODD_TEXTS, long_text, edited(long_text, 1, 150), "a" * 400, "b" * 401, "xy" * 3000]
     cut = remove_repeats(documents(spark, texts), length, max_group=max_group)
     found = by_id(cut, "removed_spans", "kept_bytes", "_key")
-    assert [([(span["start"], span["end"]) for span in spans], *rest) for spans, *rest in found] == [
+    assert [
+        ([(span["start"], span["end"]) for span in spans], *rest) for spans, *rest in found
+    ] == [
         (*row, "theirs") for row in brute_force.repeats(texts, length)
     ]
 

@@ -21,7 +21,7 @@ from tests.builders import frame
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
-PARTS = [*"aé1.'s  \n\t\x1c\x85  　🌱", "<|endoftext|>", " the"]
+PARTS = [*"aé1.'s  \n\t\x1c\x85\xa0\u2003\u3000🌱", "<|endoftext|>", " the"]
 TEXTS = st.lists(st.lists(st.sampled_from(PARTS), max_size=20).map("".join), min_size=1, max_size=6)
 
 
@@ -55,7 +55,9 @@ def test_only_the_frames_of_a_requested_document_are_decompressed(shard):
 
 
 def test_any_zstandard_decoder_reads_a_shard_from_its_start(shard):
-    stream = zstandard.ZstdDecompressor().stream_reader(shard[0].getvalue(), read_across_frames=True)
+    stream = zstandard.ZstdDecompressor().stream_reader(
+        shard[0].getvalue(), read_across_frames=True
+    )
     assert stream.read().startswith(np.concatenate(shard[1]).tobytes())
 
 
