@@ -97,9 +97,9 @@ class Ragged(NamedTuple):
         lengths = self.offsets[rows + 1] - starts
         return Ragged(self.values[ranges(starts, lengths)], offsets_of(lengths))
 
-    def followed_by(self, other: Ragged) -> Ragged:
-        offsets = np.concatenate([self.offsets, other.offsets[1:] + len(self.values)])
-        return Ragged(np.concatenate([self.values, other.values]), offsets)
+    def followed_by(self, *others: Ragged) -> Ragged:
+        values, lengths = zip(*((part.values, part.lengths) for part in (self, *others)))
+        return Ragged(np.concatenate(values), offsets_of(np.concatenate(lengths)))
 
     def sums(self) -> np.ndarray:
         """The sum of each row, which does not depend on the other rows."""

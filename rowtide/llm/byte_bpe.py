@@ -27,7 +27,7 @@ class TextEncoder:
 
     def __init__(self, path: str):
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._cache = WordCache(self._encode_words)
+        self._cache = WordCache()
         self.splits_at_words = _splits_at_words(json.loads(self._definition))
         self.n_ids = max(Tokenizer.from_str(self._definition).get_vocab().values()) + 1
 
@@ -67,7 +67,7 @@ class TextEncoder:
         if not self.splits_at_words:
             return self._encode_whole(texts)
         words, text_offsets = cut_before_spaces(texts, _WHITESPACE)
-        ids = self._cache.lookup(words)
+        ids = self._cache.lookup(words, self._encode_words)
         return Ragged(ids.values, ids.offsets[text_offsets])
 
 

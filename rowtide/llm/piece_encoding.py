@@ -12,14 +12,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.llm.batches import PORTION_BYTES, Ragged, offsets_of, ranges, text_function
+from rowtide.llm.batches import Ragged, offsets_of, ranges, struct_of, text_function
 from rowtide.llm.lattice import Characters, Lattice, code_points
 from rowtide.llm.piece_model import PieceModel
 from rowtide.llm.word_cache import TEXT_PORTION_BYTES, WordCache, cut_before_spaces
 
+_DECODED_IDS = 1 << 17
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -71,7 +73,7 @@ class PieceCodec:
     def __init__(self, model: PieceModel):
         self._model = model
         self._finder = PieceFinder(model)
-        self._cache = WordCache(self._encode_words)
+        self._cache = WordCache()
         # Each id's bytes, and then each id's bytes where it opens a text.
         opening = list(model.surfaces)
         if model.adds_prefix or model.trims_spaces:
@@ -108,10 +110,13 @@ class PieceCodec:
 
     def encode(self, texts: Ragged) -> Ragged:
         words, text_offsets = cut_before_spaces(self._model.normalize(texts))
-        ids = self._cache.lookup(words)
+        ids = self._cache.lookup(words, self._encode_words)
         return Ragged(ids.values, ids.offsets[text_offsets])
 
     def decode(self, ids: Ragged) -> list[str]:
+        return [text for some in ids.portions(_DECODED_IDS) for text in self._decode_portion(some)]
+
+    def _decode_portion(self, ids: Ragged) -> list[str]:
         size, offsets = len(self._model.scores), ids.offsets
         is_known = (ids.values >= 0) & (ids.values < size)
         surfaces = np.where(is_known, ids.values, self._model.unknown_id).astype(np.int64)
@@ -149,6 +154,21 @@ class PieceTokenizer:
 
         return text_function(encode_pieces, "array<int>", TEXT_PORTION_BYTES)(text)
 
+    def encode_checked(self, text: Column | str) -> Column:
+        """A struct of those ``ids`` and ``round_trips``: whether decoding them gives the text back.
+
+        This takes one Python worker per task, where ``decode`` after ``encode`` takes two.
+        """
+        codec = self._codec
+
+        def encode_and_decode(texts: Ragged) -> pa.Array:
+            ids = codec.value.encode(texts)
+            decoded = pa.array(codec.value.decode(ids), pa.large_binary())
+            return struct_of(ids=ids.to_lists(), round_trips=pc.equal(decoded, texts.to_binary()))
+
+        result = "ids array<int>, round_trips boolean"
+        return text_function(encode_and_decode, result, TEXT_PORTION_BYTES)(text)
+
     def decode(self, ids: Column | str) -> Column:
         """The text of each list of ids; a null list gives the empty text.
 
@@ -159,7 +179,7 @@ class PieceTokenizer:
 
         def decode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for batch in batches:
-                for portion in Ragged.of_lists(batch).portions(PORTION_BYTES // 4):
+                for portion in Ragged.of_lists(batch).portions(_DECODED_IDS):
                     yield pa.array(codec.value.decode(portion), pa.string())
 
         return F.arrow_udf(decode_pieces, "string")(ids)

@@ -96,12 +96,9 @@ def similar_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def with_piece_ids(documents: DataFrame) -> DataFrame:
     """``doc_id``, the SentencePiece ``ids``, their number, and whether they decode to the text."""
     tokenizer = PieceTokenizer(documents.sparkSession, PieceModel.load(tokenizer_file(PIECE_MODEL)))
-    return documents.select("doc_id", "text", tokenizer.encode("text").alias("ids")).select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        (tokenizer.decode("ids") == F.coalesce("text", F.lit(""))).alias("round_trips"),
-    )
+    encoded = documents.select("doc_id", tokenizer.encode_checked("text").alias("encoded"))
+    n_tokens = F.size("encoded.ids").cast("bigint").alias("n_tokens")
+    return encoded.select("doc_id", "encoded.ids", n_tokens, "encoded.round_trips")
 
 
 def piece_ids(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ class PieceCounter:
 
     def __init__(self, model: PieceModel):
         self._model = model
-        self._cache = WordCache(self._count_words)
+        self._cache = WordCache()
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
@@ -67,7 +67,7 @@ class PieceCounter:
 
     def count(self, texts: Ragged) -> pa.StructArray:
         words, text_offsets = cut_before_spaces(self._model.normalize(texts))
-        counts = self._cache.lookup(words).values
+        counts = self._cache.lookup(words, self._count_words).values
         own, unigram = (Ragged(counts[rule::2], text_offsets).sums() for rule in (0, 1))
         return struct_of(n_tokens=own, n_unigram_tokens=unigram)
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 
 from rowtide.llm.batches import Ragged
@@ -16,8 +17,8 @@ from rowtide.llm.batches import Ragged
 # Enough text at a time for looking its words up in the cache to be a small part of the work.
 TEXT_PORTION_BYTES = 4 << 20
 
-_CACHE_BYTES = 12 << 20
-_NEW_WORD_BYTES = 1 << 18
+_CACHE_BYTES = 8 << 20
+_NEW_WORD_BYTES = 1 << 17
 _SPACE = 0x20
 
 
@@ -40,29 +41,33 @@ def cut_before_spaces(texts: Ragged, blanks: str = " ") -> tuple[Ragged, np.ndar
 
 
 class WordCache:
-    """Remembers the numbers that ``compute`` gave for the most used words, up to a fixed size."""
+    """Remembers the numbers of the most used words, up to a fixed size."""
 
-    def __init__(self, compute: Callable[[Ragged], Ragged]):
-        self._compute = compute
+    def __init__(self):
         self._words = Ragged.of_texts([])
         self._results = Ragged(np.empty(0, np.int32), self._words.offsets)
         self._uses = np.empty(0, np.int32)
 
-    def lookup(self, words: Ragged) -> Ragged:
-        """The numbers of each word."""
+    def lookup(self, words: Ragged, compute: Callable[[Ragged], Ragged]) -> Ragged:
+        """The numbers of each word. ``compute`` gives those of words that are not remembered."""
         coded = words.to_binary().dictionary_encode()
-        slots = pc.index_in(coded.dictionary, value_set=self._words.to_binary())
-        slots = slots.fill_null(-1).to_numpy(zero_copy_only=False, writable=True)
+        # Asked this way round, Arrow builds its hash table of the few words at hand.
+        wanted_as = pc.index_in(self._words.to_binary(), value_set=coded.dictionary)
+        slots = np.full(len(coded.dictionary), -1)
+        slots[wanted_as.drop_null()] = pc.indices_nonzero(wanted_as.is_valid())
         new = np.flatnonzero(slots < 0)
         slots[new] = self._words.n_rows + np.arange(len(new))
-        for portion in Ragged.of_texts(coded.dictionary.take(new)).portions(_NEW_WORD_BYTES):
-            self._results = self._results.followed_by(self._compute(portion))
-            self._words = self._words.followed_by(portion)
+        new_words = Ragged.of_texts(coded.dictionary.take(new))
+        self._results = self._results.followed_by(
+            *map(compute, new_words.portions(_NEW_WORD_BYTES))
+        )
+        self._words = self._words.followed_by(new_words)
         self._uses = np.pad(self._uses, (0, self._words.n_rows - len(self._uses)))
         self._uses[slots] += 1
         results = self._results.take(slots).to_lists().take(coded.indices)
         if len(self._words.values) > _CACHE_BYTES:
             self._forget_least_used()
+        pa.default_memory_pool().release_unused()
         return Ragged.of_lists(results)
 
     def _forget_least_used(self) -> None:
