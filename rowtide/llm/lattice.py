@@ -2,19 +2,23 @@
 
 Positions are the gaps between characters, and a matching piece is an edge. Where no edge passes
 over a position, the path must touch it, so the batch falls into independent *segments*. Step ``n``
-relaxes the edges that end ``n`` characters into their segment, for all segments at once.
+relaxes the edges that end ``n`` characters into their segment, for all segments at once. Only
+a periodic string makes a long segment, and what is left of those is relaxed edge by edge.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 
 from rowtide.llm.batches import Ragged, run_starts
 from rowtide.llm.piece_model import PieceModel
 
+_PARALLEL_STEPS = 256
+
 
 @dataclass(frozen=True)
 class Characters:
@@ -37,70 +41,85 @@ class Characters:
     def text(self, positions: np.ndarray | slice = slice(None)) -> str:
         return self.codes[positions].tobytes().decode("utf-32-le", "surrogatepass")
 
-    def unknown_widths(self, model: PieceModel) -> np.ndarray:
-        """The ids that each character takes if no piece covers it."""
-        widths = (self.codes != self.SEPARATOR).astype(np.int32)
-        if model.byte_ids is not None:
-            widths *= 1 + np.searchsorted([0x80, 0x800, 0x10000], self.codes, "right")
-        return widths
+    def unknown_widths(self, model: PieceModel, is_uncovered: np.ndarray) -> np.ndarray:
+        """The ids of each character that no piece covers: its bytes, or one for a whole run."""
+        is_unknown = is_uncovered & (self.codes != self.SEPARATOR)
+        if model.byte_ids is None:
+            return np.diff(is_unknown.astype(np.int64), prepend=0).clip(0)
+        return is_unknown * (1 + np.searchsorted([0x80, 0x800, 0x10000], self.codes, "right"))
 
 
 def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
 
 
+class Paths(NamedTuple):
+    """Per position, the best path from the start of its segment: score, length and last piece."""
+
+    score: np.ndarray
+    count: np.ndarray
+    last: np.ndarray
+
+
 class Lattice:
     """The edges over ``size`` characters, sorted by position, and longest first at each."""
 
     def __init__(self, model: PieceModel, size: int, ends: np.ndarray, pieces: np.ndarray):
-        self._model, self._size = model, size
-        lengths = model.lengths[pieces]
-        is_unknown = np.ones(size + 1, bool)
-        is_unknown[0] = is_unknown[ends[lengths == 1]] = False
-        unknown = np.flatnonzero(is_unknown)
-        ends = np.concatenate([ends, unknown])
-        pieces = np.concatenate([pieces, np.full(len(unknown), model.unknown_id)])
-        lengths = np.concatenate([lengths, np.ones(len(unknown), np.int32)])
-
-        entering = np.bincount(ends - lengths + 1, minlength=size + 1)
-        self.is_inner = np.cumsum(entering - np.bincount(ends, minlength=size + 1)) > 0
-        self.cuts = np.flatnonzero(~self.is_inner)
+        self._model = model
+        arriving = np.bincount(ends, minlength=size + 1)
+        leaving = np.bincount(ends - model.lengths[pieces] + 1, minlength=size + 1)
+        self._is_inner = np.cumsum(leaving - arriving) > 0
+        self.cuts = np.flatnonzero(~self._is_inner)
+        self.is_uncovered = arriving[1:] == 0
+
         step_of = np.arange(size + 1) - np.append(0, np.repeat(self.cuts[:-1], np.diff(self.cuts)))
         by_step = np.sort(step_of << 32 | np.arange(size + 1))
         place = np.empty(size + 1, np.int64)
         place[by_step & 0xFFFFFFFF] = np.arange(size + 1)
-
         longest_first = np.argsort(-model.lengths, kind="stable")
-        rank = np.empty_like(longest_first)
-        rank[longest_first] = np.arange(len(rank))
-        edges = np.sort(place[ends] << 32 | rank[pieces])
+        edges = np.sort(place[ends] << 32 | np.argsort(longest_first)[pieces])
         self._ends = by_step[edges >> 32] & 0xFFFFFFFF
         self._pieces = longest_first[edges & 0xFFFFFFFF]
-        self._steps = np.searchsorted(edges, np.append(run_starts(by_step >> 32), size + 1) << 32)
+        step_places = np.searchsorted(by_step, np.arange(_PARALLEL_STEPS) << 32)
+        self._steps = np.unique(np.searchsorted(edges, step_places << 32)).tolist()
 
-    def relax(self, by_score: bool) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Step by step, the start, end and piece of the best edge into each position.
+    def relax(self, by_score: bool) -> Paths:
+        """Extend the paths by the best edge into each position.
 
         By score, as in a unigram model, the highest total wins and, on a tie, the edge that starts
         first. Otherwise, as in BPE, it is the one edge that stays apart from the piece before it.
         """
-        model = self._model
-        score = np.zeros(self._size + 1)
-        last = np.full(self._size + 1, model.unknown_id)
-        for first, stop in zip(self._steps[1:].tolist(), self._steps[2:].tolist()):
+        model, size = self._model, len(self._is_inner)
+        paths = Paths(np.zeros(size), np.zeros(size, np.int64), np.full(size, model.unknown_id))
+        for first, stop in zip(self._steps, self._steps[1:]):
             ends, pieces = self._ends[first:stop], self._pieces[first:stop]
             starts = ends - model.lengths[pieces]
+            # Position 0 holds the empty path, with which every segment begins.
+            starts *= self._is_inner[starts]
             if by_score:
-                totals = score[starts] + model.scores[pieces]
-                groups = run_starts(ends)
-                score[ends[groups]] = np.maximum.reduceat(totals, groups)
-                is_best = totals == score[ends]
+                totals, groups = paths.score[starts] + model.scores[pieces], run_starts(ends)
+                paths.score[ends[groups]] = np.maximum.reduceat(totals, groups)
+                best = np.flatnonzero(totals == paths.score[ends])
             else:
-                is_best = model.merge_rule.stay_apart(last[starts], pieces)
-            best = np.flatnonzero(is_best)
+                best = np.flatnonzero(model.merge_rule.stay_apart(paths.last[starts], pieces))
             best = best[run_starts(ends[best])]
-            starts, ends, pieces = starts[best], ends[best], pieces[best]
-            yield starts, ends, pieces
-            # The end of a segment is also the start of the next, which begins afresh.
-            last[ends] = np.where(self.is_inner[ends], pieces, model.unknown_id)
-            score[ends] *= self.is_inner[ends]
+            paths.count[ends[best]] = paths.count[starts[best]] + 1
+            paths.last[ends[best]] = pieces[best]
+        self._relax_rest(paths, by_score)
+        return paths
+
+    def _relax_rest(self, paths: Paths, by_score: bool) -> None:
+        model, (score, count, last) = self._model, map(memoryview, paths)
+        ends, pieces = self._ends[self._steps[-1] :], self._pieces[self._steps[-1] :]
+        starts = ends - model.lengths[pieces]
+        edges = starts * self._is_inner[starts], ends, pieces, model.scores[pieces]
+
+        @cache
+        def stay_apart(left: int, right: int) -> bool:
+            return model.merge_rule.stay_apart(np.array([left]), np.array([right])).item()
+
+        for start, end, piece, gain in zip(*map(memoryview, edges)):
+            total = score[start] + gain
+            is_higher = not count[end] or total > score[end]
+            if is_higher if by_score else stay_apart(last[start], piece):
+                score[end], count[end], last[end] = total, count[start] + 1, piece

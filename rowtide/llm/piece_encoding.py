@@ -85,9 +85,7 @@ class PieceCodec:
         model, characters = self._model, Characters.of(words)
         size = len(characters.codes)
         lattice = Lattice(model, size, *self._finder.find(characters.codes))
-        ending_at = np.zeros(size + 1, np.int32)
-        for _, ends, pieces in lattice.relax(by_score=model.is_unigram):
-            ending_at[ends] = pieces
+        ending_at = lattice.relax(by_score=model.is_unigram).last.astype(np.int32)
 
         is_on_path = np.zeros(size + 1, bool)
         reached = lattice.cuts
@@ -98,13 +96,11 @@ class PieceCodec:
         path = np.flatnonzero(is_on_path)
         starts, ids = path[:-1], ending_at[path[1:]]
 
-        widths = np.where(ids == model.unknown_id, characters.unknown_widths(model)[starts], 1)
-        is_unknown = (ids == model.unknown_id) & (widths > 0)
-        if model.byte_ids is None:
-            widths[1:][is_unknown[1:] & is_unknown[:-1]] = 0
+        unknown_widths = characters.unknown_widths(model, lattice.is_uncovered)
+        widths = np.where(lattice.is_uncovered, unknown_widths, 1)[starts]
         ids = np.repeat(ids, widths)
         if model.byte_ids is not None:
-            spelled = np.frombuffer(characters.text(starts[is_unknown]).encode(), np.uint8)
+            spelled = np.frombuffer(characters.text(unknown_widths > 0).encode(), np.uint8)
             ids[ids == model.unknown_id] = model.byte_ids[spelled]
         return Ragged(ids, offsets_of(widths)[np.searchsorted(starts, characters.word_offsets)])
 

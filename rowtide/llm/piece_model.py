@@ -100,7 +100,7 @@ class PieceModel:
             or trainer.get(_SPACE_AS_SUFFIX)
             or not normalizer.get(_ESCAPE_SPACES, True),
             "has pieces that span words": any(" " in piece.lstrip(" ") for piece in pieces),
-            "merges unknown characters": model_type == _BPE and set("".join(pieces)) - set(pieces),
+            "has pieces with unknown characters": set("".join(pieces)) - set(pieces),
         }
         if faults := [fault for fault, applies in unsupported.items() if applies]:
             raise ValueError(f"the model {path} {' and '.join(faults)}")

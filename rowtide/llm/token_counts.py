@@ -1,7 +1,7 @@
-"""Counting tokens without producing them, by a Viterbi pass that keeps no back pointers.
+"""Counting tokens without producing them, by a Viterbi pass that never traces a path back.
 
 An Aho-Corasick automaton lists every piece that matches in the distinct words of a batch. Each
-position then carries only the best score and the number of pieces that reach it.
+position then carries the best score and the number of pieces that reach it.
 """
 
 from __future__ import annotations
@@ -41,29 +41,14 @@ class PieceCounter:
             chain.from_iterable(self._automaton.iter(characters.text())), np.int64
         )
         lattice = Lattice(self._model, len(characters.codes), matches[::2] + 1, matches[1::2])
-        by_rule = {
-            by_score: self._path_lengths(characters, lattice, by_score)
-            for by_score in {self._model.is_unigram, True}
-        }
-        counts = np.stack([by_rule[self._model.is_unigram], by_rule[True]], axis=1, dtype=np.int32)
-        return Ragged(counts.ravel(), 2 * np.arange(words.n_rows + 1))
-
-    def _path_lengths(self, characters: Characters, lattice: Lattice, by_score: bool) -> np.ndarray:
-        model, widths = self._model, characters.unknown_widths(self._model)
-        count = np.zeros(len(widths) + 1, np.int32)
-        opens_unknown, closes_unknown = np.zeros((2, len(count)), bool)
-        for starts, ends, pieces in lattice.relax(by_score):
-            goes_on = lattice.is_inner[starts]
-            added = np.where(pieces == model.unknown_id, widths[starts], 1)
-            if model.byte_ids is None:
-                # Without bytes to fall back on, a run of unknown characters is one token.
-                closes_unknown[ends] = is_unknown = (pieces == model.unknown_id) & (added > 0)
-                opens_unknown[ends] = np.where(goes_on, opens_unknown[starts], is_unknown)
-                added -= is_unknown & goes_on & closes_unknown[starts]
-            count[ends] = count[starts] * goes_on + added
-        starts, ends = lattice.cuts[:-1], lattice.cuts[1:]
-        per_segment = count[ends] - (closes_unknown[starts] & opens_unknown[ends])
-        return Ragged(per_segment, np.searchsorted(starts, characters.word_offsets)).sums()
+        unknown = characters.unknown_widths(self._model, lattice.is_uncovered)
+        ends, counts = lattice.cuts[1:], {}
+        for by_score in {self._model.is_unigram, True}:
+            tokens = unknown.copy()
+            tokens[ends - 1] += lattice.relax(by_score).count[ends]
+            counts[by_score] = Ragged(tokens, characters.word_offsets).sums()
+        both = np.stack([counts[self._model.is_unigram], counts[True]], axis=1, dtype=np.int32)
+        return Ragged(both.ravel(), 2 * np.arange(words.n_rows + 1))
 
     def count(self, texts: Ragged) -> pa.StructArray:
         words, text_offsets = cut_before_spaces(self._model.normalize(texts))

@@ -80,6 +80,14 @@ def test_ids_texts_and_counts_are_those_of_the_library(tools, texts):
     assert counts.field("n_tokens").to_pylist() == list(map(len, expected))
 
 
+def test_long_periodic_words(tools):
+    texts = [unit * 700 + "c" for unit in ("a", "ab", "abé", " ", "-", "the")]
+    expected = tools.library.encode(texts)
+    assert tools.codec.encode(Ragged.of_texts(texts)).to_lists().to_pylist() == expected
+    counts = tools.counter.count(Ragged.of_texts(texts))
+    assert counts.field("n_tokens").to_pylist() == list(map(len, expected))
+
+
 def test_any_ids_decode_as_in_the_library(tools):
     chance, size = random.Random(0), min(tools.library.vocab_size(), 400)
     likely = [0, 1, *map(tools.library.piece_to_id, ["▁", "▁▁", "▁a"])] * 40 + list(range(size))
@@ -113,7 +121,7 @@ def test_a_model_that_would_give_other_ids_is_refused(tmp_path):
 
 
 @pytest.mark.parametrize(
-    "texts", [[], [*ODD_TEXTS, prose(0, 800_000), "a" * 3000, " " * 99]], ids=len
+    "texts", [[], [*ODD_TEXTS, prose(0, 800_000), "a" * 100_000, " " * 99]], ids=len
 )
 def test_odd_rows_on_spark(spark, texts):
     path = tokenizer_file(PIECE_MODEL)
