@@ -63,12 +63,15 @@ class Folder:
             stream.close()
 
     def write_json(self, name: str, content: Any) -> None:
+        self.write_bytes(name, json.dumps(content).encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Make a new file appear whole. An existing file is never replaced."""
         target = self._path(name)
         draft = self._path_class(target.getParent(), f".{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
