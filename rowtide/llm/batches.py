@@ -7,8 +7,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from rowtide.llm.shipping import ship_library
 
 # Small enough for the arrays made from one portion to stay in the processor's cache.
 PORTION_BYTES = 1 << 19
@@ -129,6 +132,19 @@ def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+def map_batches(rows: DataFrame, compute: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` with a function that may use this library."""
+    ship_library(rows.sparkSession)
+    return rows.mapInArrow(compute, schema)
+
+
+def column_function(compute: Callable, result_type: str) -> Callable[..., Column]:
+    """An Arrow UDF that may use this library."""
+    ship_library(SparkSession.active())
+    # Otherwise the optimizer computes it twice for a filter on a column that is also kept.
+    return F.arrow_udf(compute, result_type).asNondeterministic()
+
+
 def text_function(
     compute: Callable[[Ragged], pa.Array], result_type: str, portion_bytes: int = PORTION_BYTES
 ) -> Callable[[Column | str], Column]:
@@ -139,8 +155,7 @@ def text_function(
             yield from map(compute, Ragged.of_texts(batch).portions(portion_bytes))
 
     in_portions.__name__ = compute.__name__
-    # Otherwise the optimizer computes it twice for a filter on a column that is also kept.
-    return F.arrow_udf(in_portions, result_type).asNondeterministic()
+    return column_function(in_portions, result_type)
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

@@ -21,7 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.llm import tiles
-from rowtide.llm.batches import PORTION_BYTES, Ragged, row_key, text_function, unused_name
+from rowtide.llm.batches import (
+    PORTION_BYTES,
+    Ragged,
+    map_batches,
+    row_key,
+    text_function,
+    unused_name,
+)
 from rowtide.llm.count_tree import CountTree, is_similar
 from rowtide.llm.shingles import (
     SIZE_CLASS_MASK,
@@ -49,6 +56,8 @@ class JaccardJoin:
     64-bit hashes. A null text or one without words has the empty set and links with nothing. A
     similarity of exactly the threshold links. Every row counts on its own, even if its id is null
     or repeated, and other columns are ignored. ``tile_rows`` only divides the work.
+
+    Making a join runs the steps that all its results share.
     """
 
     def __init__(
@@ -130,7 +139,7 @@ class JaccardJoin:
                     yield pa.record_batch({"shingle": shingles.view(np.int64), "n": counts + spare})
 
         texts = self._documents.select(self._text)
-        counts = texts.mapInArrow(count_frequent, "shingle bigint, n bigint").groupBy("shingle")
+        counts = map_batches(texts, count_frequent, "shingle bigint, n bigint").groupBy("shingle")
         top = counts.agg(F.sum("n").alias("n")).orderBy(F.desc("n")).limit(_MAX_FREQUENT).toArrow()
         shingles = top["shingle"].to_numpy().view(np.uint64)
         order = np.argsort(shingles)

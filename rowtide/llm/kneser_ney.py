@@ -19,7 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowtide.llm.batches import PORTION_BYTES, Ragged, find_sorted, offsets_of, run_starts
+from rowtide.llm.batches import (
+    PORTION_BYTES,
+    Ragged,
+    find_sorted,
+    map_batches,
+    offsets_of,
+    run_starts,
+)
 from rowtide.llm.words import mix
 from rowtide.scratch import local_rows, materialize
 
@@ -136,7 +143,7 @@ def count_grams(texts: DataFrame) -> DataFrame:
         if held:
             yield from summed(held).to_batches()
 
-    counts = texts.mapInArrow(count_in_task, "model int, gram bigint, count bigint")
+    counts = map_batches(texts, count_in_task, "model int, gram bigint, count bigint")
     return counts.groupBy("model", "gram").agg(F.sum("count").alias("count"))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rowtide.llm.batches import Ragged, struct_of, text_function
 from rowtide.llm.kneser_ney import (
+    ORDER,
     CharacterModel,
     bits_of,
     character_grams,
@@ -99,14 +100,14 @@ def fit_languages(
     text: str = "text",
     language: str = "lang",
     false_rejections: float = 0.01,
-    max_grams: int = 200_000,
+    max_grams: int = 4_000_000,
     max_languages: int = 256,
 ) -> LanguageIdentifier:
     """Learn one model per language from all rows that have a language and some text.
 
     Repeated rows count as often as they occur. About ``false_rejections`` of a language's own texts
-    will be rejected, and none of a language with too few texts to tell. ``max_grams`` per order and
-    ``max_languages`` bound the size of the models; more languages than that are refused.
+    will be rejected, and none of a language with too few texts to tell. All models together keep at
+    most ``max_grams``, which bounds what is broadcast. More than ``max_languages`` are refused.
     """
     examples = examples.select(
         F.col(text).alias("text"), F.col(language).cast("string").alias("lang")
@@ -123,7 +124,8 @@ def fit_languages(
     counts = count_grams(examples.select(number, "text"))
     feeds = F.explode(F.sequence("model", F.col("model").bitwiseOR(1)))
     counts = counts.withColumn("model", feeds).groupBy("model", "gram")
-    models = estimate_models(counts.agg(F.sum("count").alias("count")), max_grams)
+    grams_per_table = max_grams // (ORDER * max(len(names), 1))
+    models = estimate_models(counts.agg(F.sum("count").alias("count")), grams_per_table)
 
     def identifier(parity: int) -> LanguageIdentifier:
         numbers = sorted(number for number in models if number % 2 == parity)

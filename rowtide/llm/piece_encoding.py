@@ -14,9 +14,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
 
-from rowtide.llm.batches import Ragged, offsets_of, ranges, struct_of, text_function
+from rowtide.llm.batches import (
+    Ragged,
+    column_function,
+    offsets_of,
+    ranges,
+    struct_of,
+    text_function,
+)
 from rowtide.llm.lattice import Characters, Lattice, code_points
 from rowtide.llm.piece_model import PieceModel
 from rowtide.llm.word_cache import TEXT_PORTION_BYTES, WordCache, cut_before_spaces
@@ -178,4 +184,4 @@ class PieceTokenizer:
                 for portion in Ragged.of_lists(batch).portions(_DECODED_IDS):
                     yield pa.array(codec.value.decode(portion), pa.string())
 
-        return F.arrow_udf(decode_pieces, "string")(ids)
+        return column_function(decode_pieces, "string")(ids)

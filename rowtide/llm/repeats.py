@@ -31,7 +31,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from rowtide.llm.batches import Ragged, row_key, run_starts, struct_of, unused_name
+from rowtide.llm.batches import (
+    Ragged,
+    column_function,
+    map_batches,
+    row_key,
+    run_starts,
+    struct_of,
+    unused_name,
+)
 from rowtide.llm.suffix_runs import (
     MAX_STRING_BYTES,
     Entry,
@@ -221,7 +229,7 @@ def _crowded_heads(sample: DataFrame, anchoring: _Anchoring, least: float) -> fr
             heads = [head for head, _, _ in anchoring.suffixes(stretches, [])]
             yield pa.record_batch({"head": pa.array(heads, pa.int64())})
 
-    counts = sample.mapInArrow(list_heads, "head bigint").groupBy("head").count()
+    counts = map_batches(sample, list_heads, "head bigint").groupBy("head").count()
     largest = counts.where(F.col("count") > least).orderBy(F.desc("count"))
     return frozenset(largest.limit(_MAX_CROWDED_HEADS).toArrow()["head"].to_pylist())
 
@@ -268,9 +276,9 @@ def _repeated_ranges(texts: DataFrame, length: int, max_group: int) -> DataFrame
         yield from map(_unpacked, _packed(_repeats_in_order(merge_runs(runs), shared.value)))
 
     return (
-        texts.mapInArrow(sort_runs, "part int, is_run boolean, data binary")
+        map_batches(texts, sort_runs, "part int, is_run boolean, data binary")
         .repartitionById(n_parts, "part")
-        .mapInArrow(merge_part, "key binary, start int, end int")
+        .transform(map_batches, merge_part, "key binary, start int, end int")
     )
 
 
@@ -357,6 +365,6 @@ def _with_cuts(
     joined = documents.withColumn(key, row_key(id_column, text))
     joined = joined.join(ranges.hint("shuffle_hash"), key, "left").drop(key)
     result = "kept binary, text string, removed array<struct<start:int,end:int>>"
-    cut_out = F.arrow_udf(_cut_out, result).asNondeterministic()
+    cut_out = column_function(_cut_out, result)
     # Texts without repeats never leave the JVM.
     return joined.withColumn(found, cut_out(F.when(F.isnotnull(found), F.col(text)), found)), found

@@ -12,8 +12,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rowtide.llm.batches import run_starts, whole_groups
+from rowtide.llm.batches import map_batches, run_starts, whole_groups
 from rowtide.operators.skew import lookup_join
 from rowtide.scratch import materialize
 
@@ -73,7 +74,9 @@ def is_own_pair(task: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np
 
 
 def run_tasks(
-    rows: DataFrame, compute: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema
+    rows: DataFrame,
+    compute: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
 ) -> DataFrame:
     """Give ``compute`` batches that hold all the rows of some tasks, sorted by ``task``."""
 
@@ -83,7 +86,7 @@ def run_tasks(
                 yield pa.concat_batches(results)
 
     in_batches.__name__ = compute.__name__
-    return rows.repartition("task").sortWithinPartitions("task").mapInArrow(in_batches, schema)
+    return map_batches(rows.repartition("task").sortWithinPartitions("task"), in_batches, schema)
 
 
 def each_task(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

@@ -25,6 +25,7 @@ from rowtide.llm.batches import (
     PORTION_BYTES,
     Ragged,
     find_sorted,
+    map_batches,
     run_starts,
     text_function,
     unused_name,
@@ -164,7 +165,9 @@ def _candidates(examples: DataFrame, limit: int) -> Vocabulary:
             hashes, holders = np.unique(hashes[once], return_counts=True)
             yield pa.record_batch({"hash": hashes.view(np.int64), "holders": holders})
 
-    listed = examples.where("toxic = 1").mapInArrow(list_features, "hash bigint, holders bigint")
+    listed = examples.where("toxic = 1").transform(
+        map_batches, list_features, "hash bigint, holders bigint"
+    )
     counts = listed.groupBy("hash").agg(F.sum("holders").alias("holders"))
     top = counts.orderBy(F.desc("holders"), "hash").limit(limit).toArrow()
     return Vocabulary(np.sort(top["hash"].to_numpy().view(np.uint64)))
@@ -185,7 +188,7 @@ def _most_telling(examples: DataFrame, candidates: Vocabulary, limit: int) -> np
             )
         yield pa.record_batch({"slot": np.flatnonzero(counts), "holders": counts[counts > 0]})
 
-    counted = examples.mapInArrow(count_holders, "slot bigint, holders bigint").groupBy("slot")
+    counted = map_batches(examples, count_holders, "slot bigint, holders bigint").groupBy("slot")
     slots, counts = (column.to_numpy() for column in counted.sum("holders").toArrow().columns)
     holders, totals = np.hsplit(np.bincount(slots, counts, 2 * width).reshape(2, -1), [-1])
     information = np.zeros(width - 1)
@@ -228,7 +231,7 @@ def _training_rows(
     schema = pa.schema(
         {"label": pa.int32(), "columns": pa.list_(pa.int32()), "values": pa.list_(pa.float32())}
     )
-    rows = examples.mapInArrow(build_inputs, "label int, columns array<int>, values array<float>")
+    rows = map_batches(examples, build_inputs, "label int, columns array<int>, values array<float>")
     table = rows.toArrow()
     labels = table["label"].to_numpy()
     return as_matrix(table.filter(labels >= 0)), labels[labels >= 0], as_matrix(
