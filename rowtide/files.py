@@ -16,11 +16,13 @@ from rowtide.session import unset, using
 _TIMESTAMP_ENCODING = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
-def add_parquet(rows: DataFrame, location: str, **options: Any) -> None:
+def add_parquet(
+    rows: DataFrame, location: str, partition_by: str | list[str] | None = None, **options: str
+) -> None:
     """Write rows as new Parquet files. Nothing that is at the location is touched."""
     spark = rows.sparkSession
     with using(spark, unset(spark, _TIMESTAMP_ENCODING)):
-        rows.write.parquet(location, mode="append", **options)
+        rows.write.options(**options).parquet(location, mode="append", partitionBy=partition_by)
 
 
 class Folder:

@@ -64,9 +64,8 @@ def transaction_markers(records: DataFrame) -> DataFrame:
     layout = struct_of(status=TEXT, commit_lsn=LONG, event_count=LONG)
     markers = records.select(once(parse_payload(F.col("msg_value"), layout)).alias("marker"))
     count = F.when(F.col("marker.status") == _END, F.col("marker.event_count"))
-    return markers.select(
-        "marker.commit_lsn", count.alias("event_count")
-    ).dropna(subset="commit_lsn")
+    markers = markers.select("marker.commit_lsn", count.alias("event_count"))
+    return markers.dropna(subset="commit_lsn")
 
 
 def live_rows(changes: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

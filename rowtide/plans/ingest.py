@@ -97,9 +97,7 @@ def ingest_evolving(records: DataFrame, spec: TableSpec, location: str) -> Table
         for shape in infer_row_shapes(opened).values():
             spec = shape.extend(spec)
         changes = readable(positioned_rows(with_table_columns(opened, spec), spec), spec.keys)
-        positions = opened.agg(
-            F.count("*"), F.sum(F.xxhash64(*POSITION).cast("decimal(38)"))
-        ).first()
+        positions = opened.agg(F.sum(F.xxhash64(*POSITION).cast("decimal(38)"))).first()
         table.append(
             changes, _load_named_after(*positions), widen=True, properties=spec.log_properties
         )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +20,21 @@ MERGE_NO = "_merge_no"
 
 _SLOT = "_slot"
 _N_SLOTS = 1 << 12
+_MAX_SPANS = 32
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
 _MARKS = struct_of(**{DELETED: T.BooleanType(), MERGE_NO: LONG, _SLOT: T.IntegerType()})
 
 
+def _in_slots(slots: list[int]) -> str:
+    """A filter for sorted slots. Parquet skips row groups by the list and pages by the spans."""
+    if not slots:
+        return "false"
+    by_gap = sorted(range(1, len(slots)), key=lambda at: slots[at - 1] - slots[at])
+    cuts = [0, *sorted(by_gap[: _MAX_SPANS - 1]), len(slots)]
+    spans = (f"{_SLOT} >= {slots[at]} AND {_SLOT} <= {slots[to - 1]}" for at, to in pairwise(cuts))
+    return f"{_SLOT} IN ({', '.join(map(str, slots))}) AND ({' OR '.join(spans)})"
+
+
 class KeyedTable:
     """Per key, the row that is greatest by ``sequence_by``; among equals, the last one merged.
 
@@ -29,7 +42,7 @@ class KeyedTable:
     so that an older change cannot revive it later.
 
     Files are sorted by a hash of the columns ``found_by``, by default the keys. A lookup hands the
-    wanted hashes to the Parquet scan, which skips the row groups that hold none of them.
+    wanted hashes to the Parquet scan, which skips the row groups and pages that hold none of them.
     """
 
     def __init__(
@@ -46,7 +59,7 @@ class KeyedTable:
         self.keys, self.sequence_by = list(keys), list(sequence_by)
         self.found_by = list(found_by or keys)
         self._columns = schema.fieldNames()
-        self._table = ParquetTable(spark, location)
+        self._table = ParquetTable(spark, location, **_SMALL_PAGES)
         # Equal numbers of different widths hash differently.
         typed = [F.col(name).try_cast(schema[name].dataType) for name in self.found_by]
         self._slot = F.pmod(F.xxhash64(*typed), F.lit(_N_SLOTS)).cast("int")
@@ -98,13 +111,16 @@ class KeyedTable:
         rows = self._table.read()
         if among is None:
             return rows
-        slots = [str(slot) for (slot,) in among.select(self._slot).distinct().collect()]
-        nearby = rows.where(f"{_SLOT} IN ({', '.join(slots) or 'NULL'})")
+        slots = sorted(slot for (slot,) in among.select(self._slot).distinct().collect())
+        nearby = rows.where(_in_slots(slots))
         return lookup_join(nearby, among.select(*self.found_by), self.found_by, "left_semi")
 
-    def entries(self, among: DataFrame | None = None) -> DataFrame:
-        """Each key's row, marked if it is ``DELETED``. ``among`` may have key columns only."""
-        return self._winners(self.versions(among)).select(*self._columns, DELETED)
+    def entries(self, among: DataFrame | None = None, where: Column | str = "true") -> DataFrame:
+        """Each key's row, marked if it is ``DELETED``. ``among`` may have key columns only.
+
+        ``where`` reaches the scan, so once it holds for a key it must hold for all its later rows.
+        """
+        return self._winners(self.versions(among).where(where)).select(*self._columns, DELETED)
 
     def newer(self, rows: DataFrame) -> DataFrame:
         """Those of one row per key that are newer than the stored entry, given as ``_replaced``."""

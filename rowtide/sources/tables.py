@@ -70,8 +70,9 @@ class ParquetTable:
     dies between the two leaves both, and must be run again. Use Delta where that is not enough.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, **write_options: str):
         self.spark = spark
+        self._write_options = write_options
         self._folder = Folder(spark, location)
         self.location = self._folder.location
 
@@ -104,8 +105,8 @@ class ParquetTable:
             raise ValueError(f"a table cannot have a column named {LOAD_ID}")
         _refuse_extra_columns(rows, about.schema, self.location)
         with self._folder.temporary_subfolder("_draft-") as draft:
-            rows = conform(rows, about.schema)
-            add_parquet(rows, f"{self.location}/{draft}", partitionBy=about.partition_by)
+            rows, location = conform(rows, about.schema), f"{self.location}/{draft}"
+            add_parquet(rows, location, about.partition_by, **self._write_options)
             yield draft
 
     def _publish(self, draft: str, about: _About, load: Load, replaced: Collection[str]) -> None:

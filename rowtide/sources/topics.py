@@ -146,10 +146,8 @@ class FileTopics:
     def publish(self, messages: Messages) -> None:
         """Append messages. Each partition's offsets continue without a gap after those stored."""
         with staged(messages.in_partitions(self.partitions)) as pending:
-            rows = Timeline.of(pending, _PARTITION, messages.order).scan(
-                msg_offset=rows_before()
-            ).rows
-            offset = F.col("msg_offset")
+            in_order = Timeline.of(pending, _PARTITION, messages.order)
+            rows, offset = in_order.scan(msg_offset=rows_before()).rows, F.col("msg_offset")
             if Folder(self.spark, self.location).exists():
                 rows = lookup_join(rows, self._ends(_topic_names(pending)), _PARTITION)
                 offset += F.coalesce("_next", F.lit(0))
@@ -164,7 +162,7 @@ class FileTopics:
             name.endswith(".parquet") for name in Folder(self.spark, self.location).names()
         )
         records, subfolders = records.toDF(*RECORD_SCHEMA.names), None if is_plain else _PARTITION
-        add_parquet(records, self.location, partitionBy=subfolders, compression="zstd")
+        add_parquet(records, self.location, subfolders, compression="zstd")
 
 
 class KafkaTopics:

@@ -57,7 +57,10 @@ def maintain_edit_sessions(
         periods = batch.groupBy(*keys, period_no(time, gap).alias("_period"))
         figures = periods.agg(F.min(time), F.max(time), F.count("*")).drop("_period")
         with cached(figures.toDF(*layout.names)) as pieces:
-            stored = sessions.entries(pieces.select(*keys).distinct()).where(~F.col(DELETED))
+            (reach,) = pieces.agg(F.unix_micros(F.min("first_at")) - micros(gap)).first()
+            is_near = F.col("last_at") >= F.timestamp_micros(F.lit(reach))
+            stored = sessions.entries(pieces.select(*keys).distinct(), is_near)
+            stored = stored.where(~F.col(DELETED))
             merged = _merge_sessions(pieces, stored.drop(DELETED), keys, gap)
             sessions.merge(merged, F.col("update_count") == 0, load)
 

@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from rowtide.functions.text import email_domain
@@ -10,7 +11,12 @@ from rowtide.sources.keyed import KeyedTable
 from rowtide.streaming import activity, views
 from rowtide.streaming.runner import Feed
 from tests.builders import at, change, record
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_scanned
+
+
+def line(customer_id, offset, order_id=1):
+    value = {"op": "u", "after": {"customer_id": customer_id}}
+    return record({"order_id": order_id, "line_no": 1}, value, offset, topic=ORDER_LINES_TOPIC)
 
 
 def test_an_older_change_neither_overwrites_nor_revives(inbox, location):
@@ -49,10 +55,6 @@ def test_a_group_vanishes_with_its_last_member(inbox, location):
 
 
 def test_a_change_on_either_side_updates_the_joined_view(spark, inbox, location):
-    def line(customer_id, offset):
-        value = {"op": "u", "after": {"customer_id": customer_id}}
-        return record({"order_id": 1, "line_no": 1}, value, offset, topic=ORDER_LINES_TOPIC)
-
     def after(*records):
         inbox.deliver(*records)
         sides = ORDER_LINES, CUSTOMERS, ["customer_id"]
@@ -80,3 +82,29 @@ def test_a_late_update_joins_two_sessions(inbox, location):
     assert_same_rows(sessions(), [(1, at(minute), at(minute), 1) for minute in (10, 70, 101)])
     inbox.deliver(change("u", 1, 102, minute=40))
     assert_same_rows(sessions(), [(1, at(10), at(70), 3), (1, at(101), at(101), 1)])
+
+
+@pytest.mark.parametrize(
+    "maintain, arguments",
+    [
+        (views.maintain_history, (CUSTOMERS_TOPIC, CUSTOMERS)),
+        (views.maintain_group_counts, (CUSTOMERS_TOPIC, CUSTOMERS, "email")),
+        (views.maintain_joined_view, ("shop", ORDER_LINES, CUSTOMERS, ["customer_id"])),
+        (activity.maintain_edit_sessions, (CUSTOMERS_TOPIC, CUSTOMERS, timedelta(minutes=30))),
+    ],
+)
+def test_a_batch_of_one_record_or_none_reads_little_of_a_large_table(
+    spark, inbox, location, maintain, arguments
+):
+    def catch_up():
+        given = [F.col(one) if one == "email" else one for one in arguments]
+        maintain(Feed(inbox, batch_limit=1), *given, location).query.awaitTermination()
+
+    keys = range(40_000)
+    inbox.deliver(*(change("u", n, n, f"{n}@x") for n in keys), *(line(n, n, n) for n in keys))
+    catch_up()
+    inbox.deliver(change("u", 5, len(keys), "new", minute=6))
+    inbox.deliver(record("k", "v", 1, topic="other"))
+    with rows_scanned(spark) as scanned:
+        catch_up()
+    assert scanned() < len(keys) / 4

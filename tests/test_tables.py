@@ -76,9 +76,8 @@ def test_no_number_of_merges_disturbs_a_reader(spark, location):
     opened, files = table.read(), set(Path(location).rglob("*"))
     for value in range(1, 4):
         table.merge(numbers(spark, value))
-    assert files < set(Path(location).rglob("*")) and len(
-        list(Path(location).glob("_about/0*"))
-    ) == 1
+    assert files < set(Path(location).rglob("*"))
+    assert len(list(Path(location).glob("_about/0*"))) == 1
     assert_same_rows(opened, [(0,)])
 
 
@@ -205,7 +204,7 @@ def test_a_keyed_table_cannot_be_reopened_under_another_key(spark, location):
 
 @pytest.mark.parametrize("compacted", [False, True])
 def test_a_lookup_reads_a_small_part_of_a_large_table(spark, location, compacted):
-    rows = spark.range(1_500_000).withColumn("value", -F.col("id"))
+    rows = spark.range(200_000).withColumn("value", -F.col("id"))
     table = KeyedTable(spark, location, rows.schema, ["id"])
     table.merge(rows)
     if compacted:
@@ -213,4 +212,4 @@ def test_a_lookup_reads_a_small_part_of_a_large_table(spark, location, compacted
     table.merge(frame(spark, [(5, 3)], rows.schema))
     with rows_scanned(spark) as scanned:
         assert_same_rows(table.entries(frame(spark, [(5,)], "id int")), [(5, 3, False)])
-    assert 0 < scanned() < 75_000
+    assert 0 < scanned() < 15_000
