@@ -194,9 +194,8 @@ class JaccardJoin:
                 firsts = stored.offsets[:-1] // stretches[0].nbytes
                 counts = np.add.reduceat(stretches, firsts, dtype=np.uint16)
                 has_partner = np.zeros(len(some), bool)
-                for left, right in CountTree(
-                    some["cell"].to_numpy(), counts
-                ).possible_pairs(threshold):
+                tree = CountTree(some["cell"].to_numpy(), counts)
+                for left, right in tree.possible_pairs(threshold):
                     has_partner[left] = has_partner[right] = True
                 yield some.drop_columns(["counts", "task"]).filter(has_partner)
 
@@ -239,9 +238,8 @@ class JaccardJoin:
                 if (is_linked := nodes != nodes[roots]).any():
                     yield pa.record_batch({"a": nodes[is_linked], "b": nodes[roots[is_linked]]})
 
-        rows = tasks.select(
-            "task", "tile", "partner", "size_class", "node"
-        ).join(self._sets, "node")
+        tasks = tasks.select("task", "tile", "partner", "size_class", "node")
+        rows = tasks.join(self._sets, "node")
         schema = "a bigint, b bigint" + ", jaccard double" * (not spanning)
         return materialize(tiles.run_tasks(rows, verify_pairs, schema))
 

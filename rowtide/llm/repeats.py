@@ -180,9 +180,8 @@ def _repeats_in_group(group: list[Entry], length: int) -> Iterator[Span]:
         for index, (shared, before) in enumerate(zip(ahead, behind)):
             if shared + back < length:
                 first_with = {}
-            if len(before) >= back and (
-                twin := first_with.setdefault(before[:back], index)
-            ) < index:
+            twin = first_with.setdefault(before[:back], index) if len(before) >= back else index
+            if twin < index:
                 farthest[index] = farthest[twin] = back
                 nearest.setdefault(index, back)
                 nearest.setdefault(twin, back)
@@ -275,11 +274,9 @@ def _repeated_ranges(texts: DataFrame, length: int, max_group: int) -> DataFrame
                     yield _unpacked(data)
         yield from map(_unpacked, _packed(_repeats_in_order(merge_runs(runs), shared.value)))
 
-    return (
-        map_batches(texts, sort_runs, "part int, is_run boolean, data binary")
-        .repartitionById(n_parts, "part")
-        .transform(map_batches, merge_part, "key binary, start int, end int")
-    )
+    sent = map_batches(texts, sort_runs, "part int, is_run boolean, data binary")
+    exchanged = sent.repartitionById(n_parts, "part")
+    return map_batches(exchanged, merge_part, "key binary, start int, end int")
 
 
 def _cut_out(texts: pa.Array, ranges: pa.Array) -> pa.Array:

@@ -40,8 +40,6 @@ def documents(spark: SparkSession, texts: list, ids: list | None = None) -> Data
 
 def by_id(rows: DataFrame, *columns) -> list:
     """The values of one column, or tuples of several, in the order of the rows' first column."""
-    table = rows.select(
-        F.col(rows.columns[0]).alias("_order"), *columns
-    ).toArrow().sort_by("_order")
-    values = [column.to_pylist() for column in table.columns[1:]]
+    table = rows.select(F.col(rows.columns[0]).alias("_order"), *columns).toArrow()
+    values = [column.to_pylist() for column in table.sort_by("_order").columns[1:]]
     return values[0] if len(values) == 1 else list(zip(*values))

@@ -3,6 +3,7 @@
 import zlib
 from hashlib import sha256
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -40,9 +41,8 @@ def test_toxicity_on_held_out_documents(spark, sample_data):
         queries.table(spark, larger, "labels"), "doc_id"
     )
     pairs = by_id(judged.where("held_out"), "predicted", "toxic")
-    assert pairs.count((1, 1)) >= 3 * (
-        pairs.count((0, 1)) + pairs.count((1, 0))
-    ) and (1, 1) in pairs
+    caught, mistaken = pairs.count((1, 1)), pairs.count((0, 1)) + pairs.count((1, 0))
+    assert caught >= max(1, 3 * mistaken)
 
 
 def test_languages_of_held_out_documents(spark, folder):
@@ -74,13 +74,19 @@ def test_similar_documents(spark, folder, texts):
     assert found == list(zip(map(len, sets), components))
 
 
+def test_similar_embeddings(spark, folder):
+    vectors = np.array([row["embedding"] for row in stored_rows(folder, "embeddings")])
+    links = by_id(queries.similar_embeddings(spark, folder), "n_links")
+    assert len(links) == len(vectors)
+    assert sum(links) == 2 * len(brute_force.cosine_links(vectors, 0.95))
+
+
 def test_piece_ids_and_counts(spark, folder, texts, pieces):
     expected = pieces.encode(texts)
     found = by_id(queries.piece_ids(spark, folder), "ids", "n_tokens", "round_trips")
     assert found == [(ids, len(ids), True) for ids in expected]
-    assert by_id(
-        queries.document_token_counts(spark, folder), "n_tokens"
-    ) == list(map(len, expected))
+    counts = queries.document_token_counts(spark, folder)
+    assert by_id(counts, "n_tokens") == list(map(len, expected))
 
 
 def test_stored_token_ids(spark, folder, texts):
@@ -91,9 +97,8 @@ def test_stored_token_ids(spark, folder, texts):
             (start, len(ids), zlib.crc32(b"".join(i.to_bytes(4, "little") for i in ids)))
         )
         start += len(ids)
-    assert by_id(
-        queries.stored_token_ids(spark, folder), "start", "n_tokens", "ids_crc32"
-    ) == expected
+    stored = queries.stored_token_ids(spark, folder)
+    assert by_id(stored, "start", "n_tokens", "ids_crc32") == expected
 
 
 def test_repeated_bytes(spark, folder, texts):

@@ -69,10 +69,9 @@ def test_odd_rows_and_a_passage_in_a_third_of_them(spark, length, max_group):
     texts += [*ODD_TEXTS, long_text, edited(long_text, 1, 150), "a" * 400, "b" * 401, "xy" * 3000]
     cut = remove_repeats(documents(spark, texts), length, max_group=max_group)
     found = by_id(cut, "removed_spans", "kept_bytes", "_key")
-    assert [
-        ([(span["start"], span["end"]) for span in spans], *rest) for spans, *rest in found
-    ] == [
-        (*row, "theirs") for row in brute_force.repeats(texts, length)
+    assert found == [
+        ([{"start": start, "end": end} for start, end in spans], kept, "theirs")
+        for spans, kept in brute_force.repeats(texts, length)
     ]
 
 
