@@ -17,7 +17,9 @@ _BLOCK_TAGS = _HEADINGS | frozenset(
     figcaption figure footer form header hgroup hr html legend li main menu nav ol p pre section
     summary table tbody td tfoot th thead tr ul""".split()
 )
-_GROUPING_TAGS = frozenset("blockquote dl figure hgroup ol ul".split())
+_PARAGRAPH_TAGS = _HEADINGS | frozenset(
+    "blockquote dd dl dt figcaption figure hgroup li ol p pre ul".split()
+)
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _UNSEEN_TAGS = frozenset(
     """audio button canvas datalist iframe noframes noscript object script select style svg template
@@ -50,6 +52,8 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 # Far beyond Unicode, and with enough digits beyond what Python turns into a number.
 _HUGE_REFERENCE = re.compile(r"&#\d{100,}")
 _IMPLIED_END_DEPTH = 16
+# How many enclosing containers and regions of a block are looked at.
+MAX_NESTING = 32
 
 
 @dataclass(eq=False)
@@ -64,24 +68,32 @@ class Region:
 class Block(NamedTuple):
     """Text between block boundaries, with the innermost furniture and content around it.
 
-    ``heading`` is its level, or 0. Blocks with the same ``parent`` are siblings.
+    ``heading`` is its level, or 0. ``boxes`` numbers the containers around it, outermost first.
+    ``kind`` is empty for running text, and otherwise the tag and class of its element.
     """
 
     text: str
     link_density: float
     heading: int
-    parent: int
+    boxes: tuple[int, ...]
+    kind: str
     furniture: Region | None
     content: Region | None
 
+    @property
+    def family(self) -> tuple:
+        """What siblings have in common."""
+        return self.boxes[-1:], self.kind
+
 
 class _Element(NamedTuple):
     tag: str = ""
     is_unseen: bool = False
     is_link: bool = False
     heading: int = 0
-    box: int = 0
-    parent: int = 0
+    inner_boxes: tuple[int, ...] = (0,)
+    boxes: tuple[int, ...] = (0,)
+    kind: str = ""
     furniture: Region | None = None
     content: Region | None = None
 
@@ -137,13 +149,13 @@ class _BlockReader(HTMLParser):
                 return
 
     def _element(self, tag: str, attrs: dict[str, str | None]) -> _Element:
-        _, is_unseen, is_link, heading, box, parent, furniture, content = self._open[-1]
+        _, is_unseen, is_link, heading, inner, boxes, kind, furniture, content = self._open[-1]
         named, names_content = None, False
         if attrs and tag not in ("html", "body"):
             is_unseen |= "hidden" in attrs or bool(_HIDING_STYLE.search(attrs.get("style") or ""))
             # The id of a heading repeats its text.
-            kinds = ["role", "class", "itemprop"] + ["id"] * (tag not in _HEADINGS)
-            named, names_content = _named_parts(" ".join(attrs.get(kind) or "" for kind in kinds))
+            naming = ["role", "class", "itemprop"] + ["id"] * (tag not in _HEADINGS)
+            named, names_content = _named_parts(" ".join(attrs.get(one) or "" for one in naming))
         is_main = tag == "main" or attrs.get("role") == "main"
         if tag in _FURNITURE_TAGS and not named:
             named = tag
@@ -158,11 +170,14 @@ class _BlockReader(HTMLParser):
         if tag in _HEADINGS:
             heading = int(tag[1])
         if tag in _BLOCK_TAGS:
+            boxes, kind = inner, ""
             # The items of a list or a quotation are siblings of the paragraphs around it.
-            box, parent = box if tag in _GROUPING_TAGS else next(self._boxes), box
+            if tag not in _PARAGRAPH_TAGS:
+                inner = (*inner[-MAX_NESTING:], next(self._boxes))
+                kind = f"{tag}.{attrs.get('class')}"
         is_unseen |= tag in _UNSEEN_TAGS
         is_link |= tag == "a" and "href" in attrs
-        return _Element(tag, is_unseen, is_link, heading, box, parent, furniture, content)
+        return _Element(tag, is_unseen, is_link, heading, inner, boxes, kind, furniture, content)
 
     def handle_endtag(self, tag: str) -> None:
         if self._open_tags[tag]:
@@ -188,9 +203,8 @@ class _BlockReader(HTMLParser):
             sizes = [len(data.strip()) for data, _ in pieces]
             linked = sum(size for size, (_, element) in zip(sizes, pieces) if element.is_link)
             at = pieces[sizes.index(max(sizes))][1]
-            self.blocks.append(
-                Block(text, linked / sum(sizes), at.heading, at.parent, at.furniture, at.content)
-            )
+            place = at.heading, at.boxes, at.kind, at.furniture, at.content
+            self.blocks.append(Block(text, linked / sum(sizes), *place))
 
     def close(self) -> None:
         # A tag or comment that the end of the page cuts off is no text.

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 import string
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 
 from rowtide.llm.batches import Ragged, text_function
-from rowtide.llm.html_blocks import Block, Region, read_blocks
+from rowtide.llm.html_blocks import MAX_NESTING, Block, Region, read_blocks
 from rowtide.llm.stop_words import ALL_STOP_WORDS
 
 _AROUND_WORDS = string.punctuation + "«»„“”‘’¿¡…"
@@ -36,7 +36,8 @@ _COMMENTS_HEADING = re.compile(
     r"[\d\W]*",
     re.IGNORECASE,
 )
-_MAX_NESTING = 32
+# How much more the text right under a headline counts, so that a long comment does not outweigh it.
+_WEIGHT_UNDER_HEADLINE = 4
 
 
 class Label(Enum):
@@ -78,7 +79,7 @@ class BlockRules:
 
 def _outwards(region: Region | None) -> list[Region]:
     regions = []
-    while region and len(regions) < _MAX_NESTING:
+    while region and len(regions) < MAX_NESTING:
         regions.append(region)
         region = region.outer
     return regions
@@ -124,8 +125,8 @@ def _before_comments(blocks: list[Block]) -> list[Block]:
     return kept
 
 
-def _declared_article(blocks: Sequence[Block]) -> list[Block]:
-    """The blocks of the page's chief article element, or else of its main or content element.
+def _declared_article(blocks: Sequence[Block]) -> tuple[str | None, list[Block]]:
+    """The name and the blocks of the chief article element, or else of the main or content one.
 
     An element counts if it has a headline or a fair share of the text; a teaser has neither.
     """
@@ -139,10 +140,37 @@ def _declared_article(blocks: Sequence[Block]) -> list[Block]:
         titled = [inside for inside in candidates if len(inside) > 1 and _has_headline(inside)]
         large = [inside for inside in titled or candidates if _unlinked_size(inside) >= fair_share]
         if titled and large:
-            return min(large, key=len)
+            return name, min(large, key=len)
         if titled or large and not _has_headline(blocks):
-            return max(titled or large, key=_unlinked_size)
-    return []
+            return name, max(titled or large, key=_unlinked_size)
+    return None, []
+
+
+def _headlines(blocks: Sequence[Block], labels: Sequence[Label]) -> list[int]:
+    """The places of the first-level headings, or else of the only second-level one."""
+    levels = [block.heading * (label is not Label.BAD) for block, label in zip(blocks, labels)]
+    top = 2 if 1 not in levels and levels.count(2) == 1 else 1
+    return [at for at, level in enumerate(levels) if level == top]
+
+
+def _from_headline(blocks: Sequence[Block], labels: Sequence[Label]) -> slice:
+    """From the headline to the end of the container that it shares with the largest family.
+
+    Good blocks that follow at once belong to it too. Prose anywhere else is a notice or a comment.
+    """
+    headlines, weights = _headlines(blocks, labels), Counter()
+    for block, label in zip(blocks, labels):
+        weights[block.family] += len(block.text) * (label is not Label.BAD and not block.heading)
+    for family in {block.family for at in headlines for block in blocks[at + 1 : at + 2]}:
+        weights[family] *= _WEIGHT_UNDER_HEADLINE
+    largest = max(weights, key=weights.get, default=None)
+    body = [at for at, block in enumerate(blocks) if block.family == largest and not block.heading]
+    if not (headlines := [at for at in headlines if body and at < body[0]]):
+        return slice(None)
+    shared, end = set(blocks[headlines[-1]].boxes) & set(blocks[body[0]].boxes), body[-1]
+    while end < len(blocks) and (shared.issubset(blocks[end].boxes) or labels[end] is Label.GOOD):
+        end += 1
+    return slice(headlines[-1], end)
 
 
 def _good_sides(labels: Sequence[Label], edge: Label) -> list[tuple[bool, bool]]:
@@ -165,7 +193,7 @@ def inherit_labels(blocks: Sequence[Block], labels: Sequence[Label], edge: Label
     """
     families = defaultdict(list)
     for index, block in enumerate(blocks):
-        families[block.parent].append(index)
+        families[block.family].append(index)
     labels = list(labels)
     for undecided in (Label.NEAR_GOOD, Label.SHORT):
         on_page = _good_sides(labels, edge)
@@ -182,21 +210,22 @@ def inherit_labels(blocks: Sequence[Block], labels: Sequence[Label], edge: Label
 def extract_main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The article of one page."""
     blocks = _before_comments(read_blocks(html))
-    is_furniture = _is_furniture(blocks)
-    if article := _declared_article([block for block, out in zip(blocks, is_furniture) if not out]):
-        blocks, labels, edge = article, list(map(rules.judge, article)), Label.GOOD
+    marked = list(zip(blocks, _is_furniture(blocks)))
+    declared_as, article = _declared_article([block for block, is_out in marked if not is_out])
+    if article:
+        blocks, labels = article, list(map(rules.judge, article))
     else:
-        labels = [
-            Label.BAD if out else rules.judge(block) for block, out in zip(blocks, is_furniture)
-        ]
-        edge = Label.BAD
-        undecided = [index for index, label in enumerate(labels) if label is not Label.BAD]
-        if undecided and Label.GOOD not in labels:
-            # A brief article has no sure block, so its most convincing one takes that place.
-            best = max(undecided, key=lambda at: (labels[at].value, len(blocks[at].text)))
-            if labels[best] is Label.NEAR_GOOD or _has_headline([blocks[at] for at in undecided]):
-                labels[best] = Label.GOOD
-    labels = inherit_labels(blocks, labels, edge)
+        labels = [Label.BAD if is_out else rules.judge(block) for block, is_out in marked]
+    if declared_as != "article":
+        part = _from_headline(blocks, labels)
+        blocks, labels = blocks[part], labels[part]
+    undecided = [index for index, label in enumerate(labels) if label is not Label.BAD]
+    if undecided and Label.GOOD not in labels:
+        # A brief article has no sure block, so its most convincing one takes that place.
+        best = max(undecided, key=lambda at: (labels[at].value, len(blocks[at].text)))
+        if labels[best] is Label.NEAR_GOOD or _has_headline([blocks[at] for at in undecided]):
+            labels[best] = Label.GOOD
+    labels = inherit_labels(blocks, labels, edge=Label.GOOD if article else Label.BAD)
     return "\n".join(block.text for block, label in zip(blocks, labels) if label is Label.GOOD)
 
 

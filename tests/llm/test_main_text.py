@@ -26,6 +26,8 @@ NOTICE = "We use cookies so that you can have the best of our site, and that is
         f"<form>{MENU}<div class=sidebar-layout>{BODY}<aside>{PROSE}</aside></div></form>",
         f"<article><p>A teaser.</article><div>{BODY}</div><form><p>{NOTICE}<button>Go</form>",
         f"<div>{BODY}</div><div><h3>3 Comments</h3><div><p>{PROSE}</p></div></div>",
+        f"<div>{NOTICE * 3}</div><div>{BODY}</div><div><div>Ann</div><p>{PROSE}</p></div>",
+        f"{MENU}<div>Buy now!</div>{BODY}<div>{NOTICE}</div>",
         "<article>" + BODY.replace("<p>Nobody", f"<div class=ad>{NOTICE}</div>{MENU}<p>Nobody"),
     ],
 )
