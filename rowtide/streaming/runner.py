@@ -22,6 +22,8 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A stream with state turns this off in its own session, which would void the hint to rebalance.
+_ADAPTIVE = {"spark.sql.adaptive.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -59,7 +61,7 @@ class Feed:
                 apply(batch, Load(writer, number))
                 return
             # Spark saves the aggregation's state only if the batch is computed, once and in full.
-            with cached(batch):
+            with using(batch.sparkSession, _ADAPTIVE), cached(batch):
                 if batch.count():
                     # State has many partitions, and a small batch should not make a file for each.
                     apply(batch.hint("rebalance"), Load(writer, number))

@@ -72,6 +72,12 @@ def test_a_change_on_either_side_updates_the_joined_view(spark, inbox, location)
     assert after(change("d", 2, 4)) == [(2, None)]
 
 
+def test_a_small_aggregated_batch_makes_one_file(inbox, location):
+    inbox.deliver(*(change("u", 1, 60 * hour) for hour in range(30)))
+    counts = activity.maintain_hourly_counts(Feed(inbox), None, location).result()
+    assert counts.count() == 30 and len(counts.inputFiles()) == 1
+
+
 def test_a_late_update_joins_two_sessions(inbox, location):
     def sessions():
         feed, gap = Feed(inbox), timedelta(minutes=30)
