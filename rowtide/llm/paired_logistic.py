@@ -6,6 +6,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+# An input without features gets label 0, however many short examples have label 1.
+_MAX_BIAS = -1.0
 _MAX_SWEEPS = 60
 _MAX_STEP = 1.0
 _TOLERANCE = 2e-3
@@ -52,8 +54,7 @@ def fit_paired(
     """
     columns, changes = inputs.by_column(n_features), differences.by_column(n_features)
     weights, gaps = np.zeros(n_features), np.zeros(differences.rows.max(initial=-1) + 1)
-    # The prior leans to label 0, which is the answer where there is nothing to learn from.
-    bias = float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 1)))
+    bias = min(float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5))), _MAX_BIAS)
     logits = np.full(len(labels), bias)
     for sweep in range(_MAX_SWEEPS):
         is_full, before = sweep % _FULL_SWEEP_EVERY == 0, weights.copy()
@@ -70,7 +71,7 @@ def fit_paired(
                 gaps[pairs] += step * change
         chances = sigmoid(logits)
         step = (labels - chances).sum() / ((chances * (1 - chances)).sum() + 1)
-        step = min(max(step, -_MAX_STEP), _MAX_STEP)
+        step = min(max(step, -_MAX_STEP), _MAX_STEP, _MAX_BIAS - bias)
         bias, logits = bias + step, logits + step
         if is_full and np.abs(weights - before).max(initial=abs(step)) < _TOLERANCE:
             break

@@ -91,7 +91,7 @@ class ToxicityModel:
         return pa.array(sigmoid(logits))
 
     def score(self, text: Column | str) -> Column:
-        """The chance that each whole text is toxic. Null and empty texts get that of no words."""
+        """The chance that each whole text is toxic. For a null or empty one it is below 0.5."""
         return text_function(self.score_texts, "double")(text)
 
     def drop_toxic(self, documents: DataFrame, text: str = "text", limit: float = 0.5) -> DataFrame:
