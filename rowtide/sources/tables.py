@@ -1,6 +1,6 @@
 """Tables addressed by location: Parquet by default, Delta Lake with the prefix ``delta:``.
 
-A Parquet table is an ordinary partitioned folder that any tool can read::
+A Parquet table is an ordinary partitioned folder, whose readers skip names that begin with ``_``::
 
     load_id=<name>/   the files of one write
     _about/           the columns and properties, one file for each time they changed
@@ -147,11 +147,14 @@ class ParquetTable:
         self, schema: T.StructType, properties: Mapping[str, str], rows: DataFrame | None = None
     ) -> None:
         """Give the table just these columns, properties and rows, whatever it was before."""
-        about = _About(schema.toNullable(), dict(properties))
-        self._about(about)
-        self._store(
-            _no_rows(self.spark, schema) if rows is None else rows, about, None, self._loads()
-        )
+        about = self._about(_About(schema))
+        about = replace(about, schema=schema.toNullable(), properties=dict(properties))
+        rows = _no_rows(self.spark, schema) if rows is None else rows
+        self._store(rows, replace(about, partition_by=None), first := Load(), self._loads())
+        # The new table has taken none of the old one's loads.
+        for name in self._folder.names(_REPLACED):
+            if name.startswith(LOAD_ID):
+                self._folder.move(f"{_REPLACED}/{name}", f"{_REPLACED}/{first.writer}-{name}")
 
     def append(
         self,
@@ -169,10 +172,9 @@ class ParquetTable:
             return
         about = self._about(_About(rows.schema.toNullable())).setting(properties)
         if widen:
-            stored, about = about, replace(
-                about, schema=wider(about.schema, rows.schema.toNullable())
-            )
-            if about.schema[: len(stored.schema)] != stored.schema:
+            stored = about.schema
+            about = replace(about, schema=wider(stored, rows.schema.toNullable()))
+            if about.schema[: len(stored)] != stored:
                 self._store(self.read(), about, None, self._loads())
         self._store(rows, about, load)
 

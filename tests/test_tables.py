@@ -68,6 +68,8 @@ def test_replaced_rows_leave_the_table_but_are_not_destroyed(spark, location):
     table.append(numbers(spark, 0), Load("stream", 0))
     assert_same_rows(spark.read.parquet(location).select("id"), [(2,)])
     assert_same_rows(spark.read.parquet(f"{location}/_replaced/*"), [(0,), (1,)])
+    table.create_or_replace(table.schema, {})
+    assert not table.has(Load("stream", 0))
 
 
 def test_no_number_of_merges_disturbs_a_reader(spark, location):
