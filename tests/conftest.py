@@ -3,7 +3,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from rowtide.operators.skew import MIN_SLICE_SETTING
 from rowtide.session import using
@@ -89,3 +89,21 @@ def crash_after_writes(monkeypatch):
 
     monkeypatch.setattr(ParquetTable, "_publish", publish_then_crash)
     return lambda writes: remaining.__setitem__(0, writes)
+
+
+@pytest.fixture
+def losing_executors(spark, monkeypatch):
+    """Drop all shuffled and cached data before and after every write."""
+    environment, write = spark._jsc.sc().env(), DataFrameWriter.parquet
+
+    def lose_everything():
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in list(spark._jsc.getPersistentRDDs()):
+            environment.blockManager().master().removeRdd(cached, True)
+
+    def write_between_losses(*arguments, **options):
+        lose_everything()
+        write(*arguments, **options)
+        lose_everything()
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_between_losses)
