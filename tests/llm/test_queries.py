@@ -67,7 +67,7 @@ def test_page_articles(spark, folder):
     assert all(0 < len(text) == n_chars and "©" not in text for text, n_chars in found)
 
 
-def test_similar_documents(spark, folder, texts):
+def test_similar_documents(spark, folder, texts, losing_executors):
     sets = [brute_force.shingles(text, 4) for text in texts]
     components = brute_force.smallest_reachable(len(sets), brute_force.jaccard_links(sets, "0.85"))
     found = by_id(queries.similar_documents(spark, folder), "n_shingles", "component_id")
@@ -89,7 +89,7 @@ def test_piece_ids_and_counts(spark, folder, texts, pieces):
     assert by_id(counts, "n_tokens") == list(map(len, expected))
 
 
-def test_stored_token_ids(spark, folder, texts):
+def test_stored_token_ids(spark, folder, texts, losing_executors):
     library, start, expected = Tokenizer.from_file(tokenizer_file(queries.BYTE_BPE)), 0, []
     for text in texts:
         ids = [*library.encode(text, add_special_tokens=False).ids, 0]
@@ -101,7 +101,7 @@ def test_stored_token_ids(spark, folder, texts):
     assert by_id(stored, "start", "n_tokens", "ids_crc32") == expected
 
 
-def test_repeated_bytes(spark, folder, texts):
+def test_repeated_bytes(spark, folder, texts, losing_executors):
     found = queries.repeated_bytes(spark, folder)
     assert by_id(found, *found.columns[1:]) == [
         (len(text.encode()), len(text.encode()) - len(kept), len(spans), sha256(kept).hexdigest())
