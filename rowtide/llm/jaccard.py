@@ -1,7 +1,7 @@
 """An exact Jaccard join of documents on their word shingles, through R-trees of count vectors.
 
 1. Each text becomes a set, and equal sets become one *node*.
-2. Similar sets have a prefix key in common. All nodes with a key meet in the *cell* of the first
+2. Similar sets have prefix keys in common. All nodes with a key meet in the *cell* of the first
    node that has it, so near copies meet in a few cells rather than once for each key.
 3. Only count vectors go to the cells. There an R-tree bounds the overlap of all pairs, which
    dismisses the nodes that met by chance.
@@ -31,6 +31,7 @@ from rowtide.llm.batches import (
 )
 from rowtide.llm.count_tree import CountTree, is_similar
 from rowtide.llm.shingles import (
+    FULL_COUNT,
     SIZE_CLASS_MASK,
     SharedBits,
     ShingleOrder,
@@ -166,13 +167,14 @@ class JaccardJoin:
         keys = self._rows.select(F.col("row").alias("node"), F.explode("keys").alias("prefix_key"))
         leaders = (
             keys.groupBy("prefix_key")
-            .agg(F.min("node").alias("leader"), F.count("*").alias("holders"))
-            .where(F.col("holders") > 1)
-            .drop("holders")
+            .agg(F.min("node").alias("leader"), (F.count("*") - 1).alias("others"))
+            .where(F.col("others") > 0)
         )
         size_class = F.col("prefix_key").bitwiseAND(SIZE_CLASS_MASK).alias("size_class")
         met = lookup_join(keys, materialize(leaders), ["prefix_key"], "inner")
-        met = met.select("node", "leader", size_class).distinct()
+        met = met.groupBy("node", "leader", size_class).agg(F.sum("others").alias("others"))
+        # Similar sets have two keys in common, so one key with one other holder is mere chance.
+        met = met.where(F.col("others") > 1).drop("others")
         profiles = self._rows.select(F.col("row").alias("node"), "size", "counts")
         return materialize(
             met.join(self._nodes, "node", "left_semi")
@@ -190,12 +192,10 @@ class JaccardJoin:
                 some, groups = batch.filter(classes == size_class), n_groups(size_class)
                 stored = Ragged.of_texts(some["counts"])
                 # Adding up its stretches shortens the vector of a set from a larger class.
-                stretches = stored.values.view(np.uint16).reshape(-1, groups)
-                firsts = stored.offsets[:-1] // stretches[0].nbytes
-                counts = np.add.reduceat(stretches, firsts, dtype=np.uint16)
-                has_partner = np.zeros(len(some), bool)
-                tree = CountTree(some["cell"].to_numpy(), counts)
-                for left, right in tree.possible_pairs(threshold):
+                stretches, cells = stored.values.reshape(-1, groups), some["cell"].to_numpy()
+                counts = np.add.reduceat(stretches, stored.offsets[:-1] // groups, dtype=np.uint16)
+                has_partner = np.isin(cells, cells[counts.max(axis=1) >= FULL_COUNT])
+                for left, right in CountTree(cells, counts).possible_pairs(threshold):
                     has_partner[left] = has_partner[right] = True
                 yield some.drop_columns(["counts", "task"]).filter(has_partner)
 

@@ -16,9 +16,11 @@ from rowtide.llm.words import SPLIT_AT_WHITESPACE, Words, chain
 
 # The low bits of a prefix key hold its size class.
 SIZE_CLASS_MASK = 15
+# A stored count takes one byte, and this one stands for any that is as high or higher.
+FULL_COUNT = 255
 
 _FEWEST_GROUPS = 64
-_SHINGLES_PER_GROUP = 8
+_SHINGLES_PER_GROUP = 16
 _FILTER_BITS = 22
 
 
@@ -74,17 +76,18 @@ class ShingleOrder:
         """Each set's size, fingerprint, count vector and prefix keys.
 
         A set shares at least ``threshold`` of its shingles with any similar set, so the two share
-        one that is among the first few of both. That shingle and the size class of the smaller set
-        make a key which both of them have.
+        two that are among the first few of both. Each of these makes a key together with the size
+        class of the smaller set. Where one common shingle could be enough, every key comes twice.
         """
         counts, keys = [], []
         for shingles in sets:
-            own_class, least_shared = size_class(len(shingles)), math.ceil(
-                threshold * len(shingles)
-            )
-            counts.append(count_vector(shingles, n_groups(own_class)).tobytes())
-            prefix = self.first(shingles, len(shingles) - least_shared + 1).view(np.int64)
+            size = len(shingles)
+            own_class, least_shared = size_class(size), math.ceil(threshold * size)
+            vector = np.minimum(count_vector(shingles, n_groups(own_class)), FULL_COUNT)
+            counts.append(vector.astype(np.uint8).tobytes())
+            prefix = self.first(shingles, size - least_shared + 2).view(np.int64)
             classes = np.arange(size_class(least_shared), own_class + 1)
+            classes = classes.repeat(2 if least_shared == 1 else 1)
             keys.append((prefix & ~SIZE_CLASS_MASK | classes[:, None]).ravel())
         return struct_of(
             size=np.array([len(shingles) for shingles in sets]),

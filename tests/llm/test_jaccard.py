@@ -34,16 +34,21 @@ def test_the_tree_gives_exactly_the_pairs_whose_summed_minima_suffice(n_points):
     ]
 
 
-@pytest.mark.parametrize("width, threshold, tile_rows", [(4, "0.85", 1000), (5, "0.8", 6)])
+@pytest.mark.parametrize(
+    "width, threshold, tile_rows", [(4, "0.85", 1000), (5, "0.8", 6), (2, "0.5", 40)]
+)
 def test_links_and_components_agree_with_comparing_all_pairs(spark, width, threshold, tile_rows):
-    chance, footer = random.Random(0), prose(0, 40)
+    chance, footer, smaller = random.Random(0), prose(0, 40), int(20 * Fraction(threshold))
     originals = [prose(seed, size) for seed, size in enumerate([17, 66, 68, 258, 90_000], start=1)]
     texts = [edited(text, n, n % 4) for text in originals[:4] for n in range(8)]
     texts += [edited(originals[3], n, chance.randint(1, 7)) for n in range(100, 160)]
     texts += [f"{prose(seed, seed % 9)} {footer}" for seed in range(10, 40)]
     texts += [numbered(shift, 100 + shift) for shift in range(0, 60, 6)]
-    texts += [numbered(1000, 999 + width + size) for size in (20, int(20 * Fraction(threshold)))]
     texts += [*ODD_TEXTS, "REPEATED\trow", "É", "é", originals[4], edited(originals[4], 0, 900)]
+    texts += ["one shingle", "one shingle more"]
+    # Pairs right at the threshold, whose first common shingles may lie anywhere.
+    for start in range(2000, 22_000, 50):
+        texts += [numbered(start, start + width - 1 + size) for size in (20, smaller)]
     chance.shuffle(texts)
     sets = [brute_force.shingles(text, width) for text in texts]
     links = brute_force.jaccard_links(sets, threshold)
