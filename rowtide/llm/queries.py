@@ -7,13 +7,9 @@ embedding).
 
 from __future__ import annotations
 
-import zlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.llm.batches import Ragged
 from rowtide.llm.decontamination import find_contamination
 from rowtide.llm.embeddings import near_duplicate_vectors
 from rowtide.llm.jaccard import JaccardJoin
@@ -113,11 +109,6 @@ def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return counted.select("doc_id", "counts.*")
 
 
-def _checksums(ids: pa.Array) -> pa.Array:
-    rows = Ragged.of_lists(ids).rows()
-    return pa.array([zlib.crc32(row.astype("<u4")) for row in rows], pa.int64())
-
-
 def stored_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the documents as token shards, and report each one as it is read back from them."""
     documents, location = table(spark, sf_dir, "documents"), new_location(spark, "tokens")
@@ -125,8 +116,8 @@ def stored_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stored.select(
         "doc_id",
         "start",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.arrow_udf(_checksums, "bigint")("ids").alias("ids_crc32"),
+        F.expr("octet_length(ids) div 4").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
     )
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain
 from typing import BinaryIO
 
@@ -25,10 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rowtide.files import Folder
-from rowtide.llm.batches import Ragged, offsets_of, run_starts
+from rowtide.llm.batches import Ragged, map_batches, offsets_of, run_starts
 from rowtide.llm.byte_bpe import TextEncoder
 from rowtide.llm.seekable import SeekableReader, SeekableWriter
 from rowtide.llm.word_cache import TEXT_PORTION_BYTES
+from rowtide.operators.timeline import Timeline, following
+from rowtide.scratch import materialize
 
 _LISTING = np.dtype([("has_id", "?"), ("doc_id", "<i8"), ("n_tokens", "<u4")])
 _SHARD = pa.schema(
@@ -42,8 +44,10 @@ _SHARD = pa.schema(
         "n_tokens": pa.int64(),
     }
 )
-_DOCUMENTS = "doc_id bigint, start bigint, ids array<int>"
-_TOKENS_PER_BATCH = 1 << 20
+_DOCUMENTS = "doc_id bigint, start bigint, ids binary"
+_TOKENS_PER_BATCH = 1 << 19
+_RANGE_KEY_CHARACTERS = 16
+_REQUEST_BITS = 18
 
 Document = tuple[int | None, np.ndarray]
 
@@ -93,7 +97,7 @@ class ShardReader:
         self.listing = np.frombuffer(last_frame, _LISTING, offset=1)
         self.starts = offsets_of(self.listing["n_tokens"].astype(np.int64))
 
-    def rows_of(self, doc_ids: np.ndarray) -> np.ndarray:
+    def rows_of(self, doc_ids: Sequence[int]) -> np.ndarray:
         return np.flatnonzero(self.listing["has_id"] & np.isin(self.listing["doc_id"], doc_ids))
 
     def ids(self, row: int) -> np.ndarray:
@@ -104,12 +108,13 @@ class ShardReader:
         batch_of = offsets_of(np.diff(self.starts)[rows])[:-1] // _TOKENS_PER_BATCH
         for some in np.split(rows, run_starts(batch_of))[1:]:
             listed = self.listing[some]
-            ids = np.concatenate([self.ids(row) for row in some.tolist()]).astype(np.int32)
+            ids = np.concatenate([self.ids(row) for row in some.tolist()]).astype("<u4")
+            bounds = ids.itemsize * offsets_of(np.diff(self.starts)[some])
             yield pa.record_batch(
                 {
                     "doc_id": pa.array(listed["doc_id"].copy(), mask=~listed["has_id"]),
                     "start": shard_start + self.starts[some],
-                    "ids": Ragged(ids, offsets_of(np.diff(self.starts)[some])).to_lists(),
+                    "ids": Ragged(ids.view(np.uint8), bounds).to_binary().cast(pa.binary()),
                 }
             )
 
@@ -161,11 +166,16 @@ def write_token_shards(
             yield pa.record_batch([[value] for value in row], schema=_SHARD)
 
     text = F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
-    ordered = documents.select(F.col("doc_id").cast("bigint"), text).orderBy("doc_id", "text")
+    ordered = (
+        documents.select(F.col("doc_id").cast("bigint"), text)
+        # Spark collects a sample of these keys, so they must not hold whole texts.
+        .repartitionByRange("doc_id", F.left("text", F.lit(_RANGE_KEY_CHARACTERS)))
+        .sortWithinPartitions("doc_id", "text")
+    )
     # This window sees one row per shard.
     earlier = Window.orderBy("task", "number").rowsBetween(Window.unboundedPreceding, -1)
     (
-        ordered.mapInArrow(write_shards, from_arrow_schema(_SHARD))
+        map_batches(ordered, write_shards, from_arrow_schema(_SHARD))
         .withColumn("start", F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0)))
         .drop("task", "number")
         .write.parquet(f"{folder.location}/manifest")
@@ -181,7 +191,10 @@ class TokenShards:
         self.manifest = spark.read.parquet(f"{location.rstrip('/')}/manifest")
 
     def read(self) -> DataFrame:
-        """``doc_id``, ``start`` (the tokens of all earlier documents) and ``ids`` of every row."""
+        """``doc_id``, ``start`` (the tokens of all earlier documents) and ``ids`` of every row.
+
+        The ids are little-endian unsigned 32-bit integers, as ``numpy.frombuffer`` takes them.
+        """
         folder_uri = self._folder_uri
 
         def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,7 +204,7 @@ class TokenShards:
                     yield from reader.batches(np.arange(len(reader.listing)), shard["start"])
 
         shards = self.manifest.repartition(max(1, self.manifest.count()))
-        return shards.mapInArrow(read_shards, _DOCUMENTS)
+        return map_batches(shards, read_shards, _DOCUMENTS)
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
         """The same for the documents whose ``doc_id`` is in ``wanted``, from their frames alone.
@@ -199,20 +212,24 @@ class TokenShards:
         Ids that are null or absent give no row, and asking twice is asking once.
         """
         folder_uri = self._folder_uri
-        # One short row per shard, which is a millionth of the shards' own size.
-        listed = self.manifest.where(F.isnotnull("first_id")).orderBy("start").toArrow()
-        shared = wanted.sparkSession.sparkContext.broadcast(listed.combine_chunks())
 
         def fetch_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            shards = shared.value
-            for batch in batches:
-                doc_ids = batch["doc_id"].to_numpy()
-                firsts = np.searchsorted(doc_ids, shards["first_id"].to_numpy())
-                stops = np.searchsorted(doc_ids, shards["last_id"].to_numpy(), "right")
-                for shard in shards.filter(firsts < stops).to_pylist():
-                    with _open(folder_uri, shard["file"]) as file:
-                        reader = ShardReader(file)
-                        yield from reader.batches(reader.rows_of(doc_ids), shard["start"])
-
-        doc_ids = wanted.select(F.col("doc_id").cast("bigint")).dropna().distinct()
-        return doc_ids.orderBy("doc_id").mapInArrow(fetch_documents, _DOCUMENTS)
+            for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
+                with _open(folder_uri, shard["file"]) as file:
+                    reader = ShardReader(file)
+                    yield from reader.batches(reader.rows_of(shard["doc_ids"]), shard["start"])
+
+        doc_ids = materialize(wanted.select(F.col("doc_id").cast("bigint")).dropna().distinct())
+        firsts, lasts = (
+            self.manifest.select(F.col(end).alias("doc_id"), "start").dropna()
+            for end in ("first_id", "last_id")
+        )
+        # An id is in the first shard that ends at or after it, and in any that begins with it.
+        merged = doc_ids.unionByName(lasts, allowMissingColumns=True)
+        placed = Timeline.of(merged, [], ["doc_id", "start"]).scan(_shard=following(F.col("start")))
+        found = placed.rows.where(F.isnull("start")).select("doc_id", "_shard")
+        requests = doc_ids.join(firsts, "doc_id").union(found)
+        # A row holds a bounded number of ids, however many absent ones fall to one shard.
+        requests = requests.groupBy("start", F.shiftright("doc_id", _REQUEST_BITS))
+        requests = requests.agg(F.collect_set("doc_id").alias("doc_ids"))
+        return map_batches(requests.join(self.manifest, "start"), fetch_documents, _DOCUMENTS)

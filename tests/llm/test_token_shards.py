@@ -83,7 +83,8 @@ def test_odd_rows_come_back_in_order_from_many_shards(spark, tmp_path):
     rows = sorted((i is not None, i, (text or "").encode()) for i, text in zip(ids, texts))
     library = Tokenizer.from_file(path)
     encoded = [library.encode(row[2].decode(), add_special_tokens=False).ids + [0] for row in rows]
-    expected = list(zip((row[1] for row in rows), accumulate([0, *map(len, encoded)]), encoded))
+    packed = [np.array(ids, "<u4").tobytes() for ids in encoded]
+    expected = list(zip((row[1] for row in rows), accumulate([0, *map(len, encoded)]), packed))
     assert_same_rows(shards.read(), expected)
     assert shards.manifest.count() > 4
     wanted = frame(spark, [(7,), (7,), (120,), (None,), (8,)], "doc_id bigint")
