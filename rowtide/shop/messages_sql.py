@@ -45,7 +45,8 @@ PARSED_VALUES = f"""
 WITH {CHANGES}
 SELECT msg_partition, msg_offset, op, (v->>'$.payload.ts_ms')::BIGINT AS ts_ms,
        from_json(v->'$.payload.before', '{_CUSTOMER_ROW}') AS before_row,
-       from_json(v->'$.payload.after', '{_CUSTOMER_ROW}') AS after_row
+       if(json_type(v, '$.payload.after') = 'OBJECT',
+          from_json(v->'$.payload.after', '{_CUSTOMER_ROW}'), NULL) AS after_row
 FROM customer_events
 """
 
