@@ -163,7 +163,7 @@ class JaccardJoin:
         return materialize(profiled.select(row, "id", "key", "profile.*"))
 
     def _cells(self) -> DataFrame:
-        """``cell``, its ``leader`` and ``size_class``, and each ``node`` that goes there."""
+        """The ``leader`` and ``size_class`` of each cell, with each ``node`` that goes there."""
         keys = self._rows.select(F.col("row").alias("node"), F.explode("keys").alias("prefix_key"))
         leaders = (
             keys.groupBy("prefix_key")
@@ -176,33 +176,31 @@ class JaccardJoin:
         # Similar sets have two keys in common, so one key with one other holder is mere chance.
         met = met.where(F.col("others") > 1).drop("others")
         profiles = self._rows.select(F.col("row").alias("node"), "size", "counts")
-        return materialize(
-            met.join(self._nodes, "node", "left_semi")
-            .join(profiles, "node")
-            .withColumn("cell", F.xxhash64("leader", "size_class"))
-        )
+        return self._tiled(met.join(self._nodes, "node", "left_semi").join(profiles, "node"))
+
+    def _tiled(self, members: DataFrame) -> DataFrame:
+        members = materialize(members).withColumn("cell", F.xxhash64("leader", "size_class"))
+        return tiles.with_tile_counts(members, self._weight)
 
     def _members_with_partners(self, members: DataFrame) -> DataFrame:
-        """Leave out those whose bound fails against their whole cell. Crowded cells stay whole."""
+        """Keep the nodes that have a possible partner in their cell. Crowded cells stay whole.
+
+        Partners regroup under the first of themselves, because near copies also meet in the cell of
+        every stranger that shares a key with them, and should fetch their sets only once.
+        """
         threshold = self._threshold
 
         def bound_overlaps(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             classes = batch["size_class"].to_numpy()
-            for size_class in np.unique(classes).tolist():
-                some, groups = batch.filter(classes == size_class), n_groups(size_class)
-                stored = Ragged.of_texts(some["counts"])
-                # Adding up its stretches shortens the vector of a set from a larger class.
-                stretches, cells = stored.values.reshape(-1, groups), some["cell"].to_numpy()
-                counts = np.add.reduceat(stretches, stored.offsets[:-1] // groups, dtype=np.uint16)
-                has_partner = np.isin(cells, cells[counts.max(axis=1) >= FULL_COUNT])
-                for left, right in CountTree(cells, counts).possible_pairs(threshold):
-                    has_partner[left] = has_partner[right] = True
-                yield some.drop_columns(["counts", "task"]).filter(has_partner)
-
-        members = tiles.with_tile_counts(members, self._weight)
-        crowded = members.where(F.col("n_tiles") > 1).drop("counts")
-        others = members.where(F.col("n_tiles") == 1).withColumn("task", F.col("cell"))
-        return materialize(tiles.run_tasks(others, bound_overlaps, crowded.schema).union(crowded))
+            for size_class in np.unique(classes):
+                yield _regrouped(batch.filter(classes == size_class), threshold)
+
+        crowded = members.where(F.col("n_tiles") > 1).select("node", "size_class", "size", "leader")
+        others = members.where(F.col("n_tiles") == 1).withColumnRenamed("cell", "task")
+        regrouped = tiles.run_tasks(
+            others.drop("leader", "n_tiles"), bound_overlaps, crowded.schema
+        )
+        return self._tiled(regrouped.union(crowded).distinct())
 
     def _rows_with(self, keys: DataFrame, rows: DataFrame) -> DataFrame:
         """One of ``rows`` per row key in the first column of ``keys``, with its other columns."""
@@ -274,6 +272,24 @@ class JaccardJoin:
         return labelled.withColumn("component_id", F.coalesce("component_id", "id"))
 
 
+def _regrouped(members: pa.RecordBatch, threshold: Fraction) -> pa.RecordBatch:
+    """The members of one size class that pass the bound, each with the first node it leads to."""
+    members = members.sort_by([("task", "ascending"), ("node", "ascending")])
+    cells, groups = members["task"].to_numpy(), n_groups(members["size_class"][0].as_py())
+    stored = Ragged.of_texts(members["counts"])
+    # Adding up its stretches shortens the vector of a set from a larger class.
+    stretches = stored.values.reshape(-1, groups)
+    counts = np.add.reduceat(stretches, stored.offsets[:-1] // groups, dtype=np.uint16)
+    # A full count bounds nothing, so such a cell stays together.
+    is_unbounded = np.isin(cells, cells[counts.max(axis=1) >= FULL_COUNT])
+    roots = np.where(is_unbounded, np.searchsorted(cells, cells), np.arange(len(cells)))
+    for left, right in CountTree(cells, counts).possible_pairs(threshold):
+        roots = tiles.link_roots(roots, left, right)
+    regrouped = members.select(["node", "size_class", "size"])
+    regrouped = regrouped.append_column("leader", members["node"].take(roots))
+    return regrouped.filter(np.bincount(roots)[roots] > 1)
+
+
 def _links_in(task: pa.RecordBatch, threshold: Fraction) -> Iterator[tuple[np.ndarray, ...]]:
     """The rows and the similarity of the pairs of a task that pass the bound and the exact test."""
     stored = Ragged.of_texts(task["shingles"])
