@@ -7,6 +7,9 @@
 4. Nodes with an undecided pair fetch their vectors, and those pairs are computed exactly.
 
 A pair counts in the first band in which it meets. Tasks give counts and roots, never the pairs.
+
+A huge group of near copies costs no quadratic work. Vectors within half the threshold's angle of
+one *pivot* are all linked to each other, so their links are counted without comparing them.
 """
 
 from __future__ import annotations
@@ -17,25 +20,36 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.llm import tiles
-from rowtide.llm.batches import Ragged
+from rowtide.llm.batches import Ragged, map_batches
 from rowtide.llm.binary_codes import Codes, unit_rows
 from rowtide.operators.graphs import connected_components
-from rowtide.operators.skew import lookup_join
+from rowtide.operators.skew import lookup_join, with_group_totals
 from rowtide.scratch import materialize
 
 _CODED = """node bigint, copies bigint, dimensions int, bands array<bigint>,
     signs binary, factor double, levels binary, step double"""
 _MAX_BAND_BITS = 40
+_ROUNDING_MARGIN = 1e-9
 
 
 def _as_binary(matrix: np.ndarray) -> pa.Array:
     return pa.array([row.tobytes() for row in matrix], pa.binary())
 
 
+def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lengths = batch["vector"].value_lengths().to_numpy()
+        yield from (batch.filter(lengths == length) for length in np.unique(lengths))
+
+
+def _units(batch: pa.RecordBatch, column: str) -> np.ndarray:
+    return unit_rows(batch[column].flatten().to_numpy().reshape(len(batch), -1))
+
+
 @dataclass(frozen=True)
 class _Search:
     """The steps that run inside tasks."""
@@ -47,34 +61,42 @@ class _Search:
     seed: int
 
     def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lengths = batch["vector"].value_lengths().to_numpy()
-            for dimensions in np.unique(lengths).tolist():
-                some = batch.filter(lengths == dimensions)
-                units = unit_rows(some["vector"].flatten().to_numpy().reshape(-1, dimensions))
-                codes, random = Codes.of(units, self.seed), np.random.default_rng([self.seed, 2])
-                planes = random.standard_normal((self.n_bands, dimensions, self.band_bits))
-                bands = ((units @ planes > 0) @ (1 << np.arange(self.band_bits))).T.ravel()
-                yield pa.record_batch(
-                    {
-                        "node": some["node"],
-                        "copies": some["copies"],
-                        "dimensions": some["vector"].value_lengths(),
-                        "bands": Ragged(bands, self.n_bands * np.arange(len(some) + 1)).to_lists(),
-                        "signs": _as_binary(codes.signs),
-                        "factor": codes.factor,
-                        "levels": _as_binary(codes.levels),
-                        "step": codes.step,
-                    }
-                )
+        for some in _by_length(batches):
+            units = _units(some, "vector")
+            codes, random = Codes.of(units, self.seed), np.random.default_rng([self.seed, 2])
+            planes = random.standard_normal((self.n_bands, units.shape[1], self.band_bits))
+            bands = ((units @ planes > 0) @ (1 << np.arange(self.band_bits))).T.ravel()
+            yield pa.record_batch(
+                {
+                    "node": some["node"],
+                    "copies": some["copies"],
+                    "dimensions": some["vector"].value_lengths(),
+                    "bands": Ragged(bands, self.n_bands * np.arange(len(some) + 1)).to_lists(),
+                    "signs": _as_binary(codes.signs),
+                    "factor": codes.factor,
+                    "levels": _as_binary(codes.levels),
+                    "step": codes.step,
+                }
+            )
+
+    def keep_close(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The nodes whose ``vector`` lies within half the threshold's angle of their pivot's."""
+        least = math.sqrt((1 + self.threshold) / 2) + _ROUNDING_MARGIN
+        for some in _by_length(batches):
+            cosines = (_units(some, "vector") * _units(some, "pivot_vector")).sum(axis=1)
+            yield some.select(["node", "pivot"]).filter(cosines >= least)
 
     def _undecided_pairs(self, task: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         signs, levels = (
-            Ragged.of_texts(task[name]).values.reshape(len(task), -1) for name in ("signs", "levels")
+            Ragged.of_texts(task[name]).values.reshape(len(task), -1)
+            for name in ("signs", "levels")
+        )
+        codes = Codes(
+            signs, task["factor"].to_numpy(), levels.view(np.int8), task["step"].to_numpy()
         )
-        codes = Codes(signs, task["factor"].to_numpy(), levels.view(np.int8), task["step"].to_numpy())
         left, right = codes.undecided_pairs(self.threshold, self.deviations)
-        is_new = tiles.is_own_pair(task, left, right)
+        pivots = task["pivot"].to_numpy()
+        is_new = tiles.is_own_pair(task, left, right) & (pivots[left] != pivots[right])
         for band in task["earlier_bands"].flatten().to_numpy().reshape(len(task), -1).T:
             left, right = left[is_new], right[is_new]
             is_new = band[left] != band[right]
@@ -88,7 +110,7 @@ class _Search:
     def confirm(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for task in tiles.each_task(batch):
             left, right = self._undecided_pairs(task)
-            units = unit_rows(task["vector"].flatten().to_numpy().reshape(len(task), -1))
+            units = _units(task, "vector")
             is_link = (units @ units.T)[left, right] >= self.threshold
             left, right = left[is_link], right[is_link]
             nodes, copies = task["node"].to_numpy(), task["copies"].to_numpy()
@@ -99,6 +121,56 @@ class _Search:
             yield pa.record_batch({"a": nodes, "b": roots, "links": links}).filter(links > 0)
 
 
+def _pivots(crowded: DataFrame, nodes: DataFrame, search: _Search) -> DataFrame:
+    """``node`` and ``pivot``. Each crowded cell offers one; a node takes the first close one."""
+    first_pivot = F.min_by("pivot", F.xxhash64("pivot")).alias("pivot")
+    offers = materialize(
+        crowded.withColumn("pivot", F.col("node")).groupBy("cell").agg(first_pivot)
+    )
+    vectors = nodes.select("node", "vector")
+    offered = vectors.toDF("pivot", "pivot_vector").join(offers, "pivot", "left_semi")
+    choices = lookup_join(crowded, offers, ["cell"]).select("node", "pivot").distinct()
+    choices = lookup_join(
+        materialize(choices.join(vectors, "node")), materialize(offered), ["pivot"]
+    )
+    close = map_batches(choices, search.keep_close, "node bigint, pivot bigint")
+    return materialize(close.groupBy("node").agg(first_pivot))
+
+
+def _links(nodes: DataFrame, search: _Search, weight: Column) -> DataFrame:
+    """Rows that give a node ``a`` some ``links``, and a node ``b`` that those connect it to."""
+    vectors = nodes.select("node", "copies", "vector")
+    coded = materialize(map_batches(vectors, search.encode, _CODED))
+    members = (
+        coded.select("*", F.posexplode("bands").alias("band", "sides"))
+        .withColumn("cell", F.xxhash64("dimensions", "band", "sides"))
+        .withColumn("earlier_bands", F.slice("bands", F.lit(1), F.col("band")))
+        .drop("dimensions", "bands", "band", "sides")
+    )
+    members = tiles.with_tile_counts(members, weight)
+    is_crowded = F.col("n_tiles") > 1
+    crowded = materialize(members.where(is_crowded).select("cell", "node"))
+    if crowded.isEmpty():
+        members = members.withColumn("pivot", F.col("node"))
+        return _compared(tiles.pair_tiles(members), nodes, search)
+
+    pivots = _pivots(crowded, nodes, search)
+    members = lookup_join(members, pivots, ["node"])
+    members = members.withColumn("pivot", F.coalesce("pivot", "node"))
+    tasks = tiles.pair_unlinked_tiles(members.where(is_crowded), "pivot", weight)
+    tasks = tasks.unionByName(tiles.pair_tiles(members.where(~is_crowded)))
+    gathered = materialize(pivots.join(nodes.select("node", "copies"), "node"))
+    gathered = with_group_totals(gathered, ["pivot"], F.sum("copies").alias("around"))
+    counted = gathered.select("node", "pivot", F.col("around") - F.col("copies"))
+    return _compared(tasks, nodes, search).union(counted)
+
+
+def _compared(tasks: DataFrame, nodes: DataFrame, search: _Search) -> DataFrame:
+    undecided = tiles.run_tasks(tasks, search.screen, tasks.schema)
+    undecided = undecided.join(nodes.select("node", "vector"), "node")
+    return tiles.run_tasks(undecided, search.confirm, "a bigint, b bigint, links bigint")
+
+
 def near_duplicate_vectors(
     vectors: DataFrame,
     threshold: float = 0.95,
@@ -144,17 +216,7 @@ def near_duplicate_vectors(
     meeting_chance = (1 - math.acos(threshold) / math.pi) ** band_bits
     n_bands = math.ceil(math.log1p(-recall) / math.log1p(-min(meeting_chance, recall)))
     search = _Search(threshold, deviations, band_bits, n_bands, seed)
-    coded = materialize(nodes.select("node", "copies", "vector").mapInArrow(search.encode, _CODED))
-    members = (
-        coded.select("*", F.posexplode("bands").alias("band", "sides"))
-        .withColumn("cell", F.xxhash64("dimensions", "band", "sides"))
-        .withColumn("earlier_bands", F.slice("bands", F.lit(1), F.col("band")))
-        .drop("dimensions", "bands", "band", "sides")
-    )
-    tasks = tiles.pair_tiles(tiles.with_tile_counts(members, F.lit(1 / tile_rows)))
-    undecided = tiles.run_tasks(tasks, search.screen, tasks.schema)
-    undecided = undecided.join(nodes.select("node", "vector"), "node")
-    found = materialize(tiles.run_tasks(undecided, search.confirm, "a long, b long, links long"))
+    found = materialize(_links(nodes, search, weight=F.lit(1 / tile_rows)))
 
     totals = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")

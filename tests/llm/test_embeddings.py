@@ -43,13 +43,18 @@ def test_the_bounds_spare_unrelated_pairs_the_exact_computation():
 def test_links_agree_with_comparing_all_pairs_when_a_third_are_alike(spark, tile_rows):
     chance = np.random.default_rng(1)
     apart = unit_rows(chance.standard_normal((400, 48)))
-    crowd = at_cosine(np.repeat(apart[:1], 300, axis=0), 0.995, chance)
+    alike = np.repeat(apart[:1], 100, axis=0)
+    crowd = np.vstack([alike[:5], *(at_cosine(alike, c, chance) for c in (0.999, 0.995, 0.985))])
     near, not_quite = at_cosine(apart[1:80], 0.97, chance), at_cosine(apart[80:160], 0.9499, chance)
-    vectors = np.vstack([apart, crowd, near * 7, at_cosine(near, 0.96, chance), not_quite, near[:9]])
+    vectors = np.vstack(
+        [apart, crowd, near * 7, at_cosine(near, 0.96, chance), not_quite, near[:9]]
+    )
     links = brute_force.cosine_links(vectors, 0.95)
     counts, components = Counter(chain(*links)), brute_force.smallest_reachable(len(vectors), links)
     rows = frame(spark, enumerate(vectors.tolist()), LAYOUT)
-    found = by_id(near_duplicate_vectors(rows, tile_rows=tile_rows), "n_links", "component_id", "kept")
+    # Among 46,000 links, the default recall allows a miss. This one leaves no room for any.
+    linked = near_duplicate_vectors(rows, recall=1 - 1e-8, tile_rows=tile_rows)
+    found = by_id(linked, "n_links", "component_id", "kept")
     assert found == [(counts[row], first, first == row) for row, first in enumerate(components)]
 
 
@@ -64,10 +69,14 @@ def test_recall_holds_right_at_the_threshold_with_many_small_cells(spark):
 
 def test_odd_vectors_link_with_nothing_and_every_row_counts(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
-    rows = [*enumerate(unusable), (20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (22, [1.0, 1.0, 0.0])]
+    rows = [
+        *enumerate(unusable), (20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (22, [1.0, 1.0, 0.0])
+    ]
     rows += [(30, [1.0, -1.0]), (30, [1.0, -1.0]), (None, [2.0, -2.0])]
     expected = [(row, 0, row, True) for row in [*range(12), 22]]
-    expected += [(20, 1, 20, True), (21, 1, 20, False), *[(30, 2, 30, True)] * 2, (None, 2, 30, False)]
+    expected += [
+        (20, 1, 20, True), (21, 1, 20, False), *[(30, 2, 30, True)] * 2, (None, 2, 30, False)
+    ]
     assert_same_rows(near_duplicate_vectors(with_clashes(frame(spark, rows, LAYOUT))), expected)
 
 
