@@ -2,8 +2,8 @@
 
 The alphabet is words, and the patterns are windows of consecutive benchmark words. A cursor marks
 where a pattern could end. The block of words under it is looked up in a shift table, which says
-how far the cursor can jump. Where it cannot, the block's hash names a bucket of patterns, the first
-word narrows it, and comparing the words' bytes confirms an occurrence.
+how far the cursor can jump. Where it cannot, the block's hash names a bucket of patterns, the hash
+of the words before it narrows that, and comparing the words' bytes confirms an occurrence.
 
 The corpus is never shuffled. The benchmark is broadcast in parts of a checked size.
 """
@@ -45,7 +45,8 @@ class _WuManber:
 
         keys = self._bucket_keys(self._hashes, starts)
         order = np.argsort(keys)
-        self._keys, self._starts, self.items = keys[order], starts[order], items.take(order)
+        self._keys, self._starts = keys[order], starts[order]
+        self._item_sets, self._item_set_of = _distinct_rows(items.take(order))
 
     def _merge_equal(self, starts: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, Ragged]:
         """One start per distinct pattern, and the items that hold it."""
@@ -63,9 +64,15 @@ class _WuManber:
         return (block >> (64 - self._slot_bits)).view(np.int64)
 
     def _bucket_keys(self, hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """The suffix hash in the high bits and the hash of the first word in the low ones."""
+        """The suffix hash in the high bits and the prefix hash in the low ones.
+
+        The prefix reaches up to the suffix, because items from one template begin and end alike.
+        """
         suffix = self._slots(hashes, starts + self.width - 1).view(np.uint64)
-        return suffix << (64 - self._slot_bits) | hashes[starts] >> self._slot_bits
+        prefix = hashes[starts]
+        for step in range(1, self.width - self._block):
+            prefix = chain(prefix, hashes[starts + step])
+        return suffix << (64 - self._slot_bits) | prefix >> self._slot_bits
 
     def stops(self, hashes: np.ndarray) -> np.ndarray:
         """The words at which the shift table lets a pattern begin."""
@@ -97,6 +104,25 @@ class _WuManber:
             starts, patterns = starts[is_equal], patterns[is_equal]
         return starts, patterns
 
+    def items_found(self, texts: np.ndarray, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a text and an item, given the text and the pattern of each occurrence.
+
+        The windows of a prompt that many items share all have one set of items, which is listed
+        once per text however often they occur in it.
+        """
+        n_sets = self._item_sets.n_rows
+        texts, sets = np.divmod(np.unique(texts * n_sets + self._item_set_of[patterns]), n_sets)
+        items = self._item_sets.take(sets)
+        return texts[items.owners], items.values
+
+
+def _distinct_rows(rows: Ragged) -> tuple[Ragged, np.ndarray]:
+    """The different rows, and which of them each row is."""
+    as_bytes = Ragged(rows.values.view(np.uint8), rows.offsets * rows.values.itemsize).to_binary()
+    codes = as_bytes.dictionary_encode().indices.to_numpy()
+    _, first, which = np.unique(codes, return_index=True, return_inverse=True)
+    return rows.take(first), which
+
 
 class BenchmarkIndex:
     """The windows of some items. Each width has its own tables: short items slow no other scan."""
@@ -121,8 +147,8 @@ class BenchmarkIndex:
         for table in self.tables:
             starts, patterns = table.occurrences(words, hashes.values)
             is_hit[starts[:, None] + np.arange(table.width)] = True
-            items = table.items.take(patterns)
-            pairs.append(owners[starts][items.owners] * n_items + items.values)
+            holders, items = table.items_found(owners[starts], patterns)
+            pairs.append(holders * n_items + items)
         holders, items = np.divmod(np.unique(np.concatenate(pairs)), n_items)
         item_lists = Ragged.of_owners(items, holders, texts.n_rows).to_lists()
         hit = np.flatnonzero(is_hit)

@@ -1,5 +1,7 @@
 """Finding benchmark passages."""
 
+import tracemalloc
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -45,6 +47,24 @@ def test_the_shift_table_skips_nearly_all_of_a_clean_text():
     assert len(table.stops(hashes.values)) < 400
 
 
+@pytest.mark.parametrize(
+    "template",
+    [prose(5, 60) + " {0}", "what is the sum of {0} and one in digits"],
+    ids=["shared prompt", "shared ends"],
+)
+def test_items_from_one_template_do_not_multiply_the_occurrences(template):
+    items = [template.format(number) for number in range(1000)]
+    index, texts = index_of(items, 10), [" ".join(items[:300])]
+    tracemalloc.start()
+    found = index.search(Ragged.of_texts(texts))
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak_bytes < 5 << 20
+    ((_, hit_words, item_ids),) = brute_force.contamination(texts, list(enumerate(items)), 10)
+    assert found[0]["hit_words"].as_py() == hit_words
+    assert sorted(found[0]["item_ids"].as_py()) == item_ids
+
+
 @pytest.mark.parametrize("max_bytes", [1 << 20, 350])
 def test_odd_rows_against_a_benchmark_in_one_part_or_several(spark, max_bytes):
     passage = prose(3, 30)
