@@ -77,8 +77,9 @@ def rows_scanned(spark: SparkSession) -> Iterator[Callable[[], int]]:
 
     def count() -> int:
         context.listenerBus().waitUntilEmpty()
-        stages = map(context.statusStore().lastStageAttempt, range(first, next_stage()))
-        return sum(stage.inputRecords() for stage in stages)
+        # A long session forgets its oldest stages, and before those the skipped ones of any age.
+        known = filter(spark.sparkContext.statusTracker().getStageInfo, range(first, next_stage()))
+        return sum(context.statusStore().lastStageAttempt(no).inputRecords() for no in known)
 
     first = next_stage()
     yield count

@@ -113,4 +113,4 @@ def test_a_batch_of_one_record_or_none_reads_little_of_a_large_table(
     inbox.deliver(record("k", "v", 1, topic="other"))
     with rows_scanned(spark) as scanned:
         catch_up()
-    assert scanned() < len(keys) / 4
+    assert 0 < scanned() < len(keys) / 4
