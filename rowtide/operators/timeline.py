@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate, chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -21,6 +22,7 @@ from rowtide.scratch import materialize
 
 _SLICE = "_slice"
 _TIE = "_tie"
+_NODE_BITS = 6
 
 
 @dataclass(frozen=True)
@@ -181,10 +183,10 @@ class Timeline:
 
 @dataclass(frozen=True)
 class _Cuts:
-    """The places at which new slices begin, numbered in order. The slice budget bounds them."""
+    """The places at which new slices begin, in order. The slice budget bounds them."""
 
     place: Column
-    numbered: pa.Table
+    found: pa.Table
 
     @classmethod
     def sample(cls, rows: DataFrame, key: Column, order: Sequence[str], slice_rows: int) -> _Cuts:
@@ -193,29 +195,41 @@ class _Cuts:
         place = F.struct(key.alias("_key"), *order)
         cuts = F.filter(F.sort_array(F.collect_list(place)), lambda _, no: (no + 1) % step == 0)
         repeat = F.size(F.array_distinct(cuts)) < F.size(cuts)
-        numbered = (
+        found = (
             rows.sample(step / slice_rows, seed=0)
             .agg(cuts.alias("cuts"), repeat.alias("repeat"))
-            .select(F.posexplode("cuts").alias("_cut_no", "_cut"), "repeat")
+            .select(F.explode("cuts").alias("cut"), "repeat")
         )
-        return cls(place, numbered.toArrow())
+        return cls(place, found.toArrow())
 
     @property
     def repeat(self) -> bool:
-        return any(self.numbered["repeat"].to_pylist())
+        return any(self.found["repeat"].to_pylist())
 
     def assign(self, rows: DataFrame, is_hot: Column) -> DataFrame:
         """Give each hot row its slice, the number of cuts at or before it.
 
-        This is a binary search whose steps all look into one broadcast table. As a literal, the
-        cuts would be copied into every step and make the plan itself too large.
+        The cuts form a shallow search tree. Per level, one broadcast join fetches a row's node, in
+        which a binary search goes on. A single list of all cuts would be copied with every row
+        wherever Spark cannot fuse these steps, as in a very wide table.
         """
-        cuts = F.broadcast(rows.sparkSession.createDataFrame(self.numbered.drop_columns("repeat")))
-        kept, passed = rows.columns, F.col(_SLICE)
+        kept, passed, bits = rows.columns, F.col("_passed"), len(self.found).bit_length()
         rows = rows.withColumns({"_place": F.when(is_hot, self.place), _SLICE: F.when(is_hot, 0)})
-        for power in reversed(range(len(self.numbered).bit_length())):
-            stride = 2**power
-            probed = rows.withColumn("_cut_no", passed + (stride - 1)).join(cuts, "_cut_no", "left")
-            advanced = F.when(F.col("_place") >= F.col("_cut"), passed + stride).otherwise(passed)
-            rows = probed.select(*kept, "_place", advanced.alias(_SLICE))
+        for low_bit in reversed(range(0, bits, _NODE_BITS)):
+            nodes = rows.sparkSession.createDataFrame(self._nodes(2**low_bit))
+            rows = rows.join(F.broadcast(nodes), _SLICE, "left").withColumn("_passed", F.lit(0))
+            for bit in reversed(range(min(_NODE_BITS, bits - low_bit))):
+                further = passed + 2**bit
+                is_beyond = F.col("_place") >= F.get("_cuts", further - 1)
+                rows = rows.withColumn("_passed", F.when(is_beyond, further).otherwise(passed))
+            rows = rows.select(*kept, "_place", (F.col(_SLICE) + passed * 2**low_bit).alias(_SLICE))
         return rows.drop("_place")
+
+    def _nodes(self, stride: int) -> pa.Table:
+        """One level of the tree: each node's first slice, and every ``stride``-th cut after it."""
+        cuts, span = self.found["cut"].combine_chunks(), stride << _NODE_BITS
+        firsts = range(0, len(cuts), span)
+        held = [range(len(cuts))[at + stride - 1 : at + span - 1 : stride] for at in firsts]
+        offsets = list(accumulate(map(len, held), initial=0))
+        lists = pa.ListArray.from_arrays(offsets, cuts.take(list(chain(*held))))
+        return pa.table({_SLICE: pa.array(firsts, pa.int32()), "_cuts": lists})

@@ -1,8 +1,10 @@
 """Hot keys are split, and splitting changes no result."""
 
 import random
+from bisect import bisect_right
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -53,6 +55,18 @@ def test_the_plan_stays_small_with_the_thousands_of_slices_of_a_cluster(spark):
     assert numbered.where("key = 7").agg(F.max_by("no", "place") + 1 == F.count("*")).first()[0]
 
 
+@pytest.mark.parametrize(
+    "n_cuts, n_joins", [(0, 0), (1, 1), (63, 1), (64, 2), (200, 2), (4096, 3)]
+)
+def test_a_row_finds_its_slice_with_one_join_per_level(spark, n_cuts, n_joins):
+    bounds, rows = range(1, 2 * n_cuts, 2), spark.range(2 * n_cuts + 9)
+    cuts = scans._Cuts(F.col("id"), pa.table({"cut": pa.array(bounds, pa.int64())}))
+    sliced = cuts.assign(rows, is_hot=F.col("id") != 5)
+    expected = {at: bisect_right(bounds, at) for at in range(2 * n_cuts + 9)} | {5: None}
+    assert dict(sliced.collect()) == expected
+    assert sliced._jdf.queryExecution().optimizedPlan().toString().count("Join") == n_joins
+
+
 def test_no_task_joins_all_rows_of_a_hot_key(spark):
     lookup = spark.range(50_000).select(F.col("id").alias("key"), F.col("id").alias("found"))
     with using(spark, UNMERGED_TASKS | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
