@@ -206,7 +206,8 @@ class JaccardJoin:
         """One of ``rows`` per row key in the first column of ``keys``, with its other columns."""
         key = keys.columns[0]
         joined = rows.join(keys.distinct().hint("shuffle_hash"), key).dropDuplicates([key])
-        return joined.select(*(joined[f"`{name}`"] for name in rows.columns), *keys.columns[1:])
+        quoted = (f"`{name.replace('`', '``')}`" for name in rows.columns)
+        return joined.select(*quoted, *keys.columns[1:])
 
     def _sets_of(self, nodes: DataFrame) -> DataFrame:
         width = self._width

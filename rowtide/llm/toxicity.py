@@ -234,6 +234,5 @@ def _training_rows(
     rows = map_batches(examples, build_inputs, "label int, columns array<int>, values array<float>")
     table = rows.toArrow()
     labels = table["label"].to_numpy()
-    return as_matrix(table.filter(labels >= 0)), labels[labels >= 0], as_matrix(
-        table.filter(labels < 0)
-    )
+    inputs, differences = as_matrix(table.filter(labels >= 0)), as_matrix(table.filter(labels < 0))
+    return inputs, labels[labels >= 0], differences

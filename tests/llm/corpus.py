@@ -12,7 +12,7 @@ from tests.builders import frame
 ODD_TEXTS = [None, "", " \t\n", "!?", "x", "Åß 岚🌱\0 ▁   é", "repeated row", "repeated row"]
 # The names of the operators' working and result columns.
 CLASHING = """_key _found _more _score key node cell task row id size model count gram score
-    n_words item_ids kept_bytes vector print_1 ids odd.name""".split()
+    n_words item_ids kept_bytes vector print_1 ids odd.name odd`name""".split()
 
 
 def prose(seed: int, n_words: int, syllables: str = "ka lo mi nu re sa ti vo ze pu") -> str:
