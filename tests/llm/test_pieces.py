@@ -15,7 +15,7 @@ from tokenizers import Tokenizer, models
 
 from rowtide.llm import word_cache
 from rowtide.llm.batches import Ragged
-from rowtide.llm.piece_encoding import PieceCodec, PieceTokenizer
+from rowtide.llm.piece_encoding import PieceCodec, PieceFinder, PieceTokenizer
 from rowtide.llm.piece_model import PieceModel, tokenizer_file
 from rowtide.llm.queries import PIECE_MODEL
 from rowtide.llm.token_counts import PieceCounter, token_counts
@@ -114,6 +114,33 @@ def test_a_full_cache_changes_no_id(tools, monkeypatch):
         assert ids.values.tolist() == tools.library.encode(text)
 
 
+def test_a_full_cache_takes_in_the_words_of_later_texts(monkeypatch):
+    monkeypatch.setattr(word_cache, "_CACHE_BYTES", 1000)
+    cache, computed = word_cache.WordCache(), []
+
+    def spell(words):
+        computed.append(words.n_rows)
+        return Ragged(words.values.astype("int32"), words.offsets)
+
+    for language in "ab":
+        words = Ragged.of_texts([f"{language}{number:03d}" for number in range(200)])
+        for _ in range(200):
+            cache.lookup(words, spell)
+    assert len(computed) < 60
+
+
+def test_a_word_is_searched_once_whatever_punctuation_it_has(monkeypatch):
+    path, find, searched = tokenizer_file(PIECE_MODEL), PieceFinder.find, []
+    monkeypatch.setattr(
+        PieceFinder, "find", lambda self, codes: searched.append(len(codes)) or find(self, codes)
+    )
+    words = prose(0, 50).split()
+    text = " ".join(f"{last}.\n{first}," for last, first in product(words, words))
+    ids = PieceCodec(PieceModel.load(path)).encode(Ragged.of_texts([text]))
+    assert ids.values.tolist() == SentencePieceProcessor(model_file=path).encode(text)
+    assert sum(searched) < 3 * len(" ".join(words))
+
+
 def test_a_model_that_would_give_other_ids_is_refused(tmp_path):
     pieces, extra = [*tied_pieces(0), ("a▁b", -1.0)], [("<mask>", 0, USER_DEFINED)]
     with pytest.raises(ValueError, match="user-defined .* span words"):
