@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rowtide.llm import tiles
 from rowtide.llm.count_tree import CountTree
 from rowtide.llm.jaccard import JaccardJoin
+from rowtide.operators import skew
 from tests.builders import frame
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose
@@ -79,6 +80,26 @@ def test_a_large_component_never_meets_itself_but_meets_all_else(spark):
     assert met == Counter([*apart, (42, 43)]) and {row.cell for row in placed} == {1}
 
 
+def test_texts_that_share_only_runs_of_short_words_never_meet(spark):
+    chance, short = random.Random(0), "a an of to in is it on at by as or if we he so".split()
+
+    def word():
+        return chance.choice(short) if chance.random() < 0.6 else f"w{chance.randrange(10**9)}"
+
+    texts = [" ".join(word() for _ in range(3000)) for _ in range(150)]
+    assert JaccardJoin(documents(spark, texts), 4, 0.85)._cells().count() == 0
+
+
+def test_long_texts_that_share_a_passage_with_one_other_fetch_no_sets(spark):
+    passages = [numbered(10**12 + 20 * n, 10**12 + 20 * (n + 1)) for n in range(30)]
+    texts = [f"{prose(n, 3000)} {passage}" for n, passage in enumerate(passages)]
+    texts.insert(0, " ".join([prose(99, 2400), *passages]))
+    rows = frame(spark, enumerate(texts), "doc_id bigint, text string").coalesce(1)
+    join = JaccardJoin(rows, 4, 0.85, tile_rows=40)
+    assert join._sets.count() == 0 and join._cells().count() <= 1
+    assert by_id(join.components(), "component_id") == list(range(len(texts)))
+
+
 def test_one_document_of_each_group_stays(spark):
     text, other = prose(1, 200), prose(2, 200)
     texts = [text, text, edited(text, 0, 1), text, other, prose(3, 9), None, ""]
@@ -90,5 +111,26 @@ def test_one_document_of_each_group_stays(spark):
     ]
 
 
+@pytest.mark.parametrize("words, most_passing", [(1, 1000), (1024, 60)])
+def test_the_sieve_loses_no_row_and_holds_most_strangers_back(
+    spark, monkeypatch, words, most_passing
+):
+    monkeypatch.setattr(skew, "_BITMAP_WORDS", words)
+    rows = spark.range(1000).withColumns({"_word": F.lit(0), "_bits": F.lit(0)})
+    passing, held = (by_id(part, "id") for part in skew.sieve(rows, spark.range(50), "id"))
+    assert passing[:50] == list(range(50)) and len(passing) <= most_passing
+    assert sorted(passing + held) == list(range(1000))
+
+
+def test_a_large_set_links_at_the_threshold_when_its_longest_shingles_differ(spark):
+    texts = []
+    for start, size in enumerate([200, 1100, 2000, 4400], start=1):
+        common = numbered(start * 10_000, start * 10_000 + size * 17 // 20)
+        own = numbered(start * 10**12, start * 10**12 + size * 3 // 20)
+        texts += [common, f"{common} {own}"]
+    components = JaccardJoin(documents(spark, texts), 1, 0.85).components()
+    assert by_id(components, "component_id") == [0, 0, 2, 2, 4, 4, 6, 6]
+
+
 def test_no_documents_give_no_rows(spark):
     assert JaccardJoin(documents(spark, [])).components().collect() == []
