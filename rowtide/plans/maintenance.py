@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
@@ -14,8 +15,11 @@ from rowtide.model import DELETE, POSITION, TableSpec
 from rowtide.operators import cleanup
 from rowtide.plans.change_log import fit_to_log
 from rowtide.scratch import materialize
+from rowtide.session import using
 from rowtide.sources.tables import DELTA_PREFIX, Table, append_missing, open_table
-from rowtide.sources.topics import FileTopics
+from rowtide.sources.topics import FileTopics, small_splits
+
+_SORTED_BYTES_PER_TASK = 128 << 20
 
 
 class Erasure(NamedTuple):
@@ -94,9 +98,24 @@ def sweep_missed_deletes(
     return swept.select(*spec.keys, F.col("created_at").alias("last_seen_at"), "deleted_at")
 
 
+def _bounded_sorts(records: DataFrame) -> dict[str, str]:
+    """Settings that give each task a fixed share of the records' unpacked bytes.
+
+    Spark sizes and merges tasks by compressed bytes, which are a small fraction of those.
+    """
+    spark = records.sparkSession
+    sizes = records.agg(*(F.sum(F.octet_length(name)) for name in ("msg_key", "msg_value"))).first()
+    tasks = math.ceil(sum(size or 0 for size in sizes) / _SORTED_BYTES_PER_TASK)
+    return small_splits(spark) | {
+        "spark.sql.shuffle.partitions": str(max(tasks, spark.sparkContext.defaultParallelism)),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+
+
 def write_compacted(records: DataFrame, location: str) -> FileTopics:
     """Write compacted topics to an empty location, keeping the survivors' bytes and offsets."""
     _require_empty(records, location)
     compacted = FileTopics(records.sparkSession, location)
-    compacted.store(cleanup.compact_topics(records).sortWithinPartitions(*POSITION))
+    with using(records.sparkSession, _bounded_sorts(records)):
+        compacted.store(cleanup.compact_topics(records).sortWithinPartitions(*POSITION))
     return compacted

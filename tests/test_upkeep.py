@@ -63,6 +63,15 @@ def test_compacting_twice_changes_nothing(spark, unruly_shop, location):
     assert once.exceptAll(records(spark, unruly_shop)).isEmpty()
 
 
+def test_compaction_divides_its_sorts_by_unpacked_bytes(spark, inbox, location, monkeypatch):
+    monkeypatch.setattr(maintenance, "_SORTED_BYTES_PER_TASK", 100_000, raising=False)
+    inbox.deliver(*(record(f"key {offset % 1500}", "x" * 2000, offset) for offset in range(2000)))
+    compacted = maintenance.write_compacted(inbox.read(), location).read()
+    assert sorted(row.msg_offset for row in compacted.collect()) == list(range(500, 2000))
+    rows_by_task = [pq.read_metadata(file).num_rows for file in Path(location).rglob("*.parquet")]
+    assert max(rows_by_task) * 2000 < 2 * 100_000
+
+
 def test_a_sweep_deletes_unseen_keys_once_and_only_after_a_snapshot(spark, location):
     old = log_of(spark, *(("c", key, 0, None) for key in (1, 2, 3)), ("c", 4, 99, None))
     table = open_table(spark, location)
