@@ -29,7 +29,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group that is linked by sharing 80% of its five-word shingles."""
-    return JaccardJoin(docs, width=5, threshold=0.8).deduplicated()
+    with JaccardJoin(docs, width=5, threshold=0.8) as join:
+        return join.deduplicated()
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

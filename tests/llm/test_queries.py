@@ -2,6 +2,7 @@
 
 import zlib
 from hashlib import sha256
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -141,6 +142,15 @@ def test_each_stage_catches_its_planted_case_and_nothing_else(spark, location, p
     assert by_id(encoded, "ids") == [pieces.encode(text or "") for text in final]
 
 
+def test_dropping_near_duplicates_leaves_later_stages_the_disk(spark, location, monkeypatch):
+    monkeypatch.setattr("rowtide.scratch._shared_folder", lambda _: location)
+    texts = [edited(prose(n // 2, 5000), n, 1) for n in range(20)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents(spark, texts), location)
+    stored_bytes = sum(file.stat().st_size for file in Path(location).rglob("*.parquet"))
+    assert 0 < stored_bytes < 0.05 * sum(map(len, texts))
+    assert by_id(kept, "doc_id") == list(range(0, 20, 2))
+
+
 def test_the_pipeline_on_an_empty_corpus(spark, location):
     write_corpus(spark, location, [], [], [])
     assert corpus_pipeline.run(spark, location).collect() == []
