@@ -1,8 +1,11 @@
 """Loading topics into change logs."""
 
 import json
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from rowtide.model import LONG, TEXT, struct_of
 from rowtide.operators.inference import NoSchemaError
@@ -12,6 +15,7 @@ from rowtide.plans.ingest import backfill, ingest_batch, ingest_evolving, replay
 from rowtide.plans.maintenance import rewrite_log
 from rowtide.shop.dataset import CUSTOMERS
 from rowtide.shop.dataset import CUSTOMERS_TOPIC as TOPIC
+from rowtide.sources import topics
 from rowtide.sources.tables import ParquetTable, open_table
 from rowtide.streaming.fanout import TopicLogs
 from rowtide.streaming.ingest import ingest_stream
@@ -257,3 +261,21 @@ def test_a_backlog_is_not_counted_again_for_every_batch(inbox, location, tmp_pat
     ingest_stream(Feed(inbox, batch_limit=1), TOPIC, location, CUSTOMERS, report=report).result()
     assert_same_rows(report.read().select("backlog_records"), [(3,), (2,), (1,), (0,)])
     assert len(counts) == 2
+
+
+def test_a_large_batch_makes_more_tasks_not_larger_ones(spark, inbox, location, monkeypatch):
+    inbox.deliver(*(change("c", key, key, "a@example.com") for key in range(400)))
+    (file,) = Path(inbox.location).iterdir()
+    pq.write_table(pq.read_table(file), file, row_group_size=50)
+    monkeypatch.setattr(topics, "_TASK_FILE_BYTES", file.stat().st_size // 16, raising=False)
+    load, rows_by_task = TopicLogs._load, []
+
+    def count_then_load(logs, batch, number):
+        rows_by_task.extend(n for _, n in batch.groupBy(F.spark_partition_id()).count().collect())
+        load(logs, batch, number)
+
+    monkeypatch.setattr(TopicLogs, "_load", count_then_load)
+    logs = TopicLogs(spark, "shop.inventory.", location)
+    logs.follow(Feed(inbox)).awaitTermination()
+    assert max(rows_by_task) <= 100 and logs.table("customers").read().count() == 400
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
