@@ -13,6 +13,7 @@ from rowtide.llm import tiles
 from rowtide.llm.count_tree import CountTree
 from rowtide.llm.jaccard import JaccardJoin
 from rowtide.operators import skew
+from rowtide.session import using
 from tests.builders import frame
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose
@@ -100,6 +101,13 @@ def test_long_texts_that_share_a_passage_with_one_other_fetch_no_sets(spark):
     assert by_id(join.components(), "component_id") == list(range(len(texts)))
 
 
+def test_boilerplate_is_found_when_its_holders_come_in_different_batches(spark):
+    texts = [f"{numbered(0, 5)} {numbered(100 * n, 100 * n + 20)}" for n in range(1, 7)]
+    with using(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        with JaccardJoin(documents(spark, texts).coalesce(1), width=5) as join:
+            assert join._shingle_order().counts.tolist() == [6]
+
+
 def test_one_document_of_each_group_stays(spark):
     text, other = prose(1, 200), prose(2, 200)
     texts = [text, text, edited(text, 0, 1), text, other, prose(3, 9), None, ""]

@@ -2,8 +2,10 @@
 
 import os
 import random
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -85,6 +87,33 @@ def test_a_very_common_passage_makes_no_large_group(spark):
     assert max(Counter(head for head, _, _ in suffixes).values()) <= 20
 
 
+def test_sorting_never_holds_the_bytes_of_all_suffixes_at_once(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(repeats, "_divide_work", lambda *_: (repeats._Anchoring(250), 50))
+    monkeypatch.setattr(repeats, "map_batches", lambda rows, step, _: steps.append(step) or rows)
+    repeats._repeated_ranges(frame(spark, [], "part int"), 250, max_group=2000)
+    texts = [random.Random(n).randbytes(2000).hex() for n in range(2000)]
+    batch = pa.record_batch({"key": [bytes(16)] * len(texts), "text": texts})
+
+    tracemalloc.start()
+    try:
+        sent = [runs.nbytes for runs in steps[0](iter([batch]))]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 6 * batch.nbytes
+    assert max(sent) < 1 << 20 and sum(sent) > batch.nbytes
+
+
+def test_a_clash_of_hashes_settles_only_true_copies(monkeypatch):
+    monkeypatch.setattr(repeats, "xxh3_64_intdigest", lambda *_: 0)
+    texts, settled = [b"same", b"else", b"same", b"else"], []
+    stretches = [(bytes([row]) * 16, 0, text) for row, text in enumerate(texts)]
+    sent = [suffix[1:] for _, suffix, _ in repeats._Anchoring(4).suffixes(stretches, settled)]
+    assert [(key[0], start, end) for key, start, end in settled] == [(0, 0, 4), (2, 0, 4)]
+    assert sorted(map(b"else".endswith, sent)) == [False, True, True]
+
+
 def test_texts_are_cut_between_characters_and_emptied_ones_go(spark):
     texts = ["1é-same-é2", "3ĩ-same-è4", "twice over", "twice over", "no id", None]
     rows = documents(spark, texts, ids=[0, 0, 1, 1, None, 2])
