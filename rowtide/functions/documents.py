payload_field: stop searching the embedded schema for numbers

Symptom: Picking a few members out of each envelope cost several times as much CPU as parsing it.
Evidence: The regular expression that protects the digits of numbers walked the whole value, most of which is the embedded schema that no path asks for; it was the largest part of the query's one stage, which took 94 s of JVM CPU for 831,416 records.
Fix: The search now begins at the first wanted member. The whole value is still validated, and one with an escape before that member, or that does not parse, is searched in full as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1147 -> 957 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 106 -> 85 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5832 -> 4024 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.73 -> 2.73 GB, longest task 314 -> 180 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1070 -> 833 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 95 -> 75 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -106,6 +106,29 @@ def unquote_numbers(text: Column) -> Column:
     return F.replace(F.regexp_replace(text, _QUOTED_NUMBER, "$1"), F.lit(_MARKER))
 
 
+def parse_with_quoted_numbers(text: Column, schema: T.StructType) -> Column:
+    """``parse_object(quote_numbers(text), schema)``, without searching all the text for numbers.
+
+    The search begins at the first name that ``schema`` has. What precedes it cannot reach the
+    result, and in an envelope that is the embedded schema, which makes up most of the text.
+    """
+    text = text.cast("string")
+    searched_in_full = parse_object(quote_numbers(text), schema)
+    if not all(name.isidentifier() for name in schema.names):
+        # A name such as "," would also be found between two strings.
+        return searched_in_full
+
+    def quoted_after(head: Column) -> Column:
+        rest = F.substr(text.cast("binary"), F.octet_length(head) + 1)
+        # An escape could hide a wanted name, or let the rest begin inside a string.
+        return F.when(~head.contains("\\"), F.concat(head, quote_numbers(rest)))
+
+    heads = F.array(*(F.substring_index(text, f'"{name}"', 1) for name in schema.names))
+    searched_in_part = parse_object(bind(F.array_min(heads), quoted_after), schema)
+    # A refusal is not final, because the parser takes a very long number only if it is quoted.
+    return F.coalesce(searched_in_part, searched_in_full)
+
+
 def canonical_json(text: Column) -> Column:
     """The document without white space and with members in code point order at every depth.
 

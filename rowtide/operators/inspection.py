@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowtide.functions import envelopes
-from rowtide.functions.documents import once, parse_object, quote_numbers, unquote_numbers
+from rowtide.functions.documents import (
+    once,
+    parse_object,
+    parse_with_quoted_numbers,
+    unquote_numbers,
+)
 from rowtide.functions.times import from_epoch_millis
 from rowtide.model import POSITION, TEXT, struct_of
 from rowtide.operators.decode import drop_tombstones
@@ -29,7 +34,7 @@ def extract_members(records: DataFrame, paths: Mapping[str, str]) -> DataFrame:
     layout = struct_of(**dict.fromkeys(tops, T.VariantType()))
     # A cast renames by position, so it tells apart members that differ only in case.
     numbered = struct_of(**{f"_{place}": T.VariantType() for place in range(len(tops))})
-    parsed = parse_object(quote_numbers(F.col("msg_value")), layout).cast(numbered)
+    parsed = parse_with_quoted_numbers(F.col("msg_value"), layout).cast(numbered)
 
     def member(top: str, *steps: str) -> Column:
         path = "$" + "".join(f'["{step}"]' for step in steps)

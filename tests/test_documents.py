@@ -13,10 +13,11 @@ from rowtide.functions.documents import (
     is_object,
     parse_object,
     parse_variant,
+    parse_with_quoted_numbers,
     quote_numbers,
 )
 from rowtide.functions.envelopes import without_payload
-from rowtide.model import RECORD_SCHEMA
+from rowtide.model import RECORD_SCHEMA, struct_of
 from rowtide.operators import inference, inspection
 from rowtide.operators.decode import split_corrupt
 from tests.builders import frame, record, strict_object
@@ -98,6 +99,44 @@ def test_no_number_loses_a_digit(spark):
     assert column(texts(spark, *canonical).select(canonical_json(F.col("text")))) == canonical
 
 
+def test_the_embedded_schema_is_not_searched_for_numbers(spark, monkeypatch):
+    def refusing_schemas(text):
+        has_schema = text.cast("string").contains('"fields"')
+        return F.when(has_schema, F.raise_error("schema searched")).otherwise(quote_numbers(text))
+
+    for module in ("rowtide.functions.documents", "rowtide.operators.inspection"):
+        monkeypatch.setattr(f"{module}.quote_numbers", refusing_schemas, raising=False)
+    value = '{"schema":{"fields":[{"default":0.5}]},"payload":{"n":1.50}}'
+    records = frame(spark, [record(None, value, 1)], RECORD_SCHEMA)
+    assert inspection.extract_members(records, {"n": "payload.n"}).first().n == "1.50"
+
+
+@pytest.mark.parametrize("names", [["payload"], ["payload", "schema"], ["absent"], [","]])
+def test_passing_over_unwanted_members_changes_no_result(spark, names):
+    whole = '{"é":"a","schema":{"d":0.10},"payload":{"s":":1.0,\\"","n":[2.50,1e400]},",":3.0}'
+    documents = [whole[:length] for length in range(len(whole) + 1)]
+    documents += [
+        whole[:place] + inserted + whole[place + removed :]
+        for place in range(len(whole))
+        for inserted in ["", *'{}",\\0']
+        for removed in (0, 1)
+    ]
+    documents += [
+        '{"p\\u0061yload":1.50,"other":"payload"}',
+        '{"a":"\\"payload","payload":1.50}',
+        '{"a":{"payload":0.10},"b":"payload","payload":1.50}',
+        '{"payload":0.10,"payload":1.50}',
+        '{"a":' + "7" * 1500 + ',"payload":1.50}',
+    ]
+    values = [None, b'{"a":"\xf0","payload":{"\xff":1.50}}', *(one.encode() for one in documents)]
+    rows, text = frame(spark, [(value,) for value in values], "text binary"), F.col("text")
+    layout = struct_of(**dict.fromkeys(names, T.VariantType()))
+    assert_same_rows(
+        rows.select(text, F.to_json(parse_with_quoted_numbers(text, layout))),
+        rows.select(text, F.to_json(parse_object(quote_numbers(text), layout))),
+    )
+
+
 def test_a_payload_that_is_text_has_no_members(spark):
     records = frame(spark, [record(None, json.dumps({"payload": '{"op":"c"}'}), 1)], RECORD_SCHEMA)
     assert inspection.payload_keys(records).first().member_names is None
