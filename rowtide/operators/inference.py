@@ -27,6 +27,7 @@ _LONG_INTEGER = T.DecimalType(38, 0)
 # A variant drops the fraction of 2.0, so mixed with a bigint that looks just like a long integer.
 _MAYBE_LONG_INTEGER = re.compile(r"DECIMAL\((?:19|[23]\d),0\)")
 _ZERO_FRACTION = r"\.0+(?=\s*[,}\]])"
+_PLAIN_TYPES = (TEXT, T.LongType(), T.BooleanType(), T.NullType())
 
 
 class NoSchemaError(ValueError):
@@ -57,6 +58,7 @@ class RowShape:
     """The members seen in a topic's keys, new and old rows; ``void`` stands for only ever null.
 
     ``usual_key`` has the members and types of most keys, so that an odd key decides nothing.
+    ``plain_members`` of the new rows had only text, only integers or only booleans for values.
     """
 
     topic: str
@@ -65,6 +67,7 @@ class RowShape:
     row: T.StructType
     old_row: T.StructType
     has_changes: bool
+    plain_members: frozenset[str] = frozenset()
 
     @property
     def _key_types(self) -> dict[str, T.DataType]:
@@ -92,6 +95,14 @@ class RowShape:
             members.setdefault(name, row_types.get(name, TEXT))
         return TableSpec.of_source(self.topic, struct_of(**members), keys)
 
+    def is_plain(self, spec: TableSpec) -> bool:
+        """Whether these rows, as variants, hold the table's values just as the documents had them.
+
+        A variant sorts the members of an object and rewrites fractions such as ``2.0`` or ``-0.0``.
+        """
+        wanted = set(map(member_name, spec.type_of(spec.values)))
+        return wanted.intersection(self.row.names) <= self.plain_members
+
     def extend(self, spec: TableSpec) -> TableSpec:
         """The table with columns added, and types outside the key widened, to hold these rows.
 
@@ -138,6 +149,18 @@ def _merge(documents: DataFrame, by: Sequence[str], *aggregates: Column) -> list
     return under(merged, {"spark.sql.caseSensitive": "true"}).collect()
 
 
+def _variant_members(variant_schema: str | None) -> T.StructType:
+    ddl = re.sub(
+        r"(`[^`]*`)|OBJECT<", lambda match: match[1] or "STRUCT<", variant_schema or "VOID"
+    )
+    kind = T.DataType.fromDDL(ddl)
+    return kind if isinstance(kind, T.StructType) else T.StructType()
+
+
+def _plain_members(variant_schema: str | None) -> frozenset[str]:
+    return frozenset(f.name for f in _variant_members(variant_schema) if f.dataType in _PLAIN_TYPES)
+
+
 def _struct_from(variant_schema: str | None) -> T.StructType:
     """Turn the text that ``schema_of_variant_agg`` gives for objects into a struct type."""
 
@@ -146,11 +169,7 @@ def _struct_from(variant_schema: str | None) -> T.StructType:
             return T.DoubleType()
         return TEXT if isinstance(kind, T.VariantType) else kind
 
-    ddl = re.sub(
-        r"(`[^`]*`)|OBJECT<", lambda match: match[1] or "STRUCT<", variant_schema or "VOID"
-    )
-    kind = rewrite(T.DataType.fromDDL(ddl), rule)
-    return kind if isinstance(kind, T.StructType) else T.StructType()
+    return rewrite(_variant_members(variant_schema), rule)
 
 
 def _parsable(variant_schema: str) -> T.StructType:
@@ -194,10 +213,12 @@ def infer_row_shapes(opened: DataFrame) -> dict[str, RowShape]:
     )
     usual_key = F.mode(F.schema_of_variant(key), deterministic=True)
     schemas = usual_key, *map(F.schema_of_variant_agg, (key, row, old_row))
-    return {
-        topic: RowShape(topic, *map(_struct_from, found), changes > 0)
-        for topic, changes, *found in sorted(_merge(good, ["topic"], F.count("op"), *schemas))
-    }
+    shapes = {}
+    for topic, changes, *found in sorted(_merge(good, ["topic"], F.count("op"), *schemas)):
+        _, _, of_rows, _ = found
+        structs = map(_struct_from, found)
+        shapes[topic] = RowShape(topic, *structs, changes > 0, _plain_members(of_rows))
+    return shapes
 
 
 def infer_row_shape(opened: DataFrame, topic: str) -> RowShape:
@@ -206,6 +227,18 @@ def infer_row_shape(opened: DataFrame, topic: str) -> RowShape:
     return infer_row_shapes(opened).get(topic, nothing)
 
 
+def can_describe(opened: DataFrame, keys: Sequence[str] | None = None) -> bool:
+    """Whether some record has an operation and the whole key, so that inference cannot fail.
+
+    The envelopes, opened without a description, are read only up to the first such record.
+    """
+    key = F.col(OPENED_KEY).try_cast(T.MapType(TEXT, TEXT))
+    readable = opened.where(F.col("op").isNotNull() & F.exists(F.map_values(key), F.isnotnull))
+    for name in keys or ():
+        readable = readable.where(key[name].isNotNull())
+    return readable.select("op").first() is not None
+
+
 def sample_per_key(records: DataFrame) -> DataFrame:
     """One value per key: the greatest in byte order, which need not be the newest."""
     return drop_tombstones(records).groupBy("msg_key").agg(F.max("msg_value").alias("msg_value"))

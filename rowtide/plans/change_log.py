@@ -39,8 +39,8 @@ def fit_to_log(rows: DataFrame, table: Table) -> DataFrame:
     return with_log_date(rows) if "log_date" in table.schema.names else rows
 
 
-def _new_properties(spec: TableSpec) -> dict[str, str]:
-    return spec.log_properties | {"log_id": uuid.uuid4().hex}
+def _new_properties(spec: TableSpec, log_id: str | None = None) -> dict[str, str]:
+    return spec.log_properties | {"log_id": log_id or uuid.uuid4().hex}
 
 
 def _is_good() -> Column:
@@ -55,6 +55,13 @@ def _corrupt_records(opened: DataFrame) -> DataFrame:
     return opened.where("is_corrupt").select(*RECORD_SCHEMA.names)
 
 
+def _tallies(opened: DataFrame) -> list[Tally]:
+    extent = F.min("msg_offset"), F.max("msg_offset")
+    counts = map(F.count_if, (_is_good(), "is_corrupt", "is_tombstone"))
+    per_partition = opened.groupBy("msg_partition").agg(*extent, *counts)
+    return sorted(Tally(*row) for row in per_partition.collect())
+
+
 class ChangeLog:
     """The append-only log of one topic. Records with a corrupt value go to ``quarantine``."""
 
@@ -62,9 +69,9 @@ class ChangeLog:
         self.table = open_table(spark, location)
         self.quarantine = open_table(spark, f"{self.table.location}/_quarantine")
 
-    def create_if_absent(self, spec: TableSpec) -> None:
+    def create_if_absent(self, spec: TableSpec, log_id: str | None = None) -> None:
         """Start an empty log for a table, unless there is a log."""
-        self.table.create_if_absent(spec.log_schema, _new_properties(spec))
+        self.table.create_if_absent(spec.log_schema, _new_properties(spec, log_id))
         self.quarantine.create_if_absent(RECORD_SCHEMA, _QUARANTINE_PROPERTIES)
 
     def create_or_replace(self, spec: TableSpec, opened: DataFrame | None = None) -> None:
@@ -96,25 +103,26 @@ class ChangeLog:
     @property
     def stream_folder(self) -> str:
         """Where a stream into this log saves its progress. A replaced log gets a new one."""
-        path = self.table.location.removeprefix(DELTA_PREFIX)
-        return f"{path}/_streams/{self.table.properties.get('log_id', 'first')}"
+        return self.stream_folder_for(self.table.properties.get("log_id", "first"))
+
+    def stream_folder_for(self, log_id: str) -> str:
+        """The ``stream_folder`` of the log that has, or will be created with, this id."""
+        return f"{self.table.location.removeprefix(DELTA_PREFIX)}/_streams/{log_id}"
 
     @property
     def handover(self) -> dict[int, int]:
         """Per partition, the first offset that batch loads have not covered."""
         return dict(json.loads(self.table.properties.get("handover", "[]")))
 
-    def load(self, opened: DataFrame, batch: Load) -> list[Tally]:
+    def load(self, opened: DataFrame, batch: Load, count: bool = True) -> list[Tally]:
         """Store opened envelopes as log rows or in quarantine, skipping tombstones.
 
         They are read three times, so cache or stage them. The same ``batch`` again adds nothing.
+        Without ``count`` they are read twice: nothing is tallied, and a load may be empty.
         """
-        extent = F.min("msg_offset"), F.max("msg_offset")
-        counts = map(F.count_if, (_is_good(), "is_corrupt", "is_tombstone"))
-        per_partition = opened.groupBy("msg_partition").agg(*extent, *counts)
-        tallies = sorted(Tally(*row) for row in per_partition.collect())
-        if any(tally.quarantined for tally in tallies):
+        tallies = _tallies(opened) if count else []
+        if not count or any(tally.quarantined for tally in tallies):
             self.quarantine.append(_corrupt_records(opened), batch)
-        if tallies:
+        if not count or tallies:
             self.table.append(fit_to_log(_good_rows(opened, self.spec), self.table), batch)
         return tallies

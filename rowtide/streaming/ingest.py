@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import threading
 import time
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
@@ -11,18 +13,19 @@ from pyspark.sql import functions as F
 
 from rowtide.model import RECORD_SCHEMA, TableSpec
 from rowtide.operators.decode import (
+    apply_description,
     drop_tombstones,
     open_envelopes,
     parse_records,
     positioned_rows,
     usable_changes,
 )
-from rowtide.operators.inference import infer_row_shape
-from rowtide.plans.change_log import ChangeLog
+from rowtide.operators.inference import can_describe, infer_row_shape
+from rowtide.plans.change_log import ChangeLog, Tally
 from rowtide.plans.ingest import finish_backfill
-from rowtide.scratch import cached
+from rowtide.scratch import cached, cached_with_variants
 from rowtide.sources.tables import Load, open_table
-from rowtide.sources.topics import Start, pin_start
+from rowtide.sources.topics import EARLIEST, Offsets, Start, fits_one_batch, pin_start
 from rowtide.streaming.progress import ProgressReport
 from rowtide.streaming.runner import Feed, Job, checkpoint_in
 
@@ -40,9 +43,10 @@ def ingest_stream(
     """Stream a topic into its change log.
 
     An absent log is created, from ``spec`` or else from the schemas inferred from the backlog, of
-    which ``keys`` and ``columns`` can pick the members to keep. Inferring parses the backlog once
-    more, so describe a large topic, for example by its saved schemas. An existing log keeps its
-    columns; if it does not name its key, ``spec`` or ``keys`` must.
+    which ``keys`` and ``columns`` can pick the members to keep. Unless the first batch is the whole
+    backlog, inferring parses the backlog once more, so describe a large topic, for example by its
+    saved schemas. An existing log keeps its columns; if it does not name its key, ``spec`` or
+    ``keys`` must.
 
     The first run begins at ``start``: by default where batch loads of this log stopped, or else at
     the earliest record. Every later run continues from the saved progress.
@@ -53,20 +57,73 @@ def ingest_stream(
         finish_backfill(feed.topics, topic, log)
     else:
         backlog = open_envelopes(feed.topics.read(topic))
+        if not spec and start in (None, EARLIEST) and fits_one_batch(feed.topics, feed.batch_limit):
+            # A stream writes to the location at once, and a failed inference must leave it alone.
+            if can_describe(backlog, keys):
+                return _infer_while_loading(feed, topic, log, keys, columns, report)
         log.create_if_absent(spec or infer_row_shape(backlog, topic).describe(keys, columns))
 
     checkpoint = log.stream_folder
     first = pin_start(feed.topics, topic, checkpoint, log.handover if start is None else start)
 
+    def store(batch: DataFrame, load: Load) -> list[Tally]:
+        with cached(batch):
+            return log.load(batch, load)
+
+    opened = open_envelopes(feed.records(topic, checkpoint, first), log.spec)
+    return Job(feed.run(opened, checkpoint, _reporting(store, report, topic, first)), log.read)
+
+
+def _infer_while_loading(
+    feed: Feed,
+    topic: str,
+    log: ChangeLog,
+    keys: Sequence[str] | None,
+    columns: Sequence[str] | None,
+    report: ProgressReport | None,
+) -> Job:
+    """Start a stream whose first batch is the whole backlog, and wait until it has made the log.
+
+    One reading of that batch gives the columns and, if their values are plain, the rows too.
+    """
+    log_id, created = uuid.uuid4().hex, threading.Event()
+
+    def store(batch: DataFrame, load: Load) -> list[Tally]:
+        if not created.is_set():
+            provisional = open_envelopes(batch, provisional=True).drop("topic", "lsn")
+            with cached_with_variants(provisional) as held:
+                backlog = held.withColumn("topic", F.lit(topic))
+                shape = infer_row_shape(backlog, topic)
+                log.create_if_absent(shape.describe(keys, columns), log_id)
+                created.set()
+                if shape.is_plain(log.spec):
+                    return log.load(apply_description(backlog, log.spec), load, count=bool(report))
+        with cached(open_envelopes(batch, log.spec)) as opened:
+            return log.load(opened, load)
+
+    checkpoint = log.stream_folder_for(log_id)
+    records = feed.records(topic, checkpoint)
+    query = feed.run(records, checkpoint, _reporting(store, report, topic, {}))
+    while query.isActive and not created.is_set():
+        created.wait(timeout=1)
+    return Job(query, log.read)
+
+
+def _reporting(
+    store: Callable[[DataFrame, Load], list[Tally]],
+    report: ProgressReport | None,
+    topic: str,
+    first: Offsets,
+) -> Callable[[DataFrame, Load], None]:
+    """A function that stores a batch and then enters it in the report, if there is one."""
+
     def apply(batch: DataFrame, load: Load) -> None:
         started_at, stopwatch = datetime.now(timezone.utc), time.monotonic()
-        with cached(batch):
-            tallies = log.load(batch, load)
+        tallies = store(batch, load)
         if report:
             report.record(topic, first, load, tallies, started_at, time.monotonic() - stopwatch)
 
-    opened = open_envelopes(feed.records(topic, checkpoint, first), log.spec)
-    return Job(feed.run(opened, checkpoint, apply), log.read)
+    return apply
 
 
 def ingest_positioned(feed: Feed, topic: str, spec: TableSpec, location: str) -> Job:

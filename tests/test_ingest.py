@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from rowtide.model import LONG, TEXT, struct_of
@@ -22,7 +23,7 @@ from rowtide.streaming.ingest import ingest_stream
 from rowtide.streaming.progress import ProgressReport
 from rowtide.streaming.runner import Feed
 from tests.builders import at, change, log_of, record
-from tests.compare import assert_plain_read_agrees, assert_same_rows
+from tests.compare import assert_plain_read_agrees, assert_same_rows, rows_scanned
 from tests.unruly_shop import ODD_KEYS_AND_ROWS
 
 # A value cut off on purpose, made up for the tests.
@@ -70,6 +71,86 @@ def test_inference_without_readable_changes_fails_before_touching_the_log(
     assert ingest_batch(inbox, TOPIC, location, CUSTOMERS).read().isEmpty()
 
 
+def test_a_stream_reads_its_backlog_once_to_infer_and_to_load(spark, inbox, location):
+    for start in range(0, 2000, 250):
+        inbox.deliver(*(change("c", key, key, "a") for key in range(start, start + 250)))
+    with rows_scanned(spark) as scanned:
+        log = ingest_stream(Feed(inbox), TOPIC, location).result()
+    assert 2000 <= scanned() < 4000 and log.count() == 2000
+
+
+@pytest.mark.parametrize("last_email", ['"z"', "2.0", '{"b":1,"a":2}'])
+def test_odd_records_are_stored_alike_under_inferred_and_given_columns(
+    spark, inbox, tmp_path, last_email
+):
+    # The mistyped, repeated and broken members are made up for the test.
+    ids = ["4", '"5"', "1.5", "true", "null", '1,"id":2', '1},"payload":{"id":2,"id":3']
+    keys = [None, '{"payload":{"id"', '{"payload":3}', '{,"payload":{"id":1}}']
+    keys += [f'{{"schema":null,"payload":{{"id":{text}}}}}' for text in ids]
+    rows = ["null", "{}", "[]", '"{\\"email\\":\\"a\\"}"', '{"email":""}', '{"Email":"A","n":-0}']
+    rows += ['{"email":"a","email":"b"}', '{"x":{"a":1,"a":2},"email":"c"}', '{"on":true}']
+    rows += ['{"email":"d"},"after":3', '{"email":"e"},"before":{"x":[{"a":1,"a":2}]}']
+    rows += ['{"email":"f"},"after":{"email":"g","email":"h"}', f'{{"email":{last_email}}}']
+    values = [None, "", CUT_OFF, '{"op":"c"}', '{"payload":3}', {"op": "d"}]
+    values += [f'{{"payload":{{"after":{row},"op":"c"}}}}' for row in rows]
+    pairs = [(key, values[-1]) for key in keys] + [({"id": 1}, value) for value in values]
+    for _ in range(2):
+        inbox.deliver(*(record(*pair, offset) for offset, pair in enumerate(pairs)))
+
+    inferred, given = (ChangeLog(spark, str(tmp_path / name)) for name in ("inferred", "given"))
+    ingest_stream(Feed(inbox), TOPIC, inferred.table.location).result()
+    ingest_stream(Feed(inbox), TOPIC, given.table.location, inferred.spec).result()
+    assert inferred.spec.row.simpleString() == (
+        "struct<id:bigint,Email:string,email_:string,n:bigint,on:boolean>"
+    )
+    assert_same_rows(inferred.read(), given.read())
+    assert_same_rows(inferred.quarantine.read(), given.quarantine.read())
+
+
+@pytest.mark.parametrize("limit, size, start", [(1, 2**30, None), (None, 1, None), (2, 1, {0: 3})])
+def test_columns_come_from_the_whole_backlog_even_if_the_first_batch_is_less(
+    inbox, location, monkeypatch, limit, size, start
+):
+    monkeypatch.setattr(topics, "_BATCH_FILE_BYTES", size)
+    inbox.deliver(change("c", 1, 3, "a"))
+    inbox.deliver(change("c", 2, 2, phone="2"))
+    log = ingest_stream(Feed(inbox, batch_limit=limit), TOPIC, location, start=start).result()
+    assert {"email", "phone"} <= set(log.columns)
+
+
+def test_a_key_that_no_record_has_is_refused_before_anything_is_written(inbox, location):
+    inbox.deliver(change("c", 1, 1), record({"id": 2, "code": None}, {"op": "c"}, 2))
+    with pytest.raises(NoSchemaError, match="code"):
+        ingest_stream(Feed(inbox), TOPIC, location, keys=["id", "code"])
+    assert not Path(location).exists()
+
+
+@pytest.mark.parametrize("writes", [1, 2])
+def test_a_crash_in_the_batch_that_made_the_log_repeats_nothing(
+    spark, inbox, location, crash_after_writes, writes
+):
+    inbox.deliver(change("c", 1, 1, "a"), corrupt := record({"id": 1}, CUT_OFF, 2))
+    crash_after_writes(writes)
+    with pytest.raises(StreamingQueryException, match="simulated crash"):
+        ingest_stream(Feed(inbox), TOPIC, location).result()
+    inbox.deliver(change("c", 2, 3, "b"))
+    assert offsets(ingest_stream(Feed(inbox), TOPIC, location).result()) == [1, 3]
+    assert_same_rows(ChangeLog(spark, location).quarantine.read(), [corrupt])
+
+
+def test_a_running_stream_has_its_log_at_once_and_keeps_the_inferred_columns(inbox, location):
+    inbox.deliver(change("c", 1, 1, "a"))
+    job = ingest_stream(Feed(inbox, interval="1 second"), TOPIC, location)
+    try:
+        columns = job.read().columns
+        inbox.deliver(change("c", 2, 2, "b", phone="2"))
+        job.query.processAllAvailable()
+    finally:
+        job.query.stop()
+    assert job.read().columns == columns
+    assert_same_rows(job.read().select("id", "email"), [(1, "a"), (2, "b")])
+
+
 def test_a_topic_of_deletes_gives_an_empty_state(inbox, location):
     inbox.deliver(record({"id": 1}, {"op": "d", "before": {"id": 1, "email": None}}, 1))
     log = ingest_batch(inbox, TOPIC, location).read()
