stream_topic_fanout: cache less of the batch that every table reads

Symptom: Inference, each table and the quarantine all read a cached batch that held more than they need, and a large batch could exhaust the heap.
Evidence: For 831,416 records, four passes each read 335 MB. That included the raw key of every good record, and Spark reserved 2 KB a row for each of three variant columns while building it.
Fix: Raw keys are cached only for quarantined records, and the variants are cached inside one struct, for which Spark reserves no such room.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 664 -> 574 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 14.25 -> 9.28 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2691 -> 2176 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 77.00 -> 56.54 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 653 -> 568 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 14.25 -> 9.28 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -15,7 +15,7 @@ from rowtide.functions.schemas import member_columns
 from rowtide.model import RECORD_SCHEMA, TEXT, TableSpec, struct_of
 from rowtide.operators import decode
 from rowtide.operators.inference import infer_row_shapes
-from rowtide.scratch import cached, local_rows
+from rowtide.scratch import cached_with_variants, local_rows
 from rowtide.sources.tables import DELTA_PREFIX, Load, Table, open_table
 from rowtide.sources.topics import starting_with
 from rowtide.streaming.runner import Feed, checkpoint_in
@@ -55,10 +55,12 @@ class TopicLogs:
         opened = decode.open_envelopes(decode.drop_tombstones(records))
         return feed.run(opened, checkpoint, self._load)
 
-    def _load(self, opened: DataFrame, load: Load) -> None:
+    def _load(self, batch: DataFrame, load: Load) -> None:
         """Store one batch. Each table remembers the load, so a replay completes what is missing."""
         is_corrupt = F.col("is_corrupt")
-        with cached(opened):
+        # Every table reads the cached batch, but only the quarantine needs raw keys.
+        needed = batch.withColumn("msg_key", F.when(is_corrupt, F.col("msg_key")))
+        with cached_with_variants(needed) as opened:
             for topic, shape in infer_row_shapes(opened).items():
                 name = topic.removeprefix(self.prefix)
                 spec = shape.grow(self._spec(name))

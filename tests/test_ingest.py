@@ -360,3 +360,23 @@ def test_a_large_batch_makes_more_tasks_not_larger_ones(spark, inbox, location,
     logs.follow(Feed(inbox)).awaitTermination()
     assert max(rows_by_task) <= 100 and logs.table("customers").read().count() == 400
     assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+
+
+def test_fanout_caches_raw_keys_only_for_the_quarantine(spark, inbox, location, monkeypatch):
+    good, corrupt = change("c", 1, 1, "a"), record({"id": 1}, CUT_OFF, 2)
+    inbox.deliver(good, good, corrupt, record(None, {"op": "u"}, 3), record({"id": 1}, None, 4))
+    frame_type, cached_keys, cached_types = type(spark.range(0)), [], set()
+    persist = frame_type.persist
+
+    def look_then_persist(rows):
+        cached_keys.extend(key for (key,) in rows.select("msg_key").dropna().collect())
+        cached_types.update(kind for _, kind in rows.dtypes)
+        return persist(rows)
+
+    monkeypatch.setattr(frame_type, "persist", look_then_persist)
+    logs = TopicLogs(spark, "shop.inventory.", location)
+    logs.follow(Feed(inbox)).awaitTermination()
+    assert cached_keys == [corrupt[0]] and "variant" not in cached_types
+    stored = logs.table("customers").read().select("id", "email")
+    assert_same_rows(stored, [(1, "a"), (1, "a"), (None, None)])
+    assert_same_rows(logs.quarantine.read(), [corrupt])
